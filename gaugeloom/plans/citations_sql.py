@@ -1,8 +1,8 @@
 """The patent queries in DuckDB's SQL, over views named like the tables."""
 
-from gaugeloom.plans.sql_terms import CONTENT, tokens
+from gaugeloom.plans.sql_terms import CONTENT, integer, tokens
 
-_GRAPH = """
+WITH_GRAPH = """
 WITH RECURSIVE edges AS (
     SELECT citing, cited, min(load_no) AS load_no FROM citations
     WHERE citing IS NOT NULL AND cited IS NOT NULL GROUP BY ALL),
@@ -14,19 +14,26 @@ ranked AS (
     SELECT cited AS patent, count(*) AS in_degree, row_number() OVER (ORDER BY count(*) DESC, cited)::INTEGER AS rank
     FROM edges GROUP BY cited)"""
 
-SUBSET_EXTRACT = f"""
+WITH_PAIRS = f"""
 WITH lines AS (SELECT file_name, line_no, {CONTENT} AS text, {tokens("text")} AS tokens FROM citation_lines),
-subset AS (
+pairs AS (
     SELECT row_number() OVER (ORDER BY file_name, line_no) AS edge_no, tokens[1] AS citing, tokens[2] AS cited
-    FROM lines WHERE text NOT LIKE '#%' AND len(tokens) = 2 QUALIFY edge_no <= 5000)
+    FROM lines WHERE text NOT LIKE '#%' AND len(tokens) = 2)"""
+
+DUMP_EDGES = f"""{WITH_PAIRS}
+SELECT DISTINCT {integer("citing")} AS src, {integer("cited")} AS dst FROM pairs
+WHERE src IS NOT NULL AND dst IS NOT NULL"""
+
+SUBSET_EXTRACT = f"""{WITH_PAIRS},
+subset AS (SELECT * FROM pairs WHERE edge_no <= 5000)
 SELECT *, (SELECT count(*) FROM (SELECT citing FROM subset UNION SELECT cited FROM subset)) AS n_patents,
        count(*) OVER () < 5000 AS is_short
 FROM subset"""
 
-GRAPH_IMPORT = f"""{_GRAPH}
+GRAPH_IMPORT = f"""{WITH_GRAPH}
 SELECT citing, cited, (SELECT count(*) FROM patents) AS n_patents, count(*) OVER () AS n_citations FROM edges"""
 
-INCREMENTAL_MERGE = f"""{_GRAPH},
+INCREMENTAL_MERGE = f"""{WITH_GRAPH},
 loads AS (
     SELECT load_no, count(*) AS n_rows, count(*) FILTER (citing IS NULL OR cited IS NULL) AS n_rejected
     FROM citations GROUP BY load_no)
@@ -41,15 +48,15 @@ SELECT citing, cited, count(*) AS n_rows, count(DISTINCT load_no) AS n_loads,
        min(load_no) AS first_load, max(load_no) AS last_load
 FROM citations WHERE citing IS NOT NULL AND cited IS NOT NULL GROUP BY ALL HAVING count(*) > 1"""
 
-TOP_CITED = f"{_GRAPH} SELECT * FROM ranked WHERE rank <= 10"
+TOP_CITED = f"{WITH_GRAPH} SELECT * FROM ranked WHERE rank <= 10"
 
-NEIGHBOURS = f"""{_GRAPH}
+NEIGHBOURS = f"""{WITH_GRAPH}
 SELECT patent,
        coalesce((SELECT list(cited ORDER BY cited) FROM edges WHERE citing = patent), []) AS references_out,
        coalesce((SELECT list(citing ORDER BY citing) FROM edges WHERE cited = patent), []) AS cited_by
 FROM patents WHERE patent IN (SELECT patent_id FROM patent_targets)"""
 
-SECOND_GENERATION = f"""{_GRAPH},
+SECOND_GENERATION = f"""{WITH_GRAPH},
 indirect AS (
     SELECT a.citing, b.cited FROM others a JOIN others b ON b.citing = a.cited WHERE a.citing <> b.cited
     EXCEPT SELECT * FROM others)
@@ -60,7 +67,7 @@ SELECT patent,
        (SELECT count(*) FROM indirect WHERE cited = patent) AS citers_2
 FROM patents"""
 
-HUB_DISTANCES = f"""{_GRAPH},
+HUB_DISTANCES = f"""{WITH_GRAPH},
 arcs AS (SELECT citing AS here, cited AS there FROM others UNION SELECT cited, citing FROM others),
 walks AS (
     SELECT patent AS hub, patent, 0 AS hops FROM ranked WHERE rank <= 5
@@ -68,7 +75,7 @@ walks AS (
 SELECT patent, first(hub ORDER BY hops, hub) AS nearest_hub, min(hops) AS hops
 FROM patents LEFT JOIN walks USING (patent) GROUP BY patent"""
 
-INFLUENCE_GENERATIONS = f"""{_GRAPH},
+INFLUENCE_GENERATIONS = f"""{WITH_GRAPH},
 reached(hub, patent, generation) USING KEY (hub, patent) AS (
     SELECT patent, patent, 0 FROM ranked WHERE rank <= 10
     UNION ALL
@@ -78,14 +85,14 @@ SELECT hub, generation, count(*) AS n_patents,
        (sum(count(*)) OVER (PARTITION BY hub ORDER BY generation))::BIGINT AS cumulative_patents
 FROM reached WHERE generation > 0 GROUP BY hub, generation"""
 
-CO_CITATION = f"""{_GRAPH},
+CO_CITATION = f"""{WITH_GRAPH},
 counted AS (SELECT *, count(*) OVER (PARTITION BY cited) AS n_citers FROM others)
 SELECT a.cited AS patent_a, b.cited AS patent_b, count(*) AS n_shared,
        count(*) / sqrt(a.n_citers * b.n_citers) AS strength
 FROM counted a JOIN counted b ON a.citing = b.citing AND a.cited < b.cited
 GROUP BY a.cited, b.cited, a.n_citers, b.n_citers HAVING count(*) >= 2"""
 
-SIMILAR_PATENTS = f"""{_GRAPH},
+SIMILAR_PATENTS = f"""{WITH_GRAPH},
 sized AS (SELECT *, count(*) OVER (PARTITION BY citing) AS size FROM others QUALIFY size >= 5)
 SELECT a.citing AS patent_a, b.citing AS patent_b, count(*) AS n_shared,
        count(*) / (a.size + b.size - count(*)) AS similarity

@@ -29,7 +29,7 @@ WINDOW peers AS (PARTITION BY {peers})
 QUALIFY abs(point_value - {mean}) - 2 * {sd} > 1e-9"""
 
 
-_POINTS = f"""
+WITH_POINTS = f"""
 WITH valid AS (
     SELECT * REPLACE (make_timestamp(epoch_us(point_time)) AS point_time,
                       make_timestamp(epoch_us(written_at)) AS written_at)
@@ -51,7 +51,7 @@ downsampled AS (
     SELECT {_SERIES}, NULL, date_trunc('month', point_time) + INTERVAL 1 MONTH, avg(point_value)
     FROM recorded GROUP BY ALL)"""
 
-_EXPORTS = rf"""
+WITH_EXPORTS = rf"""
 WITH lines AS (
     SELECT file_name, line_no, site, {CONTENT} AS text, regexp_matches(text, '^[ \t]*(#|$)') AS is_skipped
     FROM climate_lines),
@@ -102,7 +102,7 @@ loaded AS (
     SELECT 'climate' AS measurement, {_SERIES}, point_time, point_value FROM written
     QUALIFY row_number() OVER (PARTITION BY {_SERIES}, point_time ORDER BY file_name DESC, line_no DESC) = 1)"""
 
-_WIDE = f"""
+WITH_WIDE = f"""
 WITH wide AS (
     SELECT *, {_KIND} AS kind, {_midpoint_year("daterange")} AS mid_year,
            row_id = max(row_id) OVER (PARTITION BY community, {_KIND}, scenario, resolution, daterange) AS is_standing
@@ -114,13 +114,13 @@ projected AS (
     SELECT * FROM month_cells WHERE is_standing AND mid_year IS NOT NULL AND statistic = 'mean' AND value IS NOT NULL),
 historical AS (SELECT * FROM month_cells WHERE daterange = 'Historical' AND statistic = 'mean')"""
 
-CSV_INGEST = f"{_EXPORTS} SELECT * FROM loaded"
+CSV_INGEST = f"{WITH_EXPORTS} SELECT * FROM loaded"
 
-CSV_TO_ANOMALIES = f"""{_EXPORTS},
+CSV_TO_ANOMALIES = f"""{WITH_EXPORTS},
 studied AS (SELECT * FROM loaded WHERE point_time >= '1900-01-01' AND point_time < '2100-01-01')
 {_far_from_peers("studied", "field", "field_mean", "field_sd")}"""
 
-FILE_AUDIT = f"""{_EXPORTS},
+FILE_AUDIT = f"""{WITH_EXPORTS},
 delivered AS (SELECT file_name, line_no, count(*) AS n FROM numbers GROUP BY ALL),
 per_row AS (
     SELECT file_name, count(*) AS n_rows,
@@ -133,14 +133,14 @@ SELECT file_name, CASE WHEN is_wide THEN 'wide' WHEN date_column IS NOT NULL THE
 FROM (SELECT file_name, count(*) FILTER (is_skipped) AS n_skipped FROM lines GROUP BY file_name)
 LEFT JOIN files USING (file_name) LEFT JOIN per_row USING (file_name)"""
 
-WIDE_UNPIVOT = f"""{_WIDE}
+WIDE_UNPIVOT = f"""{WITH_WIDE}
 SELECT row_id, coalesce(nullif(community, ''), 'Fairbanks') AS community,
        coalesce(nullif(scenario, ''), 'historical') AS scenario, coalesce(nullif(resolution, ''), 'n/a') AS resolution,
        daterange, {_field_prefix("data_type")} || '_' || statistic AS field,
        make_timestamp(mid_year, month_no, 1, 0, 0, 0) AS point_time, value AS point_value
 FROM month_cells WHERE mid_year IS NOT NULL AND value IS NOT NULL"""
 
-WIDE_VALIDATION = f"""{_WIDE}
+WIDE_VALIDATION = f"""{WITH_WIDE}
 SELECT row_id, 'no_year' AS rule_name FROM wide WHERE mid_year IS NULL
 UNION SELECT row_id, 'no_values' FROM month_cells GROUP BY row_id HAVING count(value) = 0
 UNION SELECT row_id, 'bad_number' FROM month_cells WHERE {trimmed("cell")} <> '' AND value IS NULL
@@ -150,38 +150,38 @@ UNION SELECT row_id, 'bad_position' FROM wide
       WHERE NOT coalesce(abs({number("latitude")}) <= 90 AND abs({number("longitude")}) <= 180, false)
 UNION SELECT row_id, 'superseded' FROM wide WHERE NOT is_standing"""
 
-SCENARIO_CHANGE = f"""{_WIDE},
+SCENARIO_CHANGE = f"""{WITH_WIDE},
 baseline AS (SELECT * FROM historical QUALIFY row_id = max(row_id) OVER (PARTITION BY community, kind, resolution))
 SELECT p.row_id, month_no, community, kind, p.scenario, p.mid_year,
        b.value AS baseline_value, p.value AS projected_value, p.value - b.value AS change_value
 FROM projected p JOIN baseline b USING (community, kind, resolution, month_no) WHERE b.value IS NOT NULL"""
 
-REGION_SUMMARY = f"""{_WIDE}
+REGION_SUMMARY = f"""{WITH_WIDE}
 SELECT ['region', 'country', NULL, 'all'][grouping(country, region_name) + 1] AS area_level,
        country, region_name, kind, scenario, mid_year, count(DISTINCT community) AS n_communities,
        count(*) AS n_values, avg(value) AS mean_value, min(value) AS min_value, max(value) AS max_value
 FROM projected GROUP BY kind, scenario, mid_year, ROLLUP (country, region_name)"""
 
-OBSERVED_DEPARTURES = f"""{_POINTS},
-normals AS ({_WIDE}
+OBSERVED_DEPARTURES = f"""{WITH_POINTS},
+normals AS ({WITH_WIDE}
     SELECT community AS place, kind, month_no, value FROM historical
     QUALIFY row_id = max(row_id) OVER (PARTITION BY community, kind))
 SELECT {_SERIES}, point_time, point_value, value AS normal_value, point_value - value AS departure
 FROM observed LEFT JOIN normals ON place = community AND kind || '_mean' = field AND month_no = month(point_time)
 WHERE field IN ('temperature_mean', 'precipitation_mean')"""
 
-POINTS_UPSERT = f"""{_POINTS}
+POINTS_UPSERT = f"""{WITH_POINTS}
 SELECT measurement, {_SERIES}, point_time, arg_max(point_value, write_seq) AS point_value, max(write_seq) AS write_seq
 FROM valid GROUP BY ALL"""
 
-HOURLY_MEAN = f"{_POINTS} SELECT * FROM hourly"
+HOURLY_MEAN = f"{WITH_POINTS} SELECT * FROM hourly"
 
-TRAILING_12_MONTH_MEAN = f"""{_POINTS}
+TRAILING_12_MONTH_MEAN = f"""{WITH_POINTS}
 SELECT {_SERIES}, date_trunc('month', point_time) + to_months(ahead::INTEGER) AS window_end,
        count(*) AS n_points, avg(point_value) AS mean_value
 FROM (SELECT *, unnest(range(1, 13)) AS ahead FROM observed) GROUP BY ALL"""
 
-HOURLY_GAP_FILL = f"""{_POINTS},
+HOURLY_GAP_FILL = f"""{WITH_POINTS},
 gaps AS (
     SELECT *, lead(mean_value) OVER in_order AS next_value,
            date_diff('hour', window_end, lead(window_end) OVER in_order) AS hours
@@ -191,19 +191,19 @@ UNION ALL
 SELECT {_SERIES}, window_end + to_hours(step), mean_value + (next_value - mean_value) * step / hours, true
 FROM (SELECT *, unnest(range(1, hours)) AS step FROM gaps WHERE hours <= 25)"""
 
-SERIES_STATISTICS = f"""{_POINTS}
+SERIES_STATISTICS = f"""{WITH_POINTS}
 SELECT {_SERIES}, count(*) AS n_points, min(point_time) AS first_time, max(point_time) AS last_time,
        avg(point_value) AS mean_value, stddev_samp(point_value) AS sd_value,
        min(point_value) AS min_value, max(point_value) AS max_value
 FROM observed GROUP BY ALL"""
 
-TWO_SIGMA_ANOMALIES = _POINTS + _far_from_peers("observed", "field", "field_mean", "field_sd")
+TWO_SIGMA_ANOMALIES = WITH_POINTS + _far_from_peers("observed", "field", "field_mean", "field_sd")
 
-SEASONAL_ANOMALIES = f"""{_POINTS}
+SEASONAL_ANOMALIES = f"""{WITH_POINTS}
 SELECT *, (point_value - season_mean) / season_sd AS z_score
 FROM ({_far_from_peers("observed", _SERIES + ", month(point_time)", "season_mean", "season_sd")})"""
 
-ANOMALY_EPISODES = f"""{_POINTS},
+ANOMALY_EPISODES = f"""{WITH_POINTS},
 far AS (
     SELECT *, row_number() OVER (series ORDER BY point_time) AS position,
            point_value - avg(point_value) OVER series AS excess, if(excess > 0, 'high', 'low') AS side
@@ -214,33 +214,33 @@ SELECT {_SERIES}, min(point_time) AS start_time, max(point_time) AS end_time, si
        arg_max(point_value, abs(excess)) AS peak_value
 FROM runs GROUP BY {_SERIES}, side, run"""
 
-TREND_FIT = f"""{_POINTS},
+TREND_FIT = f"""{WITH_POINTS},
 years AS (SELECT {_SERIES}, year, avg(value) AS value FROM monthly GROUP BY ALL HAVING count(*) = 12)
 SELECT {_SERIES}, count(*) AS n_years, 10 * regr_slope(value, year) AS slope_per_decade,
        regr_intercept(value, year - 2000) AS level_2000,
        CASE WHEN max(value) - min(value) > 1e-9 THEN corr(value, year) ** 2 END AS r_squared
 FROM years GROUP BY {_SERIES} HAVING count(*) >= 3"""
 
-HOURLY_DOWNSAMPLE_TASK = f"""{_POINTS}
+HOURLY_DOWNSAMPLE_TASK = f"""{WITH_POINTS}
 SELECT {_SERIES}, {_HOUR_END} AS point_time, avg(point_value) AS point_value, 'hourly_mean' AS rollup_tag
 FROM on_time GROUP BY ALL"""
 
-MONTHLY_BACKFILL = f"""{_POINTS}
+MONTHLY_BACKFILL = f"""{WITH_POINTS}
 SELECT {_SERIES}, point_time, point_value, rollup_tag FROM downsampled WHERE rollup_tag IS NULL"""
 
-DOWNSAMPLED_RETENTION = f"{_POINTS} SELECT * FROM downsampled WHERE point_time >= '2025-01-30'"
+DOWNSAMPLED_RETENTION = f"{WITH_POINTS} SELECT * FROM downsampled WHERE point_time >= '2025-01-30'"
 
-DOWNSAMPLED_CHECK = f"""{_POINTS}
+DOWNSAMPLED_CHECK = f"""{WITH_POINTS}
 SELECT *, row_number() OVER (PARTITION BY {_SERIES}, rollup_tag ORDER BY point_time)::INTEGER AS row_no
 FROM downsampled WHERE point_time < '2100-01-01' QUALIFY row_no <= 10"""
 
-ROLLUP_REPAIR = f"""{_POINTS}
+ROLLUP_REPAIR = f"""{WITH_POINTS}
 SELECT {_SERIES}, {_HOUR_END} AS window_end, count(*) FILTER (written_at >= {_HOUR_END}) AS n_late,
        avg(point_value) FILTER (is_stale) AS stale_mean, avg(point_value) FILTER (NOT is_stale) AS repaired_mean
 FROM (SELECT *, false AS is_stale FROM observed UNION ALL SELECT *, true FROM on_time)
 GROUP BY ALL HAVING n_late > 0"""
 
-ROLLUP_TIERS = f"""{_POINTS}
+ROLLUP_TIERS = f"""{WITH_POINTS}
 SELECT {_SERIES}, tier, date_trunc(tier, point_time) + ('1 ' || tier)::INTERVAL AS window_end, count(*) AS n_points,
        avg(point_value) AS mean_value, min(point_value) AS min_value, max(point_value) AS max_value,
        arg_min(point_value, point_time) AS opening_value, arg_max(point_value, point_time) AS closing_value
@@ -252,21 +252,21 @@ _DECADE_CELLS = ", ".join(
     for function in ("min", "mean", "max")
 )
 
-DECADE_EXPORT = f"""{_POINTS}
+DECADE_EXPORT = f"""{WITH_POINTS}
 SELECT {_SERIES}, concat(year // 10, '0-', year // 10, '9') AS decade, {_DECADE_CELLS} FROM monthly GROUP BY ALL"""
 
-ROLLUP_STREAM = f"""{_POINTS}
+ROLLUP_STREAM = f"""{WITH_POINTS}
 SELECT {_SERIES}, {_HOUR_END} AS point_time, avg(point_value) AS point_value, count(*) AS n_points,
        'hourly_mean' AS rollup_tag
 FROM points GROUP BY ALL"""
 
-ANOMALY_ALERT_STREAM = f"""{_POINTS}
+ANOMALY_ALERT_STREAM = f"""{WITH_POINTS}
 SELECT write_seq, {_SERIES}, point_time, point_value, count(*) OVER history AS n_history,
        avg(point_value) OVER history AS history_mean, stddev_samp(point_value) OVER history AS history_sd
 FROM writes
 WINDOW history AS (PARTITION BY {_SERIES} ORDER BY write_seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
 QUALIFY n_history >= 30 AND abs(point_value - history_mean) - 2 * history_sd > 1e-9"""
 
-LATEST_VALUE_STREAM = f"""{_POINTS}
+LATEST_VALUE_STREAM = f"""{WITH_POINTS}
 SELECT {_SERIES}, point_time, point_value, write_seq, written_at FROM points
 QUALIFY point_time = max(point_time) OVER (PARTITION BY {_SERIES})"""

@@ -19,7 +19,7 @@ _ROLES = ", ".join(
 )
 _EXTRA_CELLS = ", ".join(f"{_cell(repr(header))} AS {extra}" for header, extra in zip(EXTRA_HEADERS, EXTRAS))
 
-_READINGS = rf"""
+READINGS = rf"""
 headers AS (
     SELECT *, {_ROLES}, time_column IS NOT NULL AND volume_column IS NOT NULL AS usable
     FROM (SELECT file_name, list_transform({cells(CONTENT)}, lambda name: lower({trimmed("name")})) AS names
@@ -41,7 +41,7 @@ readings AS (
            moment, floor(epoch_us(moment) / 1000)::BIGINT AS event_ts_ms, volume, {_EXTRA_CELLS}
     FROM parsed WHERE moment IS NOT NULL AND volume IS NOT NULL)"""
 
-_EVENTS = f"""
+EVENTS = f"""
 bodies AS (
     SELECT *, CASE WHEN json_type(try_cast(msg_value AS JSON)) = 'OBJECT' THEN msg_value END AS body
     FROM traffic_messages),
@@ -64,13 +64,13 @@ totals AS (
     SELECT sensor_id, window_start_ms, window_end_ms, count(*) AS n_events, sum(volume)::BIGINT AS vehicle_total
     FROM events GROUP BY ALL)"""
 
-CSV_PUBLISH = f"""WITH {_READINGS}
+CSV_PUBLISH = f"""WITH {READINGS}
 SELECT file_name, line_no, sensor_id AS msg_key, sensor_id,
        replace(strftime(moment, '%Y-%m-%dT%H:%M:%S.%f+00:00'), '.000000', '') AS event_time,
        event_ts_ms, volume, {", ".join(EXTRAS)}
 FROM readings"""
 
-CSV_TO_WINDOW_TOTALS = f"""WITH {_READINGS},
+CSV_TO_WINDOW_TOTALS = f"""WITH {READINGS},
 totals AS (
     SELECT sensor_id, floor(event_ts_ms / 600000)::BIGINT * 600000 AS window_start_ms, sum(volume)::BIGINT AS total
     FROM readings GROUP BY ALL)
@@ -79,32 +79,32 @@ SELECT sensor_id, window_start_ms, window_start_ms + 600000 AS window_end_ms, to
            AS report_line
 FROM totals WHERE window_end_ms + 10000 <= (SELECT max(event_ts_ms) FROM readings)"""
 
-HEADER_RESOLUTION = f"""WITH {_READINGS}
+HEADER_RESOLUTION = f"""WITH {READINGS}
 SELECT file_name, sensor_column, time_column, volume_column,
        list_sort(list_intersect(names, {list(EXTRA_HEADERS)})) AS extras, usable,
        (SELECT count(*) FROM data_rows WHERE data_rows.file_name = headers.file_name) AS n_rows
 FROM headers"""
 
-CSV_REJECTS = f"""WITH {_READINGS}
+CSV_REJECTS = f"""WITH {READINGS}
 SELECT file_name, line_no,
        CASE WHEN NOT usable THEN 'unusable_file' WHEN moment IS NULL THEN 'bad_time' ELSE 'bad_volume' END AS reason,
        line_text
 FROM parsed WHERE moment IS NULL OR volume IS NULL"""
 
-MESSAGE_DECODE = f"""WITH {_EVENTS}
+MESSAGE_DECODE = f"""WITH {EVENTS}
 SELECT arrival_seq, sensor_id, volume, event_ts_ms, reject_reason FROM events
 UNION ALL SELECT arrival_seq, NULL, NULL, NULL, reject_reason FROM decoded WHERE reject_reason IS NOT NULL"""
 
-WINDOW_TOTALS_BATCH = f"""WITH {_EVENTS}
+WINDOW_TOTALS_BATCH = f"""WITH {EVENTS}
 SELECT sensor_id, window_start_ms, window_end_ms, count(*) AS n_events, sum(volume)::BIGINT AS vehicle_total,
        sum(if(front >= window_end_ms + 10000, volume, 0))::BIGINT AS late_total
 FROM arrivals GROUP BY ALL"""
 
-LATE_EVENTS = f"""WITH {_EVENTS}
+LATE_EVENTS = f"""WITH {EVENTS}
 SELECT arrival_seq, sensor_id, event_ts_ms, volume, window_end_ms, front - event_ts_ms AS behind_ms
 FROM arrivals WHERE front >= window_end_ms + 10000"""
 
-LATENESS_TRADEOFF = f"""WITH {_EVENTS}
+LATENESS_TRADEOFF = f"""WITH {EVENTS}
 SELECT allowance_s, count(arrival_seq) AS n_late, coalesce(sum(volume), 0)::BIGINT AS late_volume,
        count(DISTINCT (sensor_id, window_end_ms)) FILTER (arrival_seq IS NOT NULL) AS n_windows,
        100.0::DOUBLE * count(arrival_seq) / (SELECT nullif(count(*), 0) FROM events) AS late_pct
@@ -124,7 +124,7 @@ SELECT topic_partition, arrival_day, count(*) AS n_messages, count(DISTINCT msg_
        count(*) FILTER (silence_us > 30000000) AS n_idle, max(silence_us) // 1000 AS longest_silence_ms
 FROM messages GROUP BY topic_partition, arrival_day"""
 
-DAILY_PEAK_HOUR = f"""WITH {_EVENTS},
+DAILY_PEAK_HOUR = f"""WITH {EVENTS},
 days AS (
     SELECT *, window_start_ms // 86400000 AS day, sum(vehicle_total) OVER (PARTITION BY sensor_id, day) AS day_total
     FROM totals),
@@ -136,7 +136,7 @@ SELECT sensor_id, epoch_ms(start_ms)::DATE AS traffic_day, day_total::BIGINT AS
        epoch_ms(start_ms) AS peak_start, total::BIGINT AS peak_total, 100 * total / nullif(day_total, 0) AS peak_pct
 FROM spans QUALIFY row_number() OVER (PARTITION BY sensor_id, day ORDER BY total DESC, start_ms) = 1"""
 
-TURNING_MOVEMENTS = f"""WITH {_READINGS}, {_EVENTS},
+TURNING_MOVEMENTS = f"""WITH {READINGS}, {EVENTS},
 counts AS (
     SELECT intersection_name, direction, movement, volume FROM readings
     UNION ALL SELECT body ->> 'intersection_name', body ->> 'direction', body ->> 'movement', volume FROM events),
@@ -147,7 +147,7 @@ lanes AS (
 SELECT *, 100 * vehicle_total / nullif(sum(vehicle_total) OVER (PARTITION BY intersection_name), 0) AS share_pct
 FROM lanes"""
 
-WEEK_OVER_WEEK = f"""WITH {_READINGS}, {_EVENTS},
+WEEK_OVER_WEEK = f"""WITH {READINGS}, {EVENTS},
 hours AS (
     SELECT sensor_id, date_trunc('hour', epoch_ms(event_ts_ms)) AS hour_start, sum(volume)::BIGINT AS vehicle_total
     FROM (SELECT sensor_id, event_ts_ms, volume FROM readings
@@ -158,7 +158,7 @@ SELECT hours.*, earlier.vehicle_total AS previous_total,
 FROM hours LEFT JOIN hours earlier
   ON earlier.sensor_id = hours.sensor_id AND earlier.hour_start = hours.hour_start - INTERVAL 168 HOUR"""
 
-VOLUME_ANOMALIES = f"""WITH {_EVENTS},
+VOLUME_ANOMALIES = f"""WITH {EVENTS},
 compared AS (
     SELECT *, count(*) OVER peers AS n, sum(vehicle_total) OVER peers AS total,
            sum(vehicle_total::HUGEINT * vehicle_total) OVER peers AS squares,
@@ -167,7 +167,7 @@ compared AS (
 SELECT sensor_id, window_start_ms, vehicle_total, usual_mean, usual_sd FROM compared
 WHERE (n * vehicle_total - total) * (n * vehicle_total - total) * (n - 1) > 4 * n * (n * squares - total * total)"""
 
-PARTITION_AWARE_TOTALS_STREAM = f"""WITH {_EVENTS},
+PARTITION_AWARE_TOTALS_STREAM = f"""WITH {EVENTS},
 progress AS (
     SELECT topic_partition AS watched, arrival_seq, arrived_at AS last_heard,
            max(event_ts_ms) OVER (PARTITION BY topic_partition ORDER BY arrival_seq) AS reached
@@ -185,18 +185,18 @@ FROM events JOIN marks USING (arrival_seq)
 WHERE (mark IS NULL OR window_end_ms > mark) AND window_end_ms <= (SELECT max(proposal) FROM proposals)
 GROUP BY ALL"""
 
-CORRECTED_TOTALS_STREAM = f"WITH {_EVENTS} SELECT * FROM totals"
+CORRECTED_TOTALS_STREAM = f"WITH {EVENTS} SELECT * FROM totals"
 
-SLIDING_TOTALS_STREAM = f"""WITH {_EVENTS}
+SLIDING_TOTALS_STREAM = f"""WITH {EVENTS}
 SELECT sensor_id, start_ms AS window_start_ms, start_ms + 3600000 AS window_end_ms,
        count(*) AS n_events, sum(volume)::BIGINT AS vehicle_total
 FROM (SELECT sensor_id, volume, window_start_ms - 600000 * unnest(range(6)) AS start_ms FROM events) GROUP BY ALL"""
 
-DEDUP_STREAM = f"""WITH {_EVENTS}
+DEDUP_STREAM = f"""WITH {EVENTS}
 SELECT arrival_seq, sensor_id, event_ts_ms, volume FROM events
 QUALIFY arrival_seq = min(arrival_seq) OVER (PARTITION BY msg_value)"""
 
-SENSOR_SESSIONS_STREAM = f"""WITH {_EVENTS},
+SENSOR_SESSIONS_STREAM = f"""WITH {EVENTS},
 gaps AS (
     SELECT sensor_id, event_ts_ms, volume,
            event_ts_ms - lag(event_ts_ms) OVER (PARTITION BY sensor_id ORDER BY event_ts_ms) AS gap

@@ -2,7 +2,7 @@
 
 from gaugeloom.plans.sql_terms import CONTENT, integer, tokens
 
-_LINKS = f"""
+WITH_LINKS = f"""
 WITH lines AS (SELECT file_name, line_no, {CONTENT} AS text, {tokens("text")} AS tokens FROM web_lines),
 links AS (
     SELECT file_name, line_no, {integer("tokens[1]")} AS src, {integer("tokens[2]")} AS dst
@@ -12,28 +12,28 @@ ranked AS (SELECT *, row_number() OVER (ORDER BY in_degree DESC, dst) AS rank FR
 distribution AS (SELECT in_degree, count(*) AS num_nodes FROM degrees GROUP BY in_degree),
 pages AS (SELECT src AS page FROM links UNION SELECT dst FROM links)"""
 
-IN_DEGREE_JOB = f"""{_LINKS}
+IN_DEGREE_JOB = f"""{WITH_LINKS}
 SELECT dst, in_degree, rank::INTEGER AS rank, n_links, 100 * sum(in_degree) OVER () / n_links AS hub_share_pct
 FROM ranked WHERE rank <= 50"""
 
-IN_DEGREE_DISTRIBUTION = f"{_LINKS} SELECT * FROM distribution"
+IN_DEGREE_DISTRIBUTION = f"{WITH_LINKS} SELECT * FROM distribution"
 
-IN_DEGREE_RANKING = f"""{_LINKS}
+IN_DEGREE_RANKING = f"""{WITH_LINKS}
 SELECT dst, in_degree, rank, (sum(in_degree) OVER (ORDER BY rank))::BIGINT AS cumulative_links,
        100 * cumulative_links / n_links AS cumulative_pct
 FROM ranked"""
 
-HUB_LINKS = f"""{_LINKS}
+HUB_LINKS = f"""{WITH_LINKS}
 SELECT file_name, line_no, src, dst, in_degree, rank::INTEGER AS rank FROM links JOIN ranked USING (dst)
 WHERE rank <= 50"""
 
-HEAVY_HITTERS_APPROX = f"""{_LINKS}
+HEAVY_HITTERS_APPROX = f"""{WITH_LINKS}
 SELECT dst, in_degree AS est_in_degree, n_links FROM degrees WHERE in_degree * 500 >= n_links"""
 
-IN_DEGREE_STREAM = f"""{_LINKS}
+IN_DEGREE_STREAM = f"""{WITH_LINKS}
 SELECT dst, count(*) AS in_degree, count(DISTINCT file_name) AS n_files FROM links GROUP BY dst"""
 
-NODE_DEGREES = f"""{_LINKS},
+NODE_DEGREES = f"""{WITH_LINKS},
 mutual AS (SELECT src, dst FROM links WHERE src <> dst INTERSECT SELECT dst, src FROM links)
 SELECT page,
        (SELECT count(*) FROM links WHERE dst = page) AS in_degree,
@@ -43,7 +43,7 @@ SELECT page,
        (SELECT count(*) FROM mutual WHERE src = page) AS n_mutual
 FROM pages"""
 
-TRIANGLE_COUNTS = f"""{_LINKS},
+TRIANGLE_COUNTS = f"""{WITH_LINKS},
 sides AS (SELECT DISTINCT least(src, dst) AS low, greatest(src, dst) AS high FROM links WHERE src <> dst),
 ends AS (SELECT unnest([low, high]) AS node FROM sides),
 corners AS (
@@ -54,7 +54,7 @@ FROM (SELECT page, (SELECT count(*) FROM ends WHERE node = page) AS n_neighbours
              (SELECT count(*) FROM corners WHERE node = page) AS n_triangles
       FROM pages)"""
 
-POWER_LAW_FIT = f"""{_LINKS},
+POWER_LAW_FIT = f"""{WITH_LINKS},
 tails AS (
     SELECT start.in_degree AS d_min, sum(tail.num_nodes)::BIGINT AS n_tail,
            1 + sum(tail.num_nodes) / sum(tail.num_nodes * ln(tail.in_degree / (start.in_degree - 0.5))) AS alpha
