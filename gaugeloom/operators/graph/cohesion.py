@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from functools import partial
+from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeloom.operators.graph.edges import both_ways, neighbour_counts, with_loops
-from gaugeloom.operators.graph.network import Network, is_loop, own, repeat, replace_state
+from gaugeloom.operators.graph.edges import both_ways, neighbour_counts, without_loops
+from gaugeloom.operators.graph.network import Network, is_own, own, repeat, replace_state
 from gaugeloom.operators.joins import attach
 from gaugeloom.scratch import Saved, save
 
@@ -44,48 +45,60 @@ def triangle_counts(edges: DataFrame) -> DataFrame:
 def core_numbers(edges: DataFrame) -> DataFrame:
     """Each ``node``'s ``n_neighbours`` and exact ``core_number``.
 
-    Every node starts too high and repeatedly drops to the greatest k for which k of its neighbours are
-    at level k or more (Montresor, De Pellegrini and Miorandi, 2013). Levels are capped at the ceiling
-    of a band, so a step needs only a few counters per node, not the list of its neighbours. Nodes that
-    stay at the ceiling go on to the next band.
+    The k-core is what remains when nodes with fewer than k remaining neighbours keep leaving. The
+    cores of a whole band of levels are peeled in the same steps: a node counts its remaining neighbours
+    for each level, and only a node that has just left some cores sends a message. Nodes that hold on
+    to the band's ceiling go on to the next band.
     """
-    with Network(with_loops(both_ways(edges))) as network:
-        degrees = save(neighbour_counts(network.arcs.rows)).rows
-        floor, ceiling = 0, _LEVELS_PER_BAND
-        levels = degrees.select("node", F.least("n_neighbours", F.lit(ceiling)).cast("int").alias("level"))
-        while True:
-            state = _settle_band(network, levels, floor, ceiling)
-            if state.facts["next_floor"] is None:
-                return degrees.join(state.rows.select("node", F.col("level").alias("core_number")), "node")
-            floor, is_open = state.facts["next_floor"], F.col("level") == ceiling
+    arcs = save(both_ways(edges)).rows
+    degrees = save(neighbour_counts(arcs)).rows
+    level, finished = F.col("level"), []
+    remaining, floor = degrees.withColumnRenamed("n_neighbours", "n_remaining"), 0
+    with Network(without_loops(arcs)) as network:
+        while floor is not None:
             ceiling = floor + _LEVELS_PER_BAND
-            levels = state.rows.withColumn("level", F.when(is_open, ceiling).otherwise(F.col("level")))
+            band = _peeled(network, remaining, floor, ceiling)
+            finished.append(band.rows.where(level < ceiling).select("node", level.alias("core_number")))
+            remaining = band.rows.where(level == ceiling).select("node", _support(ceiling).alias("n_remaining"))
+            floor = band.facts["next_floor"]
+    return degrees.join(reduce(DataFrame.union, finished), "node")
 
 
-def _settle_band(network: Network, levels: DataFrame, floor: int, ceiling: int) -> Saved:
-    """Lower the levels above ``floor`` until none changes.
+def _peeled(network: Network, nodes: DataFrame, floor: int, ceiling: int) -> Saved:
+    """The ``level`` up to ``ceiling`` of ``nodes`` that are known to form a core of level ``floor``.
 
-    A level that no node has just fallen below is final, so the floor rises as the band settles.
+    A core that no node has just left is final, so its counter is dropped at the next save.
     """
+    level, previous, n_remaining = F.col("level"), F.col("previous"), F.col("n_remaining")
+    open_levels = list(range(floor + 1, ceiling + 1))
+    rows = nodes.select(
+        "node",
+        F.lit(ceiling).alias("previous"),
+        F.least(n_remaining, F.lit(ceiling)).cast("int").alias("level"),
+        *(n_remaining.alias(f"support_{k}") for k in open_levels),
+    )
+    # A bit for each level above the floor that the node has just left.
+    just_left = (F.pow(2, previous - floor) - F.pow(2, level - floor)).cast("long")
+    next_floor = F.min(F.when(level == ceiling, _support(ceiling)))
     state = None
-    while floor is not None:
-        state = replace_state(
-            state,
-            repeat(partial(_lowered, network, floor, ceiling), levels),
-            floor=F.min(F.when(F.col("changed"), F.col("level"))),
-            next_floor=F.min(F.when(F.col("level") == ceiling, F.col("n_at_ceiling"))),
-        )
-        levels, floor = state.rows, state.facts["floor"]
+    while open_levels:
+        rows = repeat(_peeling_step(network, sorted({*open_levels, ceiling})), rows)
+        state = replace_state(state, rows, just_left=F.zeroifnull(F.bit_or(just_left)), next_floor=next_floor)
+        rows, open_levels = state.rows, [k for k in open_levels if state.facts["just_left"] >> (k - floor - 1) & 1]
     return state
 
 
-def _lowered(network: Network, floor: int, ceiling: int, levels: DataFrame) -> DataFrame:
-    support = {k: F.count_if(~is_loop() & (F.col("level") >= k)) for k in range(floor + 1, ceiling + 1)}
-    supported = F.greatest(F.lit(floor), *(F.when(n >= k, k) for k, n in support.items()))
-    return network.step(
-        levels,
-        F.col("level") > floor,
-        level=F.least(own("level"), supported),
-        changed=supported < own("level"),
-        n_at_ceiling=support[ceiling],
-    )
+def _peeling_step(network: Network, levels: list[int]) -> Callable[[DataFrame], DataFrame]:
+    """The step that discounts the neighbours that have just left, and lowers the nodes left short."""
+    level, previous = F.col("level"), F.col("previous")
+    supports = {k: F.sum(F.when(is_own(), _support(k)).when((level < k) & (previous >= k), -1)) for k in levels}
+    aggregates = {
+        "previous": own("level"),
+        "level": F.least(own("level"), *(F.when(support < k, k - 1) for k, support in supports.items())),
+        **{f"support_{k}": support for k, support in supports.items()},
+    }
+    return lambda rows: network.step(rows, level < previous, **aggregates).where(previous.isNotNull())
+
+
+def _support(level: int) -> Column:
+    return F.col(f"support_{level}")

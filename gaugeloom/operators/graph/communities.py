@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeloom.functions.numbers import TOLERANCE, unit_hash
-from gaugeloom.operators.graph.edges import both_ways, with_loops
-from gaugeloom.operators.graph.network import Network, is_loop, replace_state
+from gaugeloom.operators.graph.edges import both_ways, without_loops
+from gaugeloom.operators.graph.network import Network, is_own, replace_state
 from gaugeloom.operators.joins import attach
 from gaugeloom.scratch import Saved, save
 
@@ -26,13 +26,13 @@ _WORTH_COARSENING = 0.8
 
 def modularity_communities(edges: DataFrame) -> DataFrame:
     """Each ``node``'s ``community`` (its smallest id) and that community's ``n_nodes``, direction ignored."""
-    finest = save(with_loops(both_ways(edges)).withColumn("weight", (~is_loop()).cast("long")))
+    finest = save(both_ways(edges).withColumn("weight", (F.col("src") != F.col("dst")).cast("long")))
     arcs, levels = finest, []
     while True:
         levels.append(_moved(arcs, _SWEEPS_PER_LEVEL, seed=len(levels)))
-        arcs = _coarsened(arcs, levels[-1])
-        if arcs.facts["n_nodes"] >= _WORTH_COARSENING * levels[-1].count:
+        if levels[-1].rows.select("community").distinct().count() >= _WORTH_COARSENING * levels[-1].count:
             break
+        arcs = _coarsened(arcs, levels[-1])
 
     members = levels.pop().select("node", "community")
     for level in reversed(levels):
@@ -52,23 +52,25 @@ def _moved(arcs: Saved, n_sweeps: int, seed: int, start: DataFrame | None = None
     total = float(strengths.facts["total"] or 1)
     alone = strengths.rows.withColumn("community", F.col("node"))
     state = save(alone if start is None else strengths.rows.join(start, "node"))
-    with Network(attach(arcs.rows, strengths.select("strength", dst="node"), ["dst"])) as network:
+    receivers = strengths.select(dst="node", dst_strength="strength")
+    with Network(attach(without_loops(arcs.rows), receivers, ["dst"])) as network:
         for sweep in range(n_sweeps):
             state = replace_state(state, _sweep(network, state, total, f"{seed}/{sweep}"))
     return state
 
 
 def _sweep(network: Network, state: Saved, total: float, seed: str) -> DataFrame:
+    """Let most nodes join the community, their own included, in which they add the most modularity."""
     volumes = state.reduced(state.rows.groupBy("community").agg(F.sum("strength").alias("volume")))
-    may_move = unit_hash("dst", F.lit(seed)) < _MOVING_SHARE
-    is_own, strength = F.col("is_own"), F.col("strength")
-    expected = strength / total * F.when(is_own, F.col("volume") - strength).otherwise(F.col("volume"))
-    tie_break = TOLERANCE * F.when(is_own, 1.0).otherwise(unit_hash("community"))
+    may_move = unit_hash("node", F.lit(seed)) < _MOVING_SHARE
+    strength = F.col("strength")
+    expected = strength / total * F.when(is_own(), F.col("volume") - strength).otherwise(F.col("volume"))
+    tie_break = TOLERANCE * F.when(is_own(), 1.0).otherwise(unit_hash("community"))
     return (
-        network.send(attach(state.rows.drop("strength"), volumes, ["community"]))
-        .where(is_loop() | may_move)
-        .groupBy(F.col("dst").alias("node"), "strength", "community", "volume")
-        .agg(F.sum(F.when(is_loop(), 0).otherwise(F.col("weight"))).alias("links"), F.max(is_loop()).alias("is_own"))
+        network.messages(attach(state.rows, volumes, ["community"]))
+        .where(is_own() | may_move)
+        .groupBy("node", F.coalesce("dst_strength", strength).alias("strength"), "community", "volume")
+        .agg(F.zeroifnull(F.sum("weight")).alias("links"), F.max(is_own()).alias("is_own"))
         .groupBy("node", "strength")
         .agg(F.max_by("community", F.col("links") - expected + tie_break).alias("community"))
     )
@@ -81,4 +83,4 @@ def _coarsened(arcs: Saved, members: Saved) -> Saved:
         placed = attach(rows, members.select("community", **{end: "node"}), [end])
         rows = placed.withColumnRenamed("community", f"{end}_community")
     ends = (F.col(f"{end}_community").alias(end) for end in ("src", "dst"))
-    return save(rows.groupBy(*ends).agg(F.sum("weight").alias("weight")), n_nodes=F.count_if(is_loop()))
+    return save(rows.groupBy(*ends).agg(F.sum("weight").alias("weight")))

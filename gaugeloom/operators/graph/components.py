@@ -12,8 +12,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeloom.operators.graph.edges import edge_ends, without_loops
-from gaugeloom.operators.graph.network import Network, is_loop, replace_state, spread_minimum
+from gaugeloom.operators.graph.edges import edge_ends, nodes, without_loops
+from gaugeloom.operators.graph.network import Network, replace_state, spread_minimum
 from gaugeloom.operators.joins import attach
 from gaugeloom.scratch import Saved, save
 
@@ -109,21 +109,15 @@ def _reach_labels(edges: DataFrame) -> Saved:
     """For each ``label``, the least one that reaches it and the least one that it reaches."""
     offers = {
         "upstream": F.when(F.col("is_forward"), F.col("upstream")),
-        "downstream": F.when(F.col("is_backward"), F.col("downstream")),
+        "downstream": F.when(~F.col("is_forward"), F.col("downstream")),
     }
     return _spread_labels(edges, offers)
 
 
 def _spread_labels(edges: DataFrame, offers: dict[str, Column]) -> Saved:
-    arcs = (
-        edge_ends(edges)
-        .select(F.col("node").alias("src"), F.explode(F.array("other", "node")).alias("dst"), "is_out")
-        .groupBy("src", "dst")
-        .agg(F.max("is_out").alias("is_forward"), (~F.min("is_out")).alias("is_backward"))
-    )
+    arcs = edge_ends(edges).toDF("src", "dst", "is_forward")
+    start = nodes(edges).withColumns(dict.fromkeys(offers, F.col("node")))
     with Network(arcs) as network:
-        own_labels = (F.col("src").alias(name) for name in ("node", *offers))
-        start = network.arcs.rows.where(is_loop()).select(*own_labels)
         return spread_minimum(network, start, offers, values_are_nodes=True).select(*offers, label="node")
 
 

@@ -27,10 +27,12 @@ def nodes(edges: DataFrame) -> DataFrame:
 
 
 def without_loops(edges: DataFrame) -> DataFrame:
+    """The edges between two different nodes."""
     return edges.where(F.col("src") != F.col("dst"))
 
 
 def reversed_edges(edges: DataFrame) -> DataFrame:
+    """The edges with their ends swapped."""
     return edges.withColumns({"src": F.col("dst"), "dst": F.col("src")})
 
 
@@ -39,13 +41,6 @@ def both_ways(edges: DataFrame) -> DataFrame:
     return edge_ends(edges).select(F.col("node").alias("src"), F.col("other").alias("dst")).distinct()
 
 
-def with_loops(edges: DataFrame) -> DataFrame:
-    """The distinct edges, plus a loop at every node that lacks one."""
-    src, dst = F.col("src"), F.col("dst")
-    arcs = (F.struct(start.alias("src"), end.alias("dst")) for start, end in ((src, dst), (src, src), (dst, dst)))
-    return edges.select(F.inline(F.array(*arcs))).distinct()
-
-
 def neighbour_counts(symmetric_edges: DataFrame) -> DataFrame:
     """``n_neighbours`` of every ``node``, from the result of ``both_ways``."""
     others = F.count_if(F.col("src") != F.col("dst"))

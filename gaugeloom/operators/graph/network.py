@@ -1,69 +1,84 @@
-"""The loop behind the iterative graph operators: send node state along arcs, aggregate, repeat.
+"""The loop behind the iterative graph operators: join node state to its arcs, aggregate, repeat.
 
-A node keeps its own state by sending it along a loop. A step is then one join and one aggregate and
-uses the previous state only once, so several steps chain into a single Spark job between saves.
+Every node also sends its state to itself. A step is then one join and one aggregate and uses the
+previous state only once, so several steps chain into a single query between two saves.
 """
 
 from __future__ import annotations
 
 import operator
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeloom.operators.joins import Salting, attach
-from gaugeloom.scratch import Saved, save, saved
-from gaugeloom.session import hot_key_rows, shuffle_partitions
+from gaugeloom.scratch import Saved, save
+from gaugeloom.session import shuffle_partitions
 
 STEPS_PER_SAVE = 5
+# When a smaller share of the nodes is still changing, the others sit out the next steps.
+_QUIET_SHARE = 0.01
 
 
 class Network:
-    """Arcs (``src``, ``dst``, ...) partitioned and sorted once for many joins; use it in ``with``.
+    """Arcs (``src``, ``dst``, ...) as adjacency lists, laid out once for many joins; use it in ``with``.
 
-    Only node state is shuffled to the arcs. The arcs of a very busy source are salted over several
-    partitions. The cached layout is backed by saved rows, from which a lost partition is rebuilt.
+    Only node state is shuffled, and a list is opened only if its node has something to send. The arcs
+    of a very busy source are salted into several lists. The lists are cached and a lost partition is
+    rebuilt from ``arcs``, which should therefore be a short plan over stored rows.
     """
 
-    def __init__(self, arcs: DataFrame | Saved):
-        self.arcs = saved(arcs)
-        rows, spark = self.arcs.rows, self.arcs.rows.sparkSession
-        may_be_hot = self.arcs.count > hot_key_rows(spark)
-        self._salting = Salting.of(rows, ["src"]) if may_be_hot else Salting(("src",), None)
+    def __init__(self, arcs: DataFrame):
+        self._salting = Salting.of(arcs, ["src"])
         keys = self._salting.join_keys
-        self._layout = self._salting.scatter(rows).repartition(shuffle_partitions(spark), *keys).sortWithinPartitions(*keys)
+        arc = F.struct(*arcs.drop("src").columns)
+        # A null entry in a node's first list stands for the message to itself.
+        is_first = F.col("_salt") == 0 if "_salt" in keys else F.lit(True)
+        self._to_itself = F.array_repeat(F.lit(None).cast(arcs.drop("src").schema.simpleString()), is_first.cast("int"))
+        self._lists = (
+            self._salting.scatter(arcs)
+            .repartition(shuffle_partitions(arcs.sparkSession), *keys)
+            .groupBy(*keys)
+            .agg(F.concat(self._to_itself, F.collect_list(arc)).alias("_arcs"))
+            .sortWithinPartitions(*keys)
+        )
 
     def __enter__(self) -> Network:
-        self._layout.persist().count()
+        self._lists.persist().write.format("noop").mode("append").save()
         return self
 
     def __exit__(self, *error: object) -> None:
-        self._layout.unpersist()
+        self._lists.unpersist()
 
-    def send(self, state: DataFrame) -> DataFrame:
-        """The arcs that leave each row's ``node``, with the row's other columns."""
+    def messages(self, state: DataFrame, sends: Column | None = None) -> DataFrame:
+        """Each row of ``state`` as it arrives at its own ``node`` and, if it ``sends``, along that node's arcs.
+
+        ``node`` becomes the receiver and ``src`` the sender. The arc's columns are null if ``is_own``.
+        """
         senders = self._salting.replicate(state.withColumnRenamed("node", "src"))
-        return self._layout.join(senders.hint("merge"), self._salting.join_keys).drop("_salt")
+        arcs = F.col("_arcs") if sends is None else F.when(sends, F.col("_arcs"))
+        carried = [name for name in state.columns if name != "node"]
+        return (
+            senders.join(self._lists.hint("merge"), self._salting.join_keys, "left")
+            .select("src", *carried, F.inline(F.coalesce(arcs, self._to_itself)))
+            .selectExpr("*", "coalesce(dst, src) AS node", "dst IS NULL AS is_own")
+        )
 
     def step(self, state: DataFrame, sends: Column | None = None, **aggregates: Column) -> DataFrame:
-        """Aggregate, for each ``node``, what reaches it. Nodes that fail ``sends`` use only their loop."""
-        messages = self.send(state)
-        if sends is not None:
-            messages = messages.where(is_loop() | sends)
-        received = (aggregate.alias(name) for name, aggregate in aggregates.items())
-        return messages.groupBy(F.col("dst").alias("node")).agg(*received)
+        """Aggregate, for each ``node``, the ``messages`` that reach it."""
+        return self.messages(state, sends).groupBy("node").agg(*_named(aggregates))
 
 
-def is_loop() -> Column:
+def is_own() -> Column:
     """Whether a message is the receiver's own state."""
-    return F.col("src") == F.col("dst")
+    return F.col("is_own")
 
 
 def own(name: str) -> Column:
     """The aggregate that picks the receiver's own previous value of a column."""
-    return F.max(F.when(is_loop(), F.col(name)))
+    return F.max(F.when(is_own(), F.col(name)))
 
 
 def repeat(step: Callable[[DataFrame], DataFrame], state: DataFrame, times: int = STEPS_PER_SAVE) -> DataFrame:
@@ -92,19 +107,27 @@ def spread_minimum(
     """Let every node take the least value offered to it, until nothing changes.
 
     ``offers`` says, for each state column, what an arc offers its destination. Only nodes that have
-    just changed make offers, and the network needs a loop at every node. If the values name nodes,
-    each save also replaces a value by that node's value, which crosses a chain in logarithmic time.
+    just changed make offers. Once these are few, as on the thin chains at the rim of a graph, the
+    steps start from them alone and the outcome is merged into the full state at the next save. If the
+    values name nodes, each save also replaces a value by that node's value, which crosses a chain in
+    logarithmic time.
     """
-    least = {name: F.min(F.when(is_loop(), F.col(name)).otherwise(offer)) for name, offer in offers.items()}
-    changed = reduce(operator.or_, (~value.eqNullSafe(own(name)) for name, value in least.items()))
+    lowered = _least_values({name: F.when(is_own(), F.col(name)).otherwise(offer) for name, offer in offers.items()})
+    merged = _least_values({name: F.col(name) for name in offers})
+    merged["changed"] &= F.max(F.col("changed") & ~is_own())
 
     def step(rows: DataFrame) -> DataFrame:
-        return network.step(rows, F.col("changed"), **least, changed=changed)
+        return network.step(rows, F.col("changed"), **lowered)
 
     state, rows, n_steps = None, start.withColumn("changed", F.lit(True)), 0
     while True:
         times = STEPS_PER_SAVE if max_steps is None else min(STEPS_PER_SAVE, max_steps - n_steps)
-        state = replace_state(state, repeat(step, rows, times), n_changed=F.count_if("changed"))
+        if state is not None and state.facts["n_changed"] < _QUIET_SHARE * state.count:
+            reached = repeat(step, rows.where("changed"), times).withColumn("is_own", F.lit(False))
+            rows = reached.unionByName(rows.withColumn("is_own", F.lit(True))).groupBy("node").agg(*_named(merged))
+        else:
+            rows = repeat(step, rows, times)
+        state = replace_state(state, rows, n_changed=F.count_if("changed"))
         n_steps += times
         if not state.facts["n_changed"] or n_steps == max_steps:
             return state
@@ -113,7 +136,17 @@ def spread_minimum(
             rows = _with_shortcut(rows, state, name)
 
 
+def _least_values(values: Mapping[str, Column]) -> dict[str, Column]:
+    """Aggregates for the least of each of ``values``, and for whether any is not the node's own."""
+    least = {name: F.min(value) for name, value in values.items()}
+    return {**least, "changed": reduce(operator.or_, (~value.eqNullSafe(own(name)) for name, value in least.items()))}
+
+
 def _with_shortcut(rows: DataFrame, state: Saved, name: str) -> DataFrame:
     further = F.col("further")
     joined = attach(rows, state.select(**{name: "node", "further": name}), [name])
     return joined.withColumns({"changed": F.col("changed") | (further < F.col(name)), name: further}).drop("further")
+
+
+def _named(columns: Mapping[str, Column]) -> Iterable[Column]:
+    return (column.alias(name) for name, column in columns.items())

@@ -4,12 +4,15 @@ All pairs are searched at the same time, each from both ends. A step extends the
 has fewer edges, so a search meets at a hub rather than passing through it, and gives up as soon as
 one end turns out to lie in a small component. Only the last two levels of each end are kept: in an
 undirected graph, a frontier can lead back to no others.
+
+The search is a table of *visits*, one per pair and node. A visit has the ``side`` (0 or 1) that made
+it, its ``age`` in levels, the number of shortest ``paths`` to the node, and one of these as ``trail``.
+Where both sides arrive, their trails are joined into a ``chain``.
 """
 
 from __future__ import annotations
 
 import math
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,30 +20,15 @@ from pyspark.sql import functions as F
 from gaugeloom.functions.numbers import unit_hash
 from gaugeloom.operators.graph.distances import MAX_HOPS
 from gaugeloom.operators.graph.edges import both_ways, neighbour_counts, without_loops
-from gaugeloom.operators.graph.network import Network
+from gaugeloom.operators.graph.network import Network, is_own
 from gaugeloom.operators.joins import attach
 from gaugeloom.operators.scans import count_before, scan
 from gaugeloom.scratch import Saved, save
-from gaugeloom.session import broadcast_limit
 
 _SIDES = (0, 1)
 _FRONTIER, _BEHIND = 0, 1
 # A step costs about the same with no edges as with this many, so below it both ends are extended.
 _FREE_EDGES = 1_000_000
-# More than the logarithm of any path count, so that a lot never outweighs one hop.
-_HOP_WEIGHT = 10_000
-
-
-class _Step(NamedTuple):
-    """The search after one step.
-
-    ``visits`` has a row per pair and node with, for each side, the node's ``depth``, the number of
-    shortest ``paths`` to it, its ``age`` in levels, and its ``parent`` in the step before.
-    ``status`` has a row per pair.
-    """
-
-    visits: Saved
-    status: Saved
 
 
 def shortest_paths(edges: DataFrame, pairs: DataFrame, max_hops: int = MAX_HOPS) -> DataFrame:
@@ -87,113 +75,84 @@ def betweenness(edges: DataFrame, max_hops: int = MAX_HOPS, error: float = 0.02,
 
 def _search(arcs: DataFrame, degrees: Saved, ends: DataFrame, max_hops: int) -> DataFrame:
     """``pair`` and ``chain`` for the pairs in ``ends`` (pair, side, node) that are connected."""
-    starts = ends.join(degrees.select("node", degree="n_neighbours").rows, "node").withColumns(
-        {"depth": F.lit(0), "paths": F.lit(1.0), "age": F.lit(_FRONTIER), "parent": F.col("node"), "lot": F.lit(0.0)}
+    starts = visits = save(
+        ends.join(degrees.select("node", degree="n_neighbours").rows, "node").withColumns(
+            {
+                "age": F.lit(_FRONTIER),
+                "paths": F.lit(1.0),
+                "trail": F.array("node"),
+                "chain": F.lit(None).cast("array<bigint>"),
+            }
+        )
     )
-    steps = [_record(starts, max_hops)]
-    with Network(attach(without_loops(arcs), degrees.select(dst="node", degree="n_neighbours"), ["dst"])) as network:
-        while steps[-1].status.facts["n_open"]:
-            steps.append(_record(_arrivals(network, steps[-1]), max_hops))
-    return _trace_back(steps)
-
-
-def _arrivals(network: Network, step: _Step) -> DataFrame:
-    """The visits of the open pairs, a row per side, and new ones beyond the frontiers that are extended."""
-    side = F.col("side")
-    allowance = F.greatest(F.least("cost_0", "cost_1"), F.lit(_FREE_EDGES // step.status.facts["n_open"]))
-    # While a pair is open, each of its nodes has been visited from one side only.
-    visits = (
-        attach(step.visits.rows, step.status, ["pair"])
-        .where("is_open")
-        .withColumn("side", F.col("age_0").isNull().cast("int"))
-        .withColumns({name: _of_side(name) for name in ("depth", "paths", "age")})
-        .withColumn("is_extended", _of_side("cost") <= allowance)
+    meetings, n_pairs = starts.rows.limit(0), starts.count // 2
+    with Network(attach(without_loops(arcs), degrees.select(dst="node", onward="n_neighbours"), ["dst"])) as network:
+        while visits.count:
+            # An open pair has two starts, so the costs never take more room than those.
+            going_on = attach(visits.rows, starts.reduced(_costs_of_open_pairs(visits.rows, max_hops)), ["pair"])
+            arrivals = _arrivals(network, going_on, allowance=_FREE_EDGES // max(n_pairs, 1))
+            visits = save(_merged(arrivals), n_met=F.count("chain"), n_pairs=F.approx_count_distinct("pair", 0.2))
+            n_pairs = visits.facts["n_pairs"]
+            if visits.facts["n_met"]:
+                meetings = meetings.unionByName(visits.rows)
+    standing = F.struct(F.size("chain"), _lot("pair", "node"))
+    in_reach = meetings.where(F.array_size("chain") <= max_hops + 1)
+    return in_reach.groupBy("pair").agg(F.min_by("chain", standing).alias("chain"))
+
+
+def _costs_of_open_pairs(visits: DataFrame, max_hops: int) -> DataFrame:
+    """For the pairs whose ends have not met but still may: the edges at the frontier of each side."""
+    costs, depths = [], []
+    for side in _SIDES:
+        at_frontier = (F.col("side") == side) & (F.col("age") == _FRONTIER)
+        costs.append(F.sum(F.when(at_frontier, F.col("degree"))).alias(f"cost_{side}"))
+        depths.append(F.max(F.when(at_frontier, F.size("trail") - 1)))
+    return (
+        visits.groupBy("pair")
+        .agg(*costs, ((F.count("chain") == 0) & (depths[0] + depths[1] < max_hops)).alias("may_meet"))
+        .where("may_meet AND cost_0 > 0 AND cost_1 > 0")
+        .drop("may_meet")
     )
-    staying = visits.select(
+
+
+def _arrivals(network: Network, visits: DataFrame, allowance: int) -> DataFrame:
+    """The visits so far, and new ones beyond each frontier that is the cheaper one or within ``allowance``."""
+    cost = F.when(F.col("side") == 0, F.col("cost_0")).otherwise(F.col("cost_1"))
+    is_extended = cost <= F.greatest(F.least("cost_0", "cost_1"), F.lit(allowance))
+    return network.messages(visits, is_extended & (F.col("age") == _FRONTIER)).select(
         "pair",
-        side,
+        "side",
         "node",
-        "degree",
-        "depth",
         "paths",
-        (F.col("age") + F.col("is_extended").cast("int")).alias("age"),
-        F.col("node").alias("parent"),
-        F.lit(-math.inf).alias("lot"),
+        F.coalesce("onward", "degree").alias("degree"),
+        F.when(is_own(), F.col("age") + is_extended.cast("int")).otherwise(_FRONTIER).alias("age"),
+        F.when(is_own(), F.col("trail")).otherwise(F.concat("trail", F.array("node"))).alias("trail"),
+        F.when(is_own(), -math.inf).otherwise(_lot("pair", "src", "node")).alias("lot"),
     )
-    frontier = visits.where(F.col("is_extended") & (F.col("age") == _FRONTIER))
-    arriving = network.send(frontier.select("pair", side, "node", "depth", "paths")).select(
-        "pair",
-        side,
-        "dst",
-        "degree",
-        F.col("depth") + 1,
-        "paths",
-        F.lit(_FRONTIER),
-        "src",
-        _lot(F.col("paths"), "pair", "src", "dst"),
-    )
-    return staying.union(arriving)
 
 
-def _record(arrivals: DataFrame, max_hops: int) -> _Step:
-    """Merge the arrivals at each node, where an earlier visit beats new ones, and see who has met."""
-    per_side = {}
+def _merged(arrivals: DataFrame) -> DataFrame:
+    """One visit per pair and node. An earlier visit beats new arrivals; at a meeting, paths multiply."""
+    trails, paths, ages = [], [], []
     for side in _SIDES:
         on_side = F.col("side") == side
         earlier_paths = F.max(F.when(on_side & (F.col("age") > _FRONTIER), F.col("paths")))
-        per_side |= {
-            f"depth_{side}": F.min(F.when(on_side, F.col("depth"))),
-            f"paths_{side}": F.coalesce(earlier_paths, F.sum(F.when(on_side, F.col("paths")))),
-            f"age_{side}": F.max(F.when(on_side, F.col("age"))),
-            f"parent_{side}": F.min_by("parent", F.when(on_side, F.col("lot"))),
-        }
-    visits = save(
+        trails.append(F.min_by("trail", F.when(on_side, F.col("lot"))))
+        paths.append(F.coalesce(earlier_paths, F.sum(F.when(on_side, F.col("paths"))), F.lit(1.0)))
+        ages.append(F.max(F.when(on_side, F.col("age"))))
+    return (
         arrivals.groupBy("pair", "node", "degree")
-        .agg(*(value.alias(name) for name, value in per_side.items()))
-        .where(F.least("age_0", "age_1") <= _BEHIND)
-    )
-
-    length = F.col("depth_0") + F.col("depth_1")
-    standing = length * _HOP_WEIGHT + _lot(F.col("paths_0") * F.col("paths_1"), "pair", "node")
-    meeting = F.min_by("node", F.when(length <= max_hops, standing))
-    costs = [F.zeroifnull(F.sum(F.when(F.col(f"age_{side}") == _FRONTIER, F.col("degree")))) for side in _SIDES]
-    is_open = meeting.isNull() & (F.least(*costs) > 0) & (F.max("depth_0") + F.max("depth_1") < max_hops)
-    status = visits.rows.groupBy("pair").agg(
-        meeting.alias("meeting"),
-        is_open.alias("is_open"),
-        *(cost.alias(f"cost_{side}") for side, cost in zip(_SIDES, costs)),
-    )
-    return _Step(visits, save(status, n_open=F.count_if("is_open"), n_met=F.count("meeting")))
-
-
-def _trace_back(steps: list[_Step]) -> DataFrame:
-    """Follow the parents from each meeting node to both ends, through the steps in reverse."""
-
-    def set_out(step: _Step) -> DataFrame:
-        met = step.status.rows.where(F.col("meeting").isNotNull())
-        sides = F.explode(F.lit(list(_SIDES))).alias("side")
-        return met.select("pair", sides, F.col("meeting").alias("node"), F.array("meeting").alias("trail"))
-
-    walkers, n_walkers = set_out(steps[0]).limit(0), 0
-    walker_bytes = 8 * (len(steps) + 6)
-    for step in reversed(steps[1:]):
-        if step.status.facts["n_met"]:
-            walkers, n_walkers = walkers.union(set_out(step)), n_walkers + 2 * step.status.facts["n_met"]
-        if n_walkers * walker_bytes <= broadcast_limit(walkers.sparkSession):
-            walkers = F.broadcast(walkers)
-        parent = _of_side("parent")
-        walkers = step.visits.rows.join(walkers, ["pair", "node"]).select(
-            "pair", "side", parent.alias("node"), F.array_append("trail", parent).alias("trail")
+        .agg(
+            F.min("side").alias("side"),
+            F.least(*ages).alias("age"),
+            (paths[0] * paths[1]).alias("paths"),
+            F.coalesce(*trails).alias("trail"),
+            F.array_union(trails[0], F.reverse(trails[1])).alias("chain"),
         )
-    halves = [F.max(F.when(F.col("side") == side, F.col("trail"))) for side in _SIDES]
-    # A walker repeats a node in the steps that did not extend its side.
-    return walkers.groupBy("pair").agg(F.array_distinct(F.concat(F.reverse(halves[0]), halves[1])).alias("chain"))
-
-
-def _of_side(name: str) -> Column:
-    return F.when(F.col("side") == 0, F.col(f"{name}_0")).otherwise(F.col(f"{name}_1"))
+        .where(F.col("age") <= _BEHIND)
+    )
 
 
-def _lot(weight: Column, *seed: str) -> Column:
-    """A lot that is the lowest of its group with a chance in proportion to ``weight``."""
-    return F.log(-F.log(unit_hash(*seed))) - F.log(weight)
+def _lot(*seed: str) -> Column:
+    """A lot that is the lowest of its group with a chance in proportion to the row's ``paths``."""
+    return -F.log(unit_hash(*seed)) / F.col("paths")

@@ -2,78 +2,91 @@
 
 from __future__ import annotations
 
+import math
+from itertools import cycle
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeloom.operators.graph.edges import edge_ends, reversed_edges
-from gaugeloom.operators.graph.network import Network, repeat, replace_state
-from gaugeloom.operators.joins import attach
-from gaugeloom.scratch import save
+from gaugeloom.operators.graph.network import Network, is_own, own, repeat, replace_state
+from gaugeloom.scratch import Saved, save
 
+# A multiple of the common cycle lengths 2 and 3, so that score trapped in them shrinks by one factor.
+_PAGERANK_STEPS_PER_SAVE = 6
 _HITS_ITERATIONS_PER_SAVE = 3
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, relative_error: float = 0.009) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, relative_error: float = 0.01) -> DataFrame:
     """Each ``node``'s PageRank ``score``, every one within ``relative_error`` of its exact value.
 
     Nodes without out-edges spread their score evenly, which only rescales the solution of
     x = 1 + damping * P x. So that equation is iterated and the result scaled once at the end.
-    If m steps from zero give y, and m further steps change no node by more than e * y, then no node
-    is more than the share e from its limit. That bound, not a fixed count, ends the loop.
+
+    A bound, not a fixed count, ends the loop. If m steps from zero give a node its *yardstick*, and m
+    steps from any scores add between the shares a and b of each yardstick, then every score falls
+    short of its limit by between a and b. After every second save, the slowest part of the remaining
+    growth is added at once (power extrapolation; Haveliwala and others, 2003).
     """
+    if not 0 <= damping < 1:
+        raise ValueError("damping must be at least 0 and below 1")
     edges = save(edges.select("src", "dst").distinct()).rows
-    pages = save(edge_ends(edges).groupBy("node").agg(F.count_if("is_out").alias("n_out")))
-    shares = attach(edges, pages.select("n_out", src="node"), ["src"]).select(
-        "src", "dst", (damping / F.col("n_out")).alias("share")
-    )
-    silent_loops = pages.rows.select("node", "node", F.lit(0.0))
-
-    with Network(shares.union(silent_loops)) as network:
-
-        def step(scores: DataFrame) -> DataFrame:
-            return network.step(scores, score=1 + F.sum(F.col("share") * F.col("score")))
-
-        opening = repeat(step, pages.rows.select("node", F.lit(0.0).alias("score")))
-        state = save(opening.withColumn("yardstick", F.col("score")))
-        while True:
-            before = state.rows.withColumnRenamed("score", "previous")
-            state = replace_state(
-                state,
-                repeat(step, state.rows.select("node", "score"))
-                .join(before.select("node", "previous", "yardstick"), "node")
-                .withColumn("error", F.abs(F.col("score") - F.col("previous")) / F.col("yardstick"))
-                .drop("previous"),
-                error=F.zeroifnull(F.max("error")),
-                total=F.sum("score"),
-            )
-            if state.facts["error"] <= relative_error:
-                return state.rows.select("node", (F.col("score") / F.lit(state.facts["total"])).alias("score"))
+    score, decay = F.col("score"), damping**_PAGERANK_STEPS_PER_SAVE
+    # With a slower decay, extrapolation could overshoot by more than the next steps take back.
+    leap = decay / (1 - decay) if decay < 0.4 else 0.0
+    received = 1 + damping * F.sum(F.when(is_own(), 0.0).otherwise(score / F.col("n_out")))
+    growth = (score - F.col("previous")) / F.col("yardstick")
+
+    with Network(edges) as network:
+
+        def step(rows: DataFrame) -> DataFrame:
+            kept = {name: own(name) for name in rows.columns if name not in ("node", "score")}
+            return network.step(rows, score=received, **kept)
+
+        pages = edge_ends(edges).groupBy("node").agg(F.count_if("is_out").alias("n_out"), F.lit(1.0).alias("score"))
+        state = save(repeat(step, pages, _PAGERANK_STEPS_PER_SAVE - 1).withColumn("yardstick", score))
+        rows = state.rows
+        for weight in cycle((leap, 0.0)):
+            rows = repeat(step, rows.withColumn("previous", score), _PAGERANK_STEPS_PER_SAVE)
+            state = replace_state(state, rows, least=F.min(growth), most=F.max(growth), total=F.sum(score))
+            if not state.count or _scaled_error(state.facts["least"], state.facts["most"]) < relative_error:
+                return _scaled(state).select("node", "score")
+            rows = state.rows.withColumn("score", score + weight * (score - F.col("previous")))
 
 
 def hubs_and_authorities(edges: DataFrame, iterations: int = 20) -> DataFrame:
     """Kleinberg's ``hub_score`` and ``authority_score`` after ``iterations``, each summing to 1."""
-    edges = save(edges.select("src", "dst").distinct())
+    edges = save(edges.select("src", "dst").distinct()).rows
     total = F.sum("score")
 
-    def scaled(state) -> DataFrame:
-        return state.rows.withColumn("score", F.col("score") / F.lit(state.facts["total"]))
+    def passed_on(network: Network, scores: DataFrame) -> DataFrame:
+        return network.messages(scores).where(~is_own()).groupBy("node").agg(total.alias("score"))
 
-    with Network(edges) as forward, Network(reversed_edges(edges.rows)) as backward:
+    with Network(edges) as forward, Network(reversed_edges(edges)) as backward:
 
         def iterate(authorities: DataFrame) -> DataFrame:
-            return forward.step(backward.step(authorities, score=total), score=total)
+            return passed_on(forward, passed_on(backward, authorities))
 
         # Equal hub scores make the first authority scores the in-degrees.
-        first = edges.rows.groupBy(F.col("dst").alias("node")).agg(F.count("*").cast("double").alias("score"))
+        first = edges.groupBy(F.col("dst").alias("node")).agg(F.count("*").cast("double").alias("score"))
         authorities = save(first, total=total)
         for done in range(1, iterations, _HITS_ITERATIONS_PER_SAVE):
             times = min(_HITS_ITERATIONS_PER_SAVE, iterations - done)
-            authorities = replace_state(authorities, repeat(iterate, scaled(authorities), times), total=total)
-        hubs = save(backward.step(scaled(authorities), score=total), total=total)
+            authorities = replace_state(authorities, repeat(iterate, _scaled(authorities), times), total=total)
+        hubs = save(passed_on(backward, _scaled(authorities)), total=total)
 
     return (
-        scaled(hubs)
+        _scaled(hubs)
         .withColumnRenamed("score", "hub_score")
-        .join(scaled(authorities).withColumnRenamed("score", "authority_score"), "node", "full")
+        .join(_scaled(authorities).withColumnRenamed("score", "authority_score"), "node", "full")
         .fillna(0.0, ["hub_score", "authority_score"])
     )
+
+
+def _scaled(scores: Saved) -> DataFrame:
+    return scores.rows.withColumn("score", F.col("score") / F.lit(scores.facts["total"]))
+
+
+def _scaled_error(least: float, most: float) -> float:
+    """The relative error, once scaled to sum to 1, of scores that fall short by ``least`` to ``most``."""
+    return (most - least) / (1 - most) if most < 1 else math.inf

@@ -25,9 +25,9 @@ class Salting:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str]) -> Salting:
-        spark = rows.sparkSession
-        limit = hot_key_rows(spark)
-        n_salts = F.least(F.ceil(F.col("_rows") / limit), F.lit(4 * shuffle_partitions(spark)))
+        """Count the rows of each key, and give the hot ones a salt for each ``hot_key_rows`` of them."""
+        limit = hot_key_rows(rows.sparkSession)
+        n_salts = F.ceil(F.col("_rows") / limit)
         hot = save(
             rows.groupBy(*keys)
             .agg(F.count("*").alias("_rows"))
