@@ -37,10 +37,14 @@ def without_byte_order_mark(line_text: Column, line_no: Column) -> Column:
     return F.when(has_mark, F.substr(line_text, F.lit(2))).otherwise(line_text)
 
 
+def is_number(text: Column) -> Column:
+    """Whether text is a finite decimal number, with optional sign, exponent and padding."""
+    return text.rlike(_NUMBER_PATTERN) & is_finite(text.try_cast("double"))
+
+
 def to_number(text: Column) -> Column:
-    """A finite decimal number, with optional sign, exponent and padding, as a double."""
-    value = text.try_cast("double")
-    return F.when(text.rlike(_NUMBER_PATTERN) & is_finite(value), value)
+    """Text that ``is_number`` as a double, otherwise null."""
+    return F.when(is_number(text), text.try_cast("double"))
 
 
 def to_integer(text: Column) -> Column:

@@ -14,10 +14,10 @@ from gaugeloom.operators.graph.edges import from_citations
 from gaugeloom.operators.graph.neighbourhoods import neighbour_lists
 from gaugeloom.operators.graph.paths import shortest_paths
 from gaugeloom.operators.joins import attach
-from gaugeloom.operators.rows import computed_once, top_ranked
-from gaugeloom.scratch import save
+from gaugeloom.operators.rows import computed_once
+from gaugeloom.scratch import save, short_lived
 from gaugeloom.sources.csv_files import read_csv, write_csv, write_csv_report
-from gaugeloom.sources.lines import read_lines, read_text
+from gaugeloom.sources.lines import first_in_file_order, read_text
 from gaugeloom.sources.stored_table import IntegrityError, Mark, StoredTable, store_result
 
 log = logging.getLogger(__name__)
@@ -46,8 +46,10 @@ class CitationGraph:
         )
 
     def edges(self) -> DataFrame:
+        """The stored citations as ``src`` and ``dst``."""
         return from_citations(self.citations.read())
 
+    @short_lived()
     def merge(self, rows: DataFrame, mark: Mark | None = None) -> None:
         """Create the patents and citations that ``rows`` (citing, cited, load_no) name and that are new.
 
@@ -55,17 +57,19 @@ class CitationGraph:
         stored first, so a stop in between leaves no citation without its ends.
         """
         ids = {f"{end}_id": to_integer(trimmed(F.col(end).cast("string"))) for end in PAIR}
-        parsed = computed_once(rows, **ids)
         is_sound = F.col("citing_id").isNotNull() & F.col("cited_id").isNotNull()
-        first_load = F.min("load_no").alias("load_no")
-
-        refused = parsed.where(~is_sound).select(*(F.col(end).cast("string") for end in PAIR), "load_no")
-        counted = refused.fillna("").groupBy(*PAIR, "load_no").agg(F.count("*").alias("n_rows"))
-        self.rejected.insert_missing(counted, mark)
-        pairs = save(parsed.where(is_sound).groupBy(*ids).agg(first_load).toDF(*PAIR, "load_no")).rows
+        # Only refused rows keep their text, so that the input is read once and saved narrow.
+        texts = {end: F.when(~is_sound, F.col(end).cast("string")) for end in PAIR}
+        parsed = save(computed_once(rows, **ids).withColumns(texts), n_refused=F.count_if(~is_sound))
+
+        if parsed.facts["n_refused"]:
+            refused = parsed.rows.where(~is_sound).fillna("").groupBy(*PAIR, "load_no")
+            self.rejected.insert_missing(refused.agg(F.count("*").alias("n_rows")), mark)
+        pairs = parsed.rows.where(is_sound).select(*ids, "load_no").toDF(*PAIR, "load_no")
         ends = pairs.select(F.explode(F.array(*PAIR)).alias("patent"), "load_no")
+        first_load = F.min("load_no").alias("load_no")
         self.patents.insert_missing(ends.groupBy("patent").agg(first_load), mark)
-        self.citations.insert_missing(pairs, mark)
+        self.citations.insert_missing(pairs.groupBy(*PAIR).agg(first_load), mark)
 
     def verify(self) -> GraphCounts:
         """Count both tables; raise ``IntegrityError`` unless every id in use is stored exactly once."""
@@ -87,7 +91,7 @@ class CitationGraph:
 
 def extract_subset(spark: SparkSession, source: str, output_path: str, n_edges: int = SUBSET_SIZE) -> DataFrame:
     """Write the first ``n_edges`` pairs of a plain or compressed dump, in file order, as one CSV file."""
-    first = top_ranked(edge_lists.pairs(read_lines(spark, source)), n_edges, "file_name", "line_no")
+    first = first_in_file_order(spark, source, n_edges, edge_lists.pairs)
     subset = save(first.select(F.col("rank").cast("long").alias("edge_no"), *PAIR))
     write_csv_report(subset.rows, output_path, "edge_no", PAIR)
     n_patents = subset.rows.select(F.explode(F.array(*PAIR))).distinct().count()

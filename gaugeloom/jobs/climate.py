@@ -134,7 +134,8 @@ def expire_rollups(downsampled: StoredTable, as_of: datetime, retention: timedel
     Returns the superseded files of earlier runs, which are no longer part of the table.
     """
     downsampled.delete(F.col("point_time") < instant(as_of - retention))
-    return downsampled.vacuum()
+    downsampled.vacuum()
+    return downsampled.unused_files()
 
 
 def check_rollups(downsampled: StoredTable, n: int = 10) -> DataFrame:

@@ -9,7 +9,14 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeloom.operators.traffic.messages import CALENDAR_TIMES, TOPIC_PARTITIONS, decode, encode
+from gaugeloom.operators.traffic.messages import (
+    CALENDAR_TIMES,
+    EVENT,
+    EVENT_COLUMNS,
+    TOPIC_PARTITIONS,
+    encode,
+    outcomes,
+)
 from gaugeloom.operators.traffic.readings import TrafficExports
 from gaugeloom.operators.traffic.windows import DISORDER, WINDOW
 from gaugeloom.scratch import save
@@ -52,12 +59,11 @@ def quarantine_rows(lines: DataFrame, quarantine_path: str) -> DataFrame:
 
 def decode_archive(messages: DataFrame, events_path: str, quarantine_path: str) -> DataFrame:
     """Split recorded messages into a typed event table and a quarantine; return each one's outcome."""
-    is_rejected = F.col("reject_reason").isNotNull()
-    decoded = save(decode(messages).withColumn("msg_value", F.when(is_rejected, F.col("msg_value")))).rows
-    outcomes = decoded.select("arrival_seq", "sensor_id", "volume", "event_ts_ms", "reject_reason")
-    store_result(outcomes.where(~is_rejected).drop("reject_reason"), events_path)
-    store_result(decoded.where(is_rejected).select(*messages.columns, "reject_reason"), quarantine_path)
-    return outcomes
+    decoded = save(outcomes(messages)).rows
+    is_event = F.col("outcome") == EVENT
+    store_result(decoded.where(is_event).select("arrival_seq", *EVENT_COLUMNS), events_path)
+    store_result(decoded.where(~is_event).select(*messages.columns, "reject_reason"), quarantine_path)
+    return decoded.select("arrival_seq", *EVENT_COLUMNS, "reject_reason")
 
 
 def total_topic(

@@ -37,7 +37,7 @@ def in_degree_report(
 
 def audit_edge_lists(lines: DataFrame, quarantine_path: str) -> DataFrame:
     """Count the lines of each ``source`` and file by class, and store the malformed ones."""
-    classified = edge_lists.classified(line_contents(lines))
-    malformed = classified.where(F.col("line_class").isin(*edge_lists.MALFORMED_CLASSES))
+    tallies = save(edge_lists.tallied(edge_lists.classified(line_contents(lines)))).rows
+    malformed = tallies.where(edge_lists.is_malformed())
     store_result(malformed.select(*lines.columns, F.col("line_class").alias("reason")), quarantine_path)
-    return edge_lists.class_counts(classified, "source", "file_name")
+    return edge_lists.class_counts(tallies, "source", "file_name")

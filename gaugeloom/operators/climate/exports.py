@@ -16,11 +16,13 @@ from gaugeloom.functions.text import (
     cell_at,
     first_present,
     header_names,
+    is_number,
     or_default,
     position_of,
     split_cells,
     to_number,
     trimmed,
+    unquoted,
 )
 from gaugeloom.functions.times import DATE_FORMS, midpoint_year, month_start, parse_time
 from gaugeloom.operators.climate.series import (
@@ -83,8 +85,9 @@ class ClimateExports:
             .withColumns({**tags, "prefix": F.when(is_wide, field_prefix(_cell("type"))).otherwise("")})
             .select("*", F.inline("value_columns"))
         )
+        filled = computed_once(cells, cell=cell_at(F.col("cells"), F.col("position"))).where(F.col("cell") != "")
         values = (
-            computed_once(cells, point_value=to_number(cell_at(F.col("cells"), F.col("position"))))
+            computed_once(filled, point_value=to_number(F.col("cell")))
             .where(F.col("point_value").isNotNull())
             .select(
                 *TAGS,
@@ -99,9 +102,9 @@ class ClimateExports:
 
     def row_outcomes(self) -> DataFrame:
         """Every data row's ``n_values``; a row that gives none has a ``reason`` and its text."""
-        numbers = F.filter(
-            "value_columns", lambda column: to_number(cell_at(F.col("cells"), column["position"])).isNotNull()
-        )
+        raw_cells = F.transform("value_columns.position", lambda position: F.get("cells", position))
+        filled = F.transform(F.filter(raw_cells, lambda raw_cell: raw_cell != ""), unquoted)
+        numbers = F.filter(filled, is_number)
         rows = computed_once(self._data_rows(), n_values=F.when(_has_time(), F.size(numbers)).otherwise(0))
         reason = (
             F.when(F.col("layout") == "none", "unknown_layout")

@@ -27,6 +27,7 @@ from gaugeloom.operators.rows import computed_once, last_per_key
 
 BASELINE_SPAN = "Historical"
 NORMAL_KINDS = ("temperature", "precipitation")
+RULES = ("no_year", "no_values", "bad_number", "disorder", "bad_position", "superseded")
 _IDENTITY = (*TAGS, "kind")
 _MEAN_CELLS = tuple(f"{month}mean" for month in MONTHS)
 
@@ -57,30 +58,34 @@ def unpivot(wide: DataFrame) -> DataFrame:
 
 def broken_rules(wide: DataFrame) -> DataFrame:
     """``row_id`` and ``rule_name`` for every validation rule that a row breaks."""
-    rows = computed_once(wide, cells=F.array(*MONTH_CELLS), numbers=_numbers(MONTH_CELLS))
-    numbers = F.col("numbers")
-
-    def is_disordered(month: Column) -> Column:
-        given = F.array_compact(F.slice(numbers, month * len(STATISTICS) + 1, len(STATISTICS)))
-        return given != F.sort_array(given)
 
     def is_within(name: str, limit: int) -> Column:
         return (F.abs(to_number(F.col(name))) <= limit).eqNullSafe(True)
 
-    n_numbers = F.size(F.array_compact(numbers))
-    rules = {
-        "no_year": midpoint_year(F.col("daterange")).isNull(),
-        "no_values": n_numbers == 0,
-        "bad_number": F.size(F.filter("cells", lambda cell: trimmed(cell) != "")) > n_numbers,
-        "disorder": F.exists(F.lit(list(range(len(MONTHS)))), is_disordered),
-        "bad_position": ~(is_within("latitude", 90) & is_within("longitude", 180)),
-    }
-    broken = F.array_compact(F.array(*(F.when(is_broken, name) for name, is_broken in rules.items())))
-    standing_ids = _with_kind(wide).groupBy(*_IDENTITY).agg(F.max("row_id").alias("row_id"))
-    superseded = wide.select("row_id").join(standing_ids, "row_id", "left_anti")
-    return rows.select("row_id", F.explode(broken).alias("rule_name")).union(
-        superseded.select("row_id", F.lit("superseded"))
+    described = computed_once(
+        wide,
+        no_year=midpoint_year(F.col("daterange")).isNull(),
+        bad_position=~(is_within("latitude", 90) & is_within("longitude", 180)),
+    )
+    row = ("row_id", "no_year", "bad_position")
+    months = described.select(*row, F.stack(F.lit(len(MONTHS)), *MONTH_CELLS).alias(*STATISTICS))
+    numbers = {statistic: F.col(f"{statistic}_value") for statistic in STATISTICS}
+    low, mean, high = numbers.values()
+    unreadable = ((trimmed(F.col(statistic)) != "") & number.isNull() for statistic, number in numbers.items())
+    standing = _with_kind(wide).groupBy(*_IDENTITY).agg(F.max("row_id").alias("standing_id")).select("standing_id")
+    judged = (
+        computed_once(months, **{f"{statistic}_value": to_number(F.col(statistic)) for statistic in STATISTICS})
+        .groupBy(*row)
+        .agg(
+            (F.count(F.coalesce(low, mean, high)) == 0).alias("no_values"),
+            F.bool_or(F.greatest(*unreadable)).alias("bad_number"),
+            F.bool_or((low > mean) | (low > high) | (mean > high)).alias("disorder"),
+        )
+        .join(standing, F.col("row_id") == F.col("standing_id"), "left")
+        .withColumn("superseded", F.col("standing_id").isNull())
     )
+    names = F.array(*(F.when(F.col(rule), rule) for rule in RULES))
+    return judged.select("row_id", F.explode(names).alias("rule_name")).where(F.col("rule_name").isNotNull())
 
 
 def projections(wide: DataFrame) -> DataFrame:

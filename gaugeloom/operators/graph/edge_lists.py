@@ -13,7 +13,6 @@ from gaugeloom.functions.text import INTEGER_PATTERN, to_integer
 from gaugeloom.operators.rows import computed_once
 
 LINE_CLASSES = ("comment", "blank", "one_token", "not_integer", "extra_tokens", "clean")
-MALFORMED_CLASSES = ("one_token", "not_integer")
 
 _LINK = rf"\A({INTEGER_PATTERN})[ \t]++({INTEGER_PATTERN})(?![^ \t])"
 _PAIR = r"\A(?!#)[ \t]*+([^ \t]++)[ \t]++([^ \t]++)[ \t]*+\z"
@@ -55,13 +54,24 @@ def classified(lines: DataFrame) -> DataFrame:
     )
 
 
-def class_counts(classified_lines: DataFrame, *keys: str) -> DataFrame:
+def tallied(classified_lines: DataFrame) -> DataFrame:
+    """Malformed lines as they are and all others reduced to their class, each with its ``n_lines``."""
+    details = {name: F.when(is_malformed(), F.col(name)) for name in ("line_no", "line_text")}
+    return classified_lines.withColumns(details).groupBy(*classified_lines.columns).agg(F.count("*").alias("n_lines"))
+
+
+def is_malformed() -> Column:
+    """Whether a classified line looks like an edge but names none."""
+    return F.col("line_class").isin("one_token", "not_integer")
+
+
+def class_counts(tallies: DataFrame, *keys: str) -> DataFrame:
     """The number of lines in each class, and of those that each reading accepts."""
-    return classified_lines.groupBy(*keys).agg(
-        F.count("*").alias("n_lines"),
-        *(F.count_if(F.col("line_class") == name).alias(f"n_{name}") for name in LINE_CLASSES),
-        F.count_if("is_lenient").alias("n_lenient"),
-        F.count_if("is_strict").alias("n_strict"),
+    conditions = {name: F.col("line_class") == name for name in LINE_CLASSES}
+    conditions |= {"lenient": F.col("is_lenient"), "strict": F.col("is_strict")}
+    return tallies.groupBy(*keys).agg(
+        F.sum("n_lines").alias("n_lines"),
+        *(F.sum(F.when(holds, F.col("n_lines")).otherwise(0)).alias(f"n_{name}") for name, holds in conditions.items()),
     )
 
 

@@ -11,6 +11,8 @@ from gaugeloom.operators.rows import computed_once
 from gaugeloom.operators.traffic.readings import EXTRAS, UNKNOWN_SENSOR
 
 TOPIC_PARTITIONS = 3
+EVENT_COLUMNS = ("sensor_id", "volume", "event_ts_ms")
+EVENT, QUARANTINE = "event", "quarantine"
 
 # Epoch milliseconds that a live sensor can report, 1970 to 2099. Others come from a wrong unit.
 LIVE_TIMES = range(0, 4_102_444_800_000)
@@ -68,10 +70,15 @@ def events(messages: DataFrame, *members: str, valid_times: range = LIVE_TIMES)
     return decoded.where(F.col("reject_reason").isNull()).drop("reject_reason")
 
 
-def undecodable(messages: DataFrame, valid_times: range = LIVE_TIMES) -> DataFrame:
-    """The messages that ``decode`` rejects, unchanged and with their ``reject_reason``."""
-    decoded = decode(messages, valid_times=valid_times)
-    return decoded.where(F.col("reject_reason").isNotNull()).select(*messages.columns, "reject_reason")
+def outcomes(messages: DataFrame, valid_times: range = LIVE_TIMES) -> DataFrame:
+    """``decode`` with an ``outcome``, ``event`` or ``quarantine``. Only rejected messages keep their text."""
+    is_rejected = F.col("reject_reason").isNotNull()
+    return decode(messages, valid_times=valid_times).withColumns(
+        {
+            "msg_value": F.when(is_rejected, F.col("msg_value")),
+            "outcome": F.when(is_rejected, QUARANTINE).otherwise(EVENT),
+        }
+    )
 
 
 def _documents(value: Column, members: tuple[str, ...]) -> Column:

@@ -7,6 +7,9 @@ way, so later steps can choose a join strategy or end a loop without another pas
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass, replace
 from functools import cache
 from typing import Any
@@ -18,6 +21,8 @@ from pyspark.sql.types import ArrayType, BinaryType, MapType, NumericType, Strin
 from gaugeloom.session import broadcast_limit
 from gaugeloom.sources.filesystem import Location, OwnFolder
 
+_short_lived_folders: ContextVar[list[OwnFolder]] = ContextVar("short_lived_folders")
+
 
 @dataclass(frozen=True)
 class Saved:
@@ -35,7 +40,8 @@ class Saved:
 
     def select(self, *names: str, **renamed: str) -> Saved:
         """Some of the columns, those given as ``new="old"`` under a new name. The size stays a bound."""
-        return replace(self, rows=self.rows.select(*names, *(F.col(old).alias(new) for new, old in renamed.items())))
+        aliased = (F.col(old).alias(new) for new, old in renamed.items())
+        return replace(self, rows=self.rows.select(*names, *aliased))
 
     def reduced(self, summary: DataFrame) -> Saved:
         """A lookup made from these rows that is no larger than they are.
@@ -53,6 +59,7 @@ def save(rows: DataFrame, **facts: Column) -> Saved:
     """Compute ``rows`` once and store them; ``facts`` are aggregates gathered in the same pass."""
     spark, schema = rows.sparkSession, rows.schema
     folder = scratch_folder(spark, "step")
+    _short_lived_folders.get([]).append(folder)
     observation = Observation()
     measures = {"_count": F.count("*"), "_size": F.sum(_row_size(schema)), **facts}
     observed = rows.observe(observation, *(measure.alias(name) for name, measure in measures.items()))
@@ -67,6 +74,19 @@ def saved(rows: DataFrame | Saved) -> Saved:
     return rows if isinstance(rows, Saved) else save(rows)
 
 
+@contextmanager
+def short_lived() -> Iterator[None]:
+    """Free what is saved inside the block when it ends, so that a long-running job piles nothing up."""
+    folders: list[OwnFolder] = []
+    outer = _short_lived_folders.set(folders)
+    try:
+        yield
+    finally:
+        _short_lived_folders.reset(outer)
+        for folder in folders:
+            folder.remove()
+
+
 def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
     """A fresh folder that all executors can reach. It lasts until the application ends."""
     return _application_folder(spark, _shared_folder(spark)).fresh_folder(label)

@@ -14,8 +14,13 @@ _SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
+    # Loops and micro-batches repeat the same plans; these let them reuse compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the Python call site of every column takes longer than building the column.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -29,6 +34,19 @@ def build_session(
     return prepare(builder.getOrCreate())
 
 
+def local_session(app_name: str = "gaugeloom", cores: int | str = "*", memory: str = "8g") -> SparkSession:
+    """A session sized for one machine: few shuffle partitions, small memory pages, a throughput collector."""
+    settings = {
+        "spark.sql.shuffle.partitions": "8" if cores == "*" else str(cores),
+        "spark.driver.memory": memory,
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        "spark.buffer.pageSize": "4m",
+        "spark.sql.files.openCostInBytes": "256k",
+        "spark.ui.showConsoleProgress": "false",
+    }
+    return build_session(app_name, f"local[{cores}]", settings)
+
+
 def prepare(spark: SparkSession) -> SparkSession:
     """Apply the two settings that the library depends on; every reader calls this.
 

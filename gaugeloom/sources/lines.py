@@ -7,13 +7,14 @@ one large file at the same time. File names must be unique within the folder and
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gaugeloom.functions.text import without_byte_order_mark
 from gaugeloom.operators.joins import attach
+from gaugeloom.operators.rows import top_ranked
 from gaugeloom.scratch import save
 from gaugeloom.session import prepare
 
@@ -29,22 +30,24 @@ def stream_text(spark: SparkSession, folder: str) -> DataFrame:
     return files.select(F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("line_text"))
 
 
+def first_in_file_order(spark: SparkSession, path: str, n: int, parse: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The first ``n`` rows that ``parse`` makes of the lines under ``path``, with their ``rank``.
+
+    One pass in which no line is numbered or shuffled: each task hands on its own first ``n`` rows.
+    """
+    lines = parse(_located_lines(spark, path)).withColumn("file_name", file_name_of(F.col("part")))
+    place = ("part", "split", "line_id")
+    return top_ranked(lines, n, "file_name", F.length("part"), *place).drop(*place)
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """``file_name``, ``line_no`` and ``line_text`` of a file, or of all files in a folder.
 
     Large files are read in many splits. Lines are numbered within their split, and a table with one
     row per split supplies the number of lines before it.
     """
-    text = prepare(spark).read.text(path, recursiveFileLookup=True)
     # Saved because the generated ids hold for one scan only; it also decompresses each file once.
-    lines = save(
-        text.select(
-            F.col("_metadata.file_path").alias("part"),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("line_id"),
-            F.col("value").alias("line_text"),
-        )
-    ).rows
+    lines = save(_located_lines(spark, path)).rows
     so_far = Window.partitionBy("file_name").orderBy(F.length("part"), "part", "split")
     splits = (
         lines.groupBy("part", "split")
@@ -84,9 +87,19 @@ def file_name_of(file_path: Column) -> Column:
     def unescaped(text: Column) -> Column:
         return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
-    path = unescaped(file_path)
-    split_file = F.regexp_extract(path, r"/file_name=([^/]+)/[^/]+\z", 1)
-    # Spark escapes the folder's name once more, on top of the encoding done by ``write_lines``.
-    return F.when(split_file != "", F.url_decode(unescaped(split_file))).otherwise(
-        F.substring_index(path, "/", -1)
+    folder = F.substring_index(F.substring_index(file_path, "/", -2), "/", 1)
+    # Escaped by ``write_lines``, by Spark's writer, and as part of a URI.
+    split_file = F.url_decode(unescaped(unescaped(F.substring_index(folder, "=", -1))))
+    plain_file = unescaped(F.substring_index(file_path, "/", -1))
+    return F.when(folder.startswith("file_name="), split_file).otherwise(plain_file)
+
+
+def _located_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Lines with the path and the split that they were read from, and an id that rises within a split."""
+    text = prepare(spark).read.text(path, recursiveFileLookup=True)
+    return text.select(
+        F.col("_metadata.file_path").alias("part"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("line_id"),
+        F.col("value").alias("line_text"),
     )

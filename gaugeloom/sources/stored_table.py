@@ -1,8 +1,9 @@
 """Parquet tables that can be merged into and that stay readable if a job stops halfway.
 
-Data files are never changed. A change writes new files and then publishes a numbered list of the
-files that now make up the table; until that list exists, readers see the previous state. A table
-has one writer at a time.
+Plain Parquet has no ``MERGE``, and overwriting a folder destroys it before the new rows are safe. So
+a change writes new files and then publishes a numbered list of the files that now make up the table;
+until that list exists, readers see the previous state. The merging itself is ordinary unions, joins
+and aggregates. A table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -16,13 +17,15 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gaugeloom.operators.joins import equi_join
+from gaugeloom.operators.joins import attach, equi_join
 from gaugeloom.operators.rows import duplicate_keys, last_per_key
-from gaugeloom.scratch import Saved, save
+from gaugeloom.scratch import Saved, save, short_lived
 from gaugeloom.session import prepare, small_file_bytes
 from gaugeloom.sources.filesystem import Location, OwnFolder
 
 IS_CHANGE = "is_change"
+# A reader may fall this many changes behind a running writer before its files are freed.
+READABLE_VERSIONS = 100
 
 
 class IntegrityError(RuntimeError):
@@ -41,6 +44,7 @@ class _Version:
     number: int = 0
     files: dict[str, int] = field(default_factory=dict)
     marks: dict[str, int] = field(default_factory=dict)
+    schema: dict | None = None
 
     def covers(self, mark: Mark | None) -> bool:
         return mark is not None and mark.writer in self.marks and self.marks[mark.writer] >= mark.position
@@ -50,8 +54,7 @@ class StoredTable:
     """A table at ``path``; it is empty until the first change.
 
     Large writes are laid out in ranges of ``keys``, so filters and merges that concern a narrow
-    range of the first key, which must not be null, skip most files. Changes return the number of
-    rows that they wrote.
+    range of the first key, which must not be null, skip most files.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[str] = ()):
@@ -59,7 +62,9 @@ class StoredTable:
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.keys = tuple(keys)
         self._root = Location(spark, path)
-        self._own_folders: dict[str, OwnFolder] = {}
+        self._known = _Version()
+        self._own_files: dict[str, OwnFolder] = {}
+        self._superseded_in: dict[str, int] = {}
 
     def read(self) -> DataFrame:
         """The rows as of now; later changes do not affect the result."""
@@ -69,63 +74,70 @@ class StoredTable:
         """The last position that ``writer`` has marked."""
         return self._latest().marks.get(writer)
 
-    def append(self, rows: DataFrame, mark: Mark | None = None) -> int:
+    def append(self, rows: DataFrame, mark: Mark | None = None) -> None:
+        """Add ``rows`` without looking at what is stored."""
         version = self._latest()
-        return 0 if version.covers(mark) else self._commit(version, rows, (), mark)
+        if not version.covers(mark):
+            self._commit(version, rows, (), mark)
 
-    def replace(self, rows: DataFrame, mark: Mark | None = None) -> int:
+    def replace(self, rows: DataFrame, mark: Mark | None = None) -> None:
+        """Make ``rows`` the whole content."""
         version = self._latest()
-        return 0 if version.covers(mark) else self._commit(version, rows, version.files, mark)
+        if not version.covers(mark):
+            self._commit(version, rows, version.files, mark)
 
-    def insert_missing(self, rows: DataFrame, mark: Mark | None = None) -> int:
+    @short_lived()
+    def insert_missing(self, rows: DataFrame, mark: Mark | None = None) -> None:
         """Append those of ``rows``, which are unique by key, whose key is not stored yet."""
         version = self._latest()
         if version.covers(mark):
-            return 0
-        stored = self._scan(version.files)
-        if self._large_files(version):
-            staged, in_reach = self._stage(rows, self.keys[0])
-            rows, stored = staged.rows, stored.where(in_reach)
-        missing = equi_join(rows, stored.select(*self.keys), self.keys, "left_anti", nulls_match=True)
-        return self._commit(version, missing, (), mark)
-
-    def upsert(self, rows: DataFrame, mark: Mark | None = None) -> int:
+            return
+        if version.files:
+            stored = self._scan(version.files).select(*self.keys)
+            if self._large_files(version):
+                staged = self._staged(rows)
+                rows, stored = staged.rows, self._with_same_keys(stored, staged)
+            rows = equi_join(rows, stored, self.keys, "left_anti", nulls_match=True)
+        self._commit(version, rows, (), mark)
+
+    def upsert(self, rows: DataFrame, mark: Mark | None = None) -> None:
         """Store ``rows``, which are unique by key, in place of stored rows with the same key."""
-        return self.merge(rows, lambda both: last_per_key(both, self.keys, IS_CHANGE), mark)
+        self._merge_unique(rows, lambda both: last_per_key(both, self.keys, IS_CHANGE), mark)
 
-    def accumulate(self, rows: DataFrame, mark: Mark | None = None) -> int:
-        """Add the values of ``rows`` to those stored under the same key."""
+    def accumulate(self, rows: DataFrame, mark: Mark | None = None) -> None:
+        """Add the values of ``rows``, which are unique by key, to those stored under the same key."""
         sums = [F.sum(name).alias(name) for name in self.schema.names if name not in self.keys]
-        return self.merge(rows, lambda both: both.groupBy(*self.keys).agg(*sums), mark)
+        self._merge_unique(rows, lambda both: both.groupBy(*self.keys).agg(*sums), mark)
 
+    @short_lived()
     def merge(
         self,
         changes: DataFrame,
         resolve: Callable[[DataFrame], DataFrame],
         mark: Mark | None = None,
-        on: Sequence[str] = (),
-    ) -> int:
-        """Rewrite the files that share a key (or the columns ``on``) with ``changes``.
+        affected: Callable[[DataFrame, Saved], DataFrame] | None = None,
+    ) -> None:
+        """Rewrite the files that ``changes`` affect: by default, those that share a key with them.
 
         ``resolve`` gets the rows of these files together with the changes, told apart by the column
-        ``is_change``, and returns what to store instead. Small files are always taken along, which
-        spares searching them and keeps their number down.
+        ``is_change``, and returns what to store instead. ``affected`` picks from the stored rows those
+        that the changes concern. Small files are always taken along, which spares searching them and
+        keeps their number down.
         """
         version = self._latest()
         if version.covers(mark):
-            return 0
+            return
         changes = self._conformed(changes)
         large = self._large_files(version)
         rewritten = set(version.files) - large
         if large:
-            on = tuple(on) or self.keys
-            staged, in_reach = self._stage(changes, on[0])
-            changes, nearby = staged.rows, self._scan(large).where(in_reach).select(*on, _file_of_row())
-            matches = equi_join(nearby, changes.select(*on).distinct(), on, "left_semi", nulls_match=True)
-            rewritten |= _files_holding(matches)
-        stored = self._scan(rewritten).withColumn(IS_CHANGE, F.lit(False))
-        both = stored.union(changes.withColumn(IS_CHANGE, F.lit(True)))
-        return self._commit(version, resolve(both), rewritten, mark)
+            staged = self._staged(changes)
+            changes, stored = staged.rows, self._scan(large).select("*", _file_of_row())
+            rewritten |= _files_holding((affected or self._with_same_keys)(stored, staged))
+        both = changes.withColumn(IS_CHANGE, F.lit(True))
+        if rewritten:
+            both = both.union(self._scan(rewritten).withColumn(IS_CHANGE, F.lit(False)))
+        self._commit(version, resolve(both), rewritten, mark)
 
     def delete(self, condition: Column) -> None:
         """Take out the rows that meet ``condition``, rewriting only the files that hold one."""
@@ -136,23 +148,16 @@ class StoredTable:
         if affected:
             self._commit(version, self._scan(affected).where(~condition.eqNullSafe(True)), affected, None)
 
-    def vacuum(self) -> list[str]:
-        """Remove the superseded files that this object wrote, which ends reads of earlier states.
+    def vacuum(self, keep_versions: int = 0) -> None:
+        """Remove the files that this object wrote and that the last ``keep_versions`` changes did not see."""
+        oldest_kept = self._known.number - keep_versions
+        self._remove_own([file for file, number in self._superseded_in.items() if number <= oldest_kept])
 
-        Superseded files of earlier runs are left alone; their paths are returned, for whoever owns
-        the storage to expire.
-        """
-        current = self._latest().files
-        left_over = []
-        for folder in (self._root / "data").entries():
-            for name in (self._root / "data" / folder).entries():
-                if f"{folder}/{name}" in current:
-                    continue
-                if folder in self._own_folders:
-                    self._own_folders[folder].remove(name)
-                else:
-                    left_over.append((self._root / "data" / folder / name).path)
-        return left_over
+    def unused_files(self) -> list[str]:
+        """Data files that are no part of the table. Those of earlier runs are for the storage's owner to expire."""
+        data, current = self._root / "data", self._latest().files
+        on_disk = (f"{folder}/{name}" for folder in data.entries() for name in (data / folder).entries())
+        return [(data / file).path for file in on_disk if file not in current]
 
     def verify_unique(self) -> None:
         """Raise ``IntegrityError`` if a key is stored twice."""
@@ -161,9 +166,8 @@ class StoredTable:
             raise IntegrityError(f"{self._root.path} holds a key more than once: {repeated}")
 
     def _latest(self) -> _Version:
-        versions = self._root / "versions"
-        names = versions.entries()
-        return _Version(**json.loads((versions / max(names)).read_text())) if names else _Version()
+        self._known = _newest_version(self._root, self._known)
+        return self._known
 
     def _scan(self, files: Collection[str]) -> DataFrame:
         if not files:
@@ -173,37 +177,63 @@ class StoredTable:
         return self.spark.read.schema(self.schema).parquet(*paths)
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*(F.col(column.name).cast(column.dataType) for column in self.schema))
+        return rows.to(self.schema.toNullable())
 
     def _large_files(self, version: _Version) -> set[str]:
         limit = small_file_bytes(self.spark)
         return {file for file, size in version.files.items() if size > limit}
 
-    def _stage(self, rows: DataFrame, key: str) -> tuple[Saved, Column]:
-        """Save ``rows`` and describe their range of ``key`` as a filter that reaches the Parquet scan."""
-        staged = save(rows, low=F.min(key).cast("string"), high=F.max(key).cast("string"))
-        low, high = (F.lit(staged.facts[end]).cast(self.schema[key].dataType) for end in ("low", "high"))
-        return staged, F.col(key).between(low, high)
-
-    def _commit(self, base: _Version, rows: DataFrame, dropped: Collection[str], mark: Mark | None) -> int:
-        rows = self._conformed(rows)
-        if self.keys and _estimated_bytes(rows) > 16 * small_file_bytes(self.spark):
-            rows = rows.repartitionByRange(*self.keys).sortWithinPartitions(self.keys[0])
-        folder = (self._root / "data").fresh_folder(f"{base.number + 1:08d}")
-        folder_name = folder.path.rpartition("/")[2]
-        self._own_folders[folder_name] = folder
+    def _staged(self, rows: DataFrame) -> Saved:
+        first_key = self.keys[0]
+        return save(rows, low=F.min(first_key).cast("string"), high=F.max(first_key).cast("string"))
+
+    def _with_same_keys(self, stored: DataFrame, staged: Saved) -> DataFrame:
+        """The stored rows whose key is staged. The range filter reaches the Parquet scan."""
+        first_key = self.schema[self.keys[0]]
+        low, high = (F.lit(staged.facts[end]).cast(first_key.dataType) for end in ("low", "high"))
+        nearby = stored.where(F.col(first_key.name).between(low, high))
+        keys = staged.reduced(staged.rows.select(*self.keys).distinct())
+        return attach(nearby, keys, self.keys, "left_semi", nulls_match=True)
+
+    def _commit(self, base: _Version, rows: DataFrame, dropped: Collection[str], mark: Mark | None) -> None:
+        number = base.number + 1
+        written = self._write(self._conformed(rows), number)
+        if self.keys and sum(written.values()) > 16 * small_file_bytes(self.spark):
+            # Finding the ranges takes a pass of its own, which written rows spare the costly input.
+            in_ranges = self._scan(written).repartitionByRange(*self.keys).sortWithinPartitions(self.keys[0])
+            unordered, written = written, self._write(in_ranges, number)
+            self._remove_own(unordered)
+
+        kept = {file: size for file, size in base.files.items() if file not in dropped}
+        marks = base.marks | dict([mark] if mark else [])
+        version = _Version(number, kept | written, marks, self.schema.jsonValue())
+        _version_file(self._root, number).create_text(json.dumps(asdict(version)))
+        self._known = version
+        self._superseded_in |= {file: number for file in dropped if file in self._own_files}
+        self.vacuum(READABLE_VERSIONS)
+
+    def _write(self, rows: DataFrame, number: int) -> dict[str, int]:
+        """Write data files for version ``number`` and return their sizes."""
+        folder = (self._root / "data").fresh_folder(f"{number:08d}")
         observation = Observation()
-        rows.observe(observation, F.count("*").alias("written")).write.parquet(folder.path)
-        written = observation.get["written"]
-
-        files = {file: size for file, size in base.files.items() if file not in dropped}
-        if written:
-            files |= {f"{folder_name}/{name}": size for name, size in folder.entries().items()}
-        else:
+        rows.observe(observation, F.count("*").alias("n_rows")).write.parquet(folder.path)
+        if not observation.get["n_rows"]:
             folder.remove()
-        version = _Version(base.number + 1, files, base.marks | dict([mark] if mark else []))
-        (self._root / "versions" / f"{version.number:012d}.json").create_text(json.dumps(asdict(version)))
-        return written
+            return {}
+        sizes = {f"{folder.name}/{name}": size for name, size in folder.entries().items()}
+        self._own_files |= dict.fromkeys(sizes, folder)
+        return sizes
+
+    def _remove_own(self, files: Collection[str]) -> None:
+        for file in files:
+            self._own_files.pop(file).remove(file.partition("/")[2])
+            self._superseded_in.pop(file, None)
+
+    def _merge_unique(self, rows: DataFrame, resolve: Callable[[DataFrame], DataFrame], mark: Mark | None) -> None:
+        if self._latest().files:
+            self.merge(rows, resolve, mark)
+        else:
+            self.append(rows, mark)
 
 
 def store_result(rows: DataFrame, path: str) -> DataFrame:
@@ -213,6 +243,29 @@ def store_result(rows: DataFrame, path: str) -> DataFrame:
     return table.read()
 
 
+def read_stored(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of any stored table."""
+    schema = _newest_version(Location(spark, path), _Version()).schema
+    if schema is None:
+        raise FileNotFoundError(f"no stored table at {path}")
+    return StoredTable(spark, path, StructType.fromJson(schema)).read()
+
+
+def _version_file(root: Location, number: int) -> Location:
+    return root / "versions" / f"{number:012d}.json"
+
+
+def _newest_version(root: Location, known: _Version) -> _Version:
+    """Numbers have no gaps, so the newest is found in a few probes however many there are."""
+    number, stride = known.number, 1
+    while stride:
+        if _version_file(root, number + stride).exists():
+            number, stride = number + stride, 2 * stride
+        else:
+            stride //= 2
+    return known if number == known.number else _Version(**json.loads(_version_file(root, number).read_text()))
+
+
 def _file_of_row() -> Column:
     return F.substring_index("_metadata.file_path", "/", -2).alias("_file")
 
@@ -220,7 +273,3 @@ def _file_of_row() -> Column:
 def _files_holding(rows: DataFrame) -> set[str]:
     """A subset of the table's file list, so no larger than what Spark holds to plan a scan."""
     return {row["_file"] for row in rows.select("_file").distinct().collect()}
-
-
-def _estimated_bytes(rows: DataFrame) -> int:
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from gaugeloom.scratch import short_lived
 from gaugeloom.session import prepare
 from gaugeloom.sources.filesystem import Location
 from gaugeloom.sources.stored_table import Mark, StoredTable
@@ -23,7 +24,7 @@ class StreamJob(ABC):
 
     @abstractmethod
     def writers(self, stream: DataFrame) -> list[DataStreamWriter]:
-        """The job's outputs for ``stream``, ready to be given a trigger and started."""
+        """The job's stages for ``stream``, ready to be started. A stage may read what earlier ones write."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -35,14 +36,11 @@ class StreamJob(ABC):
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process what has arrived since the last run, then stop."""
-        queries = []
-        try:
-            for writer in self.writers(stream):
-                queries.append(writer.trigger(availableNow=True).start())
-            for query in queries:
+        for writer in self.writers(stream):
+            query = writer.trigger(availableNow=True).start()
+            try:
                 query.awaitTermination()
-        finally:
-            for query in queries:
+            finally:
                 query.stop()
 
 
@@ -60,6 +58,7 @@ class TableJob(StreamJob):
         """Bring the tables up to date with one micro-batch."""
 
     def table(self, name: str, schema: str, keys: Sequence[str] = ()) -> StoredTable:
+        """A table in the job's folder."""
         return StoredTable(self.spark, (self.folder / name).path, schema, keys)
 
     def writers(self, stream: DataFrame) -> list[DataStreamWriter]:
@@ -68,6 +67,7 @@ class TableJob(StreamJob):
         def apply_batch(batch: DataFrame, batch_id: int) -> None:
             # Batch ids start again with a new checkpoint, so marks are kept under its query id.
             query_id = json.loads((checkpoint / "metadata").read_text())["id"]
-            self.apply(batch, Mark(query_id, batch_id))
+            with short_lived():
+                self.apply(batch, Mark(query_id, batch_id))
 
         return [stream.writeStream.foreachBatch(apply_batch).option("checkpointLocation", checkpoint.path)]

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from gaugeloom.functions.times import HOUR, millis
+from gaugeloom.operators.joins import attach
 from gaugeloom.operators.traffic import windows
-from gaugeloom.operators.traffic.messages import LIVE_TIMES, events, undecodable
+from gaugeloom.operators.traffic.messages import EVENT, EVENT_COLUMNS, LIVE_TIMES, QUARANTINE, events, outcomes
 from gaugeloom.operators.traffic.partitions import (
     IDLE_AFTER,
     Progress,
@@ -18,20 +19,22 @@ from gaugeloom.operators.traffic.partitions import (
     with_slowest_partition_mark,
 )
 from gaugeloom.operators.traffic.windows import DISORDER, SESSION_GAP, WINDOW
-from gaugeloom.scratch import save
+from gaugeloom.scratch import Saved, save
 from gaugeloom.sources.stored_table import Mark
 from gaugeloom.streaming.base import StreamJob, TableJob
 
 _WINDOW_SCHEMA = "sensor_id string, window_start_ms bigint, window_end_ms bigint"
 _TOTALS_SCHEMA = f"{_WINDOW_SCHEMA}, n_events bigint, vehicle_total bigint"
 _TOTALS_KEY = ("window_start_ms", "window_end_ms", "sensor_id")
+_PROGRESS_SCHEMA = "topic_partition int, front_ms bigint, arrived_us bigint, mark_ms bigint"
 
 
 class WindowTotals(StreamJob):
     """The live job: each sensor's total per window, written once, when the window closes.
 
     A window closes when any sensor's event time is ``disorder`` past its end; events for a window
-    that has been written are dropped. Messages that cannot be decoded go to ``quarantine``.
+    that has been written are dropped. The topic is read and parsed once, by a first stage that sorts
+    it into typed events and a quarantine. The second stage totals the events.
     """
 
     def __init__(
@@ -46,14 +49,14 @@ class WindowTotals(StreamJob):
     ):
         super().__init__(spark, folder)
         self.length, self.disorder, self.valid_times, self.console = length, disorder, valid_times, console
+        self._decoded = self.folder / "decoded"
 
-    def closed_windows(self, stream: DataFrame) -> DataFrame:
+    def closed_windows(self, event_stream: DataFrame) -> DataFrame:
         """The stream of closed windows. Its state is one partial sum per sensor and open window."""
         # Spark's watermark starts at the epoch, so time is counted from before the earliest valid event.
         origin = self.valid_times.start // millis(self.length) * millis(self.length)
         return (
-            events(stream, valid_times=self.valid_times)
-            .select("sensor_id", "volume", F.timestamp_millis(F.col("event_ts_ms") - origin).alias("event_time"))
+            event_stream.withColumn("event_time", F.timestamp_millis(F.col("event_ts_ms") - origin))
             .withWatermark("event_time", f"{millis(self.disorder)} milliseconds")
             .groupBy("sensor_id", F.window("event_time", f"{millis(self.length)} milliseconds"))
             .agg(F.sum("volume").alias("vehicle_total"))
@@ -67,10 +70,13 @@ class WindowTotals(StreamJob):
         )
 
     def writers(self, stream: DataFrame) -> list[DataStreamWriter]:
-        closed = self.closed_windows(stream)
+        self._decoded.make_folder()
+        decoded = outcomes(stream, self.valid_times)
+        stored = self.spark.readStream.schema(decoded.schema).parquet(self._decoded.path)
+        closed = self.closed_windows(stored.where(F.col("outcome") == EVENT).select(*EVENT_COLUMNS))
         writers = {
-            name: rows.writeStream.format("parquet").option("path", (self.folder / name).path)
-            for name, rows in (("totals", closed), ("quarantine", undecodable(stream, self.valid_times)))
+            "decoded": decoded.writeStream.partitionBy("outcome").format("parquet").option("path", self._decoded.path),
+            "totals": closed.writeStream.format("parquet").option("path", (self.folder / "totals").path),
         }
         if self.console:
             writers["console"] = closed.select("report_line").writeStream.format("console").option("truncate", False)
@@ -83,6 +89,11 @@ class WindowTotals(StreamJob):
         schema = f"{_WINDOW_SCHEMA}, vehicle_total bigint, report_line string"
         return self.spark.read.schema(schema).parquet((self.folder / "totals").path)
 
+    def quarantine(self) -> DataFrame:
+        """The messages that could not be decoded, unchanged and with their ``reject_reason``."""
+        decoded = self.spark.read.parquet(self._decoded.path)
+        return decoded.where(F.col("outcome") == QUARANTINE).drop("outcome", *EVENT_COLUMNS)
+
 
 class PartitionAwareTotals(TableJob):
     """Window totals that wait for the slowest topic partition, unless it has fallen idle.
@@ -103,7 +114,7 @@ class PartitionAwareTotals(TableJob):
         self.length, self.disorder, self.idle_after = length, disorder, idle_after
         self.closed = self.table("closed", _TOTALS_SCHEMA)
         self.open = self.table("open", _TOTALS_SCHEMA)
-        self.progress = self.table("progress", "topic_partition int, front_ms bigint, arrived_us bigint, mark_ms bigint")
+        self.progress = self.table("progress", _PROGRESS_SCHEMA)
 
     def apply(self, batch: DataFrame, mark: Mark) -> None:
         arrivals = save(
@@ -190,17 +201,28 @@ class FirstCopies(TableJob):
 
 
 class SensorSessions(TableJob):
-    """Each sensor's unbroken stretches of reporting. A late event can extend one or join two."""
+    """Each sensor's unbroken stretches of reporting. A late event can extend one or join two.
+
+    The table is laid out by the sessions' ends, so the files of finished sessions are left alone.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, gap: timedelta = SESSION_GAP):
         super().__init__(spark, folder)
         self.gap = gap
         schema = "sensor_id string, first_ms bigint, last_ms bigint, n_events bigint, vehicle_total bigint"
-        self.sessions = self.table("sessions", schema, ("sensor_id", "first_ms"))
+        self.sessions = self.table("sessions", schema, ("last_ms", "sensor_id"))
 
     def apply(self, batch: DataFrame, mark: Mark) -> None:
         pieces = windows.session_pieces(events(batch), self.gap)
-        self.sessions.merge(pieces, lambda both: windows.joined_sessions(both, self.gap), mark, on=["sensor_id"])
+        self.sessions.merge(pieces, lambda both: windows.joined_sessions(both, self.gap), mark, self._in_reach)
 
     def result(self) -> DataFrame:
         return self.sessions.read()
+
+    def _in_reach(self, sessions: DataFrame, pieces: Saved) -> DataFrame:
+        gap = millis(self.gap)
+        reach = pieces.rows.groupBy("sensor_id").agg(
+            (F.min("first_ms") - gap).alias("from_ms"), (F.max("last_ms") + gap).alias("to_ms")
+        )
+        overlaps = (F.col("last_ms") >= F.col("from_ms")) & (F.col("first_ms") <= F.col("to_ms"))
+        return attach(sessions, pieces.reduced(reach), ["sensor_id"]).where(overlaps)
