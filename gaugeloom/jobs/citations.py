@@ -28,6 +28,8 @@ TOP_PATENTS = 10
 
 
 class GraphCounts(NamedTuple):
+    """The size of a stored graph."""
+
     n_patents: int
     n_citations: int
 

@@ -25,6 +25,7 @@ from gaugeloom.scratch import save
 from gaugeloom.sources.csv_files import write_csv
 from gaugeloom.sources.lines import read_lines
 from gaugeloom.sources.stored_table import Mark, StoredTable, store_result
+from gaugeloom.sources.tables import read_as
 
 log = logging.getLogger(__name__)
 
@@ -51,8 +52,18 @@ def downsampled_table(spark: SparkSession, path: str) -> StoredTable:
     return StoredTable(spark, path, schema, ("point_time", *SERIES, "rollup_tag"))
 
 
+def read_writes(spark: SparkSession, path: str) -> DataFrame:
+    """A Parquet write log, or a raw table seen as a log in which every point was written once and on time."""
+    table = raw_table(spark, path)
+    if not table.exists():
+        return read_as(spark, path, "climate_points")
+    return table.read().withColumns({"write_seq": F.lit(0).cast("long"), "written_at": F.col("point_time")})
+
+
 @dataclass(frozen=True)
 class IngestReport:
+    """The number of points that a load wrote, and the files that it could not read."""
+
     points_written: int
     refused_files: DataFrame
 
@@ -68,6 +79,7 @@ def ingest_exports(
     exports = ClimateExports.parse(read_lines(spark, csv_folder), sites)
     points = save(exports.points())
     raw_table(spark, table_path).upsert(points.rows)
+    points.discard()
     if exports.n_refused:
         log.warning("refused %d files in %s that have no month or date column", exports.n_refused, csv_folder)
     log.info("wrote %d points to %s", points.count, table_path)
@@ -121,7 +133,11 @@ def backfill_months(points: DataFrame, downsampled: StoredTable) -> None:
 
 
 def repair_hours(writes: DataFrame, downsampled: StoredTable, start: datetime, stop: datetime) -> DataFrame:
-    """Store new means for the hours that got writes after they ended, and list those hours."""
+    """Store new means for the hours that got writes after they ended, and list those hours.
+
+    Both bounds are rounded down to the hour, so that no mean is made from a part of its points.
+    """
+    start, stop = (EPOCH + (as_utc(bound) - EPOCH) // HOUR * HOUR for bound in (start, stop))
     late = save(rollups.late_hours(writes, start, stop)).rows
     means = late.withColumnRenamed("repaired_mean", "mean_value")
     downsampled.upsert(rollups.as_rollup(means, rollups.HOURLY_TAG))

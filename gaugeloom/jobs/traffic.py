@@ -31,6 +31,8 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class PublishReport:
+    """The number of events that were published, and the files that could not be read."""
+
     events_published: int
     refused_files: DataFrame
 

@@ -21,13 +21,18 @@ def with_deviation(points: DataFrame, peers: Sequence[str], sigmas: float = 2.0)
     """Add ``mean`` and sample ``sd`` of the points that share ``peers``, and ``is_outlier``.
 
     The statistics are aggregated and joined back: a window would put a whole group into one task.
+    Without ``peers``, all points are pooled.
     """
-    points = save(points).rows
-    statistics = points.groupBy(*peers).agg(
-        F.avg("point_value").alias("mean"), F.stddev_samp("point_value").alias("sd")
-    )
+    statistics = {"mean": F.avg("point_value"), "sd": F.stddev_samp("point_value")}
+    if peers:
+        points = save(points).rows
+        per_group = points.groupBy(*peers).agg(*(value.alias(name) for name, value in statistics.items()))
+        compared = attach(points, per_group, peers, nulls_match=True)
+    else:
+        pooled = save(points, **statistics)
+        compared = pooled.rows.withColumns({name: F.lit(value).cast("double") for name, value in pooled.facts.items()})
     is_far = (F.col("sd") > 0) & is_outlier(F.col("point_value"), F.col("mean"), F.col("sd"), sigmas)
-    return attach(points, statistics, peers, nulls_match=True).withColumn("is_outlier", is_far.eqNullSafe(True))
+    return compared.withColumn("is_outlier", is_far.eqNullSafe(True))
 
 
 def field_anomalies(points: DataFrame, sigmas: float = 2.0) -> DataFrame:

@@ -78,9 +78,5 @@ def _sweep(network: Network, state: Saved, total: float, seed: str) -> DataFrame
 
 def _coarsened(arcs: Saved, members: Saved) -> Saved:
     """The graph of the communities. Arcs inside a community become its loop."""
-    rows = arcs.rows
-    for end in ("src", "dst"):
-        placed = attach(rows, members.select("community", **{end: "node"}), [end])
-        rows = placed.withColumnRenamed("community", f"{end}_community")
-    ends = (F.col(f"{end}_community").alias(end) for end in ("src", "dst"))
-    return save(rows.groupBy(*ends).agg(F.sum("weight").alias("weight")))
+    between = contracted(arcs.rows, members.select("node", group="community"))
+    return save(between.groupBy("src", "dst").agg(F.sum("weight").alias("weight")))

@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeloom.operators.graph.edges import edge_ends, nodes, without_loops
+from gaugeloom.operators.graph.edges import contracted, edge_ends, nodes, without_loops
 from gaugeloom.operators.graph.network import Network, replace_state, spread_minimum
 from gaugeloom.operators.joins import attach
 from gaugeloom.scratch import Saved, save
@@ -27,12 +27,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = save(edges.select("src", "dst").distinct()).rows
     members = _nodes_with_pivot(edges)
     pivot = members.facts["pivot"]
-    labels = _spread_labels(_labelled(edges, pivot), {"group": F.col("group")})
-    grouped = save(members.rows.withColumn("label", _label("node", pivot)).join(labels.rows, "label")).rows
-    summaries = grouped.groupBy("group").agg(
+    groups = _connected_groups(_labelled(edges, pivot))
+    grouped = save(members.rows.withColumn("label", _label("node", pivot)).join(groups.rows, "label"))
+    summaries = grouped.rows.groupBy("group").agg(
         F.min("node").alias("component"), F.count("*").alias("n_nodes"), F.sum("n_out").alias("n_edges")
     )
-    return attach(grouped, summaries, ["group"]).select("node", "component", "n_nodes", "n_edges")
+    return attach(grouped.rows, summaries, ["group"]).select("node", "component", "n_nodes", "n_edges")
 
 
 def strong_components(edges: DataFrame) -> DataFrame:
@@ -69,6 +69,21 @@ def strong_components(edges: DataFrame) -> DataFrame:
     )
 
 
+def _connected_groups(edges: DataFrame) -> Saved:
+    """A ``group`` for every ``label``, the same for all that are connected.
+
+    After a few steps, the nodes that hold the same label are merged into one, and the work goes on with
+    the edges between these. Even a chain shrinks about tenfold each time.
+    """
+    groups = _spread_labels(edges, {"group": F.col("group")}, STEPS_PER_SAVE)
+    between = save(without_loops(contracted(edges, groups.select("group", node="label"))).distinct())
+    if not between.count:
+        return groups
+    merged = _connected_groups(between.rows).select(group="label", merged="group")
+    regrouped = attach(groups.rows, merged, ["group"], "left")
+    return groups.reduced(regrouped.select("label", F.coalesce("merged", "group").alias("group")))
+
+
 def _cyclic_groups(edges: DataFrame, reach: Saved) -> DataFrame:
     """The ``group`` of at least every ``label`` that lies on a cycle.
 
@@ -114,11 +129,12 @@ def _reach_labels(edges: DataFrame) -> Saved:
     return _spread_labels(edges, offers)
 
 
-def _spread_labels(edges: DataFrame, offers: dict[str, Column]) -> Saved:
+def _spread_labels(edges: DataFrame, offers: dict[str, Column], max_steps: int | None = None) -> Saved:
     arcs = edge_ends(edges).toDF("src", "dst", "is_forward")
     start = nodes(edges).withColumns(dict.fromkeys(offers, F.col("node")))
     with Network(arcs) as network:
-        return spread_minimum(network, start, offers, values_are_nodes=True).select(*offers, label="node")
+        labels = spread_minimum(network, start, offers, max_steps=max_steps, values_are_nodes=True)
+    return labels.select(*offers, label="node")
 
 
 def _nodes_with_pivot(edges: DataFrame) -> Saved:

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gaugeloom.operators.joins import attach
+from gaugeloom.scratch import Saved
+
 
 def from_citations(citations: DataFrame) -> DataFrame:
     """Edges from the citing to the cited patent. Rows with a missing id are left out, repeats are not."""
@@ -15,7 +18,7 @@ def from_citations(citations: DataFrame) -> DataFrame:
 def edge_ends(edges: DataFrame) -> DataFrame:
     """Each edge as seen from both ends: ``node``, ``other``, ``is_out`` and any further columns."""
 
-    def end(node: str, other: str, is_out: bool):
+    def end(node: str, other: str, is_out: bool) -> Column:
         return F.struct(F.col(node).alias("node"), F.col(other).alias("other"), F.lit(is_out).alias("is_out"))
 
     return edges.select("*", F.inline(F.array(end("src", "dst", True), end("dst", "src", False)))).drop("src", "dst")
@@ -41,6 +44,13 @@ def both_ways(edges: DataFrame) -> DataFrame:
     return edge_ends(edges).select(F.col("node").alias("src"), F.col("other").alias("dst")).distinct()
 
 
+def contracted(edges: DataFrame, groups: Saved) -> DataFrame:
+    """The edges with each end replaced by its group, given ``node`` and ``group`` for every end."""
+    for end in ("src", "dst"):
+        edges = attach(edges, groups.select(**{end: "node", f"{end}_group": "group"}), [end])
+    return edges.drop("src", "dst").withColumnsRenamed({"src_group": "src", "dst_group": "dst"})
+
+
 def neighbour_counts(symmetric_edges: DataFrame) -> DataFrame:
     """``n_neighbours`` of every ``node``, from the result of ``both_ways``."""
     others = F.count_if(F.col("src") != F.col("dst"))

@@ -87,7 +87,8 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """
     spark = left.sparkSession
     tile_side = math.isqrt(hot_key_rows(spark))
-    most_strips = shuffle_partitions(spark)
+    # Tiles reach tasks by hash, which evens out only if there are several for each task.
+    most_strips = 4 * shuffle_partitions(spark)
 
     def strips(on_side: Column) -> Column:
         return F.least(F.ceil(F.count_if(on_side) / tile_side), F.lit(most_strips))

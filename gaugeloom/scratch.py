@@ -11,7 +11,6 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass, replace
-from functools import cache
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -21,6 +20,7 @@ from pyspark.sql.types import ArrayType, BinaryType, MapType, NumericType, Strin
 from gaugeloom.session import broadcast_limit
 from gaugeloom.sources.filesystem import Location, OwnFolder
 
+_application_folders: dict[tuple[str, str], str] = {}
 _short_lived_folders: ContextVar[list[OwnFolder]] = ContextVar("short_lived_folders")
 
 
@@ -89,14 +89,13 @@ def short_lived() -> Iterator[None]:
 
 def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
     """A fresh folder that all executors can reach. It lasts until the application ends."""
-    return _application_folder(spark, _shared_folder(spark)).fresh_folder(label)
-
-
-@cache
-def _application_folder(spark: SparkSession, shared_folder: str) -> OwnFolder:
-    folder = Location(spark, shared_folder).fresh_folder("gaugeloom")
-    folder.remove_at_exit()
-    return folder
+    shared_folder = _shared_folder(spark)
+    owner = spark.sparkContext.applicationId, shared_folder
+    if owner not in _application_folders:
+        folder = Location(spark, shared_folder).fresh_folder("gaugeloom")
+        folder.remove_at_exit()
+        _application_folders[owner] = folder.path
+    return Location(spark, _application_folders[owner]).fresh_folder(label)
 
 
 def _shared_folder(spark: SparkSession) -> str:

@@ -66,6 +66,10 @@ class StoredTable:
         self._own_files: dict[str, OwnFolder] = {}
         self._superseded_in: dict[str, int] = {}
 
+    def exists(self) -> bool:
+        """Whether the table has ever been changed."""
+        return self._latest().number > 0
+
     def read(self) -> DataFrame:
         """The rows as of now; later changes do not affect the result."""
         return self._scan(self._latest().files)

@@ -32,6 +32,7 @@ class FolderTopic:
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
         """A stream of the messages, from the earliest."""
+        Location(spark, self.folder).make_folder()
         return stream_as(spark, self.folder, "traffic_messages")
 
     def read(self, spark: SparkSession) -> DataFrame:

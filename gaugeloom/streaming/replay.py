@@ -38,8 +38,8 @@ def replay_files(lines: DataFrame, job: StreamJob, deliveries: int = DELIVERIES)
     """Stream the text files that numbered ``lines`` describe through ``job``, each file whole."""
 
     def write(folder: str) -> None:
-        delivery = F.pmod(F.xxhash64("file_name"), F.lit(deliveries))
-        write_lines(lines.withColumn("delivery", delivery), folder, subfolders=["delivery"])
+        by_file = with_quantile_block(lines, F.xxhash64("file_name"), deliveries, "delivery")
+        write_lines(by_file, folder, subfolders=["delivery"])
 
     return _deliver(write, lambda folder: stream_text(job.spark, folder), job)
 

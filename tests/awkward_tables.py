@@ -7,33 +7,24 @@ from __future__ import annotations
 
 import json
 import math
-from datetime import UTC, datetime, timedelta
+from datetime import timedelta
 from itertools import pairwise
 from pathlib import Path
 from random import Random
 
-import pyarrow as pa
 import pyarrow.parquet as pq
 
 from gaugeloom.operators.climate.series import MONTH_CELLS
 from gaugeloom.sources.tables import SCHEMAS
+from tests.inputs import BOM, arrow_table, utc
 
-_ARROW_TYPES = {
-    "string": pa.string(),
-    "bigint": pa.int64(),
-    "int": pa.int32(),
-    "double": pa.float64(),
-    "timestamp": pa.timestamp("us", "UTC"),
-}
-_BOM = "\N{ZERO WIDTH NO-BREAK SPACE}"
 _NOT_NUMBERS = ["", " ", "nan", "inf", "1_000", "1.5d", "0x10", "1e999", "--1", ".", "n/a"]
 _SPANS = ["2030-2039", "2030_2039", " 1990 - 2000 ", "2021", "Historical", "historical", "", "0", "9999-10003", "x-1950"]
 _IDS = [*range(-2, 30), 2**63 - 1, -(2**63), 2**53 + 1, 2**53]
 
 
 def write_table(folder: Path, name: str, rows: list[tuple]) -> None:
-    schema = pa.schema((column, _ARROW_TYPES[kind]) for column, kind in map(str.split, SCHEMAS[name].split(",")))
-    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema), folder / f"{name}.parquet")
+    pq.write_table(arrow_table(rows, SCHEMAS[name]), folder / f"{name}.parquet")
 
 
 def write_awkward_tables(folder: Path, seed: int = 0) -> None:
@@ -92,10 +83,10 @@ def _climate_lines(rng: Random) -> list[tuple]:
         "observed,air temp",
         "Community,Type,Scenario,daterange,janMin",
     ]
-    rows = _numbered("only comments.csv", [f"{_BOM}# nothing", "", " \t"], "Elm")
+    rows = _numbered("only comments.csv", [f"{BOM}# nothing", "", " \t"], "Elm")
     for index, header in enumerate(headers):
         names = [name.strip(' "').lower() for name in header.replace("Rain, mm", "rain").split(",")]
-        lines = [f'{_BOM}# a stray " quote', "  # indented", header] if index % 2 else [_BOM + header]
+        lines = [f'{BOM}# a stray " quote', "  # indented", header] if index % 2 else [BOM + header]
         for _ in range(60):
             cells = [rng.choice(choices[name]) if name in choices else _number(rng) for name in names]
             lines.append(rng.choice([_csv_line(rng, cells)] * 12 + ["", "\t# note", header]))
@@ -123,25 +114,22 @@ def _climate_wide(rng: Random) -> list[tuple]:
 
 
 def _climate_points(rng: Random) -> list[tuple]:
-    def at(*parts: int) -> datetime:
-        return datetime(*parts, tzinfo=UTC)
-
-    edges = [at(1899, 12, 31, 23), at(1900, 1, 1), at(1969, 12, 31, 23, 30), at(2025, 1, 29, 23), at(2025, 1, 29, 22)]
-    edges += [at(2025, 2, 28, 23, 59), at(2025, 3, 1), at(2099, 12, 1), at(2100, 1, 1)]
+    edges = [utc(1899, 12, 31, 23), utc(1900, 1, 1), utc(1969, 12, 31, 23, 30), utc(2025, 1, 29, 23), utc(2025, 1, 29, 22)]
+    edges += [utc(2025, 2, 28, 23, 59), utc(2025, 3, 1), utc(2099, 12, 1), utc(2100, 1, 1)]
     points = []
     for _ in range(700):
         series = rng.choice([("Ash", None, None, None, "air_temp")] * 3 + [("Ash", "", "2km", None, "air_temp")])
         series = rng.choice([series, series, ("Elm", None, "x", "n/a", "temperature_mean")])
         hours = rng.choice([rng.randrange(8), rng.randrange(1400), 1500 + 25 * rng.randrange(3), 26 * rng.randrange(3)])
-        time = rng.choice([at(2024, 12, 20) + timedelta(hours=hours, minutes=rng.choice([0, 20]))] * 8 + [rng.choice(edges)])
+        time = rng.choice([utc(2024, 12, 20) + timedelta(hours=hours, minutes=rng.choice([0, 20]))] * 8 + [rng.choice(edges)])
         points.append((*series, time, rng.choice([round(rng.gauss(5, 2), 1)] * 9 + [-40.0, 44.0, None, math.nan, math.inf])))
     for month in range(12 * 2018, 12 * 2025):
-        time = at(month // 12, month % 12 + 1, 1)
+        time = utc(month // 12, month % 12 + 1, 1)
         points.append(("Elm", "flat", None, None, "level", time, 0.1))
         if month % 12 != 5:
             points.append(("Ash", None, None, None, "precipitation_mean", time, float(month % 12 + rng.randrange(4))))
     rng.shuffle(points)
-    points.append(("Elm", "flat", None, None, "level", at(2026, 1, 1), 0.2))
+    points.append(("Elm", "flat", None, None, "level", utc(2026, 1, 1), 0.2))
     return [
         (
             2**53 + index,
@@ -164,7 +152,7 @@ def _traffic_lines(rng: Random) -> list[tuple]:
         "text": ["north", " NORTH ", "", 'Oak "Loop", east', "Cañada"],
     }
     layouts = {
-        f"{_BOM}ATD Device ID,Read Date,Volume,Direction,Intersection Name": "sensor time volume text text",
+        f"{BOM}ATD Device ID,Read Date,Volume,Direction,Intersection Name": "sensor time volume text text",
         'Sensor ID," Device ID",Timestamp,count,Movement,COUNT,time_bin': "text sensor time text text volume text",
         "datetime,total volume": "time volume",
         "camera id,logged,volume": "sensor time volume",
@@ -180,7 +168,7 @@ def _traffic_lines(rng: Random) -> list[tuple]:
 def _traffic_messages(rng: Random) -> list[tuple]:
     broken = [None, "", "42", "null", "[]", '[{"event_ts_ms": 1}]', '{"event_ts_ms": 1', "{'event_ts_ms': 1}", "{}"]
     broken += ['{"event_ts_ms": 1} x', '{"event_ts_ms": 1},{"event_ts_ms": 2}', '{"event_ts_ms": 1}]', '{"a": {"event_ts_ms": 1}}']
-    start, clock, rows = datetime(2025, 2, 12, 22, tzinfo=UTC), 0, []
+    start, clock, rows = utc(2025, 2, 12, 22), 0, []
     for index in range(900):
         clock += rng.choice([0, 0, 1, 10_000, 10_000, 29_999, 30_000] * 9 + [1_800_000])
         now = int(start.timestamp()) * 1000 + clock
@@ -212,7 +200,7 @@ def _edge_lines(rng: Random, file_names: list[str]) -> list[tuple]:
     rows = _numbered("empty.txt", [""])
     for name in file_names:
         lines = [rng.choice(forms).format(*_edge(rng)) for _ in range(250)]
-        rows += _numbered(name, [f"{_BOM}1 2", *lines])
+        rows += _numbered(name, [f"{BOM}1 2", *lines])
     return rows
 
 

@@ -1,69 +1,67 @@
 import os
-from contextlib import contextmanager
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
-from gaugeloom.session import HOT_KEY_ROWS_SETTING, SMALL_FILE_SETTING, build_session
-from tests.awkward_tables import write_awkward_tables
+from gaugeloom.session import HOT_KEY_ROWS_SETTING, SMALL_FILE_SETTING, local_session, prepare
+from gaugeloom.sources.tables import SCHEMAS
+from tests.awkward_tables import write_awkward_tables, write_table
 
 pytest.register_assert_rewrite("tests.comparison", "tests.expectations")
 
-# Thresholds so low that a few rows take the paths that are meant for very large data.
-LARGE_DATA_SETTINGS = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    HOT_KEY_ROWS_SETTING: "25",
-    SMALL_FILE_SETTING: "0",
-}
-
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {
-        "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "8g",
-        "spark.ui.showConsoleProgress": "false",
-    }
-    session = build_session("gaugeloom-tests", "local[*]", settings)
-    session.sparkContext.setLogLevel("ERROR")
+    session = local_session("gaugeloom-tests")
+    session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
 
 
 @pytest.fixture(scope="session")
-def data_root() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
+def spark_as_if_large(spark):
+    """A session with thresholds so low that a few rows take the paths meant for very large data."""
+    session = prepare(spark.newSession())
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.shuffle.partitions", "3")
+    session.conf.set(HOT_KEY_ROWS_SETTING, "25")
+    session.conf.set(SMALL_FILE_SETTING, "0")
+    return session
+
+
+@pytest.fixture(params=["spark", "spark_as_if_large"])
+def any_spark(request):
+    return request.getfixturevalue(request.param)
 
 
 @pytest.fixture(scope="session")
-def awkward_dir(tmp_path_factory) -> Path:
+def sample_dir() -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("awkward")
     write_awkward_tables(folder)
-    return folder
-
-
-@pytest.fixture
-def as_if_large(spark):
-    with session_settings(spark, LARGE_DATA_SETTINGS):
-        yield
-
-
-@pytest.fixture(params=["small", "large"])
-def any_size(spark, request):
-    with session_settings(spark, LARGE_DATA_SETTINGS if request.param == "large" else {}):
-        yield
-
-
-@contextmanager
-def session_settings(spark, settings):
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+    return str(folder)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("empty")
+    for name in SCHEMAS:
+        write_table(folder, name, [])
+    return str(folder)
+
+
+@pytest.fixture(scope="module")
+def run_ahead(request):
+    """Start ``work(case)`` for each selected ``case`` of the module, and return the futures.
+
+    Small queries mostly wait for planning, so running several at a time shortens the suite.
+    """
+    cases = [item.callspec.params["case"] for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(6) as pool:
+        yield lambda work: {case: pool.submit(work, case) for case in cases}
+        pool.shutdown(cancel_futures=True)

@@ -22,17 +22,6 @@ from tests.comparison import assert_matches_sql, assert_same_rows, connect, rows
 _TWINS = {climate: climate_sql, traffic: traffic_sql, web: web_sql, citations: citations_sql}
 _CHECKS = {}
 
-QUERIES = [
-    function
-    for module in _TWINS
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and not name.startswith("_")
-]
-
-
-def name_of(query) -> str:
-    return f"{query.__module__.rpartition('.')[2]}.{query.__name__}"
-
 
 def assert_expected(query, result, data_dir) -> None:
     if query in _CHECKS:

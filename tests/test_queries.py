@@ -1,18 +1,29 @@
 """Every ready-made query against its SQL twin, a brute-force version or its error bound."""
 
+from itertools import product
+
 import pytest
 
-from tests.expectations import QUERIES, assert_expected, name_of
+from gaugeloom.plans.catalogue import QUERIES
+from tests.expectations import assert_expected
+
 
-every_query = pytest.mark.parametrize("query", QUERIES, ids=name_of)
+@pytest.fixture(scope="module")
+def outcomes(run_ahead, spark, spark_as_if_large, sample_dir, awkward_dir, empty_dir):
+    setups = {
+        "as_if_large": (spark_as_if_large, awkward_dir),
+        "sample": (spark, sample_dir),
+        "awkward": (spark, awkward_dir),
+        "empty": (spark, empty_dir),
+    }
 
+    def check(case):
+        (session, data_dir), query = setups[case[0]], QUERIES[case[1]]
+        assert_expected(query, query(session, data_dir), data_dir)
 
-@every_query
-def test_on_sample_tables(spark, data_root, query):
-    data_dir = str(data_root / "sf0.01")
-    assert_expected(query, query(spark, data_dir), data_dir)
+    return run_ahead(check)
 
 
-@every_query
-def test_on_awkward_tables(spark, awkward_dir, query):
-    assert_expected(query, query(spark, str(awkward_dir)), awkward_dir)
+@pytest.mark.parametrize("case", list(product(["as_if_large", "sample", "awkward", "empty"], QUERIES)), ids="-".join)
+def test_query_returns_what_it_should(outcomes, case):
+    outcomes[case].result()
