@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeloom.operators.graph.edges import contracted, edge_ends, nodes, without_loops
-from gaugeloom.operators.graph.network import Network, replace_state, spread_minimum
+from gaugeloom.operators.graph.network import STEPS_PER_SAVE, Network, replace_state, spread_minimum
 from gaugeloom.operators.joins import attach
 from gaugeloom.scratch import Saved, save
 

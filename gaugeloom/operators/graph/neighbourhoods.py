@@ -73,36 +73,48 @@ def two_layer_counts(edges: DataFrame) -> DataFrame:
 def _listed_pairs(walks: DataFrame, nearer: DataFrame) -> DataFrame:
     """The distinct pairs of both inputs, and whether a pair ``is_new``: two steps apart and no nearer."""
     far = walks.select(*nearer.columns, (F.col("src") != F.col("dst")).alias("is_new"))
-    return far.union(nearer.withColumn("is_new", F.lit(False))).groupBy(*nearer.columns).agg(F.min("is_new").alias("is_new"))
+    both = far.union(nearer.withColumn("is_new", F.lit(False)))
+    return both.groupBy(*nearer.columns).agg(F.min("is_new").alias("is_new"))
 
 
 def _gains_around_junctions(edges: DataFrame, junctions: list[int]) -> DataFrame:
-    """Rows (``node``, ``is_out``, ``gain``) whose gains add up to each node's second layer."""
-    bits = F.create_map(*(F.lit(value).cast("long") for index, node in enumerate(junctions) for value in (node, 1 << index)))
+    """Rows (``node``, ``is_out``, ``gain``) whose gains add up to each node's second layer.
+
+    A node's masks have a bit for each junction that it leads ``into``, and that it is reached ``out_of``.
+    """
+    bits = F.lit([1 << index for index in range(len(junctions))]).cast("array<bigint>")
+    bit_of_other = F.try_element_at(F.map_from_arrays(F.lit(junctions).cast("array<bigint>"), bits), "other")
 
     def touched(on_side: Column) -> Column:
-        return F.zeroifnull(F.bit_or(F.when(on_side, F.try_element_at(bits, "other"))))
+        return F.zeroifnull(F.bit_or(F.when(on_side, bit_of_other)))
 
-    masks = save(
-        edge_ends(edges).groupBy("node").agg(touched(F.col("is_out")).alias("into"), touched(~F.col("is_out")).alias("out_of"))
-    )
+    is_out = F.col("is_out")
+    masks = save(edge_ends(edges).groupBy("node").agg(touched(is_out).alias("into"), touched(~is_out).alias("out_of")))
+    return _listed_gains(edges, junctions, masks).union(_counted_gains(masks.rows, bits))
+
+
+def _listed_gains(edges: DataFrame, junctions: list[int], masks: Saved) -> DataFrame:
+    """+1 for a new pair that no junction joins; -1 for a pair that a junction joins but that is nearer."""
     marked = attach(edges, masks.select("into", src="node"), ["src"])
     marked = save(attach(marked, masks.select("out_of", dst="node"), ["dst"])).rows
     walks = two_step_walks(marked.where(~F.col("dst").isin(*junctions)).drop("out_of"), marked.drop("into"))
     nearer = marked.unionByName(masks.select("into", "out_of", src="node", dst="node").rows)
     is_counted = F.col("into").bitwiseAND(F.col("out_of")) != 0
-    corrections = edge_ends(_listed_pairs(walks, nearer)).select(
-        "node", "is_out", (F.col("is_new").cast("long") - is_counted.cast("long")).alias("gain")
-    )
+    gain = F.col("is_new").cast("long") - is_counted.cast("long")
+    return edge_ends(_listed_pairs(walks, nearer)).select("node", "is_out", gain.alias("gain"))
+
+
+def _counted_gains(masks: DataFrame, bits: Column) -> DataFrame:
+    """For each node and direction, the number of nodes that some junction joins it with."""
 
     def classes(mask: str) -> DataFrame:
-        sizes = masks.rows.groupBy(mask).agg(F.count("*").alias(f"n_{mask}"))
-        return sizes.withColumn("bit", F.explode(F.map_values(bits))).where(F.col(mask).bitwiseAND(F.col("bit")) != 0)
+        sizes = masks.groupBy(mask).agg(F.count("*").alias(f"n_{mask}"))
+        return sizes.withColumn("bit", F.explode(bits)).where(F.col(mask).bitwiseAND(F.col("bit")) != 0)
 
     joined_classes = save(tiled_join(classes("into"), classes("out_of"), "bit").drop("bit").distinct()).rows
 
-    def class_gains(mask: str, opposite: str, is_out: bool) -> DataFrame:
+    def gains(mask: str, opposite: str, is_out: bool) -> DataFrame:
         totals = joined_classes.groupBy(mask).agg(F.sum(f"n_{opposite}").alias("gain"))
-        return attach(masks.rows, totals, [mask]).select("node", F.lit(is_out), "gain")
+        return attach(masks, totals, [mask]).select("node", F.lit(is_out), "gain")
 
-    return corrections.union(class_gains("into", "out_of", True)).union(class_gains("out_of", "into", False))
+    return gains("into", "out_of", True).union(gains("out_of", "into", False))

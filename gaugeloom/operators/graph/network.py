@@ -23,7 +23,7 @@ _QUIET_SHARE = 0.01
 
 
 class Network:
-    """Arcs (``src``, ``dst``, ...) as adjacency lists, laid out once for many joins; use it in ``with``.
+    """Distinct arcs (``src``, ``dst``, ...) as adjacency lists, laid out once for many joins; use it in ``with``.
 
     Only node state is shuffled, and a list is opened only if its node has something to send. The arcs
     of a very busy source are salted into several lists. The lists are cached and a lost partition is

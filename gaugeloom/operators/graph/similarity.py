@@ -39,54 +39,78 @@ def co_citations(edges: DataFrame) -> DataFrame:
         .where(F.col("n_in") > 1)
     )
     pairing = save(attach(edges.rows, targets, ["dst"]).where(~F.col("src").eqNullSafe(F.col("aside")))).rows
-    met = _meetings(pairing.withColumnRenamed("dst", "node"), "src")
+    members = pairing.withColumnRenamed("dst", "node")
+    met = _meetings(members, members, "src").where(F.col("node_a") < F.col("node_b"))
     pairs = met.groupBy(*met.drop("src").columns).agg(F.count("*").alias("n_shared"))
-
     if long_sources.count:
-        pairs = pairs.withColumn("aside_b", F.nullif("aside_b", "aside_a"))
-        for side, other in ("ab", "ba"):
-            hopeful = save(pairs.where((F.col("n_shared") > 1) | F.coalesce("aside_a", "aside_b").isNotNull())).rows
-            lookup = edges.select(**{f"aside_{side}": "src", f"node_{other}": "dst", "found": "src"})
-            checked = attach(hopeful, lookup, [f"aside_{side}", f"node_{other}"], "left")
-            pairs = checked.withColumn("n_shared", F.col("n_shared") + F.col("found").isNotNull().cast("long")).drop("found")
-
+        pairs = _with_sources_set_aside(pairs, edges)
     strength = F.col("n_shared") / F.sqrt(F.col("n_in_a").cast("double") * F.col("n_in_b"))
     return pairs.where(F.col("n_shared") > 1).select("node_a", "node_b", "n_shared", strength.alias("strength"))
 
 
 def similar_sources(edges: DataFrame, threshold: Fraction = Fraction(7, 10), least_size: int = 5) -> DataFrame:
-    """Pairs ``node_a`` < ``node_b`` whose sets of destinations have a Jaccard ``similarity`` of ``threshold``
-    or more. Nodes with fewer than ``least_size`` destinations are not compared. No set is ever collected.
+    """Pairs ``node_a`` < ``node_b`` whose sets of destinations reach a Jaccard ``similarity`` of ``threshold``.
+
+    Nodes with fewer than ``least_size`` destinations are not compared. No set is ever collected.
     """
     above, below = threshold.numerator, threshold.denominator
     edges = save(without_loops(edges).select(F.col("src").alias("node"), "dst").distinct())
     sizes = edges.rows.groupBy("node").agg(F.count("*").alias("size")).where(F.col("size") >= least_size)
     frequencies = edges.rows.groupBy("dst").agg(F.count("*").alias("frequency"))
-    members = attach(attach(edges.rows, sizes, ["node"]), frequencies, ["dst"])
+    members = attach(attach(edges.rows, edges.reduced(sizes), ["node"]), edges.reduced(frequencies), ["dst"])
     in_order = scan(members, F.col("frequency") + unit_hash("dst"), keys=["node"], ties=["dst"], n_rarer=count_before())
-    # If this is the first member that a pair has in common, the pair shares at most ``n_left``.
-    starts = in_order.select("node", "dst", "size", (F.col("size") - F.col("n_rarer")).alias("n_left"))
-    starts = save(starts.where(F.col("n_left") * below >= F.col("size") * above)).rows
 
-    def reaches_threshold(n_shared: Column) -> Column:
-        return n_shared * below >= (F.col("size_a") + F.col("size_b") - n_shared) * above
+    # If this is the first member that a pair has in common, the pair shares at most ``n_left``. That
+    # leaves few places for it in the larger set, and fewer still in the smaller one.
+    size, n_left, n_shared = F.col("size"), F.col("n_left"), F.col("n_shared")
+    placed = in_order.select("node", "dst", size, (size - F.col("n_rarer")).alias("n_left"))
+    in_larger = save(placed.where(n_left * below >= size * above)).rows
+    in_smaller = in_larger.where(n_left * (above + below) >= size * 2 * above)
+
+    def n_either(n_both: Column) -> Column:
+        return F.col("size_a") + F.col("size_b") - n_both
+
+    def reaches_threshold(n_both: Column) -> Column:
+        return n_both * below >= n_either(n_both) * above
 
     pair = ("node_a", "node_b", "size_a", "size_b")
     candidates = save(
-        _meetings(starts, "dst").where(reaches_threshold(F.least("n_left_a", "n_left_b"))).select(*pair).distinct()
+        _meetings(in_smaller, in_larger, "dst")
+        .where(F.array("size_a", "node_a") < F.array("size_b", "node_b"))
+        .where(reaches_threshold(F.least("n_left_a", "n_left_b")))
+        .select(*pair)
+        .distinct()
     )
     members_of_a = tiled_join(candidates.rows, edges.select("dst", node_a="node").rows, "node_a")
-    n_shared = F.col("n_shared")
     return (
         attach(members_of_a, edges.select("dst", node_b="node"), ["node_b", "dst"], "left_semi")
         .groupBy(*pair)
         .agg(F.count("*").alias("n_shared"))
         .where(reaches_threshold(n_shared))
-        .select("node_a", "node_b", n_shared, (n_shared / (F.col("size_a") + F.col("size_b") - n_shared)).alias("similarity"))
+        .select(
+            F.least("node_a", "node_b").alias("node_a"),
+            F.greatest("node_a", "node_b").alias("node_b"),
+            n_shared,
+            (n_shared / n_either(n_shared)).alias("similarity"),
+        )
     )
 
 
-def _meetings(rows: DataFrame, key: str) -> DataFrame:
-    """Rows of different ``node`` that share ``key``, side by side with the suffixes ``_a`` and ``_b``."""
-    a, b = (rows.withColumnsRenamed({name: f"{name}_{side}" for name in rows.columns if name != key}) for side in "ab")
-    return tiled_join(a, b, key).where(F.col("node_a") < F.col("node_b"))
+def _with_sources_set_aside(pairs: DataFrame, edges: Saved) -> DataFrame:
+    """Count the source that either node has set aside if it points at the other node too."""
+    n_shared = F.col("n_shared")
+    pairs = pairs.withColumn("aside_b", F.nullif("aside_b", "aside_a"))
+    for aside, other in (("aside_a", "node_b"), ("aside_b", "node_a")):
+        hopeful = save(pairs.where((n_shared > 1) | F.coalesce("aside_a", "aside_b").isNotNull())).rows
+        checked = attach(hopeful, edges.select(**{aside: "src", other: "dst", "found": "src"}), [aside, other], "left")
+        pairs = checked.withColumn("n_shared", n_shared + F.col("found").isNotNull().cast("long")).drop("found")
+    return pairs
+
+
+def _meetings(a: DataFrame, b: DataFrame, key: str) -> DataFrame:
+    """Rows that share ``key``, side by side with the suffixes ``_a`` and ``_b``."""
+
+    def suffixed(rows: DataFrame, side: str) -> DataFrame:
+        return rows.withColumnsRenamed({name: f"{name}_{side}" for name in rows.columns if name != key})
+
+    return tiled_join(suffixed(a, "a"), suffixed(b, "b"), key)

@@ -25,7 +25,8 @@ def distinct_counts(edges: DataFrame, group: str) -> DataFrame:
     with_overall = per_group.rollup(group).agg(
         F.sum("n_links").alias("n_links"), *(F.hll_union_agg(name).alias(name) for name in sketched)
     )
-    estimates = (F.hll_sketch_estimate(name).alias(f"est_{name}") for name in ("sources", "destinations", "pages", "pairs"))
+    reported = ("sources", "destinations", "pages", "pairs")
+    estimates = (F.hll_sketch_estimate(name).alias(f"est_{name}") for name in reported)
     return with_overall.withColumn("pages", F.hll_union("sources", "destinations")).select(group, "n_links", *estimates)
 
 

@@ -59,7 +59,8 @@ class CitationDeliveries(TableJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.graph = CitationGraph(spark, (self.folder / "graph").path)
-        self.log = self.table("log", "load_no int, " + ", ".join(f"{name} bigint" for name in self._COUNTS), ["load_no"])
+        counts = ", ".join(f"{name} bigint" for name in self._COUNTS)
+        self.log = self.table("log", f"load_no int, {counts}", ["load_no"])
 
     def apply(self, batch: DataFrame, mark: Mark) -> None:
         is_rejected = F.col("citing").isNull() | F.col("cited").isNull()

@@ -19,7 +19,8 @@ from gaugeloom.sources.tables import SCHEMAS
 from tests.inputs import BOM, arrow_table, utc
 
 _NOT_NUMBERS = ["", " ", "nan", "inf", "1_000", "1.5d", "0x10", "1e999", "--1", ".", "n/a"]
-_SPANS = ["2030-2039", "2030_2039", " 1990 - 2000 ", "2021", "Historical", "historical", "", "0", "9999-10003", "x-1950"]
+_YEARLESS_SPANS = ["Historical", "historical", "", "0", "9999-10003"]
+_SPANS = ["2030-2039", "2030_2039", " 1990 - 2000 ", "2021", *_YEARLESS_SPANS, "x-1950"]
 _IDS = [*range(-2, 30), 2**63 - 1, -(2**63), 2**53 + 1, 2**53]
 
 
@@ -114,15 +115,17 @@ def _climate_wide(rng: Random) -> list[tuple]:
 
 
 def _climate_points(rng: Random) -> list[tuple]:
-    edges = [utc(1899, 12, 31, 23), utc(1900, 1, 1), utc(1969, 12, 31, 23, 30), utc(2025, 1, 29, 23), utc(2025, 1, 29, 22)]
-    edges += [utc(2025, 2, 28, 23, 59), utc(2025, 3, 1), utc(2099, 12, 1), utc(2100, 1, 1)]
+    edges = [utc(1899, 12, 31, 23), utc(1900, 1, 1), utc(1969, 12, 31, 23, 30), utc(2025, 1, 29, 23)]
+    edges += [utc(2025, 1, 29, 22), utc(2025, 2, 28, 23, 59), utc(2025, 3, 1), utc(2099, 12, 1), utc(2100, 1, 1)]
     points = []
     for _ in range(700):
         series = rng.choice([("Ash", None, None, None, "air_temp")] * 3 + [("Ash", "", "2km", None, "air_temp")])
         series = rng.choice([series, series, ("Elm", None, "x", "n/a", "temperature_mean")])
         hours = rng.choice([rng.randrange(8), rng.randrange(1400), 1500 + 25 * rng.randrange(3), 26 * rng.randrange(3)])
-        time = rng.choice([utc(2024, 12, 20) + timedelta(hours=hours, minutes=rng.choice([0, 20]))] * 8 + [rng.choice(edges)])
-        points.append((*series, time, rng.choice([round(rng.gauss(5, 2), 1)] * 9 + [-40.0, 44.0, None, math.nan, math.inf])))
+        recent = utc(2024, 12, 20) + timedelta(hours=hours, minutes=rng.choice([0, 20]))
+        time = rng.choice([recent] * 8 + [rng.choice(edges)])
+        value = rng.choice([round(rng.gauss(5, 2), 1)] * 9 + [-40.0, 44.0, None, math.nan, math.inf])
+        points.append((*series, time, value))
     for month in range(12 * 2018, 12 * 2025):
         time = utc(month // 12, month % 12 + 1, 1)
         points.append(("Elm", "flat", None, None, "level", time, 0.1))
@@ -142,9 +145,10 @@ def _climate_points(rng: Random) -> list[tuple]:
 
 
 def _traffic_lines(rng: Random) -> list[tuple]:
-    times = ["1/27/2025 12:05:00 am", "01/27/2025 12:5:9 PM", "1/27/2025 7:05", " 2025-1-27 7:5:3", "2025-01-27T07:19:59.9999"]
-    times += ["2025-01-27T12:20:10", "2025-01-27T07:05:00.000", "2025-02-03 07:30:00", "1969-12-31 23:55:00", ""]
-    times += ["1/27/2025 0:05:00 AM", "2025-02-30 01:00:00", "2025-01-27 07:05:00.5", "1/27/2025 24:00", "2025-1-27 7:5:60"]
+    times = ["1/27/2025 12:05:00 am", "01/27/2025 12:5:9 PM", "1/27/2025 7:05", " 2025-1-27 7:5:3"]
+    times += ["2025-01-27T07:19:59.9999", "2025-01-27T12:20:10", "2025-01-27T07:05:00.000", "2025-02-03 07:30:00"]
+    times += ["1969-12-31 23:55:00", "", "1/27/2025 0:05:00 AM", "2025-02-30 01:00:00", "2025-01-27 07:05:00.5"]
+    times += ["1/27/2025 24:00", "2025-1-27 7:5:60"]
     choices = {
         "sensor": ["7", "7", " 8 ", "", "a,b", "Ü\\"],
         "time": times,
@@ -161,13 +165,15 @@ def _traffic_lines(rng: Random) -> list[tuple]:
     rows = _numbered("header only.csv", ["read_date,volume"])
     for index, (header, kinds) in enumerate(layouts.items()):
         data = (_csv_line(rng, [rng.choice(choices[kind]) for kind in kinds.split()]) for _ in range(90))
-        rows += _numbered(f"counts#{index}.csv", [header, *(rng.choice([line] * 15 + ["", " ", header]) for line in data)])
+        lines = (rng.choice([line] * 15 + ["", " ", header]) for line in data)
+        rows += _numbered(f"counts#{index}.csv", [header, *lines])
     return rows
 
 
 def _traffic_messages(rng: Random) -> list[tuple]:
     broken = [None, "", "42", "null", "[]", '[{"event_ts_ms": 1}]', '{"event_ts_ms": 1', "{'event_ts_ms': 1}", "{}"]
-    broken += ['{"event_ts_ms": 1} x', '{"event_ts_ms": 1},{"event_ts_ms": 2}', '{"event_ts_ms": 1}]', '{"a": {"event_ts_ms": 1}}']
+    broken += ['{"event_ts_ms": 1} x', '{"event_ts_ms": 1},{"event_ts_ms": 2}', '{"event_ts_ms": 1}]']
+    broken += ['{"a": {"event_ts_ms": 1}}']
     start, clock, rows = utc(2025, 2, 12, 22), 0, []
     for index in range(900):
         clock += rng.choice([0, 0, 1, 10_000, 10_000, 29_999, 30_000] * 9 + [1_800_000])
@@ -195,8 +201,8 @@ def _edge(rng: Random) -> tuple[int, int]:
 
 
 def _edge_lines(rng: Random, file_names: list[str]) -> list[tuple]:
-    forms = ["{}\t{}"] * 12 + ["{}  {} ", " {} {}", "{} {} 5", "#{} {}", "{},{}", "{} x{}", "{} {}x", '"{}" {},', " # {}"]
-    forms += ["", " \t", "+7 007", "9223372036854775808 {}", "{}.0 {}"]
+    forms = ["{}\t{}"] * 12 + ["{}  {} ", " {} {}", "{} {} 5", "#{} {}", "{},{}", "{} x{}", "{} {}x"]
+    forms += ['"{}" {},', " # {}", "", " \t", "+7 007", "9223372036854775808 {}", "{}.0 {}"]
     rows = _numbered("empty.txt", [""])
     for name in file_names:
         lines = [rng.choice(forms).format(*_edge(rng)) for _ in range(250)]
@@ -206,5 +212,6 @@ def _edge_lines(rng: Random, file_names: list[str]) -> list[tuple]:
 
 def _citations(rng: Random) -> list[tuple]:
     copies = [(citing, cited) for citing in range(40, 46) for cited in range(1, 8 + citing % 3 * 3 // 2)]
-    edges = [*(_edge(rng) for _ in range(400)), *pairwise(range(100, 119)), *copies, (500, 500), (None, 600), (601, None)]
+    edges = [*(_edge(rng) for _ in range(400)), *pairwise(range(100, 119)), *copies]
+    edges += [(500, 500), (None, 600), (601, None)]
     return [(*edge, rng.choice([1, 2, 5, 10, 11, 12])) for edge in edges] + [(None, None, 7), (*edges[0], 20)]

@@ -19,7 +19,7 @@ from gaugeloom.plans import citations, citations_sql, climate, climate_sql, traf
 from tests import brute_force
 from tests.comparison import assert_matches_sql, assert_same_rows, connect, rows_of
 
-_TWINS = {climate: climate_sql, traffic: traffic_sql, web: web_sql, citations: citations_sql}
+SQL_TWINS = {climate: climate_sql, traffic: traffic_sql, web: web_sql, citations: citations_sql}
 _CHECKS = {}
 
 
@@ -28,7 +28,7 @@ def assert_expected(query, result, data_dir) -> None:
         with connect(data_dir) as connection:
             _CHECKS[query](result, lambda sql: connection.sql(sql).fetchall())
     else:
-        assert_matches_sql(result, getattr(_TWINS[inspect.getmodule(query)], query.__name__.upper()), data_dir)
+        assert_matches_sql(result, getattr(SQL_TWINS[inspect.getmodule(query)], query.__name__.upper()), data_dir)
 
 
 def checks(query):
@@ -208,7 +208,9 @@ def bow_tie_rows(edges):
     out = brute_force.distances(brute_force.successors(edges), names.get(core))
     into = brute_force.distances(brute_force.successors([(dst, src) for src, dst in edges]), names.get(core))
     places = {(True, True): "core", (True, False): "in", (False, True): "out", (False, False): "other"}
-    return [(node, names[members], len(members), places[node in into, node in out]) for node, members in components.items()]
+    return [
+        (node, names[members], len(members), places[node in into, node in out]) for node, members in components.items()
+    ]
 
 
 @checks(web.strong_components)

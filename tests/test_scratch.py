@@ -3,11 +3,17 @@
 import pytest
 from pyspark.sql import functions as F
 
-from gaugeloom import scratch
 from gaugeloom.scratch import save, short_lived
 from tests.inputs import frame
 
 
+def with_checkpoint_folder(spark, folder):
+    session = spark.newSession()
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    session.conf.set("spark.checkpoint.dir", folder)
+    return session
+
+
 def test_saving_measures_rows_and_gathers_facts(spark):
     stored = save(frame(spark, [("x" * 1000, 4), (None, 3)], "text string, n int"), least=F.min("n"))
     assert (stored.count, stored.facts) == (2, {"least": 3})
@@ -21,10 +27,7 @@ def test_broadcasts_follow_the_measured_size_not_the_compressed_one(spark):
 
 
 def test_results_are_saved_in_the_configured_checkpoint_folder(spark, tmp_path):
-    session = spark.newSession()
-    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
-    session.conf.set("spark.checkpoint.dir", str(tmp_path))
-    files = save(session.range(3)).rows.inputFiles()
+    files = save(with_checkpoint_folder(spark, str(tmp_path)).range(3)).rows.inputFiles()
     assert files and all(str(tmp_path) in file for file in files)
 
 
@@ -32,7 +35,11 @@ def test_a_cluster_must_name_a_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch.scratch_folder(spark, "step")
+        save(with_checkpoint_folder(spark, "").range(3))
+
+
+def test_a_single_machine_needs_no_setting(spark):
+    assert save(with_checkpoint_folder(spark, "").range(3)).rows.count() == 3
 
 
 def test_short_lived_results_are_freed_even_after_a_failure(spark):
