@@ -78,6 +78,36 @@ def series_statistics(points: DataFrame) -> DataFrame:
     )
 
 
+def write_audit(writes: DataFrame) -> DataFrame:
+    """What became of the writes of each measurement and series.
+
+    ``n_writes`` is the sum of four counts: refused writes, the first value of each point, the further
+    different values (revisions), and the values that a point had been given before (resends).
+    """
+    value = F.when(has_valid_value(), F.col("point_value")).alias("value")
+    n_refused, n_values, n_points = F.sum("n_refused"), F.sum("n_values"), F.count_if(F.col("n_values") > 0)
+    return (
+        writes.groupBy("measurement", *POINT, value)
+        .agg(F.count("*").alias("n_writes"), F.count_if(~has_valid_value()).alias("n_refused"))
+        .groupBy("measurement", *POINT)
+        .agg(
+            F.sum("n_writes").alias("n_writes"),
+            n_refused.alias("n_refused"),
+            F.count("value").alias("n_values"),
+            (F.max("value") - F.min("value")).alias("spread"),
+        )
+        .groupBy("measurement", *SERIES)
+        .agg(
+            F.sum("n_writes").alias("n_writes"),
+            n_refused.alias("n_refused"),
+            n_points.alias("n_points"),
+            (n_values - n_points).alias("n_revisions"),
+            (F.sum("n_writes") - n_refused - n_values).alias("n_resends"),
+            F.max("spread").alias("largest_revision"),
+        )
+    )
+
+
 def latest_writes(writes: DataFrame) -> DataFrame:
     """For each series, the last write of its newest point."""
     shown = writes.select(*POINT, "point_value", "write_seq", "written_at")

@@ -103,4 +103,5 @@ def _nearest(vector: Column, centres: Centres) -> Column:
 
 
 def _vector(values: Sequence[float]) -> Column:
-    return F.split(F.lit(" ".join(f"{value:.{_DIGITS}e}" for value in values)), " ").cast("array<double>")
+    entries = ", ".join(f"{value:.{_DIGITS}e}" for value in values)
+    return F.expr(f"array({entries})")

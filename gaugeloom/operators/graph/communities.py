@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeloom.functions.numbers import TOLERANCE, unit_hash
-from gaugeloom.operators.graph.edges import both_ways, without_loops
+from gaugeloom.operators.graph.edges import both_ways, contracted, without_loops
 from gaugeloom.operators.graph.network import Network, is_own, replace_state
 from gaugeloom.operators.joins import attach
 from gaugeloom.scratch import Saved, save

@@ -51,7 +51,7 @@ def strong_components(edges: DataFrame) -> DataFrame:
         .select("node", F.coalesce("group", "label").alias("group"))
     ).rows
     summaries = save(
-        grouped.groupBy("group").agg(F.min("node").alias("component"), F.count("*").alias("component_size")),
+        _component_summaries(grouped),
         core=F.min_by("component", F.struct(-F.col("component_size"), "component")),
         of_pivot=F.max(F.when(F.col("group") == _LEAST_LABEL, F.col("component"))),
     )
@@ -69,6 +69,26 @@ def strong_components(edges: DataFrame) -> DataFrame:
     )
 
 
+def cycle_members(edges: DataFrame) -> DataFrame:
+    """Each ``node`` that lies on a cycle with others, with its strong ``component`` and that one's size.
+
+    Made for graphs with few cycles: most of such a graph is trimmed away before any label is spread.
+    """
+    remaining = _trimmed(without_loops(edges).select("src", "dst").distinct()).rows
+    labelled = _labelled(remaining, None)
+    grouped = save(
+        nodes(remaining)
+        .withColumn("label", _label("node", None))
+        .join(_cyclic_groups(labelled, _reach_labels(labelled)), "label")
+    )
+    summaries = grouped.reduced(_component_summaries(grouped.rows).where(F.col("component_size") > 1))
+    return attach(grouped.rows, summaries, ["group"]).select("node", "component", "component_size")
+
+
+def _component_summaries(grouped: DataFrame) -> DataFrame:
+    return grouped.groupBy("group").agg(F.min("node").alias("component"), F.count("*").alias("component_size"))
+
+
 def _connected_groups(edges: DataFrame) -> Saved:
     """A ``group`` for every ``label``, the same for all that are connected.
 

@@ -9,7 +9,7 @@ from gaugeloom.jobs import citations as jobs
 from gaugeloom.jobs.citations import PAIR, TOP_PATENTS
 from gaugeloom.operators.graph import cohesion, distances, neighbourhoods, paths, similarity
 from gaugeloom.operators.graph.communities import modularity_communities
-from gaugeloom.operators.graph.components import connected_components
+from gaugeloom.operators.graph.components import connected_components, cycle_members
 from gaugeloom.operators.graph.degrees import hub_ids
 from gaugeloom.operators.graph.edges import from_citations
 from gaugeloom.operators.graph.suggestions import suggest_edges
@@ -112,6 +112,11 @@ def components(spark: SparkSession, data_dir: str) -> DataFrame:
     return connected_components(_edges(spark, data_dir)).toDF("patent", "component", "n_patents", "n_citations")
 
 
+def cycles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of patents that cite each other in a circle, which points to wrong ids or swapped columns."""
+    return cycle_members(_edges(spark, data_dir)).toDF("patent", "cycle_group", "n_patents")
+
+
 def core_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """How deep each patent sits in the densely connected centre."""
     return cohesion.core_numbers(_edges(spark, data_dir)).withColumnRenamed("node", "patent")

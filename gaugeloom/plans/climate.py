@@ -81,6 +81,11 @@ def points_upsert(spark: SparkSession, data_dir: str, n_batches: int = 3) -> Dat
     return table.read()
 
 
+def write_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many writes of each series were refused, revised a point or were merely sent again."""
+    return series.write_audit(_writes(spark, data_dir))
+
+
 def hourly_mean(
     spark: SparkSession, data_dir: str, start: datetime = RECORD_START, as_of: datetime = AS_OF
 ) -> DataFrame:

@@ -174,6 +174,17 @@ POINTS_UPSERT = f"""{WITH_POINTS}
 SELECT measurement, {_SERIES}, point_time, arg_max(point_value, write_seq) AS point_value, max(write_seq) AS write_seq
 FROM valid GROUP BY ALL"""
 
+WRITE_AUDIT = f"""
+WITH writes AS (
+    SELECT *, CASE WHEN isfinite(point_value) THEN point_value END AS value,
+           max(value) OVER point - min(value) OVER point AS spread
+    FROM climate_points WINDOW point AS (PARTITION BY measurement, {_SERIES}, point_time))
+SELECT measurement, {_SERIES}, count(*) AS n_writes, count(*) - count(value) AS n_refused,
+       count(DISTINCT point_time) FILTER (value IS NOT NULL) AS n_points,
+       count(DISTINCT (point_time, value)) FILTER (value IS NOT NULL) - n_points AS n_revisions,
+       count(value) - n_points - n_revisions AS n_resends, max(spread) AS largest_revision
+FROM writes GROUP BY measurement, {_SERIES}"""
+
 HOURLY_MEAN = f"{WITH_POINTS} SELECT * FROM hourly"
 
 TRAILING_12_MONTH_MEAN = f"""{WITH_POINTS}

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeloom.jobs import traffic as jobs
-from gaugeloom.operators.traffic import models, partitions, reports, windows
+from gaugeloom.operators.traffic import models, partitions, reports, sensors, windows
 from gaugeloom.operators.traffic.messages import CALENDAR_TIMES, events
 from gaugeloom.operators.traffic.readings import EXTRAS, TrafficExports
 from gaugeloom.scratch import scratch_folder
@@ -76,6 +76,16 @@ def partition_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return partitions.partition_health(_messages(spark, data_dir))
 
 
+def sensor_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every silence of more than thirty minutes, to tell missing counts from empty roads."""
+    return sensors.outages(_events(spark, data_dir))
+
+
+def reporting_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sensor's early, prompt, delayed and stale events per day, to find bad clocks and slow links."""
+    return sensors.reporting_delays(_events(spark, data_dir))
+
+
 def daily_peak_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's busiest sixty minutes of every day."""
     return reports.daily_peak_hours(_events(spark, data_dir))

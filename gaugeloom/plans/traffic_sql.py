@@ -124,6 +124,18 @@ SELECT topic_partition, arrival_day, count(*) AS n_messages, count(DISTINCT msg_
        count(*) FILTER (silence_us > 30000000) AS n_idle, max(silence_us) // 1000 AS longest_silence_ms
 FROM messages GROUP BY topic_partition, arrival_day"""
 
+SENSOR_OUTAGES = f"""WITH {EVENTS}
+SELECT sensor_id, lag(event_ts_ms) OVER (PARTITION BY sensor_id ORDER BY event_ts_ms) AS from_ms,
+       event_ts_ms AS to_ms, to_ms - from_ms AS silence_ms
+FROM events QUALIFY silence_ms > 1800000"""
+
+REPORTING_DELAYS = f"""WITH {EVENTS}
+SELECT sensor_id, make_timestamp(epoch_us(arrived_at))::DATE AS arrival_day,
+       count(*) FILTER (delay < -10000) AS n_ahead, count(*) FILTER (delay BETWEEN -10000 AND 10000) AS n_prompt,
+       count(*) FILTER (delay BETWEEN 10001 AND 86400000) AS n_delayed, count(*) FILTER (delay > 86400000) AS n_stale,
+       min(delay) AS least_delay_ms, max(delay) AS longest_delay_ms
+FROM (SELECT *, floor(epoch_us(arrived_at) / 1000)::BIGINT - event_ts_ms AS delay FROM events) GROUP BY ALL"""
+
 DAILY_PEAK_HOUR = f"""WITH {EVENTS},
 days AS (
     SELECT *, window_start_ms // 86400000 AS day, sum(vehicle_total) OVER (PARTITION BY sensor_id, day) AS day_total

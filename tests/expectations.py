@@ -232,6 +232,12 @@ def _components(result, fetch):
     assert_same_rows(result, component_rows(_citations(fetch)))
 
 
+@checks(citations.cycles)
+def _cycles(result, fetch):
+    groups = brute_force.strong_components(_citations(fetch))
+    assert_same_rows(result, [(node, min(group), len(group)) for node, group in groups.items() if len(group) > 1])
+
+
 @checks(citations.core_numbers)
 def _core_numbers(result, fetch):
     adjacency = brute_force.neighbours(_citations(fetch))
