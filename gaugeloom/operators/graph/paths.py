@@ -86,40 +86,43 @@ def _search(arcs: DataFrame, degrees: Saved, ends: DataFrame, max_hops: int) ->
         )
     )
     meetings, n_pairs = starts.rows.limit(0), starts.count // 2
+    costs, merged = _costs(max_hops), _merged_visit()
+    is_extended = F.when(F.col("side") == 0, F.col("cost_0")).otherwise(F.col("cost_1")) <= F.col("budget")
+    sends, arrival = is_extended & (F.col("age") == _FRONTIER), _arrival(is_extended)
+    facts = {"n_met": F.count("chain"), "n_pairs": F.approx_count_distinct("pair", 0.2)}
+
     with Network(attach(without_loops(arcs), degrees.select(dst="node", onward="n_neighbours"), ["dst"])) as network:
         while visits.count:
-            # An open pair has two starts, so the costs never take more room than those.
-            going_on = attach(visits.rows, starts.reduced(_costs_of_open_pairs(visits.rows, max_hops)), ["pair"])
-            arrivals = _arrivals(network, going_on, allowance=_FREE_EDGES // max(n_pairs, 1))
-            visits = save(_merged(arrivals), n_met=F.count("chain"), n_pairs=F.approx_count_distinct("pair", 0.2))
+            budget = F.greatest(F.least("cost_0", "cost_1"), F.lit(_FREE_EDGES // max(n_pairs, 1)))
+            open_pairs = visits.rows.groupBy("pair").agg(*costs).where("may_meet").withColumn("budget", budget)
+            # Every open pair has two starts, so the pairs never take more room than those.
+            going_on = attach(visits.rows, starts.reduced(open_pairs), ["pair"])
+            arrivals = network.messages(going_on, sends).select(*arrival)
+            reached = arrivals.groupBy("pair", "node", "degree").agg(*merged)
+            visits = save(reached.where(F.col("age") <= _BEHIND), **facts)
             n_pairs = visits.facts["n_pairs"]
             if visits.facts["n_met"]:
                 meetings = meetings.unionByName(visits.rows)
+
     standing = F.struct(F.size("chain"), _lot("pair", "node"))
     in_reach = meetings.where(F.array_size("chain") <= max_hops + 1)
     return in_reach.groupBy("pair").agg(F.min_by("chain", standing).alias("chain"))
 
 
-def _costs_of_open_pairs(visits: DataFrame, max_hops: int) -> DataFrame:
-    """For the pairs whose ends have not met but still may: the edges at the frontier of each side."""
+def _costs(max_hops: int) -> list[Column]:
+    """Aggregates over a pair's visits: the edges at each side's frontier, and whether the sides still may meet."""
     costs, depths = [], []
     for side in _SIDES:
         at_frontier = (F.col("side") == side) & (F.col("age") == _FRONTIER)
-        costs.append(F.sum(F.when(at_frontier, F.col("degree"))).alias(f"cost_{side}"))
+        costs.append(F.sum(F.when(at_frontier, F.col("degree"))))
         depths.append(F.max(F.when(at_frontier, F.size("trail") - 1)))
-    return (
-        visits.groupBy("pair")
-        .agg(*costs, ((F.count("chain") == 0) & (depths[0] + depths[1] < max_hops)).alias("may_meet"))
-        .where("may_meet AND cost_0 > 0 AND cost_1 > 0")
-        .drop("may_meet")
-    )
+    may_meet = (F.count("chain") == 0) & (costs[0] > 0) & (costs[1] > 0) & (depths[0] + depths[1] < max_hops)
+    return [costs[0].alias("cost_0"), costs[1].alias("cost_1"), may_meet.alias("may_meet")]
 
 
-def _arrivals(network: Network, visits: DataFrame, allowance: int) -> DataFrame:
-    """The visits so far, and new ones beyond each frontier that is the cheaper one or within ``allowance``."""
-    cost = F.when(F.col("side") == 0, F.col("cost_0")).otherwise(F.col("cost_1"))
-    is_extended = cost <= F.greatest(F.least("cost_0", "cost_1"), F.lit(allowance))
-    return network.messages(visits, is_extended & (F.col("age") == _FRONTIER)).select(
+def _arrival(is_extended: Column) -> list[Column | str]:
+    """What a message brings to its node: an earlier visit, aged if its side is extended, or a new one."""
+    return [
         "pair",
         "side",
         "node",
@@ -128,11 +131,11 @@ def _arrivals(network: Network, visits: DataFrame, allowance: int) -> DataFrame:
         F.when(is_own(), F.col("age") + is_extended.cast("int")).otherwise(_FRONTIER).alias("age"),
         F.when(is_own(), F.col("trail")).otherwise(F.concat("trail", F.array("node"))).alias("trail"),
         F.when(is_own(), -math.inf).otherwise(_lot("pair", "src", "node")).alias("lot"),
-    )
+    ]
 
 
-def _merged(arrivals: DataFrame) -> DataFrame:
-    """One visit per pair and node. An earlier visit beats new arrivals; at a meeting, paths multiply."""
+def _merged_visit() -> list[Column]:
+    """Aggregates over a pair's arrivals at a node. An earlier visit beats new ones; at a meeting, paths multiply."""
     trails, paths, ages = [], [], []
     for side in _SIDES:
         on_side = F.col("side") == side
@@ -140,17 +143,13 @@ def _merged(arrivals: DataFrame) -> DataFrame:
         trails.append(F.min_by("trail", F.when(on_side, F.col("lot"))))
         paths.append(F.coalesce(earlier_paths, F.sum(F.when(on_side, F.col("paths"))), F.lit(1.0)))
         ages.append(F.max(F.when(on_side, F.col("age"))))
-    return (
-        arrivals.groupBy("pair", "node", "degree")
-        .agg(
-            F.min("side").alias("side"),
-            F.least(*ages).alias("age"),
-            (paths[0] * paths[1]).alias("paths"),
-            F.coalesce(*trails).alias("trail"),
-            F.array_union(trails[0], F.reverse(trails[1])).alias("chain"),
-        )
-        .where(F.col("age") <= _BEHIND)
-    )
+    return [
+        F.min("side").alias("side"),
+        F.least(*ages).alias("age"),
+        (paths[0] * paths[1]).alias("paths"),
+        F.coalesce(*trails).alias("trail"),
+        F.array_union(trails[0], F.reverse(trails[1])).alias("chain"),
+    ]
 
 
 def _lot(*seed: str) -> Column:
