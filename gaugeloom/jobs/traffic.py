@@ -88,7 +88,7 @@ def replay_exports(
 
     After a stop, a call with the same ``output_folder`` goes on where the last one ended.
     """
-    messages = encode(_read_exports(spark, csv_folder).readings())
+    messages = encode(save(_read_exports(spark, csv_folder).readings()).rows)
     job = WindowTotals(spark, output_folder, length, disorder, valid_times=CALENDAR_TIMES)
     return replay(messages, F.col("msg_time_ms"), job)
 

@@ -31,7 +31,7 @@ class Network:
     """
 
     def __init__(self, arcs: DataFrame):
-        self._salting = Salting.of(arcs, ["src"])
+        self._salting = Salting.of(arcs, ["src"], every_hot_key=True)
         keys = self._salting.join_keys
         arc = F.struct(*arcs.drop("src").columns)
         # A null entry in a node's first list stands for the message to itself.

@@ -13,7 +13,7 @@ from gaugeloom.scratch import Saved, save, saved
 from gaugeloom.session import hot_key_rows, shuffle_partitions
 
 # Bounds the broadcast list of salted keys. A key beyond it holds under 1/10,000 of the rows.
-_MOST_SALTED_KEYS = 10_000
+_MOST_BROADCAST_KEYS = 10_000
 
 
 @dataclass(frozen=True)
@@ -21,25 +21,22 @@ class Salting:
     """How the most frequent keys of a table are spread over tasks."""
 
     keys: tuple[str, ...]
-    hot_keys: DataFrame | None
+    hot_keys: Saved | None
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str]) -> Salting:
-        """Count the rows of each key, and give the hot ones a salt for each ``hot_key_rows`` of them."""
-        limit = hot_key_rows(rows.sparkSession)
-        n_salts = F.ceil(F.col("_rows") / limit)
-        hot = save(
-            rows.groupBy(*keys)
-            .agg(F.count("*").alias("_rows"))
-            .where(F.col("_rows") > limit)
-            .orderBy(F.desc("_rows"))
-            .limit(_MOST_SALTED_KEYS)
-            .select(*keys, n_salts.alias("_salts"))
-        )
-        return cls(tuple(keys), hot.rows if hot.count else None)
+    def of(cls, rows: DataFrame, keys: Sequence[str], *, every_hot_key: bool = False) -> Salting:
+        """Count the rows of each key, and give the hot ones a salt for each ``hot_key_rows`` of them.
+
+        Salting the hottest keys is enough to balance tasks; ``every_hot_key`` bounds each group too.
+        """
+        n_salts = F.ceil(F.count("*") / hot_key_rows(rows.sparkSession))
+        hot = rows.groupBy(*keys).agg(n_salts.alias("_salts")).where(F.col("_salts") > 1)
+        stored = save(hot if every_hot_key else hot.orderBy(F.desc("_salts")).limit(_MOST_BROADCAST_KEYS))
+        return cls(tuple(keys), stored if stored.count else None)
 
     @property
     def join_keys(self) -> list[str]:
+        """The columns on which scattered and replicated rows meet."""
         return list(self.keys) if self.hot_keys is None else [*self.keys, "_salt"]
 
     def scatter(self, rows: DataFrame) -> DataFrame:
@@ -53,7 +50,11 @@ class Salting:
     def _with_salt(self, rows: DataFrame, salt: Column) -> DataFrame:
         if self.hot_keys is None:
             return rows
-        marked = equi_join(rows, F.broadcast(self.hot_keys), self.keys, "left", nulls_match=True)
+        if self.hot_keys.count <= _MOST_BROADCAST_KEYS:
+            marked = equi_join(rows, F.broadcast(self.hot_keys.rows), self.keys, "left", nulls_match=True)
+        else:
+            wanted = self.hot_keys.select(*self.keys, _wanted="_salts")
+            marked = attach(rows, wanted, self.keys, "left", nulls_match=True).withColumnRenamed("_wanted", "_salts")
         return marked.withColumn("_salt", salt).drop("_salts")
 
 

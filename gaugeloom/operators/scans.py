@@ -3,6 +3,7 @@
 A plain window puts each key, or the whole table if there is no key, into a single task. Here the
 order is cut at its quantiles into blocks of similar size. Blocks are summarised, each block is given
 one seed row that stands for everything before it, and all blocks are then scanned in parallel.
+A key that is no larger than a block stays in one piece.
 """
 
 from __future__ import annotations
@@ -15,10 +16,13 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gaugeloom.operators.joins import equi_join
 from gaugeloom.scratch import Saved, saved
 from gaugeloom.session import shuffle_partitions
 
 _BLOCKS_PER_PARTITION = 4
+# Cut points are estimated from this many rows for each block. They steer the work, never the result.
+_ROWS_PER_CUT = 1_000
 
 
 @dataclass(frozen=True)
@@ -57,17 +61,17 @@ def scan(
 
     ``order`` is numeric, never null and mostly distinct within a key; ``ties`` settle the rest.
     """
-    rows = saved(rows).rows
-    n_blocks = _BLOCKS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    inputs = rows.withColumns({name: running.value for name, running in aggregates.items()})
-    blocked = with_quantile_block(inputs, order, n_blocks, "_block").withColumn("_order", order)
+    values = {name: running.value for name, running in aggregates.items()}
+    blocked = _in_blocks(saved(rows), order, keys).withColumns({**values, "_order": order})
 
     def over_earlier(partition: Sequence[str], *sequence: str) -> dict[str, Column]:
         earlier = Window.partitionBy(*partition).orderBy(*sequence).rowsBetween(Window.unboundedPreceding, -1)
         return {name: running.combine(name).over(earlier) for name, running in aggregates.items()}
 
-    summaries = blocked.groupBy(*keys, "_block").agg(
-        *(running.combine(name).alias(name) for name, running in aggregates.items())
+    summaries = (
+        blocked.where(F.col("_block").isNotNull())
+        .groupBy(*keys, "_block")
+        .agg(*(running.combine(name).alias(name) for name, running in aggregates.items()))
     )
     # A key has at most one summary per block. Seeds have no order, which sorts them first.
     seeds = summaries.withColumns(over_earlier(keys, "_block"))
@@ -80,15 +84,29 @@ def scan(
     )
 
 
-def with_quantile_block(rows: DataFrame, order: Column, n_blocks: int, name: str) -> DataFrame:
-    """Add a block number that never falls as ``order`` rises, with blocks of similar size.
+def with_quantile_block(rows: DataFrame, n_rows: int, order: Column, n_blocks: int, name: str) -> DataFrame:
+    """Add to ``n_rows`` rows a block number that never falls as ``order`` rises, with blocks of similar size.
 
     The cut points become constants of the plan, so a recomputed partition gets the same numbers.
     """
     placed = rows.withColumn("_place", order.cast("double"))
+    places = placed.select("_place").sample(min(1.0, _ROWS_PER_CUT * n_blocks / max(n_rows, 1)), seed=0)
     shares = [block / n_blocks for block in range(1, n_blocks)]
-    cuts = sorted(set(placed.approxQuantile("_place", shares, 0.1 / n_blocks))) if shares else []
+    cuts = sorted(set(places.approxQuantile("_place", shares, 0.1 / n_blocks))) if shares else []
     if not cuts:
         return rows.withColumn(name, F.lit(0))
     blocks = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol="_place", outputCol="_bucket")
     return blocks.transform(placed).withColumn(name, F.col("_bucket").cast("int")).drop("_place", "_bucket")
+
+
+def _in_blocks(stored: Saved, order: Column, keys: Sequence[str]) -> DataFrame:
+    """Add ``_block``, which is null for the keys that are not split."""
+    n_blocks = _BLOCKS_PER_PARTITION * shuffle_partitions(stored.rows.sparkSession)
+    blocked = with_quantile_block(stored.rows, stored.count, order, n_blocks, "_block")
+    if not keys:
+        return blocked
+    is_large = (F.count("*") > stored.count / n_blocks).alias("_is_large")
+    # Fewer than ``n_blocks`` keys can be this large, which bounds the broadcast.
+    large = F.broadcast(stored.rows.groupBy(*keys).agg(is_large).where("_is_large"))
+    marked = equi_join(blocked, large, keys, "left", nulls_match=True)
+    return marked.withColumn("_block", F.when(F.col("_is_large"), F.col("_block"))).drop("_is_large")

@@ -73,7 +73,8 @@ def points_upsert(spark: SparkSession, data_dir: str, n_batches: int = 3) -> Dat
     """Merge the write log, batch by batch, into a table where each point's last write stands."""
     folder = scratch_folder(spark, "upsert")
     table = jobs.sequenced_table(spark, (folder / "points").path)
-    batches = with_quantile_block(_writes(spark, data_dir), F.col("write_seq"), n_batches, "batch")
+    log = _writes(spark, data_dir)
+    batches = with_quantile_block(log, log.count(), F.col("write_seq"), n_batches, "batch")
     for batch in range(n_batches):
         writes = batches.where(F.col("batch") == batch).drop("batch")
         jobs.merge_writes(writes, table, (folder / "refused").path)

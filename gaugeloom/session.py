@@ -8,13 +8,17 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 HOT_KEY_ROWS_SETTING = "spark.gaugeloom.hotKeyRows"
+DELIVERY_ROWS_SETTING = "spark.gaugeloom.deliveryRows"
 SMALL_FILE_SETTING = "spark.gaugeloom.smallFileBytes"
 
+_STATE_STORES = "org.apache.spark.sql.execution.streaming.state"
 _SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
+    # The open windows of a long backlog need not fit into executor memory.
+    "spark.sql.streaming.stateStore.providerClass": f"{_STATE_STORES}.RocksDBStateStoreProvider",
     # Loops and micro-batches repeat the same plans; these let them reuse compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
@@ -73,6 +77,11 @@ def hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_ROWS_SETTING, "500000"))
 
 
+def delivery_rows(spark: SparkSession) -> int:
+    """About the most rows that a replay hands to a streaming job in one batch."""
+    return int(spark.conf.get(DELIVERY_ROWS_SETTING, "1000000000"))
+
+
 def small_file_bytes(spark: SparkSession) -> int:
     """The size up to which a stored table's file is rewritten by a merge rather than searched."""
     return _to_bytes(spark.conf.get(SMALL_FILE_SETTING, "8m"))

@@ -7,6 +7,9 @@ from functools import cached_property
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamReader
+
+from gaugeloom.session import prepare
 
 
 @dataclass(frozen=True)
@@ -89,3 +92,11 @@ class OwnFolder(Location):
     def remove_at_exit(self) -> None:
         self.make_folder()
         self._file_system.deleteOnExit(self._hadoop_path)
+
+
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader that follows a folder and its subfolders.
+
+    By default, Spark silently skips a new file whose modification time is a week behind the newest.
+    """
+    return prepare(spark).readStream.options(recursiveFileLookup=True, maxFileAge="36500d")

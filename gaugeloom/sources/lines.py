@@ -17,6 +17,7 @@ from gaugeloom.operators.joins import attach
 from gaugeloom.operators.rows import top_ranked
 from gaugeloom.scratch import save
 from gaugeloom.session import prepare
+from gaugeloom.sources.filesystem import file_stream
 
 
 def read_text(spark: SparkSession, path: str) -> DataFrame:
@@ -26,7 +27,7 @@ def read_text(spark: SparkSession, path: str) -> DataFrame:
 
 def stream_text(spark: SparkSession, folder: str) -> DataFrame:
     """``file_path`` and ``line_text`` of the files that appear in ``folder``."""
-    files = prepare(spark).readStream.text(folder, recursiveFileLookup=True)
+    files = file_stream(spark).text(folder)
     return files.select(F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("line_text"))
 
 

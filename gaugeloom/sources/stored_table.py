@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gaugeloom.operators.joins import attach, equi_join
+from gaugeloom.operators.joins import equi_join
 from gaugeloom.operators.rows import duplicate_keys, last_per_key
 from gaugeloom.scratch import Saved, save, short_lived
 from gaugeloom.session import prepare, small_file_bytes
@@ -26,6 +26,8 @@ from gaugeloom.sources.filesystem import Location, OwnFolder
 IS_CHANGE = "is_change"
 # A reader may fall this many changes behind a running writer before its files are freed.
 READABLE_VERSIONS = 100
+# Appending folds the small files into larger ones whenever there are more than this many.
+MOST_SMALL_FILES = 200
 
 
 class IntegrityError(RuntimeError):
@@ -82,7 +84,7 @@ class StoredTable:
         """Add ``rows`` without looking at what is stored."""
         version = self._latest()
         if not version.covers(mark):
-            self._commit(version, rows, (), mark)
+            self._add(version, rows, mark)
 
     def replace(self, rows: DataFrame, mark: Mark | None = None) -> None:
         """Make ``rows`` the whole content."""
@@ -102,7 +104,7 @@ class StoredTable:
                 staged = self._staged(rows)
                 rows, stored = staged.rows, self._with_same_keys(stored, staged)
             rows = equi_join(rows, stored, self.keys, "left_anti", nulls_match=True)
-        self._commit(version, rows, (), mark)
+        self._add(version, rows, mark)
 
     def upsert(self, rows: DataFrame, mark: Mark | None = None) -> None:
         """Store ``rows``, which are unique by key, in place of stored rows with the same key."""
@@ -196,8 +198,15 @@ class StoredTable:
         first_key = self.schema[self.keys[0]]
         low, high = (F.lit(staged.facts[end]).cast(first_key.dataType) for end in ("low", "high"))
         nearby = stored.where(F.col(first_key.name).between(low, high))
-        keys = staged.reduced(staged.rows.select(*self.keys).distinct())
-        return attach(nearby, keys, self.keys, "left_semi", nulls_match=True)
+        keys = staged.rows.select(*self.keys).distinct().hint("broadcast" if staged.fits_broadcast else "merge")
+        return equi_join(nearby, keys, self.keys, "left_semi", nulls_match=True)
+
+    def _add(self, base: _Version, rows: DataFrame, mark: Mark | None) -> None:
+        small = set(base.files) - self._large_files(base)
+        if len(small) > MOST_SMALL_FILES:
+            self._commit(base, self._conformed(rows).union(self._scan(small)).hint("rebalance"), small, mark)
+        else:
+            self._commit(base, rows, (), mark)
 
     def _commit(self, base: _Version, rows: DataFrame, dropped: Collection[str], mark: Mark | None) -> None:
         number = base.number + 1

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gaugeloom.operators.climate.series import MONTH_CELLS
 from gaugeloom.session import prepare
+from gaugeloom.sources.filesystem import file_stream
 
 _LINES = "file_name string, line_no bigint, line_text string"
 
@@ -44,5 +45,4 @@ def read_as(spark: SparkSession, path: str, name: str) -> DataFrame:
 
 def stream_as(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Follow a folder that receives Parquet files with the schema of the table ``name``."""
-    reader = prepare(spark).readStream.schema(SCHEMAS[name])
-    return reader.option("recursiveFileLookup", True).parquet(folder)
+    return file_stream(spark).schema(SCHEMAS[name]).parquet(folder)

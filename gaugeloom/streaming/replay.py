@@ -7,43 +7,47 @@ queue and the moves are atomic, so an interrupted replay can be started again as
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeloom.operators.scans import with_quantile_block
+from gaugeloom.session import delivery_rows
+from gaugeloom.sources.filesystem import file_stream
 from gaugeloom.sources.lines import stream_text, write_lines
 from gaugeloom.streaming.base import StreamJob
 
-DELIVERIES = 2
 
-
-def replay(rows: DataFrame, order: Column, job: StreamJob, deliveries: int = DELIVERIES) -> DataFrame:
+def replay(rows: DataFrame, order: Column, job: StreamJob, deliveries: int | None = None) -> DataFrame:
     """Stream ``rows`` through ``job`` by ascending ``order`` and return the job's result.
 
-    Rows with equal ``order`` are always in the same delivery.
+    Rows with equal ``order`` are always in the same delivery. Unless it is given, the number of
+    ``deliveries`` grows with the rows, and is at least two.
     """
 
     def write(folder: str) -> None:
-        with_quantile_block(rows, order, deliveries, "delivery").write.partitionBy("delivery").parquet(folder)
-
-    def follow(folder: str) -> DataFrame:
-        return job.spark.readStream.schema(rows.schema).option("recursiveFileLookup", True).parquet(folder)
+        _with_delivery(rows, order, deliveries).write.partitionBy("delivery").parquet(folder)
 
-    return _deliver(write, follow, job)
+    return _deliver(write, lambda folder: file_stream(job.spark).schema(rows.schema).parquet(folder), job)
 
 
-def replay_files(lines: DataFrame, job: StreamJob, deliveries: int = DELIVERIES) -> DataFrame:
+def replay_files(lines: DataFrame, job: StreamJob, deliveries: int | None = None) -> DataFrame:
     """Stream the text files that numbered ``lines`` describe through ``job``, each file whole."""
 
     def write(folder: str) -> None:
-        by_file = with_quantile_block(lines, F.xxhash64("file_name"), deliveries, "delivery")
-        write_lines(by_file, folder, subfolders=["delivery"])
+        write_lines(_with_delivery(lines, F.xxhash64("file_name"), deliveries), folder, subfolders=["delivery"])
 
     return _deliver(write, lambda folder: stream_text(job.spark, folder), job)
 
 
+def _with_delivery(rows: DataFrame, order: Column, deliveries: int | None) -> DataFrame:
+    n_rows = rows.count()
+    deliveries = deliveries or max(2, math.ceil(n_rows / delivery_rows(rows.sparkSession)))
+    return with_quantile_block(rows, n_rows, order, deliveries, "delivery")
+
+
 def _deliver(write: Callable[[str], None], follow: Callable[[str], DataFrame], job: StreamJob) -> DataFrame:
     queue, inbox = job.folder / "queue", job.folder / "inbox"
     if not queue.exists():

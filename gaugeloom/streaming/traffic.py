@@ -21,6 +21,7 @@ from gaugeloom.operators.traffic.partitions import (
 from gaugeloom.operators.traffic.windows import DISORDER, SESSION_GAP, WINDOW
 from gaugeloom.scratch import Saved, save
 from gaugeloom.sources.stored_table import Mark
+from gaugeloom.sources.tables import SCHEMAS
 from gaugeloom.streaming.base import StreamJob, TableJob
 
 _WINDOW_SCHEMA = "sensor_id string, window_start_ms bigint, window_end_ms bigint"
@@ -91,8 +92,9 @@ class WindowTotals(StreamJob):
 
     def quarantine(self) -> DataFrame:
         """The messages that could not be decoded, unchanged and with their ``reject_reason``."""
-        decoded = self.spark.read.parquet(self._decoded.path)
-        return decoded.where(F.col("outcome") == QUARANTINE).drop("outcome", *EVENT_COLUMNS)
+        schema = f"{SCHEMAS['traffic_messages']}, reject_reason string, outcome string"
+        decoded = self.spark.read.schema(schema).parquet(self._decoded.path)
+        return decoded.where(F.col("outcome") == QUARANTINE).drop("outcome")
 
 
 class PartitionAwareTotals(TableJob):
@@ -118,8 +120,11 @@ class PartitionAwareTotals(TableJob):
 
     def apply(self, batch: DataFrame, mark: Mark) -> None:
         arrivals = save(
-            events(batch).select("arrival_seq", "topic_partition", "arrived_at", "sensor_id", "event_ts_ms", "volume")
+            events(batch).select("arrival_seq", "topic_partition", "arrived_at", *EVENT_COLUMNS),
+            n_in_order=F.count("arrival_seq"),
         )
+        if arrivals.facts["n_in_order"] < arrivals.count:
+            raise ValueError("partition-aware totals need a recorded topic, in which every message has an arrival_seq")
         if not arrivals.count:
             return
         before, watermark = self._load_progress()

@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-from gaugeloom.session import HOT_KEY_ROWS_SETTING, SMALL_FILE_SETTING, local_session, prepare
+from gaugeloom.session import DELIVERY_ROWS_SETTING, HOT_KEY_ROWS_SETTING, SMALL_FILE_SETTING, local_session, prepare
 from gaugeloom.sources.tables import SCHEMAS
 from tests.awkward_tables import write_awkward_tables, write_table
 
@@ -26,6 +26,7 @@ def spark_as_if_large(spark):
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.shuffle.partitions", "3")
     session.conf.set(HOT_KEY_ROWS_SETTING, "25")
+    session.conf.set(DELIVERY_ROWS_SETTING, "300")
     session.conf.set(SMALL_FILE_SETTING, "0")
     return session
 

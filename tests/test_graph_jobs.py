@@ -1,5 +1,7 @@
 """What the web and citation jobs leave in storage. Ids and malformed lines are made up for the tests."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -38,6 +40,15 @@ def test_the_top_list_follows_new_crawl_files(spark, tmp_path):
     assert_same_rows(job.result(), [(9, 3, 1), (7, 3, 2), (6, 1, 1)])
 
 
+def test_a_file_that_arrives_with_an_old_date_is_still_counted(spark, tmp_path):
+    job = InDegrees(spark, str(tmp_path / "degrees"))
+    job.catch_up(stream_text(spark, write_files(tmp_path / "inbox", {"new.txt": "1 2\n"})))
+    inbox = write_files(tmp_path / "inbox", {"old.txt": "3 2\n"})
+    os.utime(tmp_path / "inbox" / "old.txt", (1e9, 1e9))
+    job.catch_up(stream_text(spark, inbox))
+    assert_same_rows(job.result(), [(2, 2, 2)])
+
+
 def test_the_subset_is_written_in_file_order_and_a_short_source_is_reported(spark, tmp_path, caplog):
     dump = write_files(tmp_path / "dump", {"b.txt": "5 x\n", "a.txt.gz": "# 1 2\n 9\t007 \n1 2 3\n9 7\n"})
     subset = citations.extract_subset(spark, dump, str(tmp_path / "subset.csv"), n_edges=4)

@@ -40,6 +40,14 @@ def test_salting_splits_hot_keys(spark_as_if_large):
     assert largest_share(salting.scatter(rows), *salting.join_keys) < 0.1
 
 
+def test_more_hot_keys_than_may_be_broadcast_are_all_split_on_request(spark_as_if_large, monkeypatch):
+    monkeypatch.setattr("gaugeloom.operators.joins._MOST_BROADCAST_KEYS", 1)
+    rows = frame(spark_as_if_large, ROWS, "key int, n int")
+    scattered = Salting.of(rows, ["key"], every_hot_key=True).scatter(rows)
+    assert_same_rows(scattered.drop("_salt"), ROWS)
+    assert largest_share(scattered, "key", "_salt") < 0.1
+
+
 def test_tiled_join_spreads_the_output_of_a_single_key(spark_as_if_large):
     left = frame(spark_as_if_large, [(HOT, n) for n in range(60)], "key int, a int")
     joined = tiled_join(left, left.withColumnRenamed("a", "b"), "key")
@@ -61,7 +69,7 @@ def test_scan_equals_a_loop_over_each_key(spark):
 
 
 def test_blocks_are_even_however_the_order_is_distributed(spark):
-    blocked = with_quantile_block(spark.range(1000), F.pow(1.05, "id"), 10, "block")
+    blocked = with_quantile_block(spark.range(100_000), 100_000, F.pow(1.0005, "id"), 10, "block")
     assert largest_share(blocked, "block") < 0.13
 
 

@@ -93,6 +93,15 @@ def test_a_running_writer_frees_its_old_files(spark, tmp_path, monkeypatch):
     assert_same_rows(on_disk(spark, tmp_path), [(1, "a", 2), (1, "a", 3)])
 
 
+def test_appending_folds_small_files_together(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_table, "MOST_SMALL_FILES", 2)
+    table = table_at(spark, tmp_path)
+    for day in range(4):
+        table.insert_missing(rows(table, (day, "a", 1)))
+    assert len(table.read().inputFiles()) == 1
+    assert_same_rows(table.read(), [(day, "a", 1) for day in range(4)])
+
+
 def test_repeated_keys_are_found(spark, tmp_path):
     table = table_at(spark, tmp_path)
     table.append(rows(table, (1, None, 1), (1, None, 2)))

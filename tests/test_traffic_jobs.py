@@ -3,12 +3,15 @@
 import json
 from collections import defaultdict
 
+import pytest
+from pyspark.errors import StreamingQueryException
+
 from gaugeloom.jobs import traffic as jobs
 from gaugeloom.sources.lines import read_lines
 from gaugeloom.sources.stored_table import read_stored
 from gaugeloom.sources.tables import SCHEMAS
 from gaugeloom.sources.topics import FolderTopic
-from gaugeloom.streaming.traffic import SensorSessions, WindowTotals
+from gaugeloom.streaming.traffic import PartitionAwareTotals, SensorSessions, WindowTotals
 from tests.comparison import assert_same_rows, rows_of
 from tests.inputs import BOM, frame, utc, write_files
 
@@ -101,6 +104,13 @@ def test_replaying_exports_again_doubles_nothing(spark, tmp_path):
     assert len(first) == 13 and first == second
 
 
+def test_partition_aware_totals_refuse_a_topic_without_an_order_of_arrival(spark, tmp_path):
+    topic = FolderTopic(str(tmp_path / "topic"))
+    topic.publish(messages(spark, event("a", 0)).drop("arrival_seq"))
+    with pytest.raises(StreamingQueryException, match="need a recorded topic"):
+        PartitionAwareTotals(spark, str(tmp_path / "totals")).catch_up(topic.subscribe(spark))
+
+
 def test_a_late_event_joins_two_stored_sessions(spark_as_if_large, tmp_path):
     spark = spark_as_if_large
     topic, job = FolderTopic(str(tmp_path / "topic")), SensorSessions(spark, str(tmp_path / "sessions"))
