@@ -73,7 +73,7 @@ def broken_rules(wide: DataFrame) -> DataFrame:
     low, mean, high = numbers.values()
     unreadable = ((trimmed(F.col(statistic)) != "") & number.isNull() for statistic, number in numbers.items())
     standing = _with_kind(wide).groupBy(*_IDENTITY).agg(F.max("row_id").alias("standing_id")).select("standing_id")
-    judged = (
+    checked = (
         computed_once(months, **{f"{statistic}_value": to_number(F.col(statistic)) for statistic in STATISTICS})
         .groupBy(*row)
         .agg(
@@ -85,7 +85,7 @@ def broken_rules(wide: DataFrame) -> DataFrame:
         .withColumn("superseded", F.col("standing_id").isNull())
     )
     names = F.array(*(F.when(F.col(rule), rule) for rule in RULES))
-    return judged.select("row_id", F.explode(names).alias("rule_name")).where(F.col("rule_name").isNotNull())
+    return checked.select("row_id", F.explode(names).alias("rule_name")).where(F.col("rule_name").isNotNull())
 
 
 def projections(wide: DataFrame) -> DataFrame:

@@ -142,8 +142,8 @@ def link_prediction(spark: SparkSession, data_dir: str, last_known_load: int = 1
     """Ten suggested references per patent from the earlier loads, and whether a later load has them."""
     rows, is_known = _citations(spark, data_dir), F.col("load_no") <= last_known_load
     later = from_citations(rows.where(~is_known)).distinct().withColumn("is_hit", F.lit(True))
-    judged = suggest_edges(from_citations(rows.where(is_known))).join(later, ["src", "dst"], "left").fillna(False)
-    return judged.select(F.col("src").alias("patent"), "rank", F.col("dst").alias("suggested"), "is_hit")
+    checked = suggest_edges(from_citations(rows.where(is_known))).join(later, ["src", "dst"], "left").fillna(False)
+    return checked.select(F.col("src").alias("patent"), "rank", F.col("dst").alias("suggested"), "is_hit")
 
 
 def _citations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gaugeloom.operators.joins import equi_join
-from gaugeloom.operators.rows import duplicate_keys, last_per_key
+from gaugeloom.operators.rows import duplicate_keys, last_per_key, within_cover
 from gaugeloom.scratch import Saved, save, short_lived
 from gaugeloom.session import prepare, small_file_bytes
 from gaugeloom.sources.filesystem import Location, OwnFolder
@@ -55,8 +55,8 @@ class _Version:
 class StoredTable:
     """A table at ``path``; it is empty until the first change.
 
-    Large writes are laid out in ranges of ``keys``, so filters and merges that concern a narrow
-    range of the first key, which must not be null, skip most files.
+    Large writes are laid out in ranges of ``keys``, so filters and merges that concern narrow
+    ranges of the first key, which must not be null, skip most files.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[str] = ()):
@@ -76,6 +76,12 @@ class StoredTable:
         """The rows as of now; later changes do not affect the result."""
         return self._scan(self._latest().files)
 
+    def read_around(self, spans: DataFrame) -> DataFrame:
+        """At least the rows whose first key lies in one of ``spans`` (low, high); of a large table, few others."""
+        version = self._latest()
+        rows = self._scan(version.files)
+        return rows.where(within_cover(F.col(self.keys[0]), spans)) if self._large_files(version) else rows
+
     def position(self, writer: str) -> int | None:
         """The last position that ``writer`` has marked."""
         return self._latest().marks.get(writer)
@@ -101,7 +107,7 @@ class StoredTable:
         if version.files:
             stored = self._scan(version.files).select(*self.keys)
             if self._large_files(version):
-                staged = self._staged(rows)
+                staged = save(rows)
                 rows, stored = staged.rows, self._with_same_keys(stored, staged)
             rows = equi_join(rows, stored, self.keys, "left_anti", nulls_match=True)
         self._add(version, rows, mark)
@@ -137,7 +143,7 @@ class StoredTable:
         large = self._large_files(version)
         rewritten = set(version.files) - large
         if large:
-            staged = self._staged(changes)
+            staged = save(changes)
             changes, stored = staged.rows, self._scan(large).select("*", _file_of_row())
             rewritten |= _files_holding((affected or self._with_same_keys)(stored, staged))
         both = changes.withColumn(IS_CHANGE, F.lit(True))
@@ -189,15 +195,9 @@ class StoredTable:
         limit = small_file_bytes(self.spark)
         return {file for file, size in version.files.items() if size > limit}
 
-    def _staged(self, rows: DataFrame) -> Saved:
-        first_key = self.keys[0]
-        return save(rows, low=F.min(first_key).cast("string"), high=F.max(first_key).cast("string"))
-
     def _with_same_keys(self, stored: DataFrame, staged: Saved) -> DataFrame:
-        """The stored rows whose key is staged. The range filter reaches the Parquet scan."""
-        first_key = self.schema[self.keys[0]]
-        low, high = (F.lit(staged.facts[end]).cast(first_key.dataType) for end in ("low", "high"))
-        nearby = stored.where(F.col(first_key.name).between(low, high))
+        first_key = F.col(self.keys[0])
+        nearby = stored.where(within_cover(first_key, staged.rows.select(first_key, first_key)))
         keys = staged.rows.select(*self.keys).distinct().hint("broadcast" if staged.fits_broadcast else "merge")
         return equi_join(nearby, keys, self.keys, "left_semi", nulls_match=True)
 

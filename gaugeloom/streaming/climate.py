@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeloom.functions.times import HOUR, micros, period_end
+from gaugeloom.functions.times import HOUR, period_end
 from gaugeloom.jobs.climate import (
     POINT_SCHEMA,
     SERIES_SCHEMA,
@@ -36,13 +36,12 @@ class HourlyRollups(TableJob):
 
     def apply(self, batch: DataFrame, mark: Mark) -> None:
         writes = valid_writes(batch)
-        hour_end = F.unix_micros(period_end(F.col("point_time"), HOUR)).alias("hour_end")
-        touched = save(writes.select(*SERIES, hour_end).distinct(), first=F.min("hour_end"), last=F.max("hour_end"))
+        hour_end = period_end(F.col("point_time"), HOUR).alias("hour_end")
+        touched = save(writes.select(*SERIES, hour_end).distinct())
         if not touched.count:
             return
         keep_last_writes(writes, self.points, mark)
-        bounds = touched.facts["first"] - micros(HOUR), touched.facts["last"]
-        nearby = self.points.read().where(F.col("point_time").between(*(F.timestamp_micros(F.lit(b)) for b in bounds)))
+        nearby = self.points.read_around(touched.rows.select(F.col("hour_end") - HOUR, "hour_end"))
         affected = attach(nearby.select("*", hour_end), touched, [*SERIES, "hour_end"], "left_semi", nulls_match=True)
         self.downsampled.upsert(rollups.as_rollup(rollups.window_means(affected), rollups.HOURLY_TAG), mark)
 

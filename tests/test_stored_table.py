@@ -42,6 +42,15 @@ def test_a_merge_rewrites_only_the_files_that_it_concerns(spark_as_if_large, tmp
     assert old_files < files and recent_files and not recent_files & files
 
 
+def test_a_stray_key_does_not_widen_a_read_to_the_whole_table(spark_as_if_large, tmp_path, capsys):
+    table = table_at(spark_as_if_large, tmp_path)
+    table.append(rows(table, *((day, "a", 1) for day in range(1000))))
+    nearby = table.read_around(frame(table.spark, [(0, 0), (996, 997), (999, 999)], "low bigint, high bigint"))
+    assert_same_rows(nearby.select("day"), [(0,), (996,), (997,), (999,)])
+    nearby.explain()
+    assert "PushedFilters: [Or(And(GreaterThanOrEqual(day," in capsys.readouterr().out
+
+
 def test_a_failed_merge_leaves_the_previous_state(spark, tmp_path):
     table = table_at(spark, tmp_path)
     table.upsert(rows(table, (1, "a", 1)))
