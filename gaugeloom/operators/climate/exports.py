@@ -27,7 +27,6 @@ from gaugeloom.functions.text import (
 from gaugeloom.functions.times import DATE_FORMS, midpoint_year, month_start, parse_time
 from gaugeloom.operators.climate.series import (
     MEASUREMENT,
-    MONTH_CELLS,
     MONTHS,
     POINT,
     STATISTICS,
@@ -43,6 +42,7 @@ from gaugeloom.sources.lines import line_contents
 # Header names of a long file's date column, in order of preference.
 DATE_COLUMNS = ("date", "time", "timestamp", "datetime")
 _DESCRIPTORS = (*TAGS, "type", "decade")
+_MONTH_COLUMN = rf"\A(?:{'|'.join(MONTHS)})(?:{'|'.join(STATISTICS)})?\z"
 _SKIPPED_LINE = r"\A[ \t]*+(?:#|\z)"
 
 
@@ -142,7 +142,7 @@ class ClimateExports:
 def _describe_files(lines: DataFrame) -> DataFrame:
     content_no = F.when(~F.col("is_skipped"), F.col("line_no"))
     names = F.col("names")
-    is_wide = F.arrays_overlap(names, F.lit([*MONTHS, *MONTH_CELLS]))
+    is_wide = F.exists(names, lambda name: name.rlike(_MONTH_COLUMN))
     is_long = F.col("date_column").isNotNull()
     return (
         lines.groupBy("file_name")
@@ -170,7 +170,7 @@ def _month_columns(names: Column) -> Column:
 
     def holds_values(name: Column) -> Column:
         detailed = F.array(*(F.concat(name, F.lit(statistic)) for statistic in STATISTICS))
-        return name.isin(*MONTH_CELLS) | (name.isin(*MONTHS) & ~F.arrays_overlap(names, detailed))
+        return name.rlike(_MONTH_COLUMN) & ~F.arrays_overlap(names, detailed)
 
     def describe(name: Column) -> Column:
         month, statistic = F.left(name, F.lit(3)), F.substr(name, F.lit(4))

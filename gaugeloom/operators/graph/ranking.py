@@ -24,9 +24,9 @@ def pagerank(edges: DataFrame, damping: float = 0.85, relative_error: float = 0.
     x = 1 + damping * P x. So that equation is iterated and the result scaled once at the end.
 
     A bound, not a fixed count, ends the loop. If m steps from zero give a node its *yardstick*, and m
-    steps from any scores add between the shares a and b of each yardstick, then every score falls
-    short of its limit by between a and b. After every second save, the slowest part of the remaining
-    growth is added at once (power extrapolation; Haveliwala and others, 2003).
+    steps from any scores add between the shares a <= 0 and b >= 0 of each yardstick, then every score
+    falls short of its limit by a share between a and b. After every second save, the slowest part of
+    the remaining growth is added at once (power extrapolation; Haveliwala and others, 2003).
     """
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1")
@@ -89,4 +89,5 @@ def _scaled(scores: Saved) -> DataFrame:
 
 def _scaled_error(least: float, most: float) -> float:
     """The relative error, once scaled to sum to 1, of scores that fall short by ``least`` to ``most``."""
+    least, most = min(least, 0.0), max(most, 0.0)
     return (most - least) / (1 - most) if most < 1 else math.inf

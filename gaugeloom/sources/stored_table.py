@@ -161,7 +161,7 @@ class StoredTable:
             self._commit(version, self._scan(affected).where(~condition.eqNullSafe(True)), affected, None)
 
     def vacuum(self, keep_versions: int = 0) -> None:
-        """Remove the files that this object wrote and that the last ``keep_versions`` changes did not see."""
+        """Remove the superseded files that this object wrote; ``keep_versions`` earlier states stay readable."""
         oldest_kept = self._known.number - keep_versions
         self._remove_own([file for file, number in self._superseded_in.items() if number <= oldest_kept])
 
@@ -189,7 +189,7 @@ class StoredTable:
         return self.spark.read.schema(self.schema).parquet(*paths)
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
-        return rows.to(self.schema.toNullable())
+        return rows.select(*self.schema.names).to(self.schema.toNullable())
 
     def _large_files(self, version: _Version) -> set[str]:
         limit = small_file_bytes(self.spark)

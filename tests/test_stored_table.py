@@ -1,6 +1,7 @@
 """Merging into stored tables, and what survives a stop."""
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from gaugeloom.sources import stored_table
@@ -111,6 +112,12 @@ def test_appending_folds_small_files_together(spark, tmp_path, monkeypatch):
     assert_same_rows(table.read(), [(day, "a", 1) for day in range(4)])
 
 
+def test_rows_that_lack_a_column_are_refused(spark, tmp_path):
+    table = table_at(spark, tmp_path)
+    with pytest.raises(AnalysisException, match="amount"):
+        table.append(rows(table, (1, "a", 1)).drop("amount"))
+
+
 def test_repeated_keys_are_found(spark, tmp_path):
     table = table_at(spark, tmp_path)
     table.append(rows(table, (1, None, 1), (1, None, 2)))
