@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gaugeloom.operators.graph.edges import edge_ends, without_loops
 from gaugeloom.operators.joins import attach, tiled_join
-from gaugeloom.scratch import Saved, save
+from gaugeloom.scratch import Saved, save, saved
 from gaugeloom.session import hot_key_rows
 
 # Junctions are told apart by the bits of one bigint. Any further ones are joined like other nodes.
@@ -16,7 +16,11 @@ _MOST_JUNCTIONS = 63
 
 def neighbour_rows(edges: DataFrame, targets: DataFrame | Saved) -> DataFrame:
     """One row (``node``, ``other``, ``is_out``) per neighbour of the distinct ``targets`` (``node``)."""
-    return attach(edge_ends(edges.select("src", "dst")), targets, ["node"], "left_semi").distinct()
+    edges, targets = edges.select("src", "dst"), saved(targets)
+    if targets.fits_broadcast:
+        return attach(edge_ends(edges), targets, ["node"], "left_semi").distinct()
+    # Copies of an edge cannot be salted apart, so they go before a join that shuffles.
+    return attach(edge_ends(edges.distinct()), targets, ["node"], "left_semi")
 
 
 def neighbour_lists(edges: DataFrame, targets: DataFrame | Saved) -> DataFrame:

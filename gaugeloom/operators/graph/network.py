@@ -31,22 +31,23 @@ class Network:
     """
 
     def __init__(self, arcs: DataFrame):
-        self._salting = Salting.of(arcs, ["src"], every_hot_key=True)
+        arc = arcs.drop("src").schema
+        arcs = arcs.withColumnRenamed("src", "node")
+        self._salting = Salting.of(arcs, ["node"], every_hot_key=True)
         keys = self._salting.join_keys
-        arc = F.struct(*arcs.drop("src").columns)
         # A null entry in a node's first list stands for the message to itself.
         is_first = F.col("_salt") == 0 if "_salt" in keys else F.lit(True)
-        self._to_itself = F.array_repeat(F.lit(None).cast(arcs.drop("src").schema.simpleString()), is_first.cast("int"))
+        self._to_itself = F.array_repeat(F.lit(None).cast(arc.toNullable()), is_first.cast("int"))
         self._lists = (
             self._salting.scatter(arcs)
             .repartition(shuffle_partitions(arcs.sparkSession), *keys)
             .groupBy(*keys)
-            .agg(F.concat(self._to_itself, F.collect_list(arc)).alias("_arcs"))
+            .agg(F.concat(self._to_itself, F.collect_list(F.struct(*arc.names))).alias("_arcs"))
             .sortWithinPartitions(*keys)
         )
 
     def __enter__(self) -> Network:
-        self._lists.persist().write.format("noop").mode("append").save()
+        self._lists.persist().count()
         return self
 
     def __exit__(self, *error: object) -> None:
@@ -57,14 +58,15 @@ class Network:
 
         ``node`` becomes the receiver and ``src`` the sender. The arc's columns are null if ``is_own``.
         """
-        senders = self._salting.replicate(state.withColumnRenamed("node", "src"))
         arcs = F.col("_arcs") if sends is None else F.when(sends, F.col("_arcs"))
-        carried = [name for name in state.columns if name != "node"]
-        return (
-            senders.join(self._lists.hint("merge"), self._salting.join_keys, "left")
-            .select("src", *carried, F.inline(F.coalesce(arcs, self._to_itself)))
-            .selectExpr("*", "coalesce(dst, src) AS node", "dst IS NULL AS is_own")
+        sent = (
+            self._salting.replicate(state)
+            .join(self._lists.hint("merge"), self._salting.join_keys, "left")
+            .select("*", F.inline(F.coalesce(arcs, self._to_itself)))
         )
+        spent = ", ".join([*self._salting.join_keys, "_arcs"])
+        address = "node AS src", "coalesce(dst, node) AS node", "dst IS NULL AS is_own"
+        return sent.selectExpr(f"* EXCEPT ({spent})", *address)
 
     def step(self, state: DataFrame, sends: Column | None = None, **aggregates: Column) -> DataFrame:
         """Aggregate, for each ``node``, the ``messages`` that reach it."""

@@ -19,6 +19,7 @@ _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     # The open windows of a long backlog need not fit into executor memory.
     "spark.sql.streaming.stateStore.providerClass": f"{_STATE_STORES}.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Loops and micro-batches repeat the same plans; these let them reuse compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
