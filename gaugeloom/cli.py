@@ -23,10 +23,11 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     """Run one command. A table that it returns is shown, or saved if ``--save`` is given."""
     parser = build_parser()
     options = vars(parser.parse_args(arguments))
-    run, cores, n_rows, target = (options.pop(name) for name in ("run", "local", "rows", "save"))
+    run, cores, settings, n_rows, target = (options.pop(name) for name in ("run", "local", "conf", "rows", "save"))
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("gaugeloom").setLevel(logging.INFO)
-    spark = spark or (local_session(cores=cores) if cores else build_session())
+    if spark is None:
+        spark = local_session(cores=cores, settings=dict(settings)) if cores else build_session(settings=dict(settings))
     try:
         result = run(spark, **options)
     except UsageError as error:
@@ -43,6 +44,7 @@ def build_parser() -> argparse.ArgumentParser:
     """A parser with a subcommand for each of ``COMMANDS``."""
     parser = argparse.ArgumentParser(prog="gaugeloom", description=gaugeloom.__doc__)
     parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine, with settings sized for it")
+    parser.add_argument("--conf", type=setting, action="append", default=[], help="a Spark setting, as KEY=VALUE")
     parser.add_argument("--rows", type=int, default=50, help="how many rows of a result to show (default: 50)")
     parser.add_argument("--save", metavar="FOLDER", help="write the whole result to a new Parquet folder instead")
     subcommands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -64,6 +66,12 @@ def duration(text: str) -> timedelta:
     return timedelta(**{_UNITS[match[2]]: int(match[1])})
 
 
+def setting(text: str) -> tuple[str, str]:
+    """A key and its value, from ``KEY=VALUE``."""
+    key, value = text.split("=", 1)
+    return key, value
+
+
 def _add_arguments(parser: argparse.ArgumentParser, run: Command) -> None:
     parser.set_defaults(run=run)
     _, *parameters = inspect.signature(run, eval_str=True).parameters.values()

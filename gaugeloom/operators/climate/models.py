@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from gaugeloom.functions.numbers import TOLERANCE
+from gaugeloom.functions.numbers import TOLERANCE, unit_hash
 from gaugeloom.functions.times import month_start
 from gaugeloom.operators.climate.rollups import monthly_values
 from gaugeloom.operators.climate.series import MONTHS, SERIES
@@ -118,7 +118,9 @@ def climate_zones(wide: DataFrame, n_zones: int = 5) -> DataFrame:
         .select("community", yearly_mean.alias("mean_temperature"), F.concat(*NORMAL_KINDS).alias("features"))
         .where(F.forall("features", lambda value: value.isNotNull()))
     )
-    ranked = scan(profiles, F.col("mean_temperature"), ties=["community"], n_colder=count_before())
+    # The hash only settles ties, so that many equal profiles can still be ranked by several tasks.
+    warmth = F.col("mean_temperature") + TOLERANCE * unit_hash("community")
+    ranked = scan(profiles, warmth, ties=["community"], n_colder=count_before())
     band = F.floor(F.col("n_colder") * n_zones / max(profiles.count, 1))
     n_features = len(NORMAL_KINDS) * len(MONTHS)
     scaled = ranked.withColumn("features", standardised(profiles.rows, "features", n_features))

@@ -32,24 +32,29 @@ _SESSION_DEFAULTS = {
 def build_session(
     app_name: str = "gaugeloom", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or fetch a session. Without ``master``, the choice is left to ``spark-submit``."""
+    """Start or fetch a session, with ``settings`` on top of the library's defaults.
+
+    Without ``master``, the choice is left to ``spark-submit``.
+    """
     builder = SparkSession.builder.appName(app_name).config(map={**_SESSION_DEFAULTS, **(settings or {})})
     if master:
         builder = builder.master(master)
     return prepare(builder.getOrCreate())
 
 
-def local_session(app_name: str = "gaugeloom", cores: int | str = "*", memory: str = "8g") -> SparkSession:
+def local_session(
+    app_name: str = "gaugeloom", cores: int | str = "*", settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """A session sized for one machine: few shuffle partitions, small memory pages, a throughput collector."""
-    settings = {
+    for_one_machine = {
         "spark.sql.shuffle.partitions": "8" if cores == "*" else str(cores),
-        "spark.driver.memory": memory,
+        "spark.driver.memory": "8g",
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.buffer.pageSize": "4m",
         "spark.sql.files.openCostInBytes": "256k",
         "spark.ui.showConsoleProgress": "false",
     }
-    return build_session(app_name, f"local[{cores}]", settings)
+    return build_session(app_name, f"local[{cores}]", {**for_one_machine, **(settings or {})})
 
 
 def prepare(spark: SparkSession) -> SparkSession:

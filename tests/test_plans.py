@@ -3,7 +3,9 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from gaugeloom.operators.graph.network import Network, repeat
 from gaugeloom.plans import citations, climate, traffic, web
 
 
@@ -56,3 +58,10 @@ def test_messages_are_parsed_once(plan_of):
 def test_a_global_order_sends_only_block_summaries_to_a_single_task(plan_of, query):
     gathered = re.findall(r"Exchange SinglePartition.*\n(.*)", plan_of(query))
     assert all(re.search(r"HashAggregate\(keys=\[_block#\d+\]", source) for source in gathered)
+
+
+def test_a_graph_step_shuffles_its_messages_but_never_the_arcs(spark, capsys):
+    state = spark.range(100).selectExpr("id AS node", "1.0D AS score")
+    with Network(spark.range(100).selectExpr("id AS src", "id DIV 2 AS dst")) as network:
+        repeat(lambda rows: network.step(rows, score=F.sum("score")), state, times=3).explain()
+    assert capsys.readouterr().out.count("ENSURE_REQUIREMENTS") == 1 + 3
