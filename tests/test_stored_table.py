@@ -49,7 +49,7 @@ def test_a_stray_key_does_not_widen_a_read_to_the_whole_table(spark_as_if_large,
     nearby = table.read_around(frame(table.spark, [(0, 0), (996, 997), (999, 999)], "low bigint, high bigint"))
     assert_same_rows(nearby.select("day"), [(0,), (996,), (997,), (999,)])
     nearby.explain()
-    assert "PushedFilters: [Or(And(GreaterThanOrEqual(day," in capsys.readouterr().out
+    assert "PushedFilters: [Or(Or(And(GreaterThanOrEqual(day," in capsys.readouterr().out
 
 
 def test_a_failed_merge_leaves_the_previous_state(spark, tmp_path):
