@@ -68,6 +68,7 @@ class ClimateExports:
 
     @property
     def n_refused(self) -> int:
+        """The number of ``refused_files``."""
         return self.files.facts["n_refused"]
 
     def refused_files(self) -> DataFrame:

@@ -99,7 +99,9 @@ def _search(arcs: DataFrame, degrees: Saved, ends: DataFrame, max_hops: int) ->
             going_on = attach(visits.rows, starts.reduced(open_pairs), ["pair"])
             arrivals = network.messages(going_on, sends).select(*arrival)
             reached = arrivals.groupBy("pair", "node", "degree").agg(*merged)
-            visits = save(reached.where(F.col("age") <= _BEHIND), **facts)
+            spent, visits = visits, save(reached.where(F.col("age") <= _BEHIND), **facts)
+            if spent is not starts and not spent.facts["n_met"]:
+                spent.discard()
             n_pairs = visits.facts["n_pairs"]
             if visits.facts["n_met"]:
                 meetings = meetings.unionByName(visits.rows)

@@ -24,6 +24,7 @@ class Progress(NamedTuple):
     arrived_us: int | None = None
 
     def followed_by(self, later: Progress | None) -> Progress:
+        """This progress, continued by that of a later batch."""
         if later is None or self.front_ms is None:
             return later or self
         return Progress(max(self.front_ms, later.front_ms), later.arrived_us)

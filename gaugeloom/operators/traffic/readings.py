@@ -49,6 +49,7 @@ class TrafficExports:
 
     @classmethod
     def parse(cls, lines: DataFrame) -> TrafficExports:
+        """Resolve each file's header, which is its first line."""
         names = F.col("names")
         files = (
             line_contents(lines.where(F.col("line_no") == 1))
@@ -69,6 +70,7 @@ class TrafficExports:
 
     @property
     def n_refused(self) -> int:
+        """The number of ``refused_files``."""
         return self.files.facts["n_refused"]
 
     def refused_files(self) -> DataFrame:

@@ -4,24 +4,29 @@ CONTENT = "CASE WHEN line_no = 1 AND starts_with(line_text, chr(65279)) THEN lin
 
 
 def trimmed(text: str) -> str:
+    """Text without leading and trailing spaces and tabs."""
     return f"trim({text}, ' ' || chr(9))"
 
 
 def number(text: str) -> str:
+    """A finite decimal number as a double, otherwise null."""
     value = f"try_cast({trimmed(text)} AS DOUBLE)"
     shape = r"[ \t]*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[ \t]*"
     return f"(CASE WHEN regexp_full_match({text}, '{shape}') AND isfinite({value}) THEN {value} END)"
 
 
 def integer(text: str) -> str:
+    """An optional sign and digits as a bigint, otherwise null."""
     return f"(CASE WHEN regexp_full_match({text}, '[+-]?[0-9]+') THEN try_cast({text} AS BIGINT) END)"
 
 
 def tokens(text: str) -> str:
+    """The list of pieces between spaces and tabs."""
     return rf"regexp_extract_all({text}, '[^ \t]+')"
 
 
 def cells(text: str) -> str:
+    """The list of a CSV line's unquoted cells."""
     return f"""list_transform(
         regexp_extract_all({text} || ',', '("(?:[^"]|"")*"|[^,]*),', 1),
         lambda cell: CASE WHEN cell LIKE '"%"' THEN replace(cell[2:-2], '""', '"') ELSE cell END)"""

@@ -36,6 +36,7 @@ class Saved:
 
     @property
     def fits_broadcast(self) -> bool:
+        """Whether the measured size is within the session's broadcast threshold."""
         return self.size <= broadcast_limit(self.rows.sparkSession)
 
     def select(self, *names: str, **renamed: str) -> Saved:

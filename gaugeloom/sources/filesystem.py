@@ -90,6 +90,7 @@ class OwnFolder(Location):
         self._file_system.delete(target._hadoop_path, True)
 
     def remove_at_exit(self) -> None:
+        """Create the folder, and have it removed when the application ends."""
         self.make_folder()
         self._file_system.deleteOnExit(self._hadoop_path)
 

@@ -25,6 +25,7 @@ class FolderTopic:
     folder: str
 
     def publish(self, messages: DataFrame) -> None:
+        """Add ``messages`` to the topic as one batch."""
         topic = Location(messages.sparkSession, self.folder)
         draft = topic.fresh_folder("_draft")
         messages.write.parquet(draft.path)
@@ -49,6 +50,7 @@ class KafkaTopic:
     name: str
 
     def publish(self, messages: DataFrame) -> None:
+        """Send ``messages``, each at least once: a retried task may send some again."""
         options = {"kafka.bootstrap.servers": self.servers, "topic": self.name}
         self.to_records(messages).write.format("kafka").options(**options).save()
 
@@ -60,6 +62,7 @@ class KafkaTopic:
 
     @staticmethod
     def to_records(messages: DataFrame) -> DataFrame:
+        """Messages in the columns that the connector writes."""
         return messages.select(
             F.col("topic_partition").alias("partition"),
             F.col("msg_key").alias("key"),
@@ -68,6 +71,7 @@ class KafkaTopic:
 
     @staticmethod
     def from_records(records: DataFrame) -> DataFrame:
+        """The connector's records as messages."""
         return records.select(
             F.lit(None).cast("long").alias("arrival_seq"),
             F.col("partition").alias("topic_partition"),
