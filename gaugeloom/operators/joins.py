@@ -80,14 +80,30 @@ def attach(
     return equi_join(left, right.hint("merge"), salting.join_keys, how, nulls_match=nulls_match).drop("_salt")
 
 
-def tiled_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """Inner join where a key can have many rows on both sides.
+def tiled_join(
+    left: DataFrame, right: DataFrame, key: str, how: str = "inner", condition: Column | None = None
+) -> DataFrame:
+    """Inner or semi join where a key can have many rows on both sides. Both sides are read twice.
+
+    A further ``condition`` is tested inside the join, so the pairs that fail it never become rows.
+    A semi join returns a left row once for each tile in which it has a match.
+    """
+    left, right, tile = in_tiles(left, right, key, math.isqrt(hot_key_rows(left.sparkSession)))
+    renamed = {name: f"_right_{name}" for name in tile}
+    tests = [F.col(name) == F.col(other) for name, other in renamed.items()]
+    if condition is not None:
+        tests.append(condition)
+    joined = left.join(right.withColumnsRenamed(renamed).hint("merge"), tests, how)
+    return joined.drop("_row", "_column", *renamed.values())
+
+
+def in_tiles(left: DataFrame, right: DataFrame, key: str, tile_side: int) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both sides partitioned by tile, and the columns that name a tile.
 
-    The matches of such a key form a rectangle. It is cut into tiles that are joined by different
-    tasks, so the output is balanced too, not just the input. Both sides are read twice.
+    The matches of a key form a rectangle. It is cut into tiles of about ``tile_side`` rows a side
+    that go to different tasks, so the work is balanced too, not just the input.
     """
     spark = left.sparkSession
-    tile_side = math.isqrt(hot_key_rows(spark))
     # Tiles reach tasks by hash, which evens out only if there are several for each task.
     most_strips = 4 * shuffle_partitions(spark)
 
@@ -112,7 +128,7 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
         right = placed(right, _each_of("_down"), _one_of("_across", right))
     # A fixed partition count: adaptive coalescing would size the tasks by their much smaller input.
     left, right = (side.repartition(shuffle_partitions(spark), *tile) for side in (left, right))
-    return left.join(right.hint("merge"), tile).drop("_row", "_column")
+    return left, right, tile
 
 
 def equi_join(

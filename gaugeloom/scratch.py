@@ -7,7 +7,7 @@ way, so later steps can choose a join strategy or end a loop without another pas
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass, replace
@@ -88,6 +88,15 @@ def short_lived() -> Iterator[None]:
             folder.remove()
 
 
+def save_outcome(steps: Callable[[], DataFrame], **facts: Column) -> Saved:
+    """Save the rows that ``steps`` returns, and free whatever it saved on the way."""
+    with short_lived():
+        outcome = save(steps(), **facts)
+        _short_lived_folders.get().remove(outcome.folder)
+    _short_lived_folders.get([]).append(outcome.folder)
+    return outcome
+
+
 def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
     """A fresh folder that all executors can reach. It lasts until the application ends."""
     shared_folder = _shared_folder(spark)
@@ -110,16 +119,18 @@ def _shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def _row_size(schema: StructType) -> Column:
+def _row_size(schema: StructType, field_of: Callable[[str], Column] = F.col) -> Column:
     """Bytes that a row takes in memory: a slot per field, plus whatever has variable length."""
     size = F.lit(8 * (len(schema) + 1)).cast("long")
     for field in schema:
-        column, kind = F.col(field.name), field.dataType
+        column, kind = field_of(field.name), field.dataType
         if isinstance(kind, (StringType, BinaryType)):
             payload = F.octet_length(column)
         elif isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
             payload = F.array_size(column).cast("long") * 8
-        elif isinstance(kind, (ArrayType, MapType, StructType)):
+        elif isinstance(kind, StructType):
+            payload = _row_size(kind, column.getField)
+        elif isinstance(kind, (ArrayType, MapType)):
             payload = F.octet_length(F.to_json(column))
         else:
             continue

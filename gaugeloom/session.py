@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -11,6 +12,8 @@ HOT_KEY_ROWS_SETTING = "spark.gaugeloom.hotKeyRows"
 DELIVERY_ROWS_SETTING = "spark.gaugeloom.deliveryRows"
 SMALL_FILE_SETTING = "spark.gaugeloom.smallFileBytes"
 
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _STATE_STORES = "org.apache.spark.sql.execution.streaming.state"
 _SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -68,6 +71,24 @@ def prepare(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def limit_arrow_batches(spark: SparkSession, most_bytes: int) -> None:
+    """Make the session hand Python workers no more than about ``most_bytes`` at a time."""
+    if _to_bytes(spark.conf.get(_ARROW_BATCH_SETTING)) > most_bytes:
+        spark.conf.set(_ARROW_BATCH_SETTING, str(most_bytes))
+
+
+@contextmanager
+def prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+    """Inside the block, Spark frees a query's shuffle files when it ends, not at some later garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        if before != "true":
+            spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session gives a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
