@@ -59,10 +59,11 @@ def with_found(
     rows: DataFrame, key: Column, found: Saved, columns: Callable[[Column], Mapping[str, Column]]
 ) -> DataFrame:
     """Add ``columns``, made from the row of ``found`` that has the same ``key``, or from null if there is none."""
-    match = working_name()
+    own, match = working_name(), working_name()
     lookup = _sized(found, F.struct(*found.rows.columns).alias(match))
-    joined = rows.join(lookup, key == F.col(match)["key"], "left")
-    return joined.withColumns(dict(columns(F.col(match)))).drop(match)
+    # With the key as a column of its own, a text that only serves to make it is not shuffled.
+    joined = rows.withColumn(own, key).join(lookup, F.col(own) == F.col(match)["key"], "left")
+    return joined.withColumns(dict(columns(F.col(match)))).drop(own, match)
 
 
 def filter_by_key(rows: DataFrame, key: Column, listed: Saved, *, keep: bool) -> DataFrame:

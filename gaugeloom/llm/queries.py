@@ -5,12 +5,19 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeloom.llm.bpe import Tokenizer, round_trip
+from gaugeloom.llm.decontamination import find_leaks, with_leaks
+from gaugeloom.llm.language import identify_language, train_language_model
+from gaugeloom.llm.licenses import scan_licenses
 from gaugeloom.llm.line_dedup import remove_repeated_lines
+from gaugeloom.llm.neighbours import nearest_neighbours
+from gaugeloom.llm.quality import score_quality, train_quality_model
 from gaugeloom.llm.simhash import near_duplicate_classes
+from gaugeloom.llm.toxicity import score_toxicity, train_toxicity_model
+from gaugeloom.llm.training import in_fold
 from gaugeloom.llm.url_filters import judge_urls
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
@@ -52,6 +59,40 @@ def url_filters(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_urls(read(spark, data_dir, "pages"), rules).select("page_id", "host", "path", "rule", "verdict")
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality score, learned from the labels of the three quarters that are not held out."""
+    docs, held_out = read(spark, data_dir, "documents"), in_fold("doc_id", 4, 2)
+    model = train_quality_model(docs.where(~held_out), read(spark, data_dir, "labels"))
+    return score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", _predicted(0.7))
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that every document names: by a base phrase, and by a phrase or a template."""
+    places, base_labels = F.col("phrase_hits.first_word"), F.col("phrase_hits.label")
+    best_template = F.coalesce(F.array_max("template_hits.containment"), F.lit(0.0))
+
+    def listed(labels: Column) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(labels)), ",")
+
+    return scan_licenses(read(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_words",
+        F.size(places).cast("long").alias("n_base"),
+        F.array_min(places).alias("first_word"),
+        F.array_max(places).alias("last_word"),
+        listed(base_labels).alias("base_labels"),
+        listed(F.concat(base_labels, "template_hits.label")).alias("labels"),
+        F.when(F.size(places) > 0, 1.0).otherwise(best_template).alias("score"),
+    )
+
+
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language, learned from the three quarters that are not held out."""
+    docs, held_out = read(spark, data_dir, "documents"), in_fold("doc_id", 4, 2)
+    identified = identify_language(docs, train_language_model(docs.where(~held_out)))
+    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's number of tokens, with digests of the ids and of the bytes that they decode to."""
     return round_trip(read(spark, data_dir, "documents"), load_tokenizer(tokenizer_dir)).select(
@@ -60,3 +101,31 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity and offending spans, learned from the four fifths that are not held out."""
+    docs, held_out = read(spark, data_dir, "documents"), in_fold("doc_id", 5, 0)
+    model = train_toxicity_model(docs.where(~held_out), read(spark, data_dir, "labels"))
+    return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", _predicted(0.5), "spans")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document contains a benchmark item, and which items where."""
+    docs = read(spark, data_dir, "documents")
+    return with_leaks(docs, find_leaks(docs, read(spark, data_dir, "benchmark"))).select(
+        "doc_id",
+        (F.size("leaks") > 0).alias("contaminated"),
+        F.coalesce(F.array_max("leaks.similarity"), F.lit(0.0)).alias("similarity"),
+        "leaks",
+    )
+
+
+def approximate_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty largest inner products of every twentieth embedding with all the others."""
+    vectors = read(spark, data_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 20 == 0), k=20)
+
+
+def _predicted(least_score: float) -> Column:
+    return (F.col("score") >= least_score).cast("int").alias("predicted")
