@@ -32,7 +32,7 @@ def gradients(
     """The gradients of the negative log-likelihood of ``tags``, by ``emissions`` and by ``transitions``."""
     pairs = _potentials(emissions, transitions, is_first)
     before, after = _messages(pairs)
-    pairs[1] *= before
+    pairs[1] *= before * ~is_first
     pairs[:, 1] *= after
     pairs /= pairs.sum(axis=(0, 1))
     previous = np.roll(tags, 1) & ~is_first

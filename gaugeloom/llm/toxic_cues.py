@@ -6,15 +6,17 @@ from collections.abc import Iterator
 
 import numpy as np
 
-from gaugeloom.llm.arrays import Vocabulary, blocks, mix, run_starts
+from gaugeloom.llm.arrays import Vocabulary, blocks, mix
 from gaugeloom.llm.documents import BLOCK_BYTES
 from gaugeloom.llm.words import Words
 
 _STEM_BYTES = (4, 5, 6, 7, 8)
-# A cue occurs in at least this many toxic documents, and they make up at least this share of its documents.
-_FEWEST_DOCUMENTS = 3
+# A cue occurs in at least this many toxic documents, and they hold at least this share of its mentions.
+_FEWEST_DOCUMENTS = 2
 _LEAST_PRECISION = 0.7
-# Each cue that a toxic document holds leaves this much of it to be explained.
+# A document mentions a feature once for each different word that has it, up to this many times.
+_MOST_MENTIONS = 4
+# Each mention of a cue leaves this much of a toxic document to be explained.
 _UNEXPLAINED = 0.6
 
 
@@ -40,14 +42,13 @@ def mine_cues(toxic: list[bytes], clean: list[bytes], clean_weight: float = 1.0)
     the one that explains most is taken again and again, so harmless words that merely keep company with an
     insult, as in near copies of one document, are left out.
     """
-    seen = np.concatenate([np.empty(0, np.uint64), *(hashes for _, hashes in _held_features(toxic))])
-    candidates, in_toxic = np.unique(seen, return_counts=True)
-    candidates, in_toxic = candidates[in_toxic >= _FEWEST_DOCUMENTS], in_toxic[in_toxic >= _FEWEST_DOCUMENTS]
+    candidates = _recurring_features(toxic)
     if not len(candidates):
         return candidates
-    in_clean = np.zeros_like(in_toxic)
-    for _, numbers in _held_features(clean, Vocabulary(candidates)):
-        np.add.at(in_clean, numbers, 1)
+    vocabulary, (in_toxic, in_clean) = Vocabulary(candidates), np.zeros((2, len(candidates)))
+    for texts, totals in ((toxic, in_toxic), (clean, in_clean)):
+        for _, numbers, mentions in _mentions(texts, vocabulary):
+            totals += np.bincount(numbers, mentions, len(candidates))
 
     toxic_size, clean_size = sum(map(len, toxic)), sum(map(len, clean))
     chance, share = toxic_size / (toxic_size + clean_size + 1), in_toxic / (in_toxic + in_clean)
@@ -57,28 +58,37 @@ def mine_cues(toxic: list[bytes], clean: list[bytes], clean_weight: float = 1.0)
     return _explaining(toxic, candidates[is_telling], clean_weight * in_clean[is_telling])
 
 
+def _recurring_features(texts: list[bytes]) -> np.ndarray:
+    seen = np.concatenate([np.empty(0, np.uint64), *(hashes for _, hashes, _ in _mentions(texts))])
+    features, n_texts = np.unique(seen, return_counts=True)
+    return features[n_texts >= _FEWEST_DOCUMENTS]
+
+
 def _explaining(toxic: list[bytes], candidates: np.ndarray, costs: np.ndarray) -> np.ndarray:
-    texts, numbers = map(np.concatenate, zip(*_held_features(toxic, Vocabulary(candidates))))
-    unexplained, chosen = np.ones(len(toxic)), []
+    texts, numbers, mentions = map(np.concatenate, zip(*_mentions(toxic, Vocabulary(candidates))))
+    leaves, unexplained, chosen = _UNEXPLAINED**mentions, np.ones(len(toxic)), []
     while len(chosen) < len(candidates):
-        gains = np.bincount(numbers, unexplained[texts], len(candidates)) - costs
+        gains = np.bincount(numbers, unexplained[texts] * (1 - leaves), len(candidates)) / (1 - _UNEXPLAINED) - costs
         gains[chosen] = 0
         if gains.max() < 1:
             break
         chosen.append(int(gains.argmax()))
-        unexplained[texts[numbers == chosen[-1]]] *= _UNEXPLAINED
+        is_own = numbers == chosen[-1]
+        unexplained[texts[is_own]] *= leaves[is_own]
     return candidates[chosen]
 
 
-def _held_features(texts: list[bytes], vocabulary: Vocabulary | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Block by block, the distinct pairs of text and feature: its hash, or its number in a ``vocabulary``."""
+def _mentions(texts: list[bytes], vocabulary: Vocabulary | None = None) -> Iterator[tuple[np.ndarray, ...]]:
+    """Block by block: text, feature (its hash, or its number in a ``vocabulary``) and number of mentions."""
     for block in blocks([len(text) for text in texts], BLOCK_BYTES):
         words = Words(texts[block])
         if vocabulary is None:
             tokens, features = map(np.concatenate, zip(*token_features(words)))
         else:
             tokens, features = known_features(words, vocabulary)
-        order = np.argsort(features.view(np.uint64) ^ mix(words.owners[tokens].view(np.uint64)))
-        owners, features = words.owners[tokens[order]], features[order]
-        distinct = run_starts(owners, features)
-        yield block.start + owners[distinct], features[distinct]
+        text_hashes, is_first_use = mix(words.owners.view(np.uint64)), np.zeros(len(words), bool)
+        is_first_use[np.unique(words.hashes() ^ text_hashes, return_index=True)[1]] = True
+        tokens, features = tokens[is_first_use[tokens]], features[is_first_use[tokens]]
+        pairs = features.view(np.uint64) ^ text_hashes[tokens]
+        _, firsts, counts = np.unique(pairs, return_index=True, return_counts=True)
+        yield block.start + words.owners[tokens[firsts]], features[firsts], counts.clip(max=_MOST_MENTIONS)

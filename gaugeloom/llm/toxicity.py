@@ -23,6 +23,7 @@ from gaugeloom.llm.words import Words
 _N_STEPS = 300
 _LEARNING_RATE = 0.1
 _WEIGHT_DECAY = 1e-3
+_COUPLING_DECAY = 0.3
 # A step sees this many stretches around toxic tokens, and as many around clean tokens that resemble one.
 _STRETCHES_PER_STEP = 64
 _STRETCH_TOKENS = 32
@@ -32,11 +33,19 @@ _COLUMNS = "score double, spans array<struct<start: bigint, stop: bigint, probab
 
 
 class Tagger(NamedTuple):
-    """A conditional random field: the ``weights`` of its ``features`` for the toxic tag, and its ``transitions``."""
+    """A conditional random field with the ``weights`` of its ``features`` for the toxic tag.
+
+    ``chain`` has the score of that tag as such, and what it gains after another toxic tag.
+    """
 
     features: Vocabulary
     weights: np.ndarray
-    transitions: np.ndarray
+    chain: np.ndarray
+
+    @property
+    def transitions(self) -> np.ndarray:
+        """Scores by previous and own tag. A clean tag scores zero, so that a text's last word is like any other."""
+        return np.column_stack([np.zeros(2), np.cumsum(self.chain)])
 
     def marginals(self, words: Words) -> np.ndarray:
         """Each word's probability of being toxic, given its whole text."""
@@ -68,18 +77,7 @@ def train_toxicity_model(
     tags nothing and scores every text near the share of toxic labels, or below one half without labels.
     """
     labelled = flagged_examples(docs, labels, label_col, id_col, text_col)
-    sample = draw_sample(docs, text_col, labelled, max_rows=max_rows, max_bytes=max_bytes, balanced=True)
-    is_toxic, cues = np.array(sample.labels, bool), Vocabulary(_cues(sample))
-    parts = list(blocks([len(text) for text in sample.texts], BLOCK_BYTES))
-    tags = []
-    for part in parts:
-        words = Words(sample.texts[part])
-        has_cue = np.bincount(known_features(words, cues)[0], minlength=len(words)) > 0
-        tags += np.split(has_cue & is_toxic[part][words.owners], words.bounds[1:-1])
-    tagger = fit_tagger(sample.texts, tags)
-    in_words = (Words(texts) for texts in ([], *(sample.texts[part] for part in parts)))
-    evidence = np.vstack([_evidence(words, tagger.marginals(words)) for words in in_words])
-    return ToxicityModel(tagger, _fit_logistic(evidence, is_toxic, sample.weights))
+    return _fit(draw_sample(docs, text_col, labelled, max_rows=max_rows, max_bytes=max_bytes, balanced=True))
 
 
 def fit_tagger(texts: list[bytes], tags: list[np.ndarray]) -> Tagger:
@@ -94,7 +92,7 @@ def fit_tagger(texts: list[bytes], tags: list[np.ndarray]) -> Tagger:
         supported += [hashes[is_toxic[tokens]] for tokens, hashes in token_features(Words(texts[part]))]
     features = Vocabulary(np.unique(np.concatenate(supported)))
     # Before any training, a toxic word is taken to be rare.
-    tagger = Tagger(features, np.zeros(len(features)), np.array([[0.0, -6.0], [0.0, -6.0]]))
+    tagger = Tagger(features, np.zeros(len(features)), np.array([-6.0, 0.0]))
     if len(features):
         bounds = np.cumsum([0, *map(len, tags)])
         found = [known_features(Words(texts[part]), features) for part in parts]
@@ -121,6 +119,20 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, *, text_col: str = "te
     return annotate(docs, text_col, of_block, _COLUMNS)
 
 
+def _fit(sample: Sample) -> ToxicityModel:
+    is_toxic, cues = np.array(sample.labels, bool), Vocabulary(_cues(sample))
+    parts = list(blocks([len(text) for text in sample.texts], BLOCK_BYTES))
+    tags = []
+    for part in parts:
+        words = Words(sample.texts[part])
+        has_cue = np.bincount(known_features(words, cues)[0], minlength=len(words)) > 0
+        tags += np.split(has_cue & is_toxic[part][words.owners], words.bounds[1:-1])
+    tagger = fit_tagger(sample.texts, tags)
+    in_words = (Words(texts) for texts in ([], *(sample.texts[part] for part in parts)))
+    evidence = np.vstack([_evidence(words, tagger.marginals(words)) for words in in_words])
+    return ToxicityModel(tagger, _fit_logistic(evidence, is_toxic, sample.weights))
+
+
 def _cues(sample: Sample) -> np.ndarray:
     clean, toxic = ([text for text, label in zip(sample.texts, sample.labels) if label == flag] for flag in (0, 1))
     weights = {0: 1.0, 1: 1.0, **dict(zip(sample.labels, sample.weights))}
@@ -131,7 +143,7 @@ def _descend(tagger: Tagger, tokens: np.ndarray, numbers: np.ndarray, tags: np.n
     """Stochastic gradient descent, given the sorted ``tokens`` that have a feature, and its number."""
     random = np.random.default_rng(0)
     pools = [pool for pool in (np.flatnonzero(tags), np.unique(tokens[~tags[tokens]])) if len(pool)]
-    optimiser = Adam([tagger.weights, tagger.transitions], _LEARNING_RATE, _N_STEPS)
+    optimiser = Adam([tagger.weights, tagger.chain], _LEARNING_RATE, _N_STEPS)
     for _ in range(_N_STEPS):
         centres = np.concatenate([random.choice(pool, _STRETCHES_PER_STEP) for pool in pools])
         texts = np.searchsorted(bounds, centres, "right") - 1
@@ -143,7 +155,8 @@ def _descend(tagger: Tagger, tokens: np.ndarray, numbers: np.ndarray, tags: np.n
         is_first = np.diff(stretches, prepend=-1) != 0
         by_emission, by_transition = crf.gradients(emissions, tagger.transitions, is_first, tags[drawn])
         by_weight = np.bincount(numbers[entries], by_emission[holders], len(tagger.weights))
-        optimiser.step([by_weight + _WEIGHT_DECAY * tagger.weights, by_transition])
+        by_chain = np.array([by_transition[:, 1].sum(), by_transition[1, 1] + _COUPLING_DECAY * tagger.chain[1]])
+        optimiser.step([by_weight + _WEIGHT_DECAY * tagger.weights, by_chain])
 
 
 def _evidence(words: Words, marginals: np.ndarray) -> np.ndarray:
