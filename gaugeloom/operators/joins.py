@@ -81,14 +81,15 @@ def attach(
 
 
 def tiled_join(
-    left: DataFrame, right: DataFrame, key: str, how: str = "inner", condition: Column | None = None
+    left: DataFrame, right: DataFrame, key: str, how: str = "inner", condition: Column | None = None, pair_cost: int = 1
 ) -> DataFrame:
     """Inner or semi join where a key can have many rows on both sides. Both sides are read twice.
 
-    A further ``condition`` is tested inside the join, so the pairs that fail it never become rows.
-    A semi join returns a left row once for each tile in which it has a match.
+    A further ``condition`` is tested inside the join, so the pairs that fail it never become rows. If it
+    costs as much as ``pair_cost`` rows, tiles get that much smaller. A semi join returns a left row once for
+    each tile in which it has a match.
     """
-    left, right, tile = in_tiles(left, right, key, math.isqrt(hot_key_rows(left.sparkSession)))
+    left, right, tile = in_tiles(left, right, key, math.isqrt(hot_key_rows(left.sparkSession) // pair_cost) or 1)
     renamed = {name: f"_right_{name}" for name in tile}
     tests = [F.col(name) == F.col(other) for name, other in renamed.items()]
     if condition is not None:
