@@ -105,7 +105,7 @@ def climate_repair(
 def climate_expire(
     spark: SparkSession, downsampled: str, *, as_of: datetime, retention: timedelta = climate.RETENTION
 ) -> None:
-    """Take old rollups out of the downsampled table, and print the data files that it no longer uses."""
+    """Take old rollups out of the downsampled table, and print what earlier runs left that it no longer uses."""
     for path in climate.expire_rollups(climate.downsampled_table(spark, downsampled), as_of, retention):
         print(path)
 
@@ -154,6 +154,18 @@ def traffic_replay(
     return traffic.replay_exports(spark, csv_folder, output, window, disorder)
 
 
+@command
+def traffic_ledger(spark: SparkSession, csv_folder: str, output: str) -> DataFrame:
+    """Replay exports through a topic, resend removal and the totals, and show what became of every reading."""
+    return traffic.account_for_exports(spark, csv_folder, output)
+
+
+@command
+def traffic_daily(spark: SparkSession, csv_folder: str, archive: str, output: str) -> DataFrame:
+    """Store each sensor's average weekday and weekend traffic, from exports and the topic's archive."""
+    return traffic.report_daily_traffic(spark, csv_folder, archive, output)
+
+
 @command
 def traffic_stream(spark: SparkSession, job: str, topic: str, output: str, *, follow: bool = False) -> DataFrame:
     """Stream the topic through a JOB: corrected, sliding, partition-aware, dedup or sessions."""
@@ -178,6 +190,14 @@ def citation_subset(spark: SparkSession, dump: str, csv_file: str, *, edges: int
     citations.extract_subset(spark, dump, csv_file, edges)
 
 
+@command
+def citation_connectivity(
+    spark: SparkSession, dump: str, output: str, *, first_cut: int = citations.SUBSET_SIZE
+) -> DataFrame:
+    """Store a dump's pairs, numbered, and show how its graph knits together as more of them are read."""
+    return citations.measure_connectivity(spark, dump, output, first_cut)
+
+
 @command
 def citation_import(spark: SparkSession, csv_path: str, graph: str) -> None:
     """Merge CSV rows of citing,cited into a stored graph and verify it."""

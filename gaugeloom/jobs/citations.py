@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from gaugeloom.functions.text import to_integer, trimmed
 from gaugeloom.operators.graph import degrees, edge_lists
+from gaugeloom.operators.graph.components import growing_connectivity
 from gaugeloom.operators.graph.edges import from_citations
 from gaugeloom.operators.graph.neighbourhoods import neighbour_lists
 from gaugeloom.operators.graph.paths import shortest_paths
@@ -17,7 +18,7 @@ from gaugeloom.operators.joins import attach
 from gaugeloom.operators.rows import computed_once
 from gaugeloom.scratch import save, short_lived
 from gaugeloom.sources.csv_files import read_csv, write_csv, write_csv_report
-from gaugeloom.sources.lines import first_in_file_order, read_text
+from gaugeloom.sources.lines import first_in_file_order, numbered_in_file_order, read_lines, read_text
 from gaugeloom.sources.stored_table import IntegrityError, Mark, StoredTable, store_result
 
 log = logging.getLogger(__name__)
@@ -94,14 +95,34 @@ class CitationGraph:
 def extract_subset(spark: SparkSession, source: str, output_path: str, n_edges: int = SUBSET_SIZE) -> DataFrame:
     """Write the first ``n_edges`` pairs of a plain or compressed dump, in file order, as one CSV file."""
     first = first_in_file_order(spark, source, n_edges, edge_lists.pairs)
-    subset = save(first.select(F.col("rank").cast("long").alias("edge_no"), *PAIR))
-    write_csv_report(subset.rows, output_path, "edge_no", PAIR)
-    n_patents = subset.rows.select(F.explode(F.array(*PAIR))).distinct().count()
-    is_short = subset.count < n_edges
+    subset = first.rows.select(F.col("rank").cast("long").alias("edge_no"), *PAIR)
+    write_csv_report(subset, output_path, "edge_no", PAIR)
+    n_patents = subset.select(F.explode(F.array(*PAIR))).distinct().count()
+    is_short = first.count < n_edges
     if is_short:
-        log.warning("%s holds only %d of the %d edges asked for", source, subset.count, n_edges)
-    log.info("wrote %d edges between %d patents to %s", subset.count, n_patents, output_path)
-    return subset.rows.withColumns({"n_patents": F.lit(n_patents).cast("long"), "is_short": F.lit(is_short)})
+        log.warning("%s holds only %d of the %d edges asked for", source, first.count, n_edges)
+    log.info("wrote %d edges between %d patents to %s", first.count, n_patents, output_path)
+    return subset.withColumns({"n_patents": F.lit(n_patents).cast("long"), "is_short": F.lit(is_short)})
+
+
+def measure_connectivity(spark: SparkSession, source: str, output_path: str, first_cut: int = SUBSET_SIZE) -> DataFrame:
+    """Store all pairs of a dump, numbered in file order, and report how its graph knits together as more is read.
+
+    There is a row for ``first_cut`` pairs, for each doubling of that, and for the whole dump. It shows how large
+    a subset must be before chains between its patents are likely to exist.
+    """
+    if first_cut < 1:
+        raise ValueError("the first cut must hold at least one pair")
+    table = StoredTable(spark, output_path, "edge_no bigint, citing string, cited string")
+    with short_lived():
+        pairs = save(edge_lists.pairs(read_lines(spark, source)))
+        table.replace(numbered_in_file_order(pairs.rows, "edge_no"))
+    if pairs.count < first_cut:
+        log.warning("%s holds only %d pairs, fewer than the first cut of %d", source, pairs.count, first_cut)
+    cuts = sorted({min(first_cut << doublings, pairs.count) for doublings in range(64)} - {0})
+    edges = from_citations(table.read().withColumns({end: to_integer(F.col(end)) for end in PAIR}), "edge_no")
+    names = {"cut": "n_pairs", "n_edges": "n_citations", "n_nodes": "n_patents"}
+    return growing_connectivity(edges, cuts).withColumnsRenamed(names)
 
 
 def import_csv(spark: SparkSession, csv_path: str, graph_folder: str) -> GraphCounts:

@@ -6,10 +6,10 @@ import logging
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeloom.functions.times import EPOCH, HOUR, as_utc, instant
+from gaugeloom.functions.times import EPOCH, HOUR, as_utc, floor_to, instant
 from gaugeloom.operators.climate import rollups
 from gaugeloom.operators.climate.anomalies import field_anomalies
 from gaugeloom.operators.climate.exports import ClimateExports
@@ -38,18 +38,19 @@ _HOURLY_TASK = "hourly_task"
 
 def raw_table(spark: SparkSession, path: str) -> StoredTable:
     """The points loaded from exports. No job expires them."""
-    return StoredTable(spark, path, f"measurement string, {POINT_SCHEMA}", _POINT_KEY)
+    return StoredTable(spark, path, f"measurement string, {POINT_SCHEMA}", _POINT_KEY, _period("point_time", months=12))
 
 
 def sequenced_table(spark: SparkSession, path: str) -> StoredTable:
     """The current points of a write log, each with the ``write_seq`` that set it."""
-    return StoredTable(spark, path, f"measurement string, {POINT_SCHEMA}, write_seq bigint", _POINT_KEY)
+    schema = f"measurement string, {POINT_SCHEMA}, write_seq bigint"
+    return StoredTable(spark, path, schema, _POINT_KEY, _period("point_time"))
 
 
 def downsampled_table(spark: SparkSession, path: str) -> StoredTable:
     """Hourly means, tagged ``hourly_mean``, and monthly means, which have no tag."""
     schema = f"{POINT_SCHEMA}, n_points bigint, rollup_tag string"
-    return StoredTable(spark, path, schema, ("point_time", *SERIES, "rollup_tag"))
+    return StoredTable(spark, path, schema, ("point_time", *SERIES, "rollup_tag"), _period("point_time"))
 
 
 def read_writes(spark: SparkSession, path: str) -> DataFrame:
@@ -77,13 +78,11 @@ def ingest_exports(
     ``sites`` (file_name, site) names the community of long files, which do not state it.
     """
     exports = ClimateExports.parse(read_lines(spark, csv_folder), sites)
-    points = save(exports.points())
-    raw_table(spark, table_path).upsert(points.rows)
-    points.discard()
+    n_points = raw_table(spark, table_path).upsert(exports.points())
     if exports.n_refused:
         log.warning("refused %d files in %s that have no month or date column", exports.n_refused, csv_folder)
-    log.info("wrote %d points to %s", points.count, table_path)
-    return IngestReport(points.count, exports.refused_files())
+    log.info("wrote %d points to %s", n_points, table_path)
+    return IngestReport(n_points, exports.refused_files())
 
 
 def audit_exports(lines: DataFrame, dropped_path: str) -> DataFrame:
@@ -147,11 +146,11 @@ def repair_hours(writes: DataFrame, downsampled: StoredTable, start: datetime, s
 def expire_rollups(downsampled: StoredTable, as_of: datetime, retention: timedelta = RETENTION) -> list[str]:
     """Take the rows stamped more than ``retention`` before ``as_of`` out of the stored table.
 
-    Returns the superseded files of earlier runs, which are no longer part of the table.
+    Superseded partitions that this run wrote are removed from storage. Those of earlier runs are not the
+    library's to remove: they leave the table, and their paths are returned for the owner of the storage.
     """
     downsampled.delete(F.col("point_time") < instant(as_of - retention))
-    downsampled.vacuum()
-    return downsampled.unused_files()
+    return downsampled.free_unused()
 
 
 def check_rollups(downsampled: StoredTable, n: int = 10) -> DataFrame:
@@ -162,7 +161,7 @@ def check_rollups(downsampled: StoredTable, n: int = 10) -> DataFrame:
 def store_tiers(points: DataFrame, path: str) -> DataFrame:
     """Upsert the daily, monthly and yearly summaries of ``points`` and return the stored table."""
     tiers = rollups.tiers(points)
-    table = StoredTable(points.sparkSession, path, tiers.schema, ("window_end", "tier", *SERIES))
+    table = StoredTable(points.sparkSession, path, tiers.schema, ("window_end", "tier", *SERIES), _period("window_end"))
     table.upsert(tiers)
     return table.read()
 
@@ -193,3 +192,14 @@ def run_study(
         "anomalies_beyond_2_sigma": field_anomalies(points),
     }
     return {name: store_result(rows, f"{output_folder}/{name}") for name, rows in results.items()}
+
+
+def _period(time: str, months: int = 1) -> Column:
+    """The partition of a time, named by its first month, such as 202503. A clock hour is never divided.
+
+    Monthly values and their hourly means are few but span centuries. They are stamped within the first
+    hours of a month, and these hours are kept by decade, under a name such as 199000.
+    """
+    year, month = F.year(time), F.month(time)
+    opens_month = (F.day(time) == 1) & (F.hour(time) <= 1)
+    return F.when(opens_month, floor_to(year, 10) * 100).otherwise(year * 100 + floor_to(month - 1, months) + 1)

@@ -15,16 +15,19 @@ from gaugeloom.operators.traffic.messages import (
     EVENT_COLUMNS,
     TOPIC_PARTITIONS,
     encode,
+    events,
     outcomes,
+    with_arrivals,
 )
 from gaugeloom.operators.traffic.readings import TrafficExports
+from gaugeloom.operators.traffic.reports import average_daily_traffic
 from gaugeloom.operators.traffic.windows import DISORDER, WINDOW
-from gaugeloom.scratch import save
+from gaugeloom.scratch import save, short_lived
 from gaugeloom.sources.lines import read_lines
 from gaugeloom.sources.stored_table import store_result
-from gaugeloom.sources.topics import open_topic
+from gaugeloom.sources.topics import FolderTopic, open_topic
 from gaugeloom.streaming.replay import replay
-from gaugeloom.streaming.traffic import WindowTotals
+from gaugeloom.streaming.traffic import DeduplicatedTotals, WindowTotals
 
 log = logging.getLogger(__name__)
 
@@ -42,13 +45,16 @@ def publish_exports(
 ) -> PublishReport:
     """Publish every reading in a folder of CSV exports as a JSON message keyed by its sensor.
 
-    ``topic`` is a folder or ``kafka://<servers>/<name>``. Rows with a bad time or volume are skipped;
+    ``topic`` is a folder or ``kafka://<servers>/<name>``. A folder also keeps an order of arrival, which
+    is file order, and arrival times two seconds apart. Rows with a bad time or volume are skipped;
     ``quarantine_rows`` lists them.
     """
-    exports = _read_exports(spark, csv_folder)
-    observation = Observation()
-    messages = encode(exports.readings(), n_partitions).observe(observation, F.count("*").alias("published"))
-    open_topic(topic).publish(messages)
+    exports, target, observation = _read_exports(spark, csv_folder), open_topic(topic), Observation()
+    with short_lived():
+        messages = encode(exports.readings(), n_partitions)
+        if isinstance(target, FolderTopic):
+            messages = with_arrivals(save(messages).rows, *target.last_arrival(spark))
+        target.publish(messages.observe(observation, F.count("*").alias("published")))
     published = observation.get["published"]
     log.info("published %d events to %s", published, topic)
     return PublishReport(published, exports.refused_files())
@@ -93,6 +99,28 @@ def replay_exports(
     return replay(messages, F.col("msg_time_ms"), job)
 
 
+def account_for_exports(spark: SparkSession, csv_folder: str, output_folder: str) -> DataFrame:
+    """Publish exports, stream them through resend removal and partition-aware totals, and store each reading's fate.
+
+    After a stop, a call with the same ``output_folder`` publishes nothing twice and goes on where the last one ended.
+    """
+    topic = FolderTopic(f"{output_folder}/topic")
+    if not topic.last_arrival(spark)[0]:
+        publish_exports(spark, csv_folder, topic.folder)
+    job = DeduplicatedTotals(spark, output_folder, valid_times=CALENDAR_TIMES)
+    job.catch_up(topic.subscribe(spark))
+    origin, fate = ("file_name", "line_no", "arrival_seq", "topic_partition"), ("is_copy", "outcome", "vehicle_total")
+    ledger = job.ledger(topic.read(spark)).select(*origin, "sensor_id", "window_start_ms", *fate)
+    return store_result(ledger, f"{output_folder}/ledger")
+
+
+def report_daily_traffic(spark: SparkSession, csv_folder: str, archive: str, output_path: str) -> DataFrame:
+    """Store, and return, each sensor's average weekday and weekend traffic over exports and the topic's archive."""
+    history = _read_exports(spark, csv_folder).readings().select(*EVENT_COLUMNS)
+    recent = events(FolderTopic(archive).read(spark)).select(*EVENT_COLUMNS)
+    return store_result(average_daily_traffic(history.union(recent)), output_path)
+
+
 def _read_exports(spark: SparkSession, csv_folder: str) -> TrafficExports:
     exports = TrafficExports.parse(read_lines(spark, csv_folder))
     if exports.n_refused:

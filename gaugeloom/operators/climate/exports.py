@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeloom.functions.text import (
@@ -95,7 +95,7 @@ class ClimateExports:
                 F.concat("prefix", "label").alias("field"),
                 F.coalesce("date", month_start(F.col("year"), F.col("month"))).alias("point_time"),
                 "point_value",
-                F.struct("file_name", "line_no").alias("origin"),
+                (F.col("lines_before") + F.col("line_no")).alias("origin"),
             )
         )
         latest = last_per_key(values, POINT, "origin")
@@ -151,7 +151,10 @@ def _describe_files(lines: DataFrame) -> DataFrame:
             F.min(content_no).alias("header_no"),
             F.min_by("line_text", content_no).alias("header"),
             F.count_if("is_skipped").alias("n_skipped"),
+            F.max("line_no").alias("n_lines"),
         )
+        # This makes file order a single number, by which values can be aggregated without sorting them.
+        .withColumn("lines_before", F.sum("n_lines").over(Window.orderBy("file_name")) - F.col("n_lines"))
         .withColumn("names", header_names(F.col("header")))
         .withColumn("date_column", F.when(~is_wide, first_present(names, DATE_COLUMNS)))
         .withColumns(
@@ -162,7 +165,7 @@ def _describe_files(lines: DataFrame) -> DataFrame:
                 **{f"{name}_position": position_of(names, name) for name in _DESCRIPTORS},
             }
         )
-        .drop("names")
+        .drop("names", "n_lines")
     )
 
 

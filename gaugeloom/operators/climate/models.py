@@ -1,4 +1,4 @@
-"""Statistical models of climate series: trends, forecasts and climate zones."""
+"""Statistical models of climate series: trends, forecasts, climate zones and analogues."""
 
 from __future__ import annotations
 
@@ -9,8 +9,10 @@ from gaugeloom.functions.numbers import TOLERANCE, unit_hash
 from gaugeloom.functions.times import month_start
 from gaugeloom.operators.climate.rollups import monthly_values
 from gaugeloom.operators.climate.series import MONTHS, SERIES
-from gaugeloom.operators.climate.wide import NORMAL_KINDS, baselines
+from gaugeloom.operators.climate.wide import NORMAL_KINDS, baselines, projections
 from gaugeloom.operators.clustering import k_means, standardised
+from gaugeloom.operators.joins import attach
+from gaugeloom.operators.nearest import distance, nearest_points
 from gaugeloom.operators.scans import count_before, scan
 from gaugeloom.scratch import save
 
@@ -18,6 +20,7 @@ from gaugeloom.scratch import save
 _HALF_LIFE_YEARS = 30
 # Training values are pulled in to this many median absolute deviations of their calendar month.
 _SPIKE_LIMIT = 4.0
+_N_FEATURES = len(NORMAL_KINDS) * len(MONTHS)
 
 
 def trends(points: DataFrame, least_years: int = 3) -> DataFrame:
@@ -109,20 +112,43 @@ def climate_zones(wide: DataFrame, n_zones: int = 5) -> DataFrame:
     The search starts from equally large bands of mean temperature, so the zones fit at least as well
     as those bands do, and their numbers run roughly from cold to warm.
     """
-    by_kind = [F.max(F.when(F.col("kind") == kind, F.col("normals"))).alias(kind) for kind in NORMAL_KINDS]
-    yearly_mean = F.aggregate("temperature", F.lit(0.0), lambda total, value: total + value) / len(MONTHS)
-    profiles = save(
-        baselines(wide)
-        .groupBy("community")
-        .agg(*by_kind)
-        .select("community", yearly_mean.alias("mean_temperature"), F.concat(*NORMAL_KINDS).alias("features"))
-        .where(F.forall("features", lambda value: value.isNotNull()))
-    )
+    temperatures = F.slice("features", 1, len(MONTHS))
+    yearly_mean = F.aggregate(temperatures, F.lit(0.0), lambda total, value: total + value) / len(MONTHS)
+    profiles = save(_profiles(baselines(wide), "normals", "community").withColumn("mean_temperature", yearly_mean))
     # The hash only settles ties, so that many equal profiles can still be ranked by several tasks.
     warmth = F.col("mean_temperature") + TOLERANCE * unit_hash("community")
     ranked = scan(profiles, warmth, ties=["community"], n_colder=count_before())
     band = F.floor(F.col("n_colder") * n_zones / max(profiles.count, 1))
-    n_features = len(NORMAL_KINDS) * len(MONTHS)
-    scaled = ranked.withColumn("features", standardised(profiles.rows, "features", n_features))
-    zoned = k_means(scaled, "features", n_features, n_zones, first_guess=band)
+    scaled = ranked.withColumn("features", standardised(profiles.rows, "features", _N_FEATURES))
+    zoned = k_means(scaled, "features", _N_FEATURES, n_zones, first_guess=band)
     return zoned.select("community", "mean_temperature", F.col("cluster_no").alias("zone_no"))
+
+
+def analogues(wide: DataFrame, slack: float = 1.1) -> DataFrame:
+    """For each projection, the community whose historical climate is most like it, at most ``slack`` times too far.
+
+    Climates are compared by their monthly temperatures and precipitation, each in standard deviations
+    among the baselines. ``own_distance`` tells how far the projection has moved from its own baseline.
+    """
+    case = ("community", "scenario", "daterange")
+    normals = save(_profiles(baselines(wide), "normals", "community")).rows
+    vector = standardised(normals, "features", _N_FEATURES, F.stddev_samp).alias("vector")
+    places = save(normals.select(F.col("community").alias("name"), vector))
+    projected = _profiles(projections(wide.dropna(subset="community"), (*case, "kind")), "means", *case)
+    cases = save(projected.select(*case, vector)).rows
+
+    own = attach(cases, places.select(community="name", own="vector"), ["community"])
+    own_distance = distance(F.col("vector"), F.col("own"), _N_FEATURES).alias("own_distance")
+    found = nearest_points(cases, places, _N_FEATURES, slack)
+    offers = found.unionByName(own.select(*case, own_distance), allowMissingColumns=True)
+    best = F.min(F.struct(F.coalesce("distance", "own_distance"), F.coalesce("name", "community")))
+    return offers.groupBy(*case).agg(
+        best["col2"].alias("analogue"), best["col1"].alias("distance"), F.max("own_distance").alias("own_distance")
+    )
+
+
+def _profiles(rows: DataFrame, months: str, *keys: str) -> DataFrame:
+    """For each of ``keys`` that has them all, the temperature and then the precipitation ``months`` as ``features``."""
+    by_kind = (F.max(F.when(F.col("kind") == kind, F.col(months))) for kind in NORMAL_KINDS)
+    profiles = rows.groupBy(*keys).agg(F.concat(*by_kind).alias("features"))
+    return profiles.where(F.forall("features", lambda value: value.isNotNull()))

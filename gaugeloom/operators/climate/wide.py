@@ -88,10 +88,10 @@ def broken_rules(wide: DataFrame) -> DataFrame:
     return checked.select("row_id", F.explode(names).alias("rule_name")).where(F.col("rule_name").isNotNull())
 
 
-def projections(wide: DataFrame) -> DataFrame:
-    """Standing rows that have a ``mid_year``, with their twelve monthly ``means``."""
+def projections(wide: DataFrame, keys: Sequence[str] = _IDENTITY) -> DataFrame:
+    """Of the rows that have a ``mid_year``, the last delivered for each of ``keys``, with twelve monthly ``means``."""
     dated = _with_kind(wide).where(midpoint_year(F.col("daterange")).isNotNull())
-    return last_per_key(dated, _IDENTITY, "row_id").select(
+    return last_per_key(dated, keys, "row_id").select(
         "row_id",
         "country",
         "region_name",

@@ -6,7 +6,8 @@ layout of the data. This one starts from a grouping that the caller derives from
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,12 +21,18 @@ Centres = dict[int, Sequence[float]]
 _DIGITS = 10
 
 
-def standardised(rows: DataFrame, features: str, n_features: int) -> Column:
+class NotSettledError(RuntimeError):
+    """A search ran out of steps while rows were still changing their cluster."""
+
+
+def standardised(
+    rows: DataFrame, features: str, n_features: int, deviation: Callable[[Column], Column] = F.stddev_pop
+) -> Column:
     """``features`` centred and scaled to unit variance over ``rows``; constant ones become zero."""
     entries = [F.col(features)[index] for index in range(n_features)]
     means, spreads = rows.select(
         F.array(*(F.zeroifnull(F.avg(entry)) for entry in entries)),
-        F.array(*(F.zeroifnull(F.stddev_pop(entry)) for entry in entries)),
+        F.array(*(F.zeroifnull(deviation(entry)) for entry in entries)),
     ).first()
     factors = [1 / spread if spread > TOLERANCE else 0.0 for spread in spreads]
     centred = F.zip_with(features, _vector(means), lambda value, mean: value - mean)
@@ -40,18 +47,20 @@ def k_means(
     first_guess: Column,
     *,
     settled_share: float = 0.99,
-    max_steps: int = 100,
+    max_steps: int = 1_000,
 ) -> DataFrame:
     """Add ``cluster_no`` from 0 to ``k - 1``, improving on the grouping ``first_guess``.
 
     Each step is one aggregate over the rows that returns ``k`` centres. The search ends when at least
     ``settled_share`` of the rows are nearest to the mean of their own cluster. An empty cluster
-    restarts at the row that fits worst.
+    restarts at the row that fits worst. If ``max_steps`` do not suffice, ``NotSettledError`` is raised.
     """
     stored = save(rows.withColumn("_guess", first_guess.cast("int")))
     vector, grouping = F.col(features), F.col("_guess")
     centres, _ = _cluster_means(stored.rows, vector, n_features, grouping, grouping)
-    for _ in range(max_steps if centres else 0):
+    for step in count() if centres else ():
+        if step == max_steps:
+            raise NotSettledError(f"k-means has not settled after {max_steps} steps")
         refilled = _with_empty_refilled(stored.rows, vector, centres, k)
         regrouping = _nearest(vector, refilled)["cluster_no"]
         next_centres, n_moved = _cluster_means(stored.rows, vector, n_features, regrouping, grouping)

@@ -1,4 +1,4 @@
-"""How tightly nodes are knit together, direction ignored: triangles and core numbers."""
+"""How tightly nodes are knit together: triangles, disruption and core numbers."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeloom.operators.graph.edges import both_ways, neighbour_counts, without_loops
+from gaugeloom.operators.graph.edges import both_ways, edge_ends, neighbour_counts, without_loops
 from gaugeloom.operators.graph.network import Network, is_own, own, repeat, replace_state
 from gaugeloom.operators.joins import attach
 from gaugeloom.scratch import Saved, save
@@ -25,10 +25,7 @@ def triangle_counts(edges: DataFrame) -> DataFrame:
     """
     arcs = save(both_ways(edges)).rows
     degrees = save(neighbour_counts(arcs))
-    for end in ("src", "dst"):
-        arcs = attach(arcs, degrees.select(**{end: "node", f"{end}_degree": "n_neighbours"}), [end])
-    upward = arcs.where(F.array("src_degree", "src") < F.array("dst_degree", "dst"))
-    lists = save(upward.groupBy("src").agg(F.collect_list("dst").alias("higher")))
+    lists = save(_upward(arcs, degrees).groupBy("src").agg(F.collect_list("dst").alias("higher")))
     sides = lists.rows.withColumn("dst", F.explode("higher"))
     triangles = (
         attach(sides, lists.select(dst="src", above_dst="higher"), ["dst"])
@@ -42,6 +39,38 @@ def triangle_counts(edges: DataFrame) -> DataFrame:
     return counted.withColumn("clustering", F.try_divide("n_triangles", n * (n - 1) / 2))
 
 
+def disruption(edges: DataFrame) -> DataFrame:
+    """For each ``node`` that another points at: ``n_out``, ``n_in``, ``n_continuing`` and its ``disruption``.
+
+    A source is *continuing* if it also points at one of the node's own destinations. The index runs from -1,
+    if all sources are, to 1, if none is; a node without destinations has none. Three such nodes form a
+    triangle, so they are found like those of ``triangle_counts``, without the long lists of hubs.
+    """
+    edges = save(without_loops(edges).select("src", "dst").distinct()).rows
+    arcs, is_out = edge_ends(edges).toDF("src", "dst", "is_out"), F.col("is_out")
+    sizes = F.count_if(is_out).alias("n_out"), F.count_if(~is_out).alias("n_in"), F.count("*").alias("n_neighbours")
+    degrees = save(edge_ends(edges).groupBy("node").agg(*sizes))
+    sides = (F.collect_list(F.when(test, F.col("dst"))).alias(name) for name, test in (("to", is_out), ("by", ~is_out)))
+    lists = save(_upward(arcs, degrees).groupBy("src").agg(*sides))
+    for end in ("src", "dst"):
+        edges = attach(edges, lists.select(**{end: "src", f"{end}_to": "to", f"{end}_by": "by"}), [end])
+
+    def pair(source: Column | str, node: Column | str) -> Column:
+        return F.array(source, node)
+
+    # The highest node of the triangle is the shared destination, the continuing source, or the node in between.
+    continuing = F.concat(
+        F.array_repeat(pair("src", "dst"), F.arrays_overlap("src_to", "dst_to").cast("int")),
+        F.transform(F.array_intersect("src_by", "dst_by"), lambda highest: pair(highest, "src")),
+        F.transform(F.array_intersect("src_to", "dst_by"), lambda highest: pair("src", highest)),
+    )
+    pairs = edges.select(F.explode(continuing).alias("pair")).distinct()
+    counts = pairs.groupBy(F.col("pair")[1].alias("node")).agg(F.count("*").alias("n_continuing"))
+    n_in = F.col("n_in")
+    cited = degrees.rows.where(n_in > 0).drop("n_neighbours").join(counts, "node", "left").fillna(0, ["n_continuing"])
+    return cited.withColumn("disruption", F.when(F.col("n_out") > 0, (n_in - 2 * F.col("n_continuing")) / n_in))
+
+
 def core_numbers(edges: DataFrame) -> DataFrame:
     """Each ``node``'s ``n_neighbours`` and exact ``core_number``.
 
@@ -102,3 +131,10 @@ def _peeling_step(network: Network, levels: list[int]) -> Callable[[DataFrame],
 
 def _support(level: int) -> Column:
     return F.col(f"support_{level}")
+
+
+def _upward(arcs: DataFrame, degrees: Saved) -> DataFrame:
+    """The arcs that lead to a node with more neighbours, or with as many and a greater id."""
+    for end in ("src", "dst"):
+        arcs = attach(arcs, degrees.select(**{end: "node", f"{end}_degree": "n_neighbours"}), [end])
+    return arcs.where(F.array("src_degree", "src") < F.array("dst_degree", "dst"))

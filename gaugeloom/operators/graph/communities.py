@@ -1,78 +1,93 @@
 """Communities by modularity, with a parallel form of the Louvain method (Blondel and others, 2008).
 
 Nodes move to the neighbouring community that raises modularity most; communities then become the
-nodes of a smaller graph, and so on. A last few sweeps on the original graph free the nodes that an
-early merge had put in the wrong place.
+nodes of a smaller graph, and so on, until no merge would raise it. Last, sweeps on the original graph
+free the nodes that an early merge had put in the wrong place.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeloom.functions.numbers import TOLERANCE, unit_hash
 from gaugeloom.operators.graph.edges import both_ways, contracted, without_loops
-from gaugeloom.operators.graph.network import Network, is_own, replace_state
+from gaugeloom.operators.graph.network import Network, is_own, own, replace_state
 from gaugeloom.operators.joins import attach
-from gaugeloom.scratch import Saved, save
+from gaugeloom.scratch import Saved, save, save_outcome
 
-_SWEEPS_PER_LEVEL = 4
-_REFINING_SWEEPS = 3
 # If all nodes moved at once, neighbours would keep trading places.
 _MOVING_SHARE = 0.7
-# Coarsening goes on while a level leaves at most this share of its nodes.
-_WORTH_COARSENING = 0.8
+# A level's sweeps end once the gain that moves offer has fallen to this share of the first, or stops falling.
+_REMAINING_GAIN = 0.15
 
 
 def modularity_communities(edges: DataFrame) -> DataFrame:
     """Each ``node``'s ``community`` (its smallest id) and that community's ``n_nodes``, direction ignored."""
+    members = save_outcome(lambda: _grouped(edges))
+    summaries = members.rows.groupBy("group").agg(F.min("node").alias("community"), F.count("*").alias("n_nodes"))
+    return attach(members.rows, members.reduced(summaries), ["group"]).drop("group")
+
+
+def _grouped(edges: DataFrame) -> DataFrame:
+    """Each ``node``'s ``group``."""
     finest = save(both_ways(edges).withColumn("weight", (F.col("src") != F.col("dst")).cast("long")))
     arcs, levels = finest, []
     while True:
-        levels.append(_moved(arcs, _SWEEPS_PER_LEVEL, seed=len(levels)))
-        if levels[-1].rows.select("community").distinct().count() >= _WORTH_COARSENING * levels[-1].count:
+        level, could_gain = _moved(arcs, seed=len(levels))
+        levels.append(level)
+        if not could_gain:
             break
-        arcs = _coarsened(arcs, levels[-1])
+        spent, arcs = arcs, _coarsened(arcs, level)
+        if spent is not finest:
+            spent.discard()
 
     members = levels.pop().select("node", "community")
     for level in reversed(levels):
         above = members.select("community", group="node")
         members = level.reduced(attach(level.select("node", group="community").rows, above, ["group"]).drop("group"))
-    members = _moved(finest, _REFINING_SWEEPS, seed=-1, start=members.rows).select("node", group="community")
+    refined, _ = _moved(finest, seed=-1, start=members.rows)
+    return refined.select("node", group="community").rows
 
-    summaries = members.rows.groupBy("group").agg(F.min("node").alias("community"), F.count("*").alias("n_nodes"))
-    return attach(members.rows, members.reduced(summaries), ["group"]).drop("group")
 
+def _moved(arcs: Saved, seed: int, start: DataFrame | None = None) -> tuple[Saved, bool]:
+    """``node`` and ``community`` after sweeps from ``start``, or from one community per node.
 
-def _moved(arcs: Saved, n_sweeps: int, seed: int, start: DataFrame | None = None) -> Saved:
-    """``node`` and ``community`` after some sweeps, from ``start`` or from one community per node."""
+    Also tells whether any move could raise modularity at the outset.
+    """
     strengths = save(
         arcs.rows.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("strength")), total=F.sum("strength")
     )
     total = float(strengths.facts["total"] or 1)
     alone = strengths.rows.withColumn("community", F.col("node"))
-    state = save(alone if start is None else strengths.rows.join(start, "node"))
+    state, gains = save(alone if start is None else strengths.rows.join(start, "node")), []
     receivers = strengths.select(dst="node", dst_strength="strength")
     with Network(attach(without_loops(arcs.rows), receivers, ["dst"])) as network:
-        for sweep in range(n_sweeps):
-            state = replace_state(state, _sweep(network, state, total, f"{seed}/{sweep}"))
-    return state
+        while not gains or _REMAINING_GAIN * gains[0] < gains[-1] < min(gains[:-1], default=math.inf):
+            state = replace_state(state, _sweep(network, state, total, f"{seed}/{len(gains)}"), gain=F.sum("gain"))
+            gains.append(float(state.facts["gain"] or 0))
+    return state, gains[0] > 0
 
 
 def _sweep(network: Network, state: Saved, total: float, seed: str) -> DataFrame:
-    """Let most nodes join the community, their own included, in which they add the most modularity."""
+    """Let most nodes join the community in which they add the most modularity; add what each could ``gain``."""
     volumes = state.reduced(state.rows.groupBy("community").agg(F.sum("strength").alias("volume")))
-    may_move = unit_hash("node", F.lit(seed)) < _MOVING_SHARE
-    strength = F.col("strength")
+    may_move, strength = unit_hash("node", F.lit(seed)) < _MOVING_SHARE, F.col("strength")
     expected = strength / total * F.when(is_own(), F.col("volume") - strength).otherwise(F.col("volume"))
     tie_break = TOLERANCE * F.when(is_own(), 1.0).otherwise(unit_hash("community"))
     return (
         network.messages(attach(state.rows, volumes, ["community"]))
-        .where(is_own() | may_move)
         .groupBy("node", F.coalesce("dst_strength", strength).alias("strength"), "community", "volume")
         .agg(F.zeroifnull(F.sum("weight")).alias("links"), F.max(is_own()).alias("is_own"))
+        .withColumn("worth", F.col("links") - expected + tie_break)
         .groupBy("node", "strength")
-        .agg(F.max_by("community", F.col("links") - expected + tie_break).alias("community"))
+        .agg(
+            F.when(may_move, F.max_by("community", "worth")).otherwise(own("community")).alias("community"),
+            # The sum of decimals does not depend on the order of the rows.
+            (F.max("worth") - own("worth")).cast("decimal(20, 6)").alias("gain"),
+        )
     )
 
 

@@ -7,15 +7,17 @@ to a well-connected pivot, so the giant component settles in a few steps.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gaugeloom.functions.numbers import percent
 from gaugeloom.operators.graph.edges import contracted, edge_ends, nodes, without_loops
 from gaugeloom.operators.graph.network import STEPS_PER_SAVE, Network, replace_state, spread_minimum
 from gaugeloom.operators.joins import attach
-from gaugeloom.scratch import Saved, save
+from gaugeloom.scratch import Saved, save, save_outcome
 
 _LEAST_LABEL = -(2**63)
 # Trimming goes on while a pass leaves at most this share of the edges.
@@ -24,15 +26,48 @@ _WORTH_TRIMMING = 0.8
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node``'s ``component`` (its smallest id), with the component's ``n_nodes`` and ``n_edges``."""
-    edges = save(edges.select("src", "dst").distinct()).rows
-    members = _nodes_with_pivot(edges)
-    pivot = members.facts["pivot"]
-    groups = _connected_groups(_labelled(edges, pivot))
-    grouped = save(members.rows.withColumn("label", _label("node", pivot)).join(groups.rows, "label"))
+
+    def grouped_nodes() -> DataFrame:
+        distinct = save(edges.select("src", "dst").distinct()).rows
+        members = _nodes_with_pivot(distinct)
+        pivot = members.facts["pivot"]
+        groups = _connected_groups(_labelled(distinct, pivot))
+        return members.rows.withColumn("label", _label("node", pivot)).join(groups.rows, "label")
+
+    grouped = save_outcome(grouped_nodes)
     summaries = grouped.rows.groupBy("group").agg(
         F.min("node").alias("component"), F.count("*").alias("n_nodes"), F.sum("n_out").alias("n_edges")
     )
-    return attach(grouped.rows, summaries, ["group"]).select("node", "component", "n_nodes", "n_edges")
+    return attach(grouped.rows, grouped.reduced(summaries), ["group"]).select("node", "component", "n_nodes", "n_edges")
+
+
+def growing_connectivity(edges: DataFrame, cuts: Sequence[int]) -> DataFrame:
+    """For each ``cut``, the size and the components of the graph of the edges whose ``edge_no`` is at most that.
+
+    ``linked_pct`` is the share of the pairs of nodes that are connected. The graphs of all cuts are laid
+    side by side and searched at once; if the cuts double, that is under three times the work of the last.
+    """
+    firsts = save(edges.groupBy("src", "dst").agg(F.min("edge_no").alias("edge_no"))).rows
+    # Unlike an id, a node's first place in the list leaves room in 64 bits for the number of a cut.
+    place = F.min(2 * F.col("edge_no") + F.col("is_out").cast("int")) * len(cuts)
+    places = save(edge_ends(firsts).groupBy("node").agg(place.alias("group")))
+    each_cut = F.posexplode(F.lit(list(cuts)).cast("array<bigint>")).alias("cut_no", "cut")
+    in_cuts = contracted(firsts, places).select("*", each_cut).where(F.col("edge_no") <= F.col("cut"))
+    copies = in_cuts.select(*((F.col(end) + F.col("cut_no")).alias(end) for end in ("src", "dst")))
+
+    size = F.col("n_nodes")
+    counts = {
+        "n_edges": F.sum("n_edges"), "n_nodes": F.sum(size), "n_components": F.count("*"), "largest_size": F.max(size)
+    }
+    linked = percent(F.sum(size * (size - 1.0)), F.sum(size) * (F.sum(size) - 1.0))
+    summaries = (
+        connected_components(copies)
+        .where(F.col("node") == F.col("component"))
+        .groupBy((F.col("node") % len(cuts)).alias("cut_no"))
+        .agg(*(count.alias(name) for name, count in counts.items()), linked.alias("linked_pct"))
+    )
+    listed = edges.sparkSession.range(1, numPartitions=1).select(each_cut)
+    return listed.join(summaries, "cut_no", "left").fillna(0, list(counts)).drop("cut_no")
 
 
 def strong_components(edges: DataFrame) -> DataFrame:
@@ -100,6 +135,7 @@ def _connected_groups(edges: DataFrame) -> Saved:
     if not between.count:
         return groups
     merged = _connected_groups(between.rows).select(group="label", merged="group")
+    between.discard()
     regrouped = attach(groups.rows, merged, ["group"], "left")
     return groups.reduced(regrouped.select("label", F.coalesce("merged", "group").alias("group")))
 
@@ -112,15 +148,17 @@ def _cyclic_groups(edges: DataFrame, reach: Saved) -> DataFrame:
     such edges cuts the graph into ever smaller parts, which are all worked on at the same time.
     """
     is_found = F.col("upstream") == F.col("downstream")
-    found = []
+    found, spent = [], None
     while True:
         found.append(reach.rows.where(is_found).select("label", F.col("upstream").alias("group")))
         from_open = attach(edges, reach.select("upstream", "downstream", src="label"), ["src"]).where(~is_found)
         alike = reach.select("upstream", "downstream", dst="label")
         remaining = _trimmed(attach(from_open, alike, alike.rows.columns, "left_semi").select("src", "dst"))
+        if spent is not None:
+            spent.discard()
         if not remaining.count:
             return reduce(DataFrame.union, found)
-        edges = remaining.rows
+        edges, spent = remaining.rows, remaining
         reach = _reach_labels(edges)
 
 

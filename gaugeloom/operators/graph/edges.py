@@ -9,9 +9,9 @@ from gaugeloom.operators.joins import attach
 from gaugeloom.scratch import Saved
 
 
-def from_citations(citations: DataFrame) -> DataFrame:
+def from_citations(citations: DataFrame, *kept: str) -> DataFrame:
     """Edges from the citing to the cited patent. Rows with a missing id are left out, repeats are not."""
-    ends = citations.select(F.col("citing").alias("src"), F.col("cited").alias("dst"))
+    ends = citations.select(F.col("citing").alias("src"), F.col("cited").alias("dst"), *kept)
     return ends.where(F.col("src").isNotNull() & F.col("dst").isNotNull())
 
 

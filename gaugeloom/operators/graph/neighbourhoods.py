@@ -10,9 +10,6 @@ from gaugeloom.operators.joins import attach, tiled_join
 from gaugeloom.scratch import Saved, save, saved
 from gaugeloom.session import hot_key_rows
 
-# Junctions are told apart by the bits of one bigint. Any further ones are joined like other nodes.
-_MOST_JUNCTIONS = 63
-
 
 def neighbour_rows(edges: DataFrame, targets: DataFrame | Saved) -> DataFrame:
     """One row (``node``, ``other``, ``is_out``) per neighbour of the distinct ``targets`` (``node``)."""
@@ -28,97 +25,75 @@ def neighbour_lists(edges: DataFrame, targets: DataFrame | Saved) -> DataFrame:
 
     A list has to fit into one row; for nodes with many millions of neighbours, use the rows instead.
     """
-
-    def listed(on_side: Column) -> Column:
-        return F.sort_array(F.collect_list(F.when(on_side, F.col("other"))))
-
-    return (
-        neighbour_rows(edges, targets)
-        .groupBy("node")
-        .agg(listed(F.col("is_out")).alias("outgoing"), listed(~F.col("is_out")).alias("incoming"))
-    )
-
-
-def two_step_walks(first: DataFrame, second: DataFrame) -> DataFrame:
-    """``src`` of ``first`` and ``dst`` of ``second``, with their other columns, joined ``via`` one node."""
-    return tiled_join(first.withColumnRenamed("dst", "via"), second.withColumnRenamed("src", "via"), "via")
+    rows = neighbour_rows(edges, targets)
+    return rows.groupBy("node").agg(*_sorted_sides("outgoing", "incoming"))
 
 
 def two_layer_counts(edges: DataFrame) -> DataFrame:
     """Per ``node``, the other nodes at exactly one and two edges: ``out_1``, ``out_2``, ``in_1``, ``in_2``.
 
     A *junction*, a node with very many edges both in and out, joins too many pairs to list. Pairs that
-    a junction joins are counted by classes of nodes that touch the same junctions. All other pairs are
-    listed, and correct that count where the two overlap. The result is exact either way.
+    a junction joins are counted by classes of nodes that touch the same junctions, of which there may be
+    any number. All other pairs are listed, and correct that count where the two overlap.
     """
     edges = save(edges.select("src", "dst").distinct()).rows
-    is_out, is_other = F.col("is_out"), F.col("node") != F.col("other")
-    n_walks = F.col("out_1").cast("double") * F.col("in_1")
-    is_junction = (n_walks > hot_key_rows(edges.sparkSession)) & (F.least("out_1", "in_1") > 1)
+    steps, is_out, is_other = without_loops(edges), F.col("is_out"), F.col("node") != F.col("other")
     degrees = save(
         edge_ends(edges)
         .groupBy("node")
-        .agg(F.count_if(is_other & is_out).alias("out_1"), F.count_if(is_other & ~is_out).alias("in_1")),
-        n_junctions=F.count_if(is_junction),
+        .agg(F.count_if(is_other & is_out).alias("out_1"), F.count_if(is_other & ~is_out).alias("in_1"))
     )
-    if degrees.facts["n_junctions"]:
-        busiest = degrees.rows.where(is_junction).orderBy(n_walks.desc()).take(_MOST_JUNCTIONS)
-        gains = _gains_around_junctions(without_loops(edges), [row.node for row in busiest])
-    else:
-        steps = without_loops(edges)
-        new_pairs = _listed_pairs(two_step_walks(steps, steps), steps).where("is_new")
-        gains = edge_ends(new_pairs).withColumn("gain", F.lit(1))
+    n_walks = F.col("out_1").cast("double") * F.col("in_1")
+    is_junction = (n_walks > hot_key_rows(edges.sparkSession)) & (F.least("out_1", "in_1") > 1)
+    junctions = degrees.reduced(degrees.rows.where(is_junction).select("node"))
+    contacts = attach(edge_ends(steps), junctions.select(other="node"), ["other"], "left_semi")
+    # The junctions that a node leads into, and those that it is reached out of.
+    touched = save(contacts.groupBy("node").agg(*_sorted_sides("into", "out_of")))
+
+    gains = _listed_gains(steps, junctions, touched).union(_counted_gains(touched))
     second = gains.groupBy("node").agg(
         F.sum(F.when(is_out, F.col("gain"))).alias("out_2"), F.sum(F.when(~is_out, F.col("gain"))).alias("in_2")
     )
     return degrees.rows.join(second, "node", "left").fillna(0).select("node", "out_1", "out_2", "in_1", "in_2")
 
 
-def _listed_pairs(walks: DataFrame, nearer: DataFrame) -> DataFrame:
-    """The distinct pairs of both inputs, and whether a pair ``is_new``: two steps apart and no nearer."""
-    far = walks.select(*nearer.columns, (F.col("src") != F.col("dst")).alias("is_new"))
-    both = far.union(nearer.withColumn("is_new", F.lit(False)))
-    return both.groupBy(*nearer.columns).agg(F.min("is_new").alias("is_new"))
+def _sorted_sides(outgoing: str, incoming: str) -> list[Column]:
+    """Aggregates over edge ends: the ``other`` nodes in each direction, under the given names."""
+    sides = {outgoing: F.col("is_out"), incoming: ~F.col("is_out")}
+    return [F.sort_array(F.collect_list(F.when(test, F.col("other")))).alias(name) for name, test in sides.items()]
 
 
-def _gains_around_junctions(edges: DataFrame, junctions: list[int]) -> DataFrame:
-    """Rows (``node``, ``is_out``, ``gain``) whose gains add up to each node's second layer.
-
-    A node's masks have a bit for each junction that it leads ``into``, and that it is reached ``out_of``.
-    """
-    bits = F.lit([1 << index for index in range(len(junctions))]).cast("array<bigint>")
-    bit_of_other = F.try_element_at(F.map_from_arrays(F.lit(junctions).cast("array<bigint>"), bits), "other")
-
-    def touched(on_side: Column) -> Column:
-        return F.zeroifnull(F.bit_or(F.when(on_side, bit_of_other)))
-
-    is_out = F.col("is_out")
-    masks = save(edge_ends(edges).groupBy("node").agg(touched(is_out).alias("into"), touched(~is_out).alias("out_of")))
-    return _listed_gains(edges, junctions, masks).union(_counted_gains(masks.rows, bits))
-
-
-def _listed_gains(edges: DataFrame, junctions: list[int], masks: Saved) -> DataFrame:
+def _listed_gains(edges: DataFrame, junctions: Saved, touched: Saved) -> DataFrame:
     """+1 for a new pair that no junction joins; -1 for a pair that a junction joins but that is nearer."""
-    marked = attach(edges, masks.select("into", src="node"), ["src"])
-    marked = save(attach(marked, masks.select("out_of", dst="node"), ["dst"])).rows
-    walks = two_step_walks(marked.where(~F.col("dst").isin(*junctions)).drop("out_of"), marked.drop("into"))
-    nearer = marked.unionByName(masks.select("into", "out_of", src="node", dst="node").rows)
-    is_counted = F.col("into").bitwiseAND(F.col("out_of")) != 0
-    gain = F.col("is_new").cast("long") - is_counted.cast("long")
-    return edge_ends(_listed_pairs(walks, nearer)).select("node", "is_out", gain.alias("gain"))
+    marked = attach(edges, touched.select("into", src="node"), ["src"], "left")
+    marked = save(attach(marked, touched.select("out_of", dst="node"), ["dst"], "left")).rows
+    first = attach(marked.drop("out_of"), junctions.select(dst="node"), ["dst"], "left_anti")
+    walks = tiled_join(first.withColumnRenamed("dst", "via"), marked.drop("into").withColumnRenamed("src", "via"), "via")
+    nearer = marked.unionByName(touched.select("into", "out_of", src="node", dst="node").rows)
+
+    is_counted = F.arrays_overlap("into", "out_of").eqNullSafe(True).alias("is_counted")
+    pairs = (
+        walks.select("src", "dst", is_counted, (F.col("src") != F.col("dst")).alias("is_new"))
+        .union(nearer.select("src", "dst", is_counted, F.lit(False)))
+        .groupBy("src", "dst", "is_counted")
+        .agg((F.min("is_new").cast("long") - F.col("is_counted").cast("long")).alias("gain"))
+    )
+    return edge_ends(pairs).select("node", "is_out", "gain")
 
 
-def _counted_gains(masks: DataFrame, bits: Column) -> DataFrame:
+def _counted_gains(touched: Saved) -> DataFrame:
     """For each node and direction, the number of nodes that some junction joins it with."""
-
-    def classes(mask: str) -> DataFrame:
-        sizes = masks.groupBy(mask).agg(F.count("*").alias(f"n_{mask}"))
-        return sizes.withColumn("bit", F.explode(bits)).where(F.col(mask).bitwiseAND(F.col("bit")) != 0)
-
-    joined_classes = save(tiled_join(classes("into"), classes("out_of"), "bit").drop("bit").distinct()).rows
-
-    def gains(mask: str, opposite: str, is_out: bool) -> DataFrame:
-        totals = joined_classes.groupBy(mask).agg(F.sum(f"n_{opposite}").alias("gain"))
-        return attach(masks, totals, [mask]).select("node", F.lit(is_out), "gain")
-
-    return gains("into", "out_of", True).union(gains("out_of", "into", False))
+    sides = F.stack(F.lit(2), F.lit(True), "into", F.lit(False), "out_of").alias("is_out", "junctions")
+    members = touched.rows.select("node", sides).where(F.size("junctions") > 0)
+    # A class is named after its least member.
+    classes = save(members.groupBy("is_out", "junctions").agg(F.min("node").alias("name"), F.count("*").alias("size")))
+
+    def at_junctions(is_out: bool, end: str) -> DataFrame:
+        own = classes.rows.where(F.col("is_out") == is_out)
+        return own.select(F.explode("junctions"), "name", "size").toDF("junction", end, f"n_{end}")
+
+    joined = tiled_join(at_junctions(True, "src"), at_junctions(False, "dst"), "junction").drop("junction").distinct()
+    n_opposite = F.when(F.col("is_out"), F.col("n_dst")).otherwise(F.col("n_src"))
+    totals = edge_ends(joined).groupBy(F.col("node").alias("name"), "is_out").agg(F.sum(n_opposite).alias("gain"))
+    by_class = classes.reduced(classes.rows.drop("size").join(totals, ["name", "is_out"]))
+    return attach(members, by_class, ["is_out", "junctions"]).select("node", "is_out", "gain")

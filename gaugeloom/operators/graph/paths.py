@@ -2,17 +2,19 @@
 
 All pairs are searched at the same time, each from both ends. A step extends the end whose frontier
 has fewer edges, so a search meets at a hub rather than passing through it, and gives up as soon as
-one end turns out to lie in a small component. Only the last two levels of each end are kept: in an
-undirected graph, a frontier can lead back to no others.
+one end turns out to lie in a small component. That choice is each pair's own, so neither other pairs
+nor any setting changes its chain.
 
 The search is a table of *visits*, one per pair and node. A visit has the ``side`` (0 or 1) that made
-it, its ``age`` in levels, the number of shortest ``paths`` to the node, and one of these as ``trail``.
-Where both sides arrive, their trails are joined into a ``chain``.
+it, its ``age`` in levels and the number of shortest ``paths`` to the node. In the step that makes it,
+it also has a ``parent``. Only the last two levels of each end are carried on: in an undirected graph, a
+frontier can lead back to no others. Chains are rebuilt from the parents, for the pairs that met.
 """
 
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,29 +22,32 @@ from pyspark.sql import functions as F
 from gaugeloom.functions.numbers import unit_hash
 from gaugeloom.operators.graph.distances import MAX_HOPS
 from gaugeloom.operators.graph.edges import both_ways, neighbour_counts, without_loops
-from gaugeloom.operators.graph.network import Network, is_own
+from gaugeloom.operators.graph.network import Network
 from gaugeloom.operators.joins import attach
 from gaugeloom.operators.scans import count_before, scan
-from gaugeloom.scratch import Saved, save
+from gaugeloom.scratch import Saved, save, save_outcome
 
 _SIDES = (0, 1)
 _FRONTIER, _BEHIND = 0, 1
-# A step costs about the same with no edges as with this many, so below it both ends are extended.
-_FREE_EDGES = 1_000_000
 
 
 def shortest_paths(edges: DataFrame, pairs: DataFrame, max_hops: int = MAX_HOPS) -> DataFrame:
     """Add ``hops`` and one shortest ``chain`` to ``pairs`` (unique ``pair``, ``from_id``, ``to_id``).
 
     Pairs with null, unknown or equal ends, or with no path within ``max_hops``, give no row. Of several
-    shortest paths one is drawn, with equal chances but the same way in every run.
+    shortest paths one is drawn, with equal chances, but always the same for the same two ends.
     """
-    arcs = save(both_ways(edges)).rows
-    ends = pairs.where(F.col("from_id") != F.col("to_id")).select(
-        "pair", F.posexplode(F.array("from_id", "to_id")).alias("side", "node")
-    )
-    chains = _search(arcs, save(neighbour_counts(arcs)), ends, max_hops)
-    return pairs.join(chains.select("pair", (F.size("chain") - 1).alias("hops"), "chain"), "pair")
+
+    def chains() -> DataFrame:
+        arcs = save(both_ways(edges)).rows
+        ends = pairs.where(F.col("from_id") != F.col("to_id")).select(
+            "pair",
+            F.xxhash64("from_id", "to_id").alias("seed"),
+            F.posexplode(F.array("from_id", "to_id")).alias("side", "node"),
+        )
+        return _search(arcs, save(neighbour_counts(arcs)), ends, max_hops)
+
+    return pairs.join(save_outcome(chains).rows.select("pair", (F.size("chain") - 1).alias("hops"), "chain"), "pair")
 
 
 def betweenness(edges: DataFrame, max_hops: int = MAX_HOPS, error: float = 0.02, risk: float = 0.01) -> DataFrame:
@@ -63,10 +68,11 @@ def betweenness(edges: DataFrame, max_hops: int = MAX_HOPS, error: float = 0.02,
     drawn = edges.sparkSession.range(n_samples).select(
         F.col("id").alias("pair"), F.posexplode(F.array(first, second)).alias("side", "index")
     )
-    ends = attach(scan(degrees, F.col("node"), index=count_before()), drawn, ["index"]).select("pair", "side", "node")
+    located = attach(scan(degrees, F.col("node"), index=count_before()), drawn, ["index"])
+    ends = located.select("pair", F.col("pair").alias("seed"), "side", "node")
     passes = (
-        _search(arcs, degrees, ends, max_hops)
-        .select(F.explode(F.slice("chain", 2, F.size("chain") - 2)).alias("node"))
+        save_outcome(lambda: _search(arcs, degrees, ends, max_hops))
+        .rows.select(F.explode(F.slice("chain", 2, F.size("chain") - 2)).alias("node"))
         .groupBy("node")
         .agg((F.count("*") / n_samples).alias("betweenness"))
     )
@@ -74,86 +80,73 @@ def betweenness(edges: DataFrame, max_hops: int = MAX_HOPS, error: float = 0.02,
 
 
 def _search(arcs: DataFrame, degrees: Saved, ends: DataFrame, max_hops: int) -> DataFrame:
-    """``pair`` and ``chain`` for the pairs in ``ends`` (pair, side, node) that are connected."""
-    starts = visits = save(
-        ends.join(degrees.select("node", degree="n_neighbours").rows, "node").withColumns(
-            {
-                "age": F.lit(_FRONTIER),
-                "paths": F.lit(1.0),
-                "trail": F.array("node"),
-                "chain": F.lit(None).cast("array<bigint>"),
-            }
-        )
-    )
-    meetings, n_pairs = starts.rows.limit(0), starts.count // 2
-    costs, merged = _costs(max_hops), _merged_visit()
-    is_extended = F.when(F.col("side") == 0, F.col("cost_0")).otherwise(F.col("cost_1")) <= F.col("budget")
-    sends, arrival = is_extended & (F.col("age") == _FRONTIER), _arrival(is_extended)
-    facts = {"n_met": F.count("chain"), "n_pairs": F.approx_count_distinct("pair", 0.2)}
-
+    """``pair`` and ``chain`` for the pairs in ``ends`` (pair, seed, side, node) that are connected."""
+    no_parent = F.lit(None).cast("long").alias("parent")
+    at_start = {"age": F.lit(_FRONTIER), "paths": F.lit(1.0), "parent": no_parent, "is_met": F.lit(False)}
+    steps = [save(ends.join(degrees.select("node", degree="n_neighbours").rows, "node").withColumns(at_start))]
+
+    has_turn, carried = F.col("side") == F.col("turn"), ("pair", "seed", "side", "paths")
+    staying = *carried, "node", "degree", (F.col("age") + has_turn.cast("int")).alias("age"), no_parent
+    arriving = *carried, "dst", "onward", F.lit(_FRONTIER), "node"
+    sends, turn, merged = has_turn & (F.col("age") == _FRONTIER), _turn(), _merged_visit()
     with Network(attach(without_loops(arcs), degrees.select(dst="node", onward="n_neighbours"), ["dst"])) as network:
-        while visits.count:
-            budget = F.greatest(F.least("cost_0", "cost_1"), F.lit(_FREE_EDGES // max(n_pairs, 1)))
-            open_pairs = visits.rows.groupBy("pair").agg(*costs).where("may_meet").withColumn("budget", budget)
-            # Every open pair has two starts, so the pairs never take more room than those.
-            going_on = attach(visits.rows, starts.reduced(open_pairs), ["pair"])
-            arrivals = network.messages(going_on, sends).select(*arrival)
-            reached = arrivals.groupBy("pair", "node", "degree").agg(*merged)
-            spent, visits = visits, save(reached.where(F.col("age") <= _BEHIND), **facts)
-            if spent is not starts and not spent.facts["n_met"]:
-                spent.discard()
-            n_pairs = visits.facts["n_pairs"]
-            if visits.facts["n_met"]:
-                meetings = meetings.unionByName(visits.rows)
-
-    standing = F.struct(F.size("chain"), _lot("pair", "node"))
-    in_reach = meetings.where(F.array_size("chain") <= max_hops + 1)
-    return in_reach.groupBy("pair").agg(F.min_by("chain", standing).alias("chain"))
-
-
-def _costs(max_hops: int) -> list[Column]:
-    """Aggregates over a pair's visits: the edges at each side's frontier, and whether the sides still may meet."""
-    costs, depths = [], []
-    for side in _SIDES:
-        at_frontier = (F.col("side") == side) & (F.col("age") == _FRONTIER)
-        costs.append(F.sum(F.when(at_frontier, F.col("degree"))))
-        depths.append(F.max(F.when(at_frontier, F.size("trail") - 1)))
-    may_meet = (F.count("chain") == 0) & (costs[0] > 0) & (costs[1] > 0) & (depths[0] + depths[1] < max_hops)
-    return [costs[0].alias("cost_0"), costs[1].alias("cost_1"), may_meet.alias("may_meet")]
-
-
-def _arrival(is_extended: Column) -> list[Column | str]:
-    """What a message brings to its node: an earlier visit, aged if its side is extended, or a new one."""
-    return [
-        "pair",
-        "side",
-        "node",
-        "paths",
-        F.coalesce("onward", "degree").alias("degree"),
-        F.when(is_own(), F.col("age") + is_extended.cast("int")).otherwise(_FRONTIER).alias("age"),
-        F.when(is_own(), F.col("trail")).otherwise(F.concat("trail", F.array("node"))).alias("trail"),
-        F.when(is_own(), -math.inf).otherwise(_lot("pair", "src", "node")).alias("lot"),
-    ]
+        while steps[-1].count and len(steps) <= max_hops:
+            visits = steps[-1].gathered
+            turns = visits.groupBy("pair").agg(turn).where(F.col("turn").isNotNull())
+            if steps[-1].fits_broadcast:
+                going_on = visits.join(turns.hint("shuffle_hash"), "pair")
+            else:
+                # Every open pair has two starts, so the pairs never take more room than those.
+                going_on = attach(visits, steps[0].reduced(turns), ["pair"])
+            messages = network.arcs_from(going_on.where(sends), broadcast=steps[-1].fits_broadcast)
+            both = going_on.select(*staying).union(messages.select(*arriving))
+            reached = both.groupBy("pair", "seed", "node", "degree").agg(*merged)
+            steps.append(save(reached.where(F.col("age") <= _BEHIND), n_met=F.count_if("is_met")))
+    return _chains(steps)
+
+
+def _turn() -> Column:
+    """An aggregate over a pair's visits: the side with fewer edges at its frontier, null if the search is over."""
+    costs = [F.sum(F.when((F.col("side") == side) & (F.col("age") == _FRONTIER), F.col("degree"))) for side in _SIDES]
+    may_meet = ~F.max("is_met") & (costs[0] > 0) & (costs[1] > 0)
+    return F.when(may_meet, (costs[1] < costs[0]).cast("int")).alias("turn")
 
 
 def _merged_visit() -> list[Column]:
-    """Aggregates over a pair's arrivals at a node. An earlier visit beats new ones; at a meeting, paths multiply."""
-    trails, paths, ages = [], [], []
-    for side in _SIDES:
-        on_side = F.col("side") == side
-        earlier_paths = F.max(F.when(on_side & (F.col("age") > _FRONTIER), F.col("paths")))
-        trails.append(F.min_by("trail", F.when(on_side, F.col("lot"))))
-        paths.append(F.coalesce(earlier_paths, F.sum(F.when(on_side, F.col("paths"))), F.lit(1.0)))
-        ages.append(F.max(F.when(on_side, F.col("age"))))
+    """Aggregates over a pair's earlier visit to a node, which stands, and its new arrivals there.
+
+    Arrivals from the other side make it a meeting. Its ``parent`` is then of that side, and paths multiply.
+    """
+    is_new, is_met = F.col("parent").isNotNull(), F.min("side") != F.max("side")
+    earlier = {name: F.max(F.when(~is_new, F.col(name))) for name in ("side", "paths")}
+    new_paths = F.sum(F.when(is_new, F.col("paths")))
+    parent = F.min_by("parent", F.when(is_new, _lot("seed", "parent", "node")))
     return [
-        F.min("side").alias("side"),
-        F.least(*ages).alias("age"),
-        (paths[0] * paths[1]).alias("paths"),
-        F.coalesce(*trails).alias("trail"),
-        F.array_union(trails[0], F.reverse(trails[1])).alias("chain"),
+        F.coalesce(earlier["side"], F.max("side")).alias("side"),
+        F.max("age").alias("age"),
+        F.when(is_met, earlier["paths"] * new_paths).otherwise(F.coalesce(earlier["paths"], new_paths)).alias("paths"),
+        F.when(is_met | earlier["side"].isNull(), parent).alias("parent"),
+        is_met.alias("is_met"),
     ]
 
 
+def _chains(steps: list[Saved]) -> DataFrame:
+    """Draw one meeting for each pair, and follow the parents from there to both ends, latest step first."""
+    with_meetings = [number for number, step in enumerate(steps) if step.facts.get("n_met")] or [0]
+    meetings = reduce(DataFrame.unionByName, (steps[number].rows.where("is_met") for number in with_meetings))
+    drawn = [F.min_by(name, _lot("seed", "node")).alias(name) for name in ("side", "node", "parent")]
+    halves = F.stack(F.lit(2), "side", "node", 1 - F.col("side"), "parent").alias("side", "node")
+    tips = save(meetings.groupBy("pair").agg(*drawn).select("pair", halves))
+
+    trails, parent = tips.gathered.withColumn("trail", F.array("node")), F.col("parent")
+    back = F.coalesce(parent, "node").alias("node"), F.array_compact(F.array_prepend("trail", parent)).alias("trail")
+    for step in reversed(steps[1 : with_meetings[-1]]):
+        parents = step.gathered.where(parent.isNotNull() & ~F.col("is_met")).select("pair", "node", "parent")
+        trails = trails.join(parents.hint("merge"), ["pair", "node"], "left").select("pair", "side", *back)
+    first, second = (F.max(F.when(F.col("side") == side, F.col("trail"))) for side in _SIDES)
+    return trails.groupBy("pair").agg(F.concat(first, F.reverse(second)).alias("chain"))
+
+
 def _lot(*seed: str) -> Column:
     """A lot that is the lowest of its group with a chance in proportion to the row's ``paths``."""
     return -F.log(unit_hash(*seed)) / F.col("paths")

@@ -2,15 +2,11 @@
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_COVERING_RANGES = 32
-
 
 def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns so that each is evaluated once per row.
@@ -40,18 +36,3 @@ def top_ranked(rows: DataFrame, k: int, *order: Column | str) -> DataFrame:
 def duplicate_keys(rows: DataFrame, keys: Sequence[str], *details: Column) -> DataFrame:
     """The keys that occur more than once, with ``n_rows`` and any further aggregates."""
     return rows.groupBy(*keys).agg(F.count("*").alias("n_rows"), *details).where(F.col("n_rows") > 1)
-
-
-def within_cover(value: Column, spans: DataFrame) -> Column:
-    """Whether ``value`` lies in one of a few ranges that together cover all ``spans`` (low, high).
-
-    Unlike a join, this filter reaches the Parquet scan. It has several ranges because one stray span,
-    such as a time from a reset clock, would stretch a single range over everything.
-    """
-    spans = spans.toDF("low", "high")
-    place, kind = F.col("low").try_cast("double"), spans.schema["low"].dataType
-    extent = (F.lit(end).cast("double") for end in spans.agg(F.min(place), F.max(place)).first())
-    slices = spans.groupBy(F.width_bucket(place, *extent, F.lit(_COVERING_RANGES)))
-    ranges = slices.agg(F.min("low").cast("string"), F.max("high").cast("string")).collect()
-    tests = (value.between(F.lit(low).cast(kind), F.lit(high).cast(kind)) for _, low, high in ranges)
-    return reduce(operator.or_, tests, F.lit(False))

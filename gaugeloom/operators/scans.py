@@ -84,19 +84,25 @@ def scan(
     )
 
 
+def quantile_cuts(rows: DataFrame, n_rows: int, order: Column, n_blocks: int) -> list[float]:
+    """The rising values of ``order`` that cut ``n_rows`` rows into up to ``n_blocks`` blocks of similar size."""
+    share_sampled = min(1.0, _ROWS_PER_CUT * n_blocks / max(n_rows, 1))
+    places = rows.select(order.cast("double").alias("place")).sample(share_sampled, seed=0)
+    shares = [block / n_blocks for block in range(1, n_blocks)]
+    return sorted(set(places.approxQuantile("place", shares, 0.1 / n_blocks))) if shares else []
+
+
 def with_quantile_block(rows: DataFrame, n_rows: int, order: Column, n_blocks: int, name: str) -> DataFrame:
     """Add to ``n_rows`` rows a block number that never falls as ``order`` rises, with blocks of similar size.
 
     The cut points become constants of the plan, so a recomputed partition gets the same numbers.
     """
-    placed = rows.withColumn("_place", order.cast("double"))
-    places = placed.select("_place").sample(min(1.0, _ROWS_PER_CUT * n_blocks / max(n_rows, 1)), seed=0)
-    shares = [block / n_blocks for block in range(1, n_blocks)]
-    cuts = sorted(set(places.approxQuantile("_place", shares, 0.1 / n_blocks))) if shares else []
+    cuts = quantile_cuts(rows, n_rows, order, n_blocks)
     if not cuts:
         return rows.withColumn(name, F.lit(0))
     blocks = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol="_place", outputCol="_bucket")
-    return blocks.transform(placed).withColumn(name, F.col("_bucket").cast("int")).drop("_place", "_bucket")
+    placed = blocks.transform(rows.withColumn("_place", order.cast("double")))
+    return placed.withColumn(name, F.col("_bucket").cast("int")).drop("_place", "_bucket")
 
 
 def _in_blocks(stored: Saved, order: Column, keys: Sequence[str]) -> DataFrame:

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeloom.functions.text import to_count, to_number
-from gaugeloom.functions.times import iso_text
+from gaugeloom.functions.times import iso_text, micros
 from gaugeloom.operators.rows import computed_once
 from gaugeloom.operators.traffic.readings import EXTRAS, UNKNOWN_SENSOR
+from gaugeloom.sources.lines import numbered_in_file_order
 
 TOPIC_PARTITIONS = 3
+PACE = timedelta(seconds=2)
 EVENT_COLUMNS = ("sensor_id", "volume", "event_ts_ms")
 EVENT, QUARANTINE = "event", "quarantine"
 
@@ -36,6 +40,13 @@ def encode(readings: DataFrame, n_partitions: int = TOPIC_PARTITIONS) -> DataFra
     )
 
 
+def with_arrivals(messages: DataFrame, last_seq: int = 0, last_us: int = 0, pace: timedelta = PACE) -> DataFrame:
+    """Add ``arrival_seq`` and ``arrived_at``, as if sent in file order, ``pace`` apart, after an earlier message."""
+    turn = F.col("arrival_seq")
+    arrival = {"arrival_seq": turn + last_seq, "arrived_at": F.timestamp_micros(turn * micros(pace) + last_us)}
+    return numbered_in_file_order(messages, "arrival_seq").withColumns(arrival)
+
+
 def decode(messages: DataFrame, *members: str, valid_times: range = LIVE_TIMES) -> DataFrame:
     """Add ``sensor_id``, ``volume``, ``event_ts_ms``, ``reject_reason`` and, as text, ``members``.
 

@@ -17,6 +17,7 @@ from gaugeloom.scratch import save
 
 LANE = ("intersection_name", "direction", "movement")
 WEEK = timedelta(weeks=1)
+QUARTER_HOUR = timedelta(minutes=15)
 
 # Quantile sketches are off by at most one over this share of a group's rows.
 _SKETCH_ACCURACY = 1_000
@@ -27,6 +28,29 @@ def hour_of_day(time_ms: str) -> Column:
     return F.hour(F.timestamp_millis(time_ms))
 
 
+def average_daily_traffic(counts: DataFrame) -> DataFrame:
+    """Each sensor's ``daily_volume`` on an average weekday and weekend day.
+
+    A silent quarter of an hour is missing, not zero: each of the day's 96 slots is averaged over the dates
+    on which it has a count, and the slots that never have one are taken to be like the others.
+    """
+    day = F.to_date(F.timestamp_millis("window_start_ms"))
+    slot = F.pmod("window_start_ms", F.lit(millis(DAY)))
+    return (
+        window_totals(counts, QUARTER_HOUR)
+        .withColumn("day_type", F.when(F.weekday(day) < 5, "weekday").otherwise("weekend"))
+        .repartition("sensor_id", "day_type")
+        .groupBy("sensor_id", "day_type", slot)
+        .agg(F.avg("vehicle_total").alias("slot_mean"), F.collect_list(day).alias("days"))
+        .groupBy("sensor_id", "day_type")
+        .agg(
+            F.size(F.array_distinct(F.flatten(F.collect_list("days")))).cast("long").alias("n_days"),
+            F.count("*").cast("int").alias("n_slots"),
+            (F.avg("slot_mean") * (DAY // QUARTER_HOUR)).alias("daily_volume"),
+        )
+    )
+
+
 def daily_peak_hours(counts: DataFrame) -> DataFrame:
     """Each sensor's busiest sixty minutes of every day, starting on a ten-minute mark."""
     step, hour, day = millis(WINDOW), millis(HOUR), millis(DAY)

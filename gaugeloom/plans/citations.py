@@ -28,6 +28,12 @@ def subset_extract(spark: SparkSession, data_dir: str, n_edges: int = jobs.SUBSE
     return jobs.extract_subset(spark, _restore_dump(spark, data_dir), output.path, n_edges)
 
 
+def dump_connectivity(spark: SparkSession, data_dir: str, first_cut: int = jobs.SUBSET_SIZE) -> DataFrame:
+    """How the graph of the archived dump knits together as more of it is read, to size a subset on evidence."""
+    output = scratch_folder(spark, "pairs").path
+    return jobs.measure_connectivity(spark, _restore_dump(spark, data_dir), output, first_cut)
+
+
 def dump_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import the whole archived dump and describe its most-cited patents."""
     return jobs.analyse_dump(spark, _restore_dump(spark, data_dir), scratch_folder(spark, "study").path)
@@ -66,11 +72,23 @@ def top_cited(spark: SparkSession, data_dir: str, k: int = TOP_PATENTS) -> DataF
 
 def neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each requested patent, what it cites and what cites it."""
-    targets = read_table(spark, data_dir, "patent_targets").select(F.col("patent_id").alias("node")).distinct()
-    lists = neighbourhoods.neighbour_lists(_edges(spark, data_dir), targets)
+    lists = neighbourhoods.neighbour_lists(_edges(spark, data_dir), _targets(spark, data_dir))
     return lists.toDF("patent", "references_out", "cited_by")
 
 
+def neighbour_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The neighbours of the requested patents as one row each, for hubs whose lists are too long for a row."""
+    rows = neighbourhoods.neighbour_rows(_edges(spark, data_dir), _targets(spark, data_dir))
+    direction = F.when(F.col("is_out"), "references_out").otherwise("cited_by")
+    return rows.select("node", direction, "other").toDF("patent", "direction", "neighbour")
+
+
+def disruption(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each patent is cited instead of its sources, as a breakthrough is, or along with them."""
+    indexed = cohesion.disruption(_edges(spark, data_dir))
+    return indexed.toDF("patent", "n_references", "n_citers", "n_continuing", "disruption")
+
+
 def second_generation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every patent's number of direct and indirect references, and of direct and indirect citers."""
     counts = neighbourhoods.two_layer_counts(_edges(spark, data_dir))
@@ -154,6 +172,10 @@ def _edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return from_citations(_citations(spark, data_dir))
 
 
+def _targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "patent_targets").select(F.col("patent_id").alias("node")).distinct()
+
+
 def _restore_dump(spark: SparkSession, data_dir: str) -> str:
     """The archived dump as a folder of text files, compressed where the name ends in ``.gz``."""
     lines = read_table(spark, data_dir, "citation_lines")

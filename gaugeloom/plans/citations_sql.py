@@ -24,6 +24,8 @@ DUMP_EDGES = f"""{WITH_PAIRS}
 SELECT DISTINCT {integer("citing")} AS src, {integer("cited")} AS dst FROM pairs
 WHERE src IS NOT NULL AND dst IS NOT NULL"""
 
+NUMBERED_IDS = f"""{WITH_PAIRS} SELECT {integer("citing")}, {integer("cited")} FROM pairs ORDER BY edge_no"""
+
 SUBSET_EXTRACT = f"""{WITH_PAIRS},
 subset AS (SELECT * FROM pairs WHERE edge_no <= 5000)
 SELECT *, (SELECT count(*) FROM (SELECT citing FROM subset UNION SELECT cited FROM subset)) AS n_patents,
@@ -56,6 +58,21 @@ SELECT patent,
        coalesce((SELECT list(citing ORDER BY citing) FROM edges WHERE cited = patent), []) AS cited_by
 FROM patents WHERE patent IN (SELECT patent_id FROM patent_targets)"""
 
+NEIGHBOUR_ROWS = f"""{WITH_GRAPH}
+SELECT * FROM (SELECT citing AS patent, 'references_out' AS direction, cited AS neighbour FROM edges
+               UNION ALL SELECT cited, 'cited_by', citing FROM edges)
+WHERE patent IN (SELECT patent_id FROM patent_targets)"""
+
+DISRUPTION = f"""{WITH_GRAPH},
+continuing AS (
+    SELECT DISTINCT a.citing, a.cited FROM others a JOIN others b ON b.citing = a.cited
+    JOIN others c ON c.citing = a.citing AND c.cited = b.cited)
+SELECT patent, (SELECT count(*) FROM others WHERE citing = patent) AS n_references, n_citers,
+       (SELECT count(*) FROM continuing WHERE cited = patent) AS n_continuing,
+       (SELECT (n_citers - 2 * count(*)) / n_citers FROM continuing WHERE cited = patent)
+           * CASE WHEN patent IN (SELECT citing FROM others) THEN 1 END AS disruption
+FROM (SELECT cited AS patent, count(*) AS n_citers FROM others GROUP BY cited)"""
+
 SECOND_GENERATION = f"""{WITH_GRAPH},
 indirect AS (
     SELECT a.citing, b.cited FROM others a JOIN others b ON b.citing = a.cited WHERE a.citing <> b.cited

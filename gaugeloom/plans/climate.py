@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import UTC, datetime, timedelta
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from gaugeloom.jobs import climate as jobs
 from gaugeloom.operators.climate import anomalies, models, rollups, series, wide
 from gaugeloom.operators.climate.rollups import ROLLUP_COLUMNS
 from gaugeloom.operators.climate.series import PROJECTIONS_END, RECORD_START, SERIES
-from gaugeloom.operators.scans import with_quantile_block
+from gaugeloom.operators.scans import quantile_cuts
 from gaugeloom.scratch import save, scratch_folder
 from gaugeloom.sources.lines import write_lines
 from gaugeloom.sources.stored_table import StoredTable
@@ -69,15 +70,19 @@ def zone_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.climate_zones(_wide_rows(spark, data_dir))
 
 
+def analogues_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each community, scenario and decade, the place whose historical climate is most like the projected one."""
+    return models.analogues(_wide_rows(spark, data_dir))
+
+
 def points_upsert(spark: SparkSession, data_dir: str, n_batches: int = 3) -> DataFrame:
     """Merge the write log, batch by batch, into a table where each point's last write stands."""
     folder = scratch_folder(spark, "upsert")
     table = jobs.sequenced_table(spark, (folder / "points").path)
-    log = _writes(spark, data_dir)
-    batches = with_quantile_block(log, log.count(), F.col("write_seq"), n_batches, "batch")
-    for batch in range(n_batches):
-        writes = batches.where(F.col("batch") == batch).drop("batch")
-        jobs.merge_writes(writes, table, (folder / "refused").path)
+    log, seq = _writes(spark, data_dir), F.col("write_seq")
+    reached = [seq >= F.lit(cut).try_cast("long") for cut in quantile_cuts(log, log.count(), seq, n_batches)]
+    for is_due, is_later in pairwise([F.lit(True), *reached, F.lit(False)]):
+        jobs.merge_writes(log.where(is_due & ~is_later), table, (folder / "refused").path)
     table.verify_unique()
     return table.read()
 

@@ -39,6 +39,17 @@ def csv_to_window_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.replay_exports(spark, _restore_exports(spark, data_dir), scratch_folder(spark, "replay").path)
 
 
+def replay_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of every archived reading on its way through the topic, resend removal and the totals."""
+    return jobs.account_for_exports(spark, _restore_exports(spark, data_dir), scratch_folder(spark, "ledger").path)
+
+
+def average_daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sensor's average weekday and weekend traffic, in which outages do not count as empty roads."""
+    archive, output = f"{data_dir}/traffic_messages.parquet", scratch_folder(spark, "report").path
+    return jobs.report_daily_traffic(spark, _restore_exports(spark, data_dir), archive, output)
+
+
 def header_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which columns serve as sensor, time and volume in each export."""
     return _exports(spark, data_dir).header_report()

@@ -170,6 +170,18 @@ SELECT hours.*, earlier.vehicle_total AS previous_total,
 FROM hours LEFT JOIN hours earlier
   ON earlier.sensor_id = hours.sensor_id AND earlier.hour_start = hours.hour_start - INTERVAL 168 HOUR"""
 
+AVERAGE_DAILY_REPORT = f"""WITH {READINGS}, {EVENTS},
+quarters AS (
+    SELECT sensor_id, time_bucket(INTERVAL 15 MINUTE, epoch_ms(event_ts_ms)) AS start, sum(volume) AS total,
+           if(isodow(start) <= 5, 'weekday', 'weekend') AS day_type
+    FROM (SELECT sensor_id, event_ts_ms, volume FROM readings
+          UNION ALL SELECT sensor_id, event_ts_ms, volume FROM events)
+    GROUP BY sensor_id, start)
+SELECT sensor_id, day_type, count(DISTINCT start::DATE) AS n_days, count(DISTINCT start::TIME)::INTEGER AS n_slots,
+       96 * sum(share) / n_slots AS daily_volume
+FROM (SELECT *, total / count(*) OVER (PARTITION BY sensor_id, day_type, start::TIME) AS share FROM quarters)
+GROUP BY sensor_id, day_type"""
+
 VOLUME_ANOMALIES = f"""WITH {EVENTS},
 compared AS (
     SELECT *, count(*) OVER peers AS n, sum(vehicle_total) OVER peers AS total,

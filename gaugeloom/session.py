@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 HOT_KEY_ROWS_SETTING = "spark.gaugeloom.hotKeyRows"
 DELIVERY_ROWS_SETTING = "spark.gaugeloom.deliveryRows"
-SMALL_FILE_SETTING = "spark.gaugeloom.smallFileBytes"
+INTAKE_BYTES_SETTING = "spark.gaugeloom.intakeBytes"
 
 _ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -105,13 +105,13 @@ def hot_key_rows(spark: SparkSession) -> int:
 
 
 def delivery_rows(spark: SparkSession) -> int:
-    """About the most rows that a replay hands to a streaming job in one batch."""
+    """About the most rows that a replay or a Kafka topic hands to a streaming job in one batch."""
     return int(spark.conf.get(DELIVERY_ROWS_SETTING, "1000000000"))
 
 
-def small_file_bytes(spark: SparkSession) -> int:
-    """The size up to which a stored table's file is rewritten by a merge rather than searched."""
-    return _to_bytes(spark.conf.get(SMALL_FILE_SETTING, "8m"))
+def intake_bytes(spark: SparkSession) -> int:
+    """About the most bytes of files that a streaming job takes from a folder in one batch."""
+    return _to_bytes(spark.conf.get(INTAKE_BYTES_SETTING, "64g"))
 
 
 def _to_bytes(size: str) -> int:

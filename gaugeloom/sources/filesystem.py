@@ -9,7 +9,7 @@ from uuid import uuid4
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
-from gaugeloom.session import prepare
+from gaugeloom.session import intake_bytes, prepare
 
 
 @dataclass(frozen=True)
@@ -85,19 +85,28 @@ class OwnFolder(Location):
     """A folder that this run named and filled itself: the only kind the library ever removes."""
 
     def remove(self, name: str | None = None) -> None:
-        """Remove the folder, or one file in it."""
+        """Remove the folder, or one entry of it."""
         target = self if name is None else self / name
         self._file_system.delete(target._hadoop_path, True)
 
+    def date_in_name_order(self) -> None:
+        """Give the files modification times a millisecond apart, so that a stream takes them as they are numbered."""
+        names = sorted(self.entries(), key=lambda name: (len(name), name))
+        finished = self._file_system.getFileStatus(self._hadoop_path).getModificationTime()
+        for moment, name in enumerate(names, finished - len(names)):
+            self._file_system.setTimes((self / name)._hadoop_path, moment, -1)
+
     def remove_at_exit(self) -> None:
         """Create the folder, and have it removed when the application ends."""
         self.make_folder()
         self._file_system.deleteOnExit(self._hadoop_path)
 
 
-def file_stream(spark: SparkSession) -> DataStreamReader:
-    """A reader that follows a folder and its subfolders.
+def file_stream(spark: SparkSession, *, bounded: bool = True) -> DataStreamReader:
+    """A reader that follows a folder and its subfolders. If ``bounded``, it takes a backlog in parts, oldest first.
 
-    By default, Spark silently skips a new file whose modification time is a week behind the newest.
+    By default, Spark silently skips a new file whose modification time is a week behind the newest. Here it
+    never does, and so keeps the name of every file that it has seen in memory.
     """
-    return prepare(spark).readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
+    reader = prepare(spark).readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
+    return reader.option("maxBytesPerTrigger", intake_bytes(spark)) if bounded else reader

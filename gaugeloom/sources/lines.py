@@ -8,6 +8,7 @@ one large file at the same time. File names must be unique within the folder and
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from urllib.parse import unquote, unquote_plus
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,30 +16,69 @@ from pyspark.sql import functions as F
 from gaugeloom.functions.text import without_byte_order_mark
 from gaugeloom.operators.joins import attach
 from gaugeloom.operators.rows import top_ranked
-from gaugeloom.scratch import save
-from gaugeloom.session import prepare
+from gaugeloom.scratch import Saved, save
+from gaugeloom.session import hot_key_rows, prepare
 from gaugeloom.sources.filesystem import file_stream
 
+_GROUP_GROWTH = 8
+
 
 def read_text(spark: SparkSession, path: str) -> DataFrame:
     """The ``line_text`` of all files under ``path``, for jobs that do not care about line order."""
-    return prepare(spark).read.text(path, recursiveFileLookup=True).select(F.col("value").alias("line_text"))
+    return _text_files(spark, path).select(F.col("value").alias("line_text"))
+
 
+def stream_text(spark: SparkSession, folder: str, *, bounded: bool = True) -> DataFrame:
+    """``file_path`` and ``line_text`` of the files that appear in ``folder``, each file within one batch.
 
-def stream_text(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_path`` and ``line_text`` of the files that appear in ``folder``."""
-    files = file_stream(spark).text(folder)
-    return files.select(F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("line_text"))
+    A ``bounded`` stream could cut a split file in two, so it refuses these.
+    """
+    path = F.col("_metadata.file_path")
+    if bounded:
+        path = F.when(path.contains("/file_name="), F.raise_error("split files need bounded=False")).otherwise(path)
+    files = file_stream(spark, bounded=bounded).text(folder)
+    return files.select(path.alias("file_path"), F.col("value").alias("line_text"))
 
 
-def first_in_file_order(spark: SparkSession, path: str, n: int, parse: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def first_in_file_order(spark: SparkSession, path: str, n: int, parse: Callable[[DataFrame], DataFrame]) -> Saved:
     """The first ``n`` rows that ``parse`` makes of the lines under ``path``, with their ``rank``.
 
-    One pass in which no line is numbered or shuffled: each task hands on its own first ``n`` rows.
+    Files are opened in order, in groups of growing size, until there are enough rows. No line is numbered
+    or shuffled: each task hands on its own first rows.
+    """
+    text, place = _text_files(spark, path), ("part", "split", "line_id")
+    waiting = sorted(("/".join(uri.split("/")[-2:]) for uri in text.inputFiles()), key=_file_order)
+    found, group_size = None, 1
+    while found is None or waiting and found.count < n:
+        group, waiting, n_before = waiting[:group_size], waiting[group_size:], found.count if found else 0
+        # Spark applies a filter on the path to its list of files, before it opens any.
+        rows = parse(_located(text.where(F.substring_index("_metadata.file_path", "/", -2).isin(group))))
+        if len(group) == 1 and group[0].endswith(".gz"):
+            # One task reads such a file from its start, so it can stop early.
+            rows = rows.limit(n - n_before)
+        named = rows.withColumn("file_name", file_name_of(F.col("part")))
+        ranked = top_ranked(named, n - n_before, "file_name", F.length("part"), *place).drop(*place)
+        if found is None:
+            found = save(ranked)
+        else:
+            earlier, found = found, save(found.rows.union(ranked.withColumn("rank", F.col("rank") + n_before)))
+            earlier.discard()
+        group_size *= _GROUP_GROWTH
+    return found
+
+
+def numbered_in_file_order(rows: DataFrame, name: str) -> DataFrame:
+    """Number some of the lines of files (``file_name``, ``line_no``) from 1. They come out in that order.
+
+    The rows are read more than once. Stretches of each file are counted, and only the counts meet in one task.
     """
-    lines = parse(_located_lines(spark, path)).withColumn("file_name", file_name_of(F.col("part")))
-    place = ("part", "split", "line_id")
-    return top_ranked(lines, n, "file_name", F.length("part"), *place).drop(*place)
+    stretch = ["file_name", "_stretch"]
+    rows = rows.withColumn("_stretch", F.floor(F.col("line_no") / hot_key_rows(rows.sparkSession)))
+    before = F.sum("count").over(Window.orderBy(*stretch)) - F.col("count")
+    offsets = rows.groupBy(*stretch).count().select(*stretch, before.alias("_before"))
+    number = F.col("_before") + F.row_number().over(Window.partitionBy(*stretch).orderBy("line_no"))
+    ordered = attach(rows, offsets, stretch).repartitionByRange(*stretch)
+    return ordered.withColumn(name, number).drop("_stretch", "_before")
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -48,7 +88,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     row per split supplies the number of lines before it.
     """
     # Saved because the generated ids hold for one scan only; it also decompresses each file once.
-    lines = save(_located_lines(spark, path)).rows
+    lines = save(_located(_text_files(spark, path))).rows
     so_far = Window.partitionBy("file_name").orderBy(F.length("part"), "part", "split")
     splits = (
         lines.groupBy("part", "split")
@@ -95,9 +135,20 @@ def file_name_of(file_path: Column) -> Column:
     return F.when(folder.startswith("file_name="), split_file).otherwise(plain_file)
 
 
-def _located_lines(spark: SparkSession, path: str) -> DataFrame:
+def _file_order(folder_and_name: str) -> tuple[str, int, str]:
+    """A sort key for the end of a path: what ``file_name_of`` makes of it, then the number of the part."""
+    folder, _, name = folder_and_name.partition("/")
+    if folder.startswith("file_name="):
+        return unquote_plus(unquote(unquote(folder.rpartition("=")[2]))), len(name), name
+    return unquote(name), 0, ""
+
+
+def _text_files(spark: SparkSession, path: str) -> DataFrame:
+    return prepare(spark).read.text(path, recursiveFileLookup=True)
+
+
+def _located(text: DataFrame) -> DataFrame:
     """Lines with the path and the split that they were read from, and an id that rises within a split."""
-    text = prepare(spark).read.text(path, recursiveFileLookup=True)
     return text.select(
         F.col("_metadata.file_path").alias("part"),
         F.col("_metadata.file_block_start").alias("split"),

@@ -1,9 +1,8 @@
-"""Parquet tables that can be merged into and that stay readable if a job stops halfway.
+"""Partitioned Parquet tables that stay readable if a job stops halfway.
 
-Plain Parquet has no ``MERGE``, and overwriting a folder destroys it before the new rows are safe. So
-a change writes new files and then publishes a numbered list of the files that now make up the table;
-until that list exists, readers see the previous state. The merging itself is ordinary unions, joins
-and aggregates. A table has one writer at a time.
+Overwriting a partition in place destroys it before the new rows are safe. So a change writes the
+partitions that it touches into a new folder, once, and then publishes a small pointer file that says
+where each partition now lies. Until then, readers see the previous state. A table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -18,16 +17,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gaugeloom.operators.joins import equi_join
-from gaugeloom.operators.rows import duplicate_keys, last_per_key, within_cover
-from gaugeloom.scratch import Saved, save, short_lived
-from gaugeloom.session import prepare, small_file_bytes
+from gaugeloom.operators.rows import duplicate_keys, last_per_key
+from gaugeloom.scratch import save, short_lived
+from gaugeloom.session import prepare
 from gaugeloom.sources.filesystem import Location, OwnFolder
 
 IS_CHANGE = "is_change"
-# A reader may fall this many changes behind a running writer before its files are freed.
-READABLE_VERSIONS = 100
-# Appending folds the small files into larger ones whenever there are more than this many.
-MOST_SMALL_FILES = 200
+
+# By table, the partition folders that this run wrote. No others are ever removed.
+_own_folders: dict[str, dict[str, OwnFolder]] = {}
 
 
 class IntegrityError(RuntimeError):
@@ -42,79 +40,88 @@ class Mark(NamedTuple):
 
 
 @dataclass(frozen=True)
-class _Version:
+class _Pointer:
+    """The table's ``folders``, each ``<change>/part=<partition>``, and the marks of its writers."""
+
     number: int = 0
-    files: dict[str, int] = field(default_factory=dict)
+    folders: list[str] = field(default_factory=list)
     marks: dict[str, int] = field(default_factory=dict)
     schema: dict | None = None
 
     def covers(self, mark: Mark | None) -> bool:
         return mark is not None and mark.writer in self.marks and self.marks[mark.writer] >= mark.position
 
+    def folders_of(self, partitions: Collection[int]) -> list[str]:
+        return [folder for folder in self.folders if int(folder.rpartition("=")[2]) in partitions]
+
 
 class StoredTable:
     """A table at ``path``; it is empty until the first change.
 
-    Large writes are laid out in ranges of ``keys``, so filters and merges that concern narrow
-    ranges of the first key, which must not be null, skip most files.
+    ``partition`` is a whole number, such as a period, that follows from the ``keys`` and is never null.
+    It must stay the same for the life of the table. Without it, the table is a single partition.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[str] = ()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        keys: Sequence[str] = (),
+        partition: Column | None = None,
+    ):
         self.spark = prepare(spark)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.keys = tuple(keys)
+        self._is_partitioned = partition is not None
+        self._partition = (F.lit(0) if partition is None else partition).alias("part")
         self._root = Location(spark, path)
-        self._known = _Version()
-        self._own_files: dict[str, OwnFolder] = {}
-        self._superseded_in: dict[str, int] = {}
+        self._own = _own_folders.setdefault((self._root / "data").path, {})
+        self._known = _Pointer()
 
     def exists(self) -> bool:
         """Whether the table has ever been changed."""
-        return self._latest().number > 0
+        return self._current().number > 0
 
     def read(self) -> DataFrame:
-        """The rows as of now; later changes do not affect the result."""
-        return self._scan(self._latest().files)
+        """The rows as of now. They stay readable until the second change from now."""
+        return self._scan(self._current().folders)
 
-    def read_around(self, spans: DataFrame) -> DataFrame:
-        """At least the rows whose first key lies in one of ``spans`` (low, high); of a large table, few others."""
-        version = self._latest()
-        rows = self._scan(version.files)
-        return rows.where(within_cover(F.col(self.keys[0]), spans)) if self._large_files(version) else rows
+    def read_beside(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the partitions that ``rows`` belong in."""
+        pointer = self._current()
+        return self._scan(pointer.folders_of(self._sizes(rows)) if self._is_partitioned else pointer.folders)
 
     def position(self, writer: str) -> int | None:
         """The last position that ``writer`` has marked."""
-        return self._latest().marks.get(writer)
+        return self._current().marks.get(writer)
 
-    def append(self, rows: DataFrame, mark: Mark | None = None) -> None:
-        """Add ``rows`` without looking at what is stored."""
-        version = self._latest()
-        if not version.covers(mark):
-            self._add(version, rows, mark)
+    def append(self, rows: DataFrame, mark: Mark | None = None) -> int:
+        """Add ``rows`` without looking at what is stored, and return their number."""
+        pointer = self._current()
+        return 0 if pointer.covers(mark) else self._commit(pointer, rows, (), mark)
 
     def replace(self, rows: DataFrame, mark: Mark | None = None) -> None:
         """Make ``rows`` the whole content."""
-        version = self._latest()
-        if not version.covers(mark):
-            self._commit(version, rows, version.files, mark)
+        pointer = self._current()
+        if not pointer.covers(mark):
+            self._commit(pointer, rows, pointer.folders, mark)
 
     @short_lived()
     def insert_missing(self, rows: DataFrame, mark: Mark | None = None) -> None:
         """Append those of ``rows``, which are unique by key, whose key is not stored yet."""
-        version = self._latest()
-        if version.covers(mark):
-            return
-        if version.files:
-            stored = self._scan(version.files).select(*self.keys)
-            if self._large_files(version):
-                staged = save(rows)
-                rows, stored = staged.rows, self._with_same_keys(stored, staged)
-            rows = equi_join(rows, stored, self.keys, "left_anti", nulls_match=True)
-        self._add(version, rows, mark)
-
-    def upsert(self, rows: DataFrame, mark: Mark | None = None) -> None:
-        """Store ``rows``, which are unique by key, in place of stored rows with the same key."""
-        self._merge_unique(rows, lambda both: last_per_key(both, self.keys, IS_CHANGE), mark)
+        pointer = self._current()
+        if pointer.folders and not pointer.covers(mark):
+            offered = save(rows)
+            stored = self.read_beside(offered.rows).select(*self.keys)
+            if offered.fits_broadcast:
+                stored = equi_join(stored, F.broadcast(offered.rows), self.keys, "left_semi", nulls_match=True)
+            rows = equi_join(offered.rows, stored, self.keys, "left_anti", nulls_match=True)
+        self.append(rows, mark)
+
+    def upsert(self, rows: DataFrame, mark: Mark | None = None) -> int:
+        """Store ``rows``, which are unique by key, in place of stored rows with the same key; return their number."""
+        return self._merge_unique(rows, lambda both: last_per_key(both, self.keys, IS_CHANGE), mark)
 
     def accumulate(self, rows: DataFrame, mark: Mark | None = None) -> None:
         """Add the values of ``rows``, which are unique by key, to those stored under the same key."""
@@ -127,49 +134,41 @@ class StoredTable:
         changes: DataFrame,
         resolve: Callable[[DataFrame], DataFrame],
         mark: Mark | None = None,
-        affected: Callable[[DataFrame, Saved], DataFrame] | None = None,
-    ) -> None:
-        """Rewrite the files that ``changes`` affect: by default, those that share a key with them.
-
-        ``resolve`` gets the rows of these files together with the changes, told apart by the column
-        ``is_change``, and returns what to store instead. ``affected`` picks from the stored rows those
-        that the changes concern. Small files are always taken along, which spares searching them and
-        keeps their number down.
+        affected: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
+    ) -> int:
+        """Rewrite the partitions that ``changes`` belong in, and return the number of changes.
+
+        ``resolve`` gets the rows of these partitions together with the changes, told apart by the column
+        ``is_change``, and returns what to store instead. ``affected`` picks from the stored rows any
+        further ones that the changes concern; their partitions are rewritten too.
         """
-        version = self._latest()
-        if version.covers(mark):
-            return
-        changes = self._conformed(changes)
-        large = self._large_files(version)
-        rewritten = set(version.files) - large
-        if large:
-            staged = save(changes)
-            changes, stored = staged.rows, self._scan(large).select("*", _file_of_row())
-            rewritten |= _files_holding((affected or self._with_same_keys)(stored, staged))
-        both = changes.withColumn(IS_CHANGE, F.lit(True))
-        if rewritten:
-            both = both.union(self._scan(rewritten).withColumn(IS_CHANGE, F.lit(False)))
-        self._commit(version, resolve(both), rewritten, mark)
+        pointer = self._current()
+        if pointer.covers(mark):
+            return 0
+        changes = self._conformed(changes).persist()
+        try:
+            sizes = self._sizes(changes)
+            further = self._sizes(affected(self.read(), changes)) if affected and pointer.folders else {}
+            rewritten = pointer.folders_of(sizes | further)
+            stored = self._scan(rewritten).withColumn(IS_CHANGE, F.lit(False))
+            self._commit(pointer, resolve(changes.withColumn(IS_CHANGE, F.lit(True)).union(stored)), rewritten, mark)
+            return sum(sizes.values())
+        finally:
+            changes.unpersist()
 
     def delete(self, condition: Column) -> None:
-        """Take out the rows that meet ``condition``, rewriting only the files that hold one."""
-        version = self._latest()
-        if not version.files:
-            return
-        affected = _files_holding(self._scan(version.files).where(condition).select(_file_of_row()))
-        if affected:
-            self._commit(version, self._scan(affected).where(~condition.eqNullSafe(True)), affected, None)
-
-    def vacuum(self, keep_versions: int = 0) -> None:
-        """Remove the superseded files that this object wrote; ``keep_versions`` earlier states stay readable."""
-        oldest_kept = self._known.number - keep_versions
-        self._remove_own([file for file, number in self._superseded_in.items() if number <= oldest_kept])
-
-    def unused_files(self) -> list[str]:
-        """Data files that are no part of the table. Those of earlier runs are for the storage's owner to expire."""
-        data, current = self._root / "data", self._latest().files
-        on_disk = (f"{folder}/{name}" for folder in data.entries() for name in (data / folder).entries())
-        return [(data / file).path for file in on_disk if file not in current]
+        """Take out the rows that meet ``condition``, rewriting only the partitions that hold one."""
+        pointer = self._current()
+        rewritten = pointer.folders_of(self._sizes(self.read().where(condition)))
+        if rewritten:
+            self._commit(pointer, self._scan(rewritten).where(~condition.eqNullSafe(True)), rewritten, None)
+
+    def free_unused(self) -> list[str]:
+        """Remove the superseded partitions that this run wrote, and return the paths of those of earlier runs."""
+        data, current = self._root / "data", set(self._current().folders)
+        self._remove_own_except(current)
+        on_disk = (f"{change}/{partition}" for change in data.entries() for partition in (data / change).entries())
+        return [(data / folder).path for folder in on_disk if "/part=" in folder and folder not in current]
 
     def verify_unique(self) -> None:
         """Raise ``IntegrityError`` if a key is stored twice."""
@@ -177,76 +176,52 @@ class StoredTable:
         if repeated is not None:
             raise IntegrityError(f"{self._root.path} holds a key more than once: {repeated}")
 
-    def _latest(self) -> _Version:
-        self._known = _newest_version(self._root, self._known)
+    def _current(self) -> _Pointer:
+        self._known = _newest_pointer(self._root, self._known)
         return self._known
 
-    def _scan(self, files: Collection[str]) -> DataFrame:
-        if not files:
+    def _scan(self, folders: Collection[str]) -> DataFrame:
+        if not folders:
             nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in self.schema)
             return self.spark.range(1).select(*nulls).limit(0)
-        paths = ((self._root / "data" / file).path for file in sorted(files))
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        paths = ((self._root / "data" / folder).path for folder in folders)
+        return self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
         return rows.select(*self.schema.names).to(self.schema.toNullable())
 
-    def _large_files(self, version: _Version) -> set[str]:
-        limit = small_file_bytes(self.spark)
-        return {file for file, size in version.files.items() if size > limit}
-
-    def _with_same_keys(self, stored: DataFrame, staged: Saved) -> DataFrame:
-        first_key = F.col(self.keys[0])
-        nearby = stored.where(within_cover(first_key, staged.rows.select(first_key, first_key)))
-        keys = staged.rows.select(*self.keys).distinct().hint("broadcast" if staged.fits_broadcast else "merge")
-        return equi_join(nearby, keys, self.keys, "left_semi", nulls_match=True)
+    def _sizes(self, rows: DataFrame) -> dict[int, int]:
+        """The number of ``rows`` in each partition."""
+        return dict(rows.groupBy(self._partition).count().collect())
 
-    def _add(self, base: _Version, rows: DataFrame, mark: Mark | None) -> None:
-        small = set(base.files) - self._large_files(base)
-        if len(small) > MOST_SMALL_FILES:
-            self._commit(base, self._conformed(rows).union(self._scan(small)).hint("rebalance"), small, mark)
-        else:
-            self._commit(base, rows, (), mark)
+    def _merge_unique(self, rows: DataFrame, resolve: Callable[[DataFrame], DataFrame], mark: Mark | None) -> int:
+        return self.merge(rows, resolve, mark) if self._current().folders else self.append(rows, mark)
 
-    def _commit(self, base: _Version, rows: DataFrame, dropped: Collection[str], mark: Mark | None) -> None:
+    def _commit(self, base: _Pointer, rows: DataFrame, replaced: Collection[str], mark: Mark | None) -> int:
         number = base.number + 1
-        written = self._write(self._conformed(rows), number)
-        if self.keys and sum(written.values()) > 16 * small_file_bytes(self.spark):
-            # Finding the ranges takes a pass of its own, which written rows spare the costly input.
-            in_ranges = self._scan(written).repartitionByRange(*self.keys).sortWithinPartitions(self.keys[0])
-            unordered, written = written, self._write(in_ranges, number)
-            self._remove_own(unordered)
-
-        kept = {file: size for file, size in base.files.items() if file not in dropped}
-        marks = base.marks | dict([mark] if mark else [])
-        version = _Version(number, kept | written, marks, self.schema.jsonValue())
-        _version_file(self._root, number).create_text(json.dumps(asdict(version)))
-        self._known = version
-        self._superseded_in |= {file: number for file in dropped if file in self._own_files}
-        self.vacuum(READABLE_VERSIONS)
-
-    def _write(self, rows: DataFrame, number: int) -> dict[str, int]:
-        """Write data files for version ``number`` and return their sizes."""
-        folder = (self._root / "data").fresh_folder(f"{number:08d}")
-        observation = Observation()
-        rows.observe(observation, F.count("*").alias("n_rows")).write.parquet(folder.path)
-        if not observation.get["n_rows"]:
-            folder.remove()
-            return {}
-        sizes = {f"{folder.name}/{name}": size for name, size in folder.entries().items()}
-        self._own_files |= dict.fromkeys(sizes, folder)
-        return sizes
-
-    def _remove_own(self, files: Collection[str]) -> None:
-        for file in files:
-            self._own_files.pop(file).remove(file.partition("/")[2])
-            self._superseded_in.pop(file, None)
-
-    def _merge_unique(self, rows: DataFrame, resolve: Callable[[DataFrame], DataFrame], mark: Mark | None) -> None:
-        if self._latest().files:
-            self.merge(rows, resolve, mark)
+        change, observation = (self._root / "data").fresh_folder(f"{number:08d}"), Observation()
+        if self._is_partitioned:
+            gathered = self._conformed(rows).select("*", self._partition).hint("rebalance", "part")
+            gathered.observe(observation, F.count("*").alias("n_rows")).write.partitionBy("part").parquet(change.path)
         else:
-            self.append(rows, mark)
+            counted = self._conformed(rows).observe(observation, F.count("*").alias("n_rows"))
+            counted.write.parquet((change / "part=0").path)
+        n_rows = observation.get["n_rows"]
+        if not n_rows:
+            change.remove()
+        written = {f"{change.name}/{partition}": change for partition in change.entries()}
+        self._own |= written
+
+        folders = sorted(set(base.folders).difference(replaced).union(written))
+        pointer = _Pointer(number, folders, base.marks | dict([mark] if mark else []), self.schema.jsonValue())
+        _pointer_file(self._root, number).create_text(json.dumps(asdict(pointer)))
+        self._known = pointer
+        self._remove_own_except({*base.folders, *folders})
+        return n_rows
+
+    def _remove_own_except(self, needed: set[str]) -> None:
+        for folder in self._own.keys() - needed:
+            self._own.pop(folder).remove(folder.partition("/")[2])
 
 
 def store_result(rows: DataFrame, path: str) -> DataFrame:
@@ -258,31 +233,22 @@ def store_result(rows: DataFrame, path: str) -> DataFrame:
 
 def read_stored(spark: SparkSession, path: str) -> DataFrame:
     """The current rows of any stored table."""
-    schema = _newest_version(Location(spark, path), _Version()).schema
+    schema = _newest_pointer(Location(spark, path), _Pointer()).schema
     if schema is None:
         raise FileNotFoundError(f"no stored table at {path}")
     return StoredTable(spark, path, StructType.fromJson(schema)).read()
 
 
-def _version_file(root: Location, number: int) -> Location:
-    return root / "versions" / f"{number:012d}.json"
+def _pointer_file(root: Location, number: int) -> Location:
+    return root / "pointers" / f"{number:012d}.json"
 
 
-def _newest_version(root: Location, known: _Version) -> _Version:
+def _newest_pointer(root: Location, known: _Pointer) -> _Pointer:
     """Numbers have no gaps, so the newest is found in a few probes however many there are."""
     number, stride = known.number, 1
     while stride:
-        if _version_file(root, number + stride).exists():
+        if _pointer_file(root, number + stride).exists():
             number, stride = number + stride, 2 * stride
         else:
             stride //= 2
-    return known if number == known.number else _Version(**json.loads(_version_file(root, number).read_text()))
-
-
-def _file_of_row() -> Column:
-    return F.substring_index("_metadata.file_path", "/", -2).alias("_file")
-
-
-def _files_holding(rows: DataFrame) -> set[str]:
-    """A subset of the table's file list, so no larger than what Spark holds to plan a scan."""
-    return {row["_file"] for row in rows.select("_file").distinct().collect()}
+    return known if number == known.number else _Pointer(**json.loads(_pointer_file(root, number).read_text()))

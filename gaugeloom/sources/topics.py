@@ -1,7 +1,7 @@
 """Keyed message topics, on a Kafka cluster or as a folder of Parquet files.
 
 Both kinds deliver ``arrival_seq``, ``topic_partition``, ``msg_key``, ``msg_value`` and
-``arrived_at``. ``arrival_seq``, an order across partitions, exists only in recorded topics.
+``arrived_at``. ``arrival_seq``, an order across partitions, exists only in folders.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeloom.session import prepare
+from gaugeloom.session import delivery_rows, prepare
 from gaugeloom.sources.filesystem import Location
 from gaugeloom.sources.tables import SCHEMAS, stream_as
 
@@ -25,12 +25,19 @@ class FolderTopic:
     folder: str
 
     def publish(self, messages: DataFrame) -> None:
-        """Add ``messages`` to the topic as one batch."""
+        """Add ``messages`` to the topic as one batch. Subscribers get them in the order of their partitions."""
         topic = Location(messages.sparkSession, self.folder)
         draft = topic.fresh_folder("_draft")
         messages.write.parquet(draft.path)
+        draft.date_in_name_order()
         draft.move_to(topic.fresh_folder("batch"))
 
+    def last_arrival(self, spark: SparkSession) -> tuple[int, int]:
+        """The greatest ``arrival_seq`` so far, and the latest arrival in epoch microseconds; 0 if there is none."""
+        if not Location(spark, self.folder).entries():
+            return 0, 0
+        return tuple(self.read(spark).agg(F.max("arrival_seq"), F.max(F.unix_micros("arrived_at"))).fillna(0).first())
+
     def subscribe(self, spark: SparkSession) -> DataFrame:
         """A stream of the messages, from the earliest."""
         Location(spark, self.folder).make_folder()
@@ -56,8 +63,8 @@ class KafkaTopic:
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
         """A stream of the messages, from the earliest."""
-        options = {"kafka.bootstrap.servers": self.servers, "subscribe": self.name}
-        reader = prepare(spark).readStream.format("kafka").options(**options, startingOffsets="earliest")
+        options = {"kafka.bootstrap.servers": self.servers, "subscribe": self.name, "startingOffsets": "earliest"}
+        reader = prepare(spark).readStream.format("kafka").options(**options, maxOffsetsPerTrigger=delivery_rows(spark))
         return self.from_records(reader.load())
 
     @staticmethod

@@ -6,7 +6,7 @@ import json
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from gaugeloom.scratch import short_lived
@@ -48,7 +48,7 @@ class TableJob(StreamJob):
     """A job whose state is kept in stored tables.
 
     These jobs accept data however late it comes, so no watermark could ever clear a state store. In
-    tables, the state costs no executor memory and a batch rewrites only the files that it touches.
+    tables, the state costs no executor memory and a batch rewrites only the partitions it touches.
     Spark repeats the last batch after a failure; changes made under the batch's mark count once. A
     job with several tables changes each only after all those that are computed from its old content.
     """
@@ -57,9 +57,9 @@ class TableJob(StreamJob):
     def apply(self, batch: DataFrame, mark: Mark) -> None:
         """Bring the tables up to date with one micro-batch."""
 
-    def table(self, name: str, schema: str, keys: Sequence[str] = ()) -> StoredTable:
+    def table(self, name: str, schema: str, keys: Sequence[str] = (), partition: Column | None = None) -> StoredTable:
         """A table in the job's folder."""
-        return StoredTable(self.spark, (self.folder / name).path, schema, keys)
+        return StoredTable(self.spark, (self.folder / name).path, schema, keys, partition)
 
     def writers(self, stream: DataFrame) -> list[DataStreamWriter]:
         checkpoint = self.folder / "checkpoint"

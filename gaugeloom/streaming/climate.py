@@ -41,7 +41,7 @@ class HourlyRollups(TableJob):
         if not touched.count:
             return
         keep_last_writes(writes, self.points, mark)
-        nearby = self.points.read_around(touched.rows.select(F.col("hour_end") - HOUR, "hour_end"))
+        nearby = self.points.read_beside(touched.rows.select((F.col("hour_end") - HOUR).alias("point_time")))
         affected = attach(nearby.select("*", hour_end), touched, [*SERIES, "hour_end"], "left_semi", nulls_match=True)
         self.downsampled.upsert(rollups.as_rollup(rollups.window_means(affected), rollups.HOURLY_TAG), mark)
 

@@ -4,33 +4,37 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from gaugeloom.jobs.citations import CitationGraph
 from gaugeloom.jobs.web import TOP_DESTINATIONS
 from gaugeloom.operators.graph.degrees import hubs
 from gaugeloom.operators.graph.edge_lists import links
+from gaugeloom.operators.joins import attach
 from gaugeloom.operators.scans import scan, sum_before
 from gaugeloom.scratch import save
 from gaugeloom.sources.lines import file_name_of
-from gaugeloom.sources.stored_table import Mark, StoredTable
+from gaugeloom.sources.stored_table import Mark
 from gaugeloom.streaming.base import TableJob
 
 
 class InDegrees(TableJob):
     """Keeps in-degrees and the top destinations current; takes the stream of ``stream_text``.
 
-    A file must appear in the folder whole, split files included. It then falls into one batch, so the
-    number of files that link to a page simply adds up and no old file is read again.
+    A file falls into one batch, so the number of files that link to a page simply adds up and no old file
+    is read again. Any batch links to pages all over the table, so it only appends its own counts, which
+    are summed on reading and, every ``batches_per_fold`` batches, in storage. Degrees never fall, so the
+    new top list comes from the old one and the pages of the batch.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, k: int = TOP_DESTINATIONS):
+    def __init__(self, spark: SparkSession, folder: str, k: int = TOP_DESTINATIONS, batches_per_fold: int = 100):
         super().__init__(spark, folder)
-        self.k = k
-        self.degrees = self.table("degrees", "dst bigint, in_degree bigint, n_files bigint", ["dst"])
+        self.k, self.batches_per_fold = k, batches_per_fold
+        self.counts = self.table("counts", "dst bigint, in_degree bigint, n_files bigint", ["dst"])
         self.top = self.table("top", "dst bigint, in_degree bigint, rank int")
 
     def apply(self, batch: DataFrame, mark: Mark) -> None:
-        added = (
+        added = save(
             links(batch)
             .groupBy("dst", "file_path")
             .agg(F.count("*").alias("n_links"))
@@ -40,50 +44,72 @@ class InDegrees(TableJob):
                 F.count_distinct(file_name_of(F.col("file_path"))).alias("n_files"),
             )
         )
-        self.degrees.accumulate(added, mark)
-        self.top.replace(hubs(self.degrees.read(), self.k), mark)
+        is_fold_due = (mark.position + 1) % self.batches_per_fold == 0
+        (self.counts.accumulate if is_fold_due else self.counts.append)(added.rows, mark)
+        contenders = added.rows.select("dst").union(self.top.read().select("dst"))
+        self.top.replace(hubs(_summed(attach(self.counts.read(), contenders, ["dst"], "left_semi")), self.k), mark)
 
     def result(self) -> DataFrame:
-        return self.degrees.read()
+        return _summed(self.counts.read())
 
 
 class CitationDeliveries(TableJob):
     """Merges numbered deliveries of citation rows into a stored graph and logs what each one added.
 
-    Deliveries arrive whole and in order, any number per batch. The log's figures are counted from the
-    stored tables, so log and graph agree after a stop at any point, and after a repeated delivery.
+    Deliveries arrive in order, as files that may fall into several batches. A delivery's rows in one file
+    are a *part*, known by the sum of their hashes. The log adds up the distinct parts, so nothing changes if
+    files arrive again, or a whole delivery at once in other files. Its other figures are counted from the
+    stored graph, so that both agree after a stop at any point.
     """
 
-    _COUNTS = ("n_rows", "n_rejected", "new_citations", "new_patents")
+    _PART = ("load_no", "digest", "n_rows", "n_rejected")
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.graph = CitationGraph(spark, (self.folder / "graph").path)
-        counts = ", ".join(f"{name} bigint" for name in self._COUNTS)
-        self.log = self.table("log", f"load_no int, {counts}", ["load_no"])
+        sizes = "n_rows bigint, n_rejected bigint"
+        self.parts = self.table("parts", f"load_no int, digest decimal(38, 0), {sizes}, n_copies bigint", self._PART)
+        self.log = self.table("log", f"load_no int, {sizes}, new_citations bigint, new_patents bigint", ["load_no"])
+
+    def writers(self, stream: DataFrame) -> list[DataStreamWriter]:
+        return super().writers(stream.withColumn("file_path", F.col("_metadata.file_path")))
 
     def apply(self, batch: DataFrame, mark: Mark) -> None:
-        is_rejected = F.col("citing").isNull() | F.col("cited").isNull()
-        loads = save(
-            batch.groupBy("load_no").agg(F.count("*").alias("n_rows"), F.count_if(is_rejected).alias("n_rejected")),
-            first=F.min("load_no"),
-        )
-        self.graph.merge(batch, mark)
+        arrived = save(self._parts_of(batch), first=F.min("load_no"))
+        is_recent = F.col("load_no") >= F.lit(arrived.facts["first"])
+        self.graph.merge(batch.drop("file_path"), mark)
 
-        def created(table: StoredTable, name: str) -> DataFrame:
-            recent = table.read().where(F.col("load_no") >= F.lit(loads.facts["first"]))
-            return recent.groupBy("load_no").agg(F.count("*").alias(name))
+        replayed = self._deliveries(arrived.rows).intersect(self._deliveries(self.parts.read().where(is_recent)))
+        most_copies = F.max("n_copies").alias("n_copies")
+        fresh = arrived.rows.join(replayed, "load_no", "left_anti")
+        self.parts.merge(fresh, lambda both: both.groupBy(*self._PART).agg(most_copies), mark)
 
-        entries = (
-            loads.rows.unionByName(created(self.graph.citations, "new_citations"), allowMissingColumns=True)
-            .unionByName(created(self.graph.patents, "new_patents"), allowMissingColumns=True)
-            .fillna(0)
-        )
-        highest = [F.max(name).alias(name) for name in self._COUNTS]
-        self.log.merge(entries, lambda both: both.groupBy("load_no").agg(*highest), mark)
+        entries = self._deliveries(self.parts.read().where(is_recent))
+        for table, name in ((self.graph.citations, "new_citations"), (self.graph.patents, "new_patents")):
+            created = table.read().where(is_recent).groupBy("load_no").agg(F.count("*").alias(name))
+            entries = entries.join(created, "load_no", "left").fillna(0, [name])
+        self.log.upsert(entries, mark)
 
     def result(self) -> DataFrame:
         """The log, with the size of the graph after each delivery."""
         totals = {"total_citations": F.col("new_citations"), "total_patents": F.col("new_patents")}
         before = scan(self.log.read(), F.col("load_no"), **{name: sum_before(new) for name, new in totals.items()})
         return before.withColumns({name: F.col(name) + new for name, new in totals.items()})
+
+    def _parts_of(self, batch: DataFrame) -> DataFrame:
+        digest = F.xxhash64("citing", "cited", F.isnull("citing")).cast("decimal(28, 0)")
+        n_rejected = F.count_if(F.isnull("citing") | F.isnull("cited"))
+        return (
+            batch.groupBy("load_no", "file_path")
+            .agg(F.sum(digest).alias("digest"), F.count("*").alias("n_rows"), n_rejected.alias("n_rejected"))
+            .groupBy(*self._PART)
+            .agg(F.count("*").alias("n_copies"))
+        )
+
+    def _deliveries(self, parts: DataFrame) -> DataFrame:
+        sums = (F.sum(F.col(name) * F.col("n_copies")).alias(name) for name in self._PART[1:])
+        return parts.groupBy("load_no").agg(*sums)
+
+
+def _summed(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("dst").agg(F.sum("in_degree").alias("in_degree"), F.sum("n_files").alias("n_files"))

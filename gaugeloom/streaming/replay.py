@@ -2,7 +2,8 @@
 
 The rows are cut into deliveries and written to a queue in one pass. Deliveries are then moved, one
 at a time, into the folder that the job follows, and the job is run to catch up with each. Both the
-queue and the moves are atomic, so an interrupted replay can be started again as it is.
+queue and the moves are atomic, so an interrupted replay can be started again as it is. A delivery is
+bounded in size and has no inner order, so it is always taken as one batch.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ def replay(rows: DataFrame, order: Column, job: StreamJob, deliveries: int | Non
     def write(folder: str) -> None:
         _with_delivery(rows, order, deliveries).write.partitionBy("delivery").parquet(folder)
 
-    return _deliver(write, lambda folder: file_stream(job.spark).schema(rows.schema).parquet(folder), job)
+    return _deliver(write, lambda inbox: file_stream(job.spark, bounded=False).schema(rows.schema).parquet(inbox), job)
 
 
 def replay_files(lines: DataFrame, job: StreamJob, deliveries: int | None = None) -> DataFrame:
@@ -39,7 +40,7 @@ def replay_files(lines: DataFrame, job: StreamJob, deliveries: int | None = None
     def write(folder: str) -> None:
         write_lines(_with_delivery(lines, F.xxhash64("file_name"), deliveries), folder, subfolders=["delivery"])
 
-    return _deliver(write, lambda folder: stream_text(job.spark, folder), job)
+    return _deliver(write, lambda inbox: stream_text(job.spark, inbox, bounded=False), job)
 
 
 def _with_delivery(rows: DataFrame, order: Column, deliveries: int | None) -> DataFrame:

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from gaugeloom.functions.times import HOUR, millis
+from gaugeloom.functions.times import DAY, HOUR, millis
 from gaugeloom.operators.joins import attach
 from gaugeloom.operators.traffic import windows
-from gaugeloom.operators.traffic.messages import EVENT, EVENT_COLUMNS, LIVE_TIMES, QUARANTINE, events, outcomes
+from gaugeloom.operators.traffic.messages import EVENT_COLUMNS, LIVE_TIMES, QUARANTINE, decode, events
 from gaugeloom.operators.traffic.partitions import (
     IDLE_AFTER,
     Progress,
@@ -19,7 +19,7 @@ from gaugeloom.operators.traffic.partitions import (
     with_slowest_partition_mark,
 )
 from gaugeloom.operators.traffic.windows import DISORDER, SESSION_GAP, WINDOW
-from gaugeloom.scratch import Saved, save
+from gaugeloom.scratch import save
 from gaugeloom.sources.stored_table import Mark
 from gaugeloom.sources.tables import SCHEMAS
 from gaugeloom.streaming.base import StreamJob, TableJob
@@ -27,6 +27,9 @@ from gaugeloom.streaming.base import StreamJob, TableJob
 _WINDOW_SCHEMA = "sensor_id string, window_start_ms bigint, window_end_ms bigint"
 _TOTALS_SCHEMA = f"{_WINDOW_SCHEMA}, n_events bigint, vehicle_total bigint"
 _TOTALS_KEY = ("window_start_ms", "window_end_ms", "sensor_id")
+_REPORT_SCHEMA = f"{_WINDOW_SCHEMA}, vehicle_total bigint, report_line string"
+_CLOSED = "closed"
+_ARRIVAL = ("arrival_seq", "topic_partition", "arrived_at")
 _PROGRESS_SCHEMA = "topic_partition int, front_ms bigint, arrived_us bigint, mark_ms bigint"
 
 
@@ -34,8 +37,8 @@ class WindowTotals(StreamJob):
     """The live job: each sensor's total per window, written once, when the window closes.
 
     A window closes when any sensor's event time is ``disorder`` past its end; events for a window
-    that has been written are dropped. The topic is read and parsed once, by a first stage that sorts
-    it into typed events and a quarantine. The second stage totals the events.
+    that has been written are dropped. One query decodes and totals the messages, and stores only the
+    closed windows and the messages that it cannot decode. The console shows what has been stored.
     """
 
     def __init__(
@@ -50,7 +53,7 @@ class WindowTotals(StreamJob):
     ):
         super().__init__(spark, folder)
         self.length, self.disorder, self.valid_times, self.console = length, disorder, valid_times, console
-        self._decoded = self.folder / "decoded"
+        self._output = self.folder / "output"
 
     def closed_windows(self, event_stream: DataFrame) -> DataFrame:
         """The stream of closed windows. Its state is one partial sum per sensor and open window."""
@@ -71,37 +74,38 @@ class WindowTotals(StreamJob):
         )
 
     def writers(self, stream: DataFrame) -> list[DataStreamWriter]:
-        self._decoded.make_folder()
-        decoded = outcomes(stream, self.valid_times)
-        stored = self.spark.readStream.schema(decoded.schema).parquet(self._decoded.path)
-        closed = self.closed_windows(stored.where(F.col("outcome") == EVENT).select(*EVENT_COLUMNS))
-        writers = {
-            "decoded": decoded.writeStream.partitionBy("outcome").format("parquet").option("path", self._decoded.path),
-            "totals": closed.writeStream.format("parquet").option("path", (self.folder / "totals").path),
-        }
+        closed = self.closed_windows(events(stream, valid_times=self.valid_times)).withColumn("kind", F.lit(_CLOSED))
+        rejected = decode(stream, valid_times=self.valid_times).where(F.col("reject_reason").isNotNull())
+        set_aside = rejected.drop(*EVENT_COLUMNS).withColumn("kind", F.lit(QUARANTINE))
+        both = closed.unionByName(set_aside, allowMissingColumns=True)
+        writers = {"totals": both.writeStream.partitionBy("kind").format("parquet").option("path", self._output.path)}
         if self.console:
-            writers["console"] = closed.select("report_line").writeStream.format("console").option("truncate", False)
+            self._output.make_folder()
+            stored = self.spark.readStream.schema("report_line string, kind string").parquet(self._output.path)
+            writers["console"] = stored.where(F.col("kind") == _CLOSED).writeStream.foreachBatch(_print_lines)
         return [
             writer.outputMode("append").option("checkpointLocation", (self.folder / "checkpoint" / name).path)
             for name, writer in writers.items()
         ]
 
     def result(self) -> DataFrame:
-        schema = f"{_WINDOW_SCHEMA}, vehicle_total bigint, report_line string"
-        return self.spark.read.schema(schema).parquet((self.folder / "totals").path)
+        return self._stored(_CLOSED, _REPORT_SCHEMA)
 
     def quarantine(self) -> DataFrame:
         """The messages that could not be decoded, unchanged and with their ``reject_reason``."""
-        schema = f"{SCHEMAS['traffic_messages']}, reject_reason string, outcome string"
-        decoded = self.spark.read.schema(schema).parquet(self._decoded.path)
-        return decoded.where(F.col("outcome") == QUARANTINE).drop("outcome")
+        return self._stored(QUARANTINE, f"{SCHEMAS['traffic_messages']}, reject_reason string")
+
+    def _stored(self, kind: str, schema: str) -> DataFrame:
+        rows = self.spark.read.schema(f"{schema}, kind string").parquet(self._output.path)
+        return rows.where(F.col("kind") == kind).drop("kind")
 
 
 class PartitionAwareTotals(TableJob):
     """Window totals that wait for the slowest topic partition, unless it has fallen idle.
 
     Spark's own watermark follows the fastest partition and moves once per batch. This one moves with
-    every event, in the order of ``arrival_seq``, so it needs a recorded topic.
+    every event, in the order of ``arrival_seq``, so it needs a recorded topic or one published to a folder.
+    The events that it drops are kept in the table ``late``.
     """
 
     def __init__(
@@ -111,16 +115,19 @@ class PartitionAwareTotals(TableJob):
         length: timedelta = WINDOW,
         disorder: timedelta = DISORDER,
         idle_after: timedelta = IDLE_AFTER,
+        *,
+        valid_times: range = LIVE_TIMES,
     ):
         super().__init__(spark, folder)
-        self.length, self.disorder, self.idle_after = length, disorder, idle_after
+        self.length, self.disorder, self.idle_after, self.valid_times = length, disorder, idle_after, valid_times
+        self.late = self.table("late", "arrival_seq bigint, sensor_id string, event_ts_ms bigint, volume int")
         self.closed = self.table("closed", _TOTALS_SCHEMA)
         self.open = self.table("open", _TOTALS_SCHEMA)
         self.progress = self.table("progress", _PROGRESS_SCHEMA)
 
     def apply(self, batch: DataFrame, mark: Mark) -> None:
         arrivals = save(
-            events(batch).select("arrival_seq", "topic_partition", "arrived_at", *EVENT_COLUMNS),
+            events(batch, valid_times=self.valid_times).select(*_ARRIVAL, *EVENT_COLUMNS),
             n_in_order=F.count("arrival_seq"),
         )
         if arrivals.facts["n_in_order"] < arrivals.count:
@@ -133,8 +140,10 @@ class PartitionAwareTotals(TableJob):
         marked, watermark = with_slowest_partition_mark(arrivals, before, watermark, self.disorder, self.idle_after)
 
         is_open = F.col("mark_ms").isNull() | (F.col("window_end_ms") > F.col("mark_ms"))
-        kept = windows.with_window(marked, self.length).where(is_open)
-        totals = save(windows.added_up(windows.window_totals(kept, self.length).union(self.open.read()))).rows
+        placed = windows.with_window(marked, self.length)
+        self.late.append(placed.where(~is_open), mark)
+        added = windows.window_totals(placed.where(is_open), self.length)
+        totals = save(windows.added_up(added.union(self.open.read()))).rows
         self.closed.append(totals.where(F.col("window_end_ms") <= watermark), mark)
         self.open.replace(totals.where(F.col("window_end_ms") > watermark), mark)
         after = {partition: progress.followed_by(reached.get(partition)) for partition, progress in before.items()}
@@ -160,7 +169,7 @@ class CorrectedTotals(TableJob):
     def __init__(self, spark: SparkSession, folder: str, length: timedelta = WINDOW):
         super().__init__(spark, folder)
         self.length = length
-        self.totals = self.table("totals", _TOTALS_SCHEMA, _TOTALS_KEY)
+        self.totals = self.table("totals", _TOTALS_SCHEMA, _TOTALS_KEY, _day("window_start_ms"))
 
     def apply(self, batch: DataFrame, mark: Mark) -> None:
         self.totals.accumulate(windows.window_totals(events(batch), self.length), mark)
@@ -175,7 +184,7 @@ class SlidingTotals(TableJob):
     def __init__(self, spark: SparkSession, folder: str, length: timedelta = HOUR, step: timedelta = WINDOW):
         super().__init__(spark, folder)
         self.length, self.step = length, step
-        self.totals = self.table("totals", _TOTALS_SCHEMA, _TOTALS_KEY)
+        self.totals = self.table("totals", _TOTALS_SCHEMA, _TOTALS_KEY, _day("window_start_ms"))
 
     def apply(self, batch: DataFrame, mark: Mark) -> None:
         self.totals.accumulate(windows.sliding_totals(events(batch), self.length, self.step), mark)
@@ -187,35 +196,69 @@ class SlidingTotals(TableJob):
 class FirstCopies(TableJob):
     """Keeps the first of all messages with the same text, however much later the others come.
 
-    Texts are compared by SHA-256. Copies share their event time, so the table is laid out by it and
-    a batch looks only at the files that cover its own times.
+    Texts are compared by SHA-256. Copies share their event time, so the table is partitioned by its
+    day, and a batch looks only at its own days.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, *, valid_times: range = LIVE_TIMES):
         super().__init__(spark, folder)
+        self.valid_times = valid_times
         schema = "arrival_seq bigint, sensor_id string, event_ts_ms bigint, volume int, digest binary"
-        self.clean = self.table("clean", schema, ("event_ts_ms", "digest"))
+        self.clean = self.table("clean", schema, ("event_ts_ms", "digest"), _day("event_ts_ms"))
 
     def apply(self, batch: DataFrame, mark: Mark) -> None:
         digest = F.unhex(F.sha2("msg_value", 256)).alias("digest")
-        copies = events(batch).groupBy("event_ts_ms", digest, "sensor_id", "volume")
+        copies = events(batch, valid_times=self.valid_times).groupBy("event_ts_ms", digest, "sensor_id", "volume")
         self.clean.insert_missing(copies.agg(F.min("arrival_seq").alias("arrival_seq")), mark)
 
     def result(self) -> DataFrame:
         return self.clean.read().drop("digest")
 
 
+class DeduplicatedTotals(TableJob):
+    """``FirstCopies`` followed by ``PartitionAwareTotals``: a resent message moves neither totals nor the watermark."""
+
+    def __init__(self, spark: SparkSession, folder: str, *, valid_times: range = LIVE_TIMES):
+        super().__init__(spark, folder)
+        self.copies = FirstCopies(spark, (self.folder / "copies").path, valid_times=valid_times)
+        self.totals = PartitionAwareTotals(spark, (self.folder / "totals").path, valid_times=valid_times)
+
+    def apply(self, batch: DataFrame, mark: Mark) -> None:
+        self.copies.apply(batch, mark)
+        is_recent = F.col("arrival_seq") >= F.lit(batch.agg(F.min("arrival_seq")).first()[0])
+        self.totals.apply(batch.join(self.copies.result().where(is_recent), "arrival_seq", "left_semi"), mark)
+
+    def result(self) -> DataFrame:
+        return self.totals.result()
+
+    def ledger(self, messages: DataFrame) -> DataFrame:
+        """The events among ``messages``, which the job has read, with ``is_copy`` and the ``outcome`` of the others.
+
+        That is ``late``, ``open`` or ``counted``; a counted event also has its window's ``vehicle_total``.
+        """
+        fates = windows.with_window(events(messages, valid_times=self.totals.valid_times), self.totals.length)
+        for flag, listed in (("is_first", self.copies.result()), ("is_late", self.totals.late.read())):
+            fates = fates.join(listed.select("arrival_seq", F.lit(True).alias(flag)), "arrival_seq", "left")
+        is_copy, total = F.col("is_first").isNull(), F.col("vehicle_total")
+        outcome = F.when(~is_copy, F.when(F.col("is_late"), "late").when(total.isNull(), "open").otherwise("counted"))
+        return (
+            attach(fates, self.result().drop("n_events"), windows.WINDOW_KEY, "left")
+            .withColumns({"is_copy": is_copy, "outcome": outcome, "vehicle_total": F.when(outcome == "counted", total)})
+            .drop("is_first", "is_late")
+        )
+
+
 class SensorSessions(TableJob):
     """Each sensor's unbroken stretches of reporting. A late event can extend one or join two.
 
-    The table is laid out by the sessions' ends, so the files of finished sessions are left alone.
+    The table is partitioned by the day on which a session ends, so long-finished ones are left alone.
     """
 
     def __init__(self, spark: SparkSession, folder: str, gap: timedelta = SESSION_GAP):
         super().__init__(spark, folder)
         self.gap = gap
         schema = "sensor_id string, first_ms bigint, last_ms bigint, n_events bigint, vehicle_total bigint"
-        self.sessions = self.table("sessions", schema, ("last_ms", "sensor_id"))
+        self.sessions = self.table("sessions", schema, ("last_ms", "sensor_id"), _day("last_ms"))
 
     def apply(self, batch: DataFrame, mark: Mark) -> None:
         pieces = windows.session_pieces(events(batch), self.gap)
@@ -224,10 +267,19 @@ class SensorSessions(TableJob):
     def result(self) -> DataFrame:
         return self.sessions.read()
 
-    def _in_reach(self, sessions: DataFrame, pieces: Saved) -> DataFrame:
+    def _in_reach(self, sessions: DataFrame, pieces: DataFrame) -> DataFrame:
         gap = millis(self.gap)
-        reach = pieces.rows.groupBy("sensor_id").agg(
+        reach = pieces.groupBy("sensor_id").agg(
             (F.min("first_ms") - gap).alias("from_ms"), (F.max("last_ms") + gap).alias("to_ms")
         )
         overlaps = (F.col("last_ms") >= F.col("from_ms")) & (F.col("first_ms") <= F.col("to_ms"))
-        return attach(sessions, pieces.reduced(reach), ["sensor_id"]).where(overlaps)
+        return attach(sessions, reach, ["sensor_id"]).where(overlaps)
+
+
+def _day(time_ms: str) -> Column:
+    return F.floor(F.col(time_ms) / millis(DAY))
+
+
+def _print_lines(batch: DataFrame, batch_id: int) -> None:
+    for row in batch.toLocalIterator():
+        print(row.report_line)

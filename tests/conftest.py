@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-from gaugeloom.session import DELIVERY_ROWS_SETTING, HOT_KEY_ROWS_SETTING, SMALL_FILE_SETTING, local_session, prepare
+from gaugeloom.session import DELIVERY_ROWS_SETTING, HOT_KEY_ROWS_SETTING, local_session, prepare
 from gaugeloom.sources.tables import SCHEMAS
 from tests.awkward_tables import write_awkward_tables, write_table
 
@@ -27,7 +27,6 @@ def spark_as_if_large(spark):
     session.conf.set("spark.sql.shuffle.partitions", "3")
     session.conf.set(HOT_KEY_ROWS_SETTING, "25")
     session.conf.set(DELIVERY_ROWS_SETTING, "300")
-    session.conf.set(SMALL_FILE_SETTING, "0")
     return session
 
 
@@ -38,6 +37,8 @@ def any_spark(request):
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the sample tables")
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
@@ -62,7 +63,8 @@ def run_ahead(request):
 
     Small queries mostly wait for planning, so running several at a time shortens the suite.
     """
-    cases = [item.callspec.params["case"] for item in request.session.items if item.module is request.module]
+    own_tests = (item for item in request.session.items if item.module is request.module)
+    cases = [item.callspec.params["case"] for item in own_tests if "case" in item.fixturenames]
     with ThreadPoolExecutor(6) as pool:
         yield lambda work: {case: pool.submit(work, case) for case in cases}
         pool.shutdown(cancel_futures=True)

@@ -121,6 +121,52 @@ def _zone_clusters(result, fetch):
         _assert_good_clusters(varying / varying.std(0), [row[2] for row in rows], 5, bands)
 
 
+@checks(climate.analogues_approx)
+def _analogues(result, fetch):
+    def profiles(rows, keys):
+        found = fetch(f"""{climate_sql.WITH_WIDE}
+            SELECT {keys}, list(value ORDER BY kind DESC, month_no)
+            FROM (FROM month_cells WHERE {rows} AND statistic = 'mean' AND community IS NOT NULL
+                  AND kind IN ('temperature', 'precipitation')
+                  QUALIFY row_id = max(row_id) OVER (PARTITION BY {keys}, kind))
+            GROUP BY {keys} HAVING count(value) = 24""")
+        return {tuple(row[:-1]): np.array(row[-1]) for row in found}
+
+    normals = profiles("daterange = 'Historical'", "community")
+    cases = profiles("mid_year IS NOT NULL", "community, scenario, daterange") if normals else {}
+    points = np.array(list(normals.values()))
+    spreads = points.std(0, ddof=1) if len(points) > 1 else np.zeros(24)
+    for *case, analogue, found, own in rows_of(result):
+        offsets = (points - cases.pop(tuple(case))) / np.where(spreads > 1e-9, spreads, np.inf)
+        gaps = dict(zip(normals, np.linalg.norm(offsets, axis=1)))
+        assert (found, own) == pytest.approx((gaps[analogue,], gaps.get((case[0],))), abs=1e-8)
+        assert found <= 1.1 * min(gaps.values()) + 1e-8 and (own is None or found <= own)
+    assert not cases
+
+
+@checks(traffic.replay_ledger)
+def _replay_ledger(result, fetch):
+    readings = sorted(fetch(traffic_sql.CSV_PUBLISH), key=lambda row: row[:2])
+    partition_of = {row[4]: row[3] for row in rows_of(result)}
+    seen, fronts, heard, mark, totals, fates = set(), {}, {}, -math.inf, Counter(), []
+    for seq, (file_name, line_no, *event) in enumerate(readings, start=1):
+        _, sensor, _, time_ms, volume, *_ = event
+        partition, start, is_copy = partition_of[sensor], time_ms // 600_000 * 600_000, tuple(event) in seen
+        fates.append((file_name, line_no, seq, partition, sensor, start, is_copy, start + 600_000 <= mark))
+        if not is_copy:
+            seen.add(tuple(event))
+            totals[sensor, start] += volume * (start + 600_000 > mark)
+            fronts[partition], heard[partition] = max(time_ms, fronts.get(partition, time_ms)), seq
+            mark = max(mark, min(front for other, front in fronts.items() if 2 * (seq - heard[other]) <= 30) - 10_000)
+
+    def outcome(sensor, start, is_copy, is_late):
+        if is_copy or is_late:
+            return None if is_copy else "late", None
+        return ("counted", totals[sensor, start]) if start + 600_000 <= mark else ("open", None)
+
+    assert_same_rows(result, [(*fate[:-1], *outcome(*fate[4:])) for fate in fates])
+
+
 @checks(traffic.window_totals_stream)
 def _live_totals(result, fetch):
     closed = fetch(f"""WITH {traffic_sql.EVENTS}
@@ -232,6 +278,20 @@ def _components(result, fetch):
     assert_same_rows(result, component_rows(_citations(fetch)))
 
 
+@checks(citations.dump_connectivity)
+def _dump_connectivity(result, fetch):
+    assert_same_rows(result, connectivity_rows(fetch(citations_sql.NUMBERED_IDS), 5_000))
+
+
+def connectivity_rows(pairs, first_cut):
+    for cut in {min(first_cut * 2**doublings, len(pairs)) for doublings in range(30)} - {0}:
+        edges = {pair for pair in pairs[:cut] if None not in pair}
+        sizes = [size for node, name, size, _ in component_rows(list(edges)) if node == name]
+        n_linked, n_pairs = sum(math.comb(size, 2) for size in sizes), math.comb(sum(sizes), 2)
+        share = 100 * n_linked / n_pairs if n_pairs else None
+        yield cut, len(edges), sum(sizes), len(sizes), max(sizes, default=0), share
+
+
 @checks(citations.cycles)
 def _cycles(result, fetch):
     groups = brute_force.strong_components(_citations(fetch))

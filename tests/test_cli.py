@@ -39,7 +39,8 @@ def test_climate_from_exports_to_retention(run, spark, tmp_path):
     run("climate-ingest @csv @raw --sites @sites.csv")
     run("climate-downsample @raw @downsampled --run-time 2025-03-01")
     run("climate-backfill @raw @downsampled")
-    assert ".parquet" in run("climate-expire @downsampled --as-of 2025-03-01")
+    run("climate-expire @downsampled --as-of 2025-03-01")
+    assert spark.read.parquet(*map(str, tmp_path.glob("downsampled/**/*.parquet"))).count() == 2
     stored = read_stored(spark, str(tmp_path / "downsampled")).select("community", "point_time", "point_value")
     assert_same_rows(stored, [("Ash", utc(2025, 1, 31, 1), 4.0), ("Ash", utc(2025, 2, 1), 3.0)])
     assert "hourly_mean" in run("climate-check @downsampled")

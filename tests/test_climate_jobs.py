@@ -3,9 +3,12 @@
 import csv
 import math
 from datetime import timedelta
+from itertools import product
+from random import Random
 
 from gaugeloom.jobs import climate as jobs
 from gaugeloom.operators.climate.anomalies import with_deviation
+from gaugeloom.operators.climate.models import monthly_forecast
 from gaugeloom.operators.climate.series import current_points
 from gaugeloom.sources.lines import read_lines
 from gaugeloom.sources.stored_table import read_stored
@@ -119,16 +122,27 @@ def test_backfill_is_repeatable_and_leaves_an_hourly_row_with_the_same_stamp(spa
 
 
 def test_retention_removes_rows_from_storage_and_a_second_sweep_changes_nothing(spark, tmp_path):
-    table = jobs.downsampled_table(spark, str(tmp_path))
-    jobs.backfill_hours(points(spark, (at(0), 1.0), (at(1), 2.0), (at(99), 3.0)), table)
+    given = points(spark, (at(-999), 0.0), (at(0), 1.0), (at(1), 2.0), (at(99), 3.0))
+    jobs.backfill_hours(given, jobs.downsampled_table(spark, str(tmp_path)))
+    write_files(tmp_path / "data", {"notes.txt": "not the table's"})
     files = []
     for _ in range(2):
-        assert jobs.expire_rollups(table, at(26), timedelta(days=1)) == []
-        files.append(sorted(map(str, tmp_path.glob("data/*/*.parquet"))))
-    assert files[0] == files[1]
+        assert jobs.expire_rollups(jobs.downsampled_table(spark, str(tmp_path)), at(26), timedelta(days=1)) == []
+        files.append(sorted(map(str, tmp_path.rglob("*.parquet"))))
+    assert files[0] == files[1] and (tmp_path / "data" / "notes.txt").exists()
     assert_same_rows(spark.read.parquet(*files[0]).select("point_time"), [(at(2),), (at(100),)])
 
 
+def test_the_forecast_beats_repeating_last_year_by_a_tenth(spark):
+    noise, months = Random(1), list(product(range(30), range(1994, 2025), range(1, 13)))
+    values = {key: 10 * math.cos(key[2] / 2) + (key[1] - 2000) / 30 + noise.gauss(key[0], 2) for key in months}
+    given = [(str(place), None, None, None, "temp", utc(*month, 1), value) for (place, *month), value in values.items()]
+    forecasts = rows_of(monthly_forecast(frame(spark, given, jobs.POINT_SCHEMA), 2024))
+    errors = [abs(forecast - actual) for *_, actual, forecast in forecasts]
+    repeated = [abs(values[int(place), 2023, start.month] - actual) for place, *_, start, actual, _ in forecasts]
+    assert len(errors) == 360 and sum(errors) <= 0.9 * sum(repeated)
+
+
 def test_decade_export_leaves_missing_months_empty(spark, tmp_path):
     jobs.export_decades(points(spark, (utc(1991, 1, 1), 1.0), (utc(1999, 1, 5), 4.0)), str(tmp_path))
     lines = [part.read_text().splitlines() for part in tmp_path.glob("edition-00001/*.csv")]

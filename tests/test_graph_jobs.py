@@ -11,6 +11,7 @@ from gaugeloom.sources.stored_table import IntegrityError, read_stored
 from gaugeloom.sources.tables import SCHEMAS, stream_as
 from gaugeloom.streaming.graphs import CitationDeliveries, InDegrees
 from tests.comparison import assert_same_rows
+from tests.expectations import connectivity_rows
 from tests.inputs import frame, write_files
 
 LINKS = "# from to\n1\t9\n2 9 extra\n2 9\n 3 9\n4 7\n5 6\nx 6\n8\n"
@@ -40,6 +41,15 @@ def test_the_top_list_follows_new_crawl_files(spark, tmp_path):
     assert_same_rows(job.result(), [(9, 3, 1), (7, 3, 2), (6, 1, 1)])
 
 
+def test_a_crawl_file_rewrites_no_stored_count_until_a_fold_is_due(spark, tmp_path):
+    job, files = InDegrees(spark, str(tmp_path / "degrees"), batches_per_fold=3), []
+    for name, text in {"a.txt": LINKS, "b.txt": "1 9\n", "c.txt": "1 7\n"}.items():
+        job.catch_up(stream_text(spark, write_files(tmp_path / "inbox", {name: text})))
+        files.append(set(job.counts.read().inputFiles()))
+    assert files[0] < files[1] and not files[1] & files[2]
+    assert_same_rows(job.counts.read(), [(9, 4, 2), (7, 2, 2), (6, 1, 1)])
+
+
 def test_a_file_that_arrives_with_an_old_date_is_still_counted(spark, tmp_path):
     job = InDegrees(spark, str(tmp_path / "degrees"))
     job.catch_up(stream_text(spark, write_files(tmp_path / "inbox", {"new.txt": "1 2\n"})))
@@ -57,14 +67,24 @@ def test_the_subset_is_written_in_file_order_and_a_short_source_is_reported(spar
     assert "only 3 of the 4 edges" in caplog.text
 
 
+def test_connectivity_is_reported_for_doubling_cuts_of_the_numbered_pairs(spark, tmp_path):
+    pairs = [(None, 1), (5, 5), (1, 2), (3, 4), (1, 2), (2, 3), (2**63 - 1, -7)]
+    lines = [f"{citing} {cited}\n" for citing, cited in pairs]
+    dump = write_files(tmp_path / "dump", {"a.txt.gz": "".join(lines[:3]), "b.txt": "# note\n" + "".join(lines[3:])})
+    report = citations.measure_connectivity(spark, dump, str(tmp_path / "pairs"), first_cut=1)
+    assert_same_rows(report, connectivity_rows(pairs, 1))
+    stored = read_stored(spark, str(tmp_path / "pairs"))
+    assert_same_rows(stored, [(number, *line.split()) for number, line in enumerate(lines, start=1)])
+
+
 def test_importing_twice_changes_nothing_and_sets_bad_rows_aside(any_spark, tmp_path):
     rows = write_files(tmp_path / "csv", {"a.csv": "citing,cited\n1,2\n01,2\n2,1\n3,3\n4,\n4,\nx,5\n"})
     graph = citations.CitationGraph(any_spark, str(tmp_path / "graph"))
     files = []
     for _ in range(2):
         assert citations.import_csv(any_spark, rows, str(tmp_path / "graph")) == (3, 3)
-        files.append(sorted(tmp_path.glob("graph/*/data/*/*.parquet")))
-    assert files[0] == files[1]
+        files.append(sorted(tmp_path.glob("graph/**/*.parquet")))
+    assert files[0] and files[0] == files[1]
     assert_same_rows(graph.edges(), [(1, 2), (2, 1), (3, 3)])
     assert_same_rows(graph.rejected.read().drop("load_no"), [("4", "", 2), ("x", "5", 1)])
 
@@ -88,3 +108,12 @@ def test_a_delivery_that_arrives_again_changes_nothing(spark, tmp_path):
     assert_same_rows(job.graph.edges(), [(1, 2), (2, 3)])
     assert_same_rows(job.graph.rejected.read(), [("", "9", 1, 1)])
     assert job.graph.verify() == (3, 2)
+
+
+def test_a_delivery_in_several_batches_is_added_up_and_counts_once(spark, tmp_path):
+    first, second = [(1, 2, 1), (2, 3, 1), (None, 9, 1)], [(1, 2, 1), (3, 4, 1)]
+    inbox, job = str(tmp_path / "inbox"), CitationDeliveries(spark, str(tmp_path / "merged"))
+    for part in (first, second, first, second + first):
+        frame(spark, part, SCHEMAS["citations"]).coalesce(1).write.mode("append").parquet(inbox)
+        job.catch_up(stream_as(spark, inbox, "citations"))
+    assert_same_rows(job.result(), [(1, 5, 1, 3, 4, 3, 4)])

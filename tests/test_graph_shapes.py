@@ -1,6 +1,8 @@
 """Graph operators on shapes that are hard for them: long chains, cliques, nested cycles and huge hubs."""
 
+from collections import Counter, defaultdict
 from itertools import combinations, pairwise
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,6 +10,7 @@ from pyspark.sql import functions as F
 from gaugeloom.operators.graph import cohesion, components, distances, neighbourhoods, paths, ranking, similarity
 from gaugeloom.operators.graph.communities import modularity_communities
 from gaugeloom.operators.graph.network import Network
+from gaugeloom.operators.graph.suggestions import suggest_edges
 from tests import brute_force
 from tests.comparison import assert_same_rows, rows_of
 from tests.expectations import assert_shortest_chain, bow_tie_rows, component_rows
@@ -58,8 +61,7 @@ def test_hops_along_a_thin_tail_that_leads_back_into_settled_nodes(spark):
     assert_same_rows(distances.hops_from(graph(spark, edges), [0, 7]), expected)
 
 
-def test_paths_when_only_the_cheaper_end_may_advance(spark, monkeypatch):
-    monkeypatch.setattr(paths, "_FREE_EDGES", 0)
+def test_paths_around_a_hub(spark):
     edges = [*((leaf, 0) for leaf in range(100, 140)), *ring(range(9)), *pairwise([4, 20, 21]), (50, 51)]
     requests = [(100, 21), (21, 100), (100, 101), (0, 1), (0, 50), (2, 7)]
     pairs = frame(spark, [(n, *ends) for n, ends in enumerate(requests)], "pair int, from_id bigint, to_id bigint")
@@ -80,6 +82,28 @@ def test_communities_separate_loosely_joined_cliques(spark):
     assert_same_rows(modularity_communities(graph(spark, edges)), [(node, node // 10 * 10, 10) for node in range(40)])
 
 
+def test_unrelated_components_do_not_stop_the_coarsening(spark):
+    edges = ring(range(200))
+    unrelated = [(node, node + 1) for node in range(1000, 3000, 2)]
+    found = rows_of(modularity_communities(graph(spark, edges + unrelated)))
+    assert {size for node, _, size in found if node >= 1000} == {2}
+    # Two neighbouring arcs of the ring gain from merging unless the product of their sizes reaches 600.
+    assert len({community for node, community, _ in found if node < 1000}) <= 9
+
+
+def test_second_layers_with_a_hundred_junctions(spark_as_if_large):
+    draw = Random(2)
+    edges = [edge for hub in range(100) for node in draw.sample(range(100, 200), 6) for edge in ((node, hub), (hub, -node))]
+    edges += [(draw.randrange(-200, 200), draw.randrange(-200, 200)) for _ in range(600)]
+    layers = defaultdict(list)
+    for successors in (brute_force.successors(edges), brute_force.successors([edge[::-1] for edge in edges])):
+        for node in successors:
+            at_distance = Counter(brute_force.distances(successors, node).values())
+            layers[node] += at_distance[1], at_distance[2]
+    counts = neighbourhoods.two_layer_counts(graph(spark_as_if_large, edges))
+    assert_same_rows(counts, [(node, *sizes) for node, sizes in layers.items()])
+
+
 class TestAHubWithTooManyPairsToList:
     N = 100_000
 
@@ -99,3 +123,7 @@ class TestAHubWithTooManyPairsToList:
     def test_second_layers(self, edges):
         counts = neighbourhoods.two_layer_counts(edges).agg(F.sum("out_2"), F.sum("in_2"))
         assert_same_rows(counts, [(self.N**2 - 2, self.N**2 - 2)])
+
+    def test_suggestions(self, edges):
+        suggested = suggest_edges(edges, k=2).where("src < -1").groupBy("dst").count()
+        assert_same_rows(suggested, [(1, self.N - 1), (2, self.N - 1)])

@@ -5,8 +5,10 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from gaugeloom.operators.climate.exports import ClimateExports
 from gaugeloom.operators.graph.network import Network, repeat
 from gaugeloom.plans import citations, climate, traffic, web
+from gaugeloom.sources.tables import read_table
 
 
 @pytest.fixture
@@ -30,6 +32,21 @@ def test_measurement_and_time_range_reach_the_scan(plan_of):
     assert "written_at" not in read and "Window" not in plan and "SortAggregate" not in plan
 
 
+def test_exploded_points_are_aggregated_without_a_sort(plan_of):
+    plan = plan_of(lambda spark, folder: ClimateExports.parse(read_table(spark, folder, "climate_lines")).points())
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
+
+
+def test_a_batch_of_the_write_log_is_a_pushed_range(plan_of, monkeypatch):
+    def middle_batch(spark, folder):
+        batches = []
+        monkeypatch.setattr(climate.jobs, "merge_writes", lambda writes, *_: batches.append(writes))
+        climate.points_upsert(spark, folder)
+        return batches[1]
+
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(write_seq,.*LessThan\(write_seq,", plan_of(middle_batch))
+
+
 def test_top_lists_need_no_full_sort(plan_of):
     plan = plan_of(citations.top_cited)
     assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan

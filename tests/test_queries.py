@@ -1,5 +1,6 @@
 """Every ready-made query against its SQL twin, a brute-force version or its error bound."""
 
+from contextlib import suppress
 from itertools import product
 
 import pytest
@@ -9,13 +10,14 @@ from tests.expectations import assert_expected
 
 
 @pytest.fixture(scope="module")
-def outcomes(run_ahead, spark, spark_as_if_large, sample_dir, awkward_dir, empty_dir):
+def outcomes(request, run_ahead, spark, spark_as_if_large, awkward_dir, empty_dir):
     setups = {
         "as_if_large": (spark_as_if_large, awkward_dir),
-        "sample": (spark, sample_dir),
         "awkward": (spark, awkward_dir),
         "empty": (spark, empty_dir),
     }
+    with suppress(pytest.skip.Exception):
+        setups["sample"] = spark, request.getfixturevalue("sample_dir")
 
     def check(case):
         (session, data_dir), query = setups[case[0]], QUERIES[case[1]]
@@ -25,5 +27,7 @@ def outcomes(run_ahead, spark, spark_as_if_large, sample_dir, awkward_dir, empty
 
 
 @pytest.mark.parametrize("case", list(product(["as_if_large", "sample", "awkward", "empty"], QUERIES)), ids="-".join)
-def test_query_returns_what_it_should(outcomes, case):
+def test_query_returns_what_it_should(request, outcomes, case):
+    if case[0] == "sample":
+        request.getfixturevalue("sample_dir")
     outcomes[case].result()

@@ -31,7 +31,7 @@ FAILURE = "stopped on purpose"
 
 @pytest.fixture(scope="module")
 def failed_changes():
-    """Make the first attempt to publish any table version fail; yields the paths of those versions."""
+    """Make the first attempt to publish any table pointer fail; yields the paths of those pointers."""
     create_text, failed = Location.create_text, []
 
     def fail_once(location, text):

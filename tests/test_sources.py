@@ -35,7 +35,17 @@ def test_first_rows_follow_file_order_across_splits(small_splits, tmp_path):
     folder = write_files(tmp_path, {"b.txt": "\n".join(LONG_FILE), "a long name.gz": "opening 7\nskipped\n"})
     first = first_in_file_order(small_splits, folder, 200, lambda lines: lines.where("line_text LIKE '%7'"))
     expected = ["opening 7", *(line for line in LONG_FILE if line.endswith("7"))][:200]
-    assert_same_rows(first.select("rank", "line_text"), enumerate(expected, start=1))
+    assert_same_rows(first.rows.select("rank", "line_text"), enumerate(expected, start=1))
+
+
+def test_no_further_group_of_files_is_opened_once_there_are_enough_rows(spark, tmp_path):
+    folder = write_files(tmp_path, {"a.txt.gz": "\n".join(LONG_FILE)})
+    # Deliberately damaged: opening this file fails.
+    (tmp_path / "b.txt.gz").write_text("not compressed")
+    first = first_in_file_order(spark, folder, 2, lambda lines: lines)
+    assert_same_rows(first.rows.select("rank", "line_text"), enumerate(LONG_FILE[:2], start=1))
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        first_in_file_order(spark, folder, len(LONG_FILE) + 1, lambda lines: lines)
 
 
 @pytest.mark.parametrize("compression", [None, "gzip"])

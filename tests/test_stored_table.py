@@ -13,7 +13,7 @@ COLUMNS = "day bigint, tag string, amount bigint"
 
 
 def table_at(spark, path):
-    return StoredTable(spark, str(path), COLUMNS, ["day", "tag"])
+    return StoredTable(spark, str(path), COLUMNS, ["day", "tag"], F.floor(F.col("day") / 10))
 
 
 def rows(table, *values):
@@ -32,24 +32,21 @@ def test_changes_match_stored_rows_by_key_nulls_included(any_spark, tmp_path, ch
     assert_same_rows(read_stored(any_spark, str(tmp_path)), [(1, None, amount), (1, "", 2), (2, None, 7)])
 
 
-def test_a_merge_rewrites_only_the_files_that_it_concerns(spark_as_if_large, tmp_path):
-    table = table_at(spark_as_if_large, tmp_path)
-    table.upsert(rows(table, (1, "a", 1), (3, "a", 1)))
+def test_a_merge_writes_the_partitions_that_it_concerns_once_and_no_others(spark, tmp_path):
+    table, before = table_at(spark, tmp_path), [(-1, "a", 1), (11, "a", 1), (12, "a", 1), (25, "a", 1)]
+    assert table.upsert(rows(table, *before)) == 4
     old_files = set(table.read().inputFiles())
-    table.upsert(rows(table, (2, "a", 1)))
-    recent_files = set(table.read().inputFiles()) - old_files
-    table.upsert(rows(table, (2, "a", 9)))
-    files = set(table.read().inputFiles())
-    assert old_files < files and recent_files and not recent_files & files
+    assert table.upsert(rows(table, (12, "a", 9))) == 1
+    assert old_files & set(table.read().inputFiles()) == {file for file in old_files if "/part=1/" not in file}
+    assert_same_rows(on_disk(spark, tmp_path), [*before, (11, "a", 1), (12, "a", 9)])
 
 
-def test_a_stray_key_does_not_widen_a_read_to_the_whole_table(spark_as_if_large, tmp_path, capsys):
-    table = table_at(spark_as_if_large, tmp_path)
-    table.append(rows(table, *((day, "a", 1) for day in range(1000))))
-    nearby = table.read_around(frame(table.spark, [(0, 0), (996, 997), (999, 999)], "low bigint, high bigint"))
-    assert_same_rows(nearby.select("day"), [(0,), (996,), (997,), (999,)])
-    nearby.explain()
-    assert "PushedFilters: [Or(Or(And(GreaterThanOrEqual(day," in capsys.readouterr().out
+def test_a_stray_key_does_not_widen_a_read_to_the_whole_table(spark, tmp_path):
+    table = table_at(spark, tmp_path)
+    table.append(rows(table, *((day, "a", 1) for day in range(0, 100, 5))))
+    nearby = table.read_beside(frame(spark, [(0,), (99,)], "day bigint"))
+    assert_same_rows(nearby.select("day"), [(0,), (5,), (90,), (95,)])
+    assert len(nearby.inputFiles()) == 2
 
 
 def test_a_failed_merge_leaves_the_previous_state(spark, tmp_path):
@@ -72,46 +69,37 @@ def test_a_change_under_a_mark_that_was_reached_is_skipped(spark, tmp_path):
 def test_a_reader_keeps_its_state_and_an_older_object_sees_new_ones(spark, tmp_path):
     writer, watcher = table_at(spark, tmp_path), table_at(spark, tmp_path)
     writer.replace(rows(writer, (1, "a", 0)))
-    before = watcher.read()
     for amount in range(1, 6):
+        before = watcher.read()
         writer.replace(rows(writer, (1, "a", amount)))
-    assert_same_rows(before, [(1, "a", 0)])
-    assert_same_rows(watcher.read(), [(1, "a", 5)])
+        assert_same_rows(before, [(1, "a", amount - 1)])
+    assert_same_rows(table_at(spark, tmp_path).read(), [(1, "a", 5)])
 
 
 def test_delete_keeps_rows_for_which_the_condition_is_null(spark, tmp_path):
     table = table_at(spark, tmp_path)
     table.append(rows(table, (1, "a", 1), (1, None, 2), (1, "b", 3)).coalesce(1))
     table.delete(F.col("tag") == "a")
-    table.vacuum()
+    table.free_unused()
     assert_same_rows(on_disk(spark, tmp_path), [(1, None, 2), (1, "b", 3)])
 
 
-def test_files_of_earlier_runs_are_reported_but_never_removed(spark, tmp_path):
-    earlier, later = table_at(spark, tmp_path), table_at(spark, tmp_path)
+def test_partitions_of_earlier_runs_are_reported_but_never_removed(spark, tmp_path, monkeypatch):
+    earlier = table_at(spark, tmp_path)
     earlier.replace(rows(earlier, (1, "a", 1)))
+    monkeypatch.setattr(stored_table, "_own_folders", {})
+    later = table_at(spark, tmp_path)
     later.replace(rows(later, (1, "a", 2)))
-    later.vacuum()
-    assert_same_rows(spark.read.parquet(*later.unused_files()), [(1, "a", 1)])
+    assert_same_rows(spark.read.parquet(*later.free_unused()), [(1, "a", 1)])
 
 
-def test_a_running_writer_frees_its_old_files(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(stored_table, "READABLE_VERSIONS", 1)
+def test_a_running_writer_frees_its_old_partitions(spark, tmp_path):
     table = table_at(spark, tmp_path)
     for amount in range(4):
         table.replace(rows(table, (1, "a", amount)))
     assert_same_rows(on_disk(spark, tmp_path), [(1, "a", 2), (1, "a", 3)])
 
 
-def test_appending_folds_small_files_together(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(stored_table, "MOST_SMALL_FILES", 2)
-    table = table_at(spark, tmp_path)
-    for day in range(4):
-        table.insert_missing(rows(table, (day, "a", 1)))
-    assert len(table.read().inputFiles()) == 1
-    assert_same_rows(table.read(), [(day, "a", 1) for day in range(4)])
-
-
 def test_rows_that_lack_a_column_are_refused(spark, tmp_path):
     table = table_at(spark, tmp_path)
     with pytest.raises(AnalysisException, match="amount"):

@@ -7,11 +7,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from gaugeloom.jobs import traffic as jobs
+from gaugeloom.session import HOT_KEY_ROWS_SETTING, INTAKE_BYTES_SETTING
 from gaugeloom.sources.lines import read_lines
 from gaugeloom.sources.stored_table import read_stored
 from gaugeloom.sources.tables import SCHEMAS
 from gaugeloom.sources.topics import FolderTopic
-from gaugeloom.streaming.traffic import PartitionAwareTotals, SensorSessions, WindowTotals
+from gaugeloom.streaming.traffic import FirstCopies, PartitionAwareTotals, SensorSessions, WindowTotals
 from tests.comparison import assert_same_rows, rows_of
 from tests.inputs import BOM, frame, utc, write_files
 
@@ -84,7 +85,7 @@ def test_a_window_closes_ten_seconds_after_its_end_and_is_never_revised(spark, t
     assert_same_rows(quarantine.select("msg_value", "reject_reason"), [("{cut", "bad_json")])
 
 
-def test_a_started_job_follows_the_topic(spark, tmp_path):
+def test_a_started_job_follows_the_topic(spark, tmp_path, capsys):
     topic, job = FolderTopic(str(tmp_path / "topic")), WindowTotals(spark, str(tmp_path / "totals"), console=True)
     queries = job.start(topic.subscribe(spark), every="100 milliseconds")
     try:
@@ -96,6 +97,47 @@ def test_a_started_job_follows_the_topic(spark, tmp_path):
         for query in queries:
             query.stop()
     assert_same_rows(job.result().select("report_line"), [("sensor=a  window=[0 .. 600000]  vehicle_total=7",)])
+    assert capsys.readouterr().out == "sensor=a  window=[0 .. 600000]  vehicle_total=7\n"
+
+
+def test_a_failure_in_mid_batch_loses_and_repeats_no_window_and_all_are_printed(spark, tmp_path, capsys):
+    topic, job = FolderTopic(str(tmp_path / "topic")), WindowTotals(spark, str(tmp_path / "totals"), console=True)
+    sensors = [str(number) for number in range(50)]
+    topic.publish(messages(spark, *(event(sensor, 0) for sensor in sensors)))
+    job.catch_up(topic.subscribe(spark))
+    earlier = set(tmp_path.glob("topic/*/*.parquet"))
+    topic.publish(messages(spark, "{cut", *(event(sensor, 5, 2) for sensor in sensors), event("0", 11 * MINUTE)))
+
+    # One file of the batch is out of reach for a while, so that some of its tasks fail and others do not.
+    last_file = max(set(tmp_path.glob("topic/*/*.parquet")) - earlier)
+    content = last_file.read_bytes()
+    last_file.write_bytes(bytes(len(content)))
+    with pytest.raises(StreamingQueryException):
+        job.catch_up(topic.subscribe(spark))
+    last_file.write_bytes(content)
+    job.catch_up(topic.subscribe(spark))
+
+    lines = [f"sensor={sensor}  window=[0 .. 600000]  vehicle_total=3" for sensor in sensors]
+    assert_same_rows(job.result().select("report_line"), zip(lines))
+    assert sorted(capsys.readouterr().out.splitlines()) == sorted(lines) and job.quarantine().count() == 1
+
+
+def test_published_exports_arrive_in_order_and_in_bounded_batches(spark, tmp_path):
+    session = spark.newSession()
+    settings = {INTAKE_BYTES_SETTING: "1", HOT_KEY_ROWS_SETTING: "4", "spark.sql.adaptive.enabled": "false"}
+    for name, value in settings.items():
+        session.conf.set(name, value)
+    topic = FolderTopic(str(tmp_path / "topic"))
+    for name, minutes in {"first": (1, 1, 11, 21), "second": (31, 1)}.items():
+        export = "timestamp,count\n" + "".join(f"1/1/1970 0:{minute},3\n" for minute in minutes)
+        jobs.publish_exports(session, write_files(tmp_path / name, {"a.csv": export}), topic.folder)
+
+    totals, copies = PartitionAwareTotals(session, f"{tmp_path}/totals"), FirstCopies(session, f"{tmp_path}/copies")
+    for job in (totals, copies):
+        job.catch_up(topic.subscribe(session))
+    assert len(list(tmp_path.glob("copies/checkpoint/commits/[0-9]"))) == 3
+    assert_same_rows(totals.result()["window_start_ms", "n_events"], [(0, 2), (10 * MINUTE, 1), (20 * MINUTE, 1)])
+    assert_same_rows(copies.result().select("arrival_seq"), [(1,), (3,), (4,), (5,)])
 
 
 def test_replaying_exports_again_doubles_nothing(spark, tmp_path):
