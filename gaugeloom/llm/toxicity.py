@@ -141,7 +141,7 @@ def _cues(sample: Sample) -> np.ndarray:
 
 def _descend(tagger: Tagger, tokens: np.ndarray, numbers: np.ndarray, tags: np.ndarray, bounds: np.ndarray) -> None:
     """Stochastic gradient descent, given the sorted ``tokens`` that have a feature, and its number."""
-    random = np.random.default_rng(0)
+    random, chances_to_hide = np.random.default_rng(0), 1 / (1 + np.bincount(numbers))
     pools = [pool for pool in (np.flatnonzero(tags), np.unique(tokens[~tags[tokens]])) if len(pool)]
     optimiser = Adam([tagger.weights, tagger.chain], _LEARNING_RATE, _N_STEPS)
     for _ in range(_N_STEPS):
@@ -151,6 +151,9 @@ def _descend(tagger: Tagger, tokens: np.ndarray, numbers: np.ndarray, tags: np.n
         stretches, drawn = expand(starts, np.minimum(_STRETCH_TOKENS, bounds[texts + 1] - starts))
         first_entries = np.searchsorted(tokens, drawn)
         holders, entries = expand(first_entries, np.searchsorted(tokens, drawn, "right") - first_entries)
+        # Hiding a token's rare features now and then teaches the stems to recognise new words on their own.
+        is_shown = random.random(len(drawn))[holders] > chances_to_hide[numbers[entries]]
+        holders, entries = holders[is_shown], entries[is_shown]
         emissions = np.bincount(holders, tagger.weights[numbers[entries]], len(drawn))
         is_first = np.diff(stretches, prepend=-1) != 0
         by_emission, by_transition = crf.gradients(emissions, tagger.transitions, is_first, tags[drawn])
