@@ -10,6 +10,8 @@ from typing import NamedTuple
 
 import numpy as np
 
+from gaugeloom.llm.arrays import run_starts
+
 
 class _Trace(NamedTuple):
     """What one direction computed. ``states`` begins with the zero state."""
@@ -96,9 +98,8 @@ class BiGru:
             at_inputs[2, step] = at_candidate
             at_recalled[:2, step], at_recalled[2, step] = at_inputs[:2, step], at_candidate * reset
             at_state = at_state * update + (at_recalled[:, step] @ recurrent.mT).sum(axis=0)
-        one_hot = np.eye(256, dtype=at_inputs.dtype)[lanes.ravel()]
-        return [
-            one_hot.T @ at_inputs.reshape(3, lanes.size, -1),
-            trace.states[:-1].reshape(lanes.size, -1).T @ at_recalled.reshape(3, lanes.size, -1),
-            (errors @ trace.states[1:]).sum(axis=0),
-        ]
+        order = np.argsort(lanes, axis=None, kind="stable")
+        firsts, by_byte = run_starts(lanes.take(order)), np.zeros_like(self.inputs[direction])
+        in_order = at_inputs.reshape(3, lanes.size, -1).take(order, axis=1)
+        by_byte[:, lanes.take(order[firsts])] = np.add.reduceat(in_order, firsts, axis=1)
+        return [by_byte, (trace.states[:-1].mT @ at_recalled).sum(axis=1), (errors @ trace.states[1:]).sum(axis=0)]
