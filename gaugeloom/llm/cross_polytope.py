@@ -23,7 +23,7 @@ def hadamard(columns: np.ndarray) -> np.ndarray:
 
 
 class CrossPolytopeHash:
-    """``n_tables`` tables of ``2 ** n_bits`` buckets for vectors of ``n_dimensions``. Buckets are numbered throughout."""
+    """``n_tables`` tables of ``2 ** n_bits`` buckets for vectors of ``n_dimensions``. No two share a number."""
 
     def __init__(self, n_dimensions: int, n_tables: int, n_bits: int):
         self.n_tables, self.n_buckets = n_tables, 1 << n_bits

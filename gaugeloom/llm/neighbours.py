@@ -23,7 +23,6 @@ from gaugeloom.llm.arrays import places_in_runs
 from gaugeloom.llm.cross_polytope import CrossPolytopeHash
 from gaugeloom.operators.joins import attach, in_tiles
 from gaugeloom.scratch import Saved, save, save_outcome
-from gaugeloom.session import shuffle_partitions
 
 _MATCHES = "query string, vec_id bigint, score double"
 _TILE_SIDE = 8_192

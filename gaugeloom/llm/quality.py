@@ -8,6 +8,7 @@ them exactly, a block at a time.
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase, digits
 from typing import NamedTuple
 
 import numpy as np
@@ -20,10 +21,10 @@ from gaugeloom.llm.words import NOT_SPACE, Words, shingle_hashes
 
 _N_WORD_TERMS = 512
 # The classes of bytes that shapes are made of. Other ASCII bytes are symbols; all beyond count as lower case.
-_BYTE_CLASSES = (b"abcdefghijklmnopqrstuvwxyz", b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b" \t", b"\r\n", b".,;:'\"")
+_BYTE_CLASSES = (ascii_lowercase, ascii_uppercase, digits, " \t", "\r\n", ".,;:'\"")
 _N_CLASSES = len(_BYTE_CLASSES) + 1
 _CLASS_OF_BYTE = bytes(
-    next((number for number, members in enumerate(_BYTE_CLASSES) if byte in members or byte >= 128), _N_CLASSES - 1)
+    next((kind for kind, members in enumerate(_BYTE_CLASSES) if chr(byte) in members or byte >= 128), _N_CLASSES - 1)
     for byte in range(256)
 )
 _REPEATED_RUNS = (1, 2, 5)

@@ -129,3 +129,17 @@ def approximate_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _predicted(least_score: float) -> Column:
     return (F.col("score") >= least_score).cast("int").alias("predicted")
+
+
+QUERIES = (
+    simhash_near_duplicates,
+    line_dedup,
+    url_filters,
+    quality_scores,
+    license_scan,
+    language_id,
+    bpe_round_trip,
+    toxicity_scores,
+    benchmark_leaks,
+    approximate_neighbours,
+)

@@ -72,8 +72,8 @@ def test_odd_rows_have_their_stated_results(spark, max_index_bytes):
     docs = documents(spark, [*odd_rows(), *leaked])
     found = find_leaks(docs, with_clashing_columns(frame(spark, items, ITEMS)), max_index_bytes=max_index_bytes)
     leaks = [(row.doc_id, *leak) for row in with_leaks(docs, found).collect() for leak in row.leaks]
-    expected = [(1, 1, 1.0, 50_000), (1, 2, 1.0, 50_000), (9100, 1, 1.0, 0), (9100, 2, 1.0, 0), *[(None, None, 1.0, 0)] * 2]
-    assert unordered(leaks) == unordered(expected)
+    expected = [(key, item, 1.0, first_word) for key, first_word in ((1, 50_000), (9100, 0)) for item in (1, 2)]
+    assert unordered(leaks) == unordered(expected + [(None, None, 1.0, 0)] * 2)
     assert unordered(drop_contaminated(docs, found).collect()) == unordered(documents(spark, odd_rows()).collect())
 
 
@@ -83,7 +83,8 @@ def test_empty_tables(spark):
 
 
 def test_the_query_matches_brute_force(spark, sample_dir):
-    items = [(key, text, set(shingles_of(text))) for key, text in queries.read(spark, sample_dir, "benchmark").collect()]
+    benchmark = queries.read(spark, sample_dir, "benchmark").collect()
+    items = [(key, text, set(shingles_of(text))) for key, text in benchmark]
     texts = dict(queries.read(spark, sample_dir, "documents").select("doc_id", "text").collect())
     for row in queries.benchmark_leaks(spark, sample_dir).collect():
         held = set(shingles_of(text := texts.pop(row.doc_id)))

@@ -40,8 +40,10 @@ def test_odd_rows_have_their_stated_results(spark, model):
     found = identify_language(documents(spark, odd_rows()), model).collect()
     assert model.languages == list(SYLLABLES) and len(found) == len(odd_rows())
     for row in found:
-        has_letter = any(map(str.isalpha, row.text or ""))
-        assert (row.lang_pred in SYLLABLES and 0 < row.score <= 1) if has_letter else (row.lang_pred, row.score) == ("und", 0)
+        if any(map(str.isalpha, row.text or "")):
+            assert row.lang_pred in SYLLABLES and 0 < row.score <= 1
+        else:
+            assert (row.lang_pred, row.score) == ("und", 0)
         assert row.key == {"kept": 1}
 
 

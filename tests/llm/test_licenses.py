@@ -16,8 +16,8 @@ def words_of(text):
 
 
 def plain_phrases(words):
-    phrases = [(label, phrase.split()) for label, phrase in PHRASES]
-    return [(label, at) for label, phrase in phrases for at in range(len(words)) if words[at : at + len(phrase)] == phrase]
+    runs = [(label, phrase.split()) for label, phrase in PHRASES]
+    return [(label, at) for label, run in runs for at in range(len(words)) if words[at : at + len(run)] == run]
 
 
 def plain_templates(words, threshold):

@@ -49,7 +49,8 @@ def test_recall_holds_with_unequal_lengths_and_a_third_of_copies(spark_as_if_lar
     matrix = random.normal(size=(1500, 12)) * random.lognormal(0, 0.5, (1500, 1))
     matrix[::3] = matrix[0]
     vectors = dict(enumerate(matrix.tolist()))
-    assert_close_to_brute_force(search(spark_as_if_large, list(vectors.items()), 20, k=10, bucket_rows=8), vectors, 20, 10)
+    found = search(spark_as_if_large, list(vectors.items()), 20, k=10, bucket_rows=8)
+    assert_close_to_brute_force(found, vectors, 20, 10)
 
 
 def test_odd_rows_have_their_stated_results(spark):

@@ -15,7 +15,7 @@ def folder(spark, tmp_path_factory):
 
 
 def test_every_stage_takes_effect_and_clean_documents_stay(spark, folder):
-    clean = [(10 * key + offset, prose(key, lang=lang), lang) for key in range(6) for offset, lang in enumerate(SYLLABLES)]
+    clean = [(key, prose(key, lang=lang), lang) for key, lang in enumerate(list(SYLLABLES) * 6)]
     first, own_line = clean[0][1], prose("own line")
     rows = [
         *clean,

@@ -30,8 +30,9 @@ def test_votes_match_a_plain_search(model):
     texts = [f"{made_up(key)} {made_up(key + 1)}".encode() for key in range(200, 210)]
     for text, score in zip(texts, model.vote(texts, 30)):
         vector = model.embed([text])[0]
-        cosines, labels = zip(*sorted((vector @ other, label) for other, label in zip(model.vectors, model.labels))[-30:])
-        assert score == pytest.approx(np.average(labels, weights=cosines), abs=0.04)
+        ranked = sorted((round(vector @ other, 10), label) for other, label in zip(model.vectors, model.labels))
+        cosines, labels = zip(*(voter for voter in ranked if voter[0] >= ranked[-30][0]))
+        assert score == pytest.approx(np.average(labels, weights=cosines))
 
 
 def test_tied_neighbours_all_vote(model):

@@ -49,9 +49,10 @@ def test_odd_urls_and_rules_have_their_stated_results(spark):
     # Made-up addresses.
     urls = [None, None, "", "example.net/en/", "://", "a://EXAMPLE.Net/en/", "a://example.net/EN/", "a://example.net"]
     urls += ["a://example.net:80/", "a://É.net/", "a://planet/", "a://x.org?u=b://net/", "a://org/fr/" + "z" * 200_000]
-    ignored = [(None, "/", "block"), ("", "", "block"), ("org", "/", None), ("org", "/", "maybe"), ("org", "#", "block")]
+    ignored = [(None, "/", "block"), ("", "", "block"), ("org", "/", None), ("org", "/", "?"), ("org", "#", "block")]
     found = judged(spark, urls, [*queries.URL_RULES, *ignored, ("PLANET", None, "block"), ("planet", "", "allow")])
-    assert found == unordered(plain_verdict(url, [*queries.URL_RULES, ("planet", "", "block")], "allow") for url in urls)
+    in_force = [*queries.URL_RULES, ("planet", "", "block")]
+    assert found == unordered(plain_verdict(url, in_force, "allow") for url in urls)
 
 
 def test_empty_tables(spark):
