@@ -7,6 +7,7 @@ outside ``text`` are passed on. The docstrings of the operators say more about u
 
 from __future__ import annotations
 
+import argparse
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,7 @@ from gaugeloom.llm.line_dedup import remove_repeated_lines
 from gaugeloom.llm.queries import load_tokenizer, read
 from gaugeloom.llm.simhash import drop_near_duplicates
 from gaugeloom.scratch import save_outcome
+from gaugeloom.session import build_session
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 LEAST_LANGUAGE_SCORE = 0.5
@@ -84,3 +86,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             previous.discard()
         docs, previous = written.rows, written
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("tables", help="the folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the token ids")
+    options = parser.parse_args()
+    run(build_session("corpus-pipeline"), options.tables).write.parquet(options.output)
