@@ -68,7 +68,8 @@ def _listed_gains(edges: DataFrame, junctions: Saved, touched: Saved) -> DataFra
     marked = attach(edges, touched.select("into", src="node"), ["src"], "left")
     marked = save(attach(marked, touched.select("out_of", dst="node"), ["dst"], "left")).rows
     first = attach(marked.drop("out_of"), junctions.select(dst="node"), ["dst"], "left_anti")
-    walks = tiled_join(first.withColumnRenamed("dst", "via"), marked.drop("into").withColumnRenamed("src", "via"), "via")
+    second = marked.drop("into")
+    walks = tiled_join(first.withColumnRenamed("dst", "via"), second.withColumnRenamed("src", "via"), "via")
     nearer = marked.unionByName(touched.select("into", "out_of", src="node", dst="node").rows)
 
     is_counted = F.arrays_overlap("into", "out_of").eqNullSafe(True).alias("is_counted")

@@ -93,7 +93,8 @@ def test_unrelated_components_do_not_stop_the_coarsening(spark):
 
 def test_second_layers_with_a_hundred_junctions(spark_as_if_large):
     draw = Random(2)
-    edges = [edge for hub in range(100) for node in draw.sample(range(100, 200), 6) for edge in ((node, hub), (hub, -node))]
+    edges = [(node, hub) for hub in range(100) for node in draw.sample(range(100, 200), 6)]
+    edges += [(hub, -node) for node, hub in edges]
     edges += [(draw.randrange(-200, 200), draw.randrange(-200, 200)) for _ in range(600)]
     layers = defaultdict(list)
     for successors in (brute_force.successors(edges), brute_force.successors([edge[::-1] for edge in edges])):
