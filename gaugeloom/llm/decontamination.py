@@ -65,6 +65,15 @@ def find_leaks(
     return save_outcome(leaks)
 
 
+def with_long_lines(benchmark: DataFrame, fewest_words: int = 8) -> DataFrame:
+    """The items and, under the same ids, their lines of at least ``fewest_words`` words.
+
+    This is for a corpus whose repeated lines have been removed, where a copy may have lost some of its own.
+    """
+    long_lines = F.filter(F.split("text", "\n"), lambda line: F.regexp_count(line, F.lit(r"\S+")) >= fewest_words)
+    return benchmark.select("item_id", F.explode(F.array_union(F.array("text"), long_lines)).alias("text"))
+
+
 def with_leaks(docs: DataFrame, found: Saved, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Add to every row the ``leaks`` from ``find_leaks``, empty if it is clean. A column of that name is replaced."""
     key = document_key(id_col, text_col)

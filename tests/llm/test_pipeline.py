@@ -4,7 +4,7 @@ import corpus_pipeline
 from gaugeloom.llm.queries import load_tokenizer
 from tests.llm.corpus import SYLLABLES, documents, frame, odd_rows, prose, unordered
 
-ITEM = prose("benchmark item", 30)
+ITEM = "\n".join(prose(f"benchmark line {number}", 12) for number in range(3))
 
 
 @pytest.fixture(scope="module")
@@ -24,6 +24,8 @@ def test_every_stage_takes_effect_and_clean_documents_stay(spark, folder):
         (102, f"{first}?\n{own_line}", "aa"),
         (103, first.replace(" ", "  "), "aa"),
         (104, f"{prose('host')} {ITEM}", "aa"),
+        # Line dedup leaves only the first line of this copy.
+        (105, f"{prose('later host')} {ITEM}", "aa"),
     ]
     documents(spark, rows).write.parquet(f"{folder}/documents.parquet")
     encoded, tokenizer = corpus_pipeline.run(spark, folder).collect(), load_tokenizer()
