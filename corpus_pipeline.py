@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeloom.llm.bpe import round_trip
-from gaugeloom.llm.decontamination import drop_contaminated, find_leaks
+from gaugeloom.llm.decontamination import drop_contaminated, find_leaks, with_long_lines
 from gaugeloom.llm.language import identify_language, train_language_model
 from gaugeloom.llm.line_dedup import remove_repeated_lines
 from gaugeloom.llm.queries import load_tokenizer, read
@@ -55,8 +55,9 @@ def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain an item of the ``benchmark`` table. Null and empty texts stay."""
-    return drop_contaminated(docs.select(DOCUMENT_COLUMNS), find_leaks(docs, read(spark, sf_dir, "benchmark")))
+    """Drop the documents that contain an item of ``benchmark``, or a long line of one. Null and empty texts stay."""
+    leaks = find_leaks(docs, with_long_lines(read(spark, sf_dir, "benchmark")))
+    return drop_contaminated(docs.select(DOCUMENT_COLUMNS), leaks)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
