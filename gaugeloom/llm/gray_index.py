@@ -43,7 +43,7 @@ class GrayIndex:
     def __init__(self, cells: np.ndarray, fingerprints: np.ndarray):
         order = np.lexsort((gray_rank(fingerprints), cells))
         self.leaves, cells = fingerprints[order], cells[order]
-        distinct_cells, self._roots = np.unique(cells, return_inverse=True)
+        distinct_cells, self._trees = np.unique(cells, return_inverse=True)
         numbers = np.arange(len(order))
         self._levels = [_Level(self.leaves, ~np.zeros_like(self.leaves), numbers, np.zeros_like(numbers), numbers)]
         while len(cells) > len(distinct_cells):
@@ -54,7 +54,7 @@ class GrayIndex:
     def links(self, radius: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """In portions, all pairs of leaves (later, earlier) of one cell that differ in at most ``radius`` bits."""
         everyone = np.arange(len(self.leaves))
-        pending = _portions(len(self._levels) - 1, everyone, self._roots, np.zeros(len(everyone), np.uint8))
+        pending = _portions(len(self._levels) - 1, everyone, self._trees, np.zeros(len(everyone), np.uint8))
         while pending:
             depth, seekers, nodes, distances = pending.pop()
             level = self._levels[depth]
@@ -67,8 +67,8 @@ class GrayIndex:
                 visits, children = expand(level.first_child[nodes], level.n_children[nodes])
                 pending += _portions(depth - 1, seekers[visits], children, distances[visits])
 
-    def representatives(self, radius: int) -> np.ndarray:
-        """For each leaf, the first leaf that a chain of links leads to."""
+    def roots(self, radius: int) -> np.ndarray:
+        """For each leaf, the number of the first leaf that a chain of links leads to."""
         roots = np.arange(len(self.leaves))
         for left, right in self.links(radius):
             while (is_apart := roots[left] != roots[right]).any():
@@ -76,7 +76,7 @@ class GrayIndex:
                 np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
                 while not np.array_equal(further := roots[roots], roots):
                     roots = further
-        return self.leaves[roots]
+        return roots
 
 
 def _factor_out(children: _Level, first_child: np.ndarray) -> _Level:

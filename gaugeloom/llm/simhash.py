@@ -83,7 +83,10 @@ def drop_near_duplicates(
 
 
 def linked_fingerprints(fingerprints: Saved, max_distance: int) -> DataFrame:
-    """Edges (``src``, ``dst``) that connect distinct ``fingerprint`` values just as all their links would."""
+    """Each distinct ``fingerprint`` that has a link, with the ``root`` of its group in every cell where it has one.
+
+    Roots are listed too. These edges connect the fingerprints just as all their links would.
+    """
     if not 0 <= max_distance < 64:
         raise ValueError("max_distance must be between 0 and 63")
     n_rows = fingerprints.count * (max_distance + 1)
@@ -92,10 +95,11 @@ def linked_fingerprints(fingerprints: Saved, max_distance: int) -> DataFrame:
 
     def search(rows: pa.Table) -> pa.Table:
         index = GrayIndex(rows["cell"].to_numpy(), rows["fingerprint"].to_numpy().view(np.uint64))
-        members, roots = index.leaves.view(np.int64), index.representatives(max_distance).view(np.int64)
-        return pa.table({"src": members[members != roots], "dst": roots[members != roots]})
+        members, roots = index.leaves.view(np.int64), index.roots(max_distance)
+        is_linked = np.bincount(roots)[roots] > 1
+        return pa.table({"fingerprint": members[is_linked], "root": members[roots[is_linked]]})
 
-    return cells.groupBy(F.pmod("cell", F.lit(n_searches))).applyInArrow(search, "src bigint, dst bigint")
+    return cells.groupBy(F.pmod("cell", F.lit(n_searches))).applyInArrow(search, "fingerprint bigint, root bigint")
 
 
 def _members(docs: DataFrame, key: Column, shingle_words: int, text_col: str) -> DataFrame:
@@ -108,8 +112,7 @@ def _with_least_key(members: DataFrame, max_distance: int) -> DataFrame:
 
     def shared_classes() -> DataFrame:
         distinct = save(members.groupBy("fingerprint").agg(F.min("key").alias("least"), F.count("*").alias("n_rows")))
-        components = connected_components(linked_fingerprints(distinct, max_distance))
-        linked = components.select(F.col("node").alias("fingerprint"), "component")
+        linked = _with_component(linked_fingerprints(distinct, max_distance))
         # Most fingerprints belong to one document and have no link. They need no entry.
         shared = save(
             distinct.rows.join(linked, "fingerprint", "left")
@@ -123,21 +126,32 @@ def _with_least_key(members: DataFrame, max_distance: int) -> DataFrame:
     return joined.withColumn("least", F.coalesce("least", "key"))
 
 
+def _with_component(edges: DataFrame) -> DataFrame:
+    """Each ``fingerprint``'s ``component``. Only roots enter the loop, however many near copies they stand for."""
+    members = save(edges.groupBy("fingerprint").agg(F.collect_set("root").alias("roots"))).rows
+    anchor = F.array_min("roots")
+    components = connected_components(members.select(anchor.alias("src"), F.explode("roots").alias("dst")))
+    anchored = members.select("fingerprint", anchor.alias("node"))
+    return attach(anchored, components.select("node", "component"), ["node"]).drop("node")
+
+
 def _in_cells(fingerprints: DataFrame, n_parts: int) -> DataFrame:
     """Each ``fingerprint`` with every ``cell`` that it belongs to. No cell is left crowded."""
-    rows, settled = _divided(fingerprints, F.lit(-1).cast("long"), n_parts), []
+    spark = fingerprints.sparkSession
+    first_masks = spark.range(1, numPartitions=1).select(_masks(F.lit(-1).cast("long"), n_parts)).first()[0]
+    rows, settled = _divided(fingerprints, F.lit(first_masks).cast("array<bigint>")), []
     while True:
         varying = F.bit_or("fingerprint").bitwiseXOR(F.bit_and("fingerprint")).alias("varying")
         sizes = rows.groupBy("cell").agg(varying, F.count("*").alias("size"))
-        is_crowded = (F.col("size") > hot_key_rows(rows.sparkSession)) & (F.bit_count("varying") >= n_parts)
-        crowded = save(sizes.where(is_crowded).drop("size"))
+        is_crowded = (F.col("size") > hot_key_rows(spark)) & (F.bit_count("varying") >= n_parts)
+        crowded = save(sizes.where(is_crowded).select("cell", _masks(F.col("varying"), n_parts).alias("masks")))
         if not crowded.count:
             return reduce(DataFrame.unionByName, settled, rows)
         settled.append(attach(rows, crowded, ["cell"], "left_anti"))
-        rows = save(_divided(attach(rows, crowded, ["cell"]), F.col("varying"), n_parts).distinct()).rows
+        rows = save(_divided(attach(rows, crowded, ["cell"]), F.col("masks")).distinct()).rows
 
 
-def _divided(rows: DataFrame, varying: Column, n_parts: int) -> DataFrame:
+def _masks(varying: Column, n_parts: int) -> Column:
     """Deal the ``varying`` bits out to parts. A cell agrees on one part and on all bits that do not vary."""
     places = F.filter(F.sequence(F.lit(0), F.lit(63)), lambda place: F.bit_get(varying, place) == 1)
 
@@ -147,7 +161,10 @@ def _divided(rows: DataFrame, varying: Column, n_parts: int) -> DataFrame:
     def agreed_bits(part: Column) -> Column:
         return F.aggregate(F.filter(places, lambda _, turn: turn % n_parts == part), F.bitwise_not(varying), with_bit)
 
-    masks = F.transform(F.sequence(F.lit(0), F.lit(n_parts - 1)), agreed_bits)
+    return F.transform(F.sequence(F.lit(0), F.lit(n_parts - 1)), agreed_bits)
+
+
+def _divided(rows: DataFrame, masks: Column) -> DataFrame:
     cell = F.xxhash64("mask", F.col("fingerprint").bitwiseAND(F.col("mask")))
     return rows.select("fingerprint", F.explode(masks).alias("mask")).select(cell.alias("cell"), "fingerprint")
 
