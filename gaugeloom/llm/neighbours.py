@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -28,7 +29,6 @@ _MATCHES = "query string, vec_id bigint, score double"
 _TILE_SIDE = 8_192
 # The most cells of any matrix that a task works on at once.
 _CELLS_AT_ONCE = 1 << 21
-_VECTORS_AT_ONCE = 512
 
 
 class _Index(NamedTuple):
@@ -38,6 +38,11 @@ class _Index(NamedTuple):
     n_dimensions: int
     longest: float
 
+    def in_blocks(self, vectors: pa.Array | pa.ChunkedArray, n_probes: int) -> Iterator[np.ndarray]:
+        """``vectors`` as matrices that are small enough to be hashed with that many probes."""
+        step = max(1, _CELLS_AT_ONCE // (self.hashing.n_tables * (n_probes + 8 * self.n_dimensions)))
+        return (_matrix(vectors.slice(start, step), self.n_dimensions) for start in range(0, len(vectors), step))
+
     def homes(self, vectors: np.ndarray) -> np.ndarray:
         """By indexed vector and table, its bucket."""
         scaled = vectors / self.longest
@@ -152,13 +157,14 @@ def _probes_for_recall(index: _Index, members: DataFrame, sample: pa.Table, k: i
     truth = F.broadcast(_best(members.drop("buckets").mapInArrow(brute_force, _MATCHES), k))
     located = members.join(truth, "vec_id").select("query", "buckets").toArrow()
     askers = pc.index_in(located["query"], sample["query"]).to_numpy()
-    homes = np.array(located["buckets"].to_pylist())
-    queries, n_probes = _matrix(sample["vector"], index.n_dimensions), 16
+    homes, n_probes = np.array(located["buckets"].to_pylist()), 16
     while True:
-        probes, needed = index.probes(queries, n_probes), []
-        for asker, home in zip(askers, homes):
-            ranks = np.nonzero(probes[asker] == home[:, None])[1]
-            needed.append(ranks.min() + 1 if len(ranks) else math.inf)
+        by_block = (index.probes(block, n_probes) for block in index.in_blocks(sample["vector"], n_probes))
+        needed = [
+            min(np.nonzero(probes == home[:, None])[1], default=math.inf) + 1
+            for asker, probes in enumerate(chain.from_iterable(by_block))
+            for home in homes[askers == asker]
+        ]
         enough = sorted(needed)[math.ceil(target_recall * len(needed)) - 1]
         if enough < math.inf:
             return int(enough)
@@ -171,8 +177,7 @@ def _buckets(index: _Index, ranks: range | None = None) -> Column:
     @F.arrow_udf("array<bigint>")
     def buckets(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for start in range(0, len(batch), _VECTORS_AT_ONCE):
-                block = _matrix(batch.slice(start, _VECTORS_AT_ONCE), index.n_dimensions)
+            for block in index.in_blocks(batch, 1 if ranks is None else ranks.stop):
                 found = index.homes(block) if ranks is None else index.probes(block, ranks.stop)[:, :, ranks.start :]
                 yield pa.array(list(found.reshape(len(block), -1)), pa.list_(pa.int64()))
 

@@ -1,12 +1,14 @@
 import random
+import re
 from functools import cache
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from gaugeloom.llm.edit_distance import bigram_parity, may_be_within_edits, within_edits
 from gaugeloom.llm.line_dedup import remove_repeated_lines
-from tests.llm.corpus import documents, frame, odd_rows, prose, unordered
+from tests.llm.corpus import documents, frame, odd_rows, plan_of, prose, unordered
 
 
 @cache
@@ -76,5 +78,20 @@ def test_odd_rows_have_their_stated_results(spark):
     assert all(row.line == row.key == row["a.b c"] == {"kept": 1} for row in found)
 
 
+def test_a_third_of_near_copies_is_settled_without_pairs_and_without_python(spark, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def recorded(writer, path):
+        plans.append(plan_of(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    near_copy = "concat('this made-up line differs only here: ', lpad(conv(id, 10, 36), 3, '0'), ', and goes on')"
+    docs = spark.range(30_000).selectExpr("id AS doc_id", f"if(id % 3 = 0, {near_copy}, sha1(string(id))) AS text")
+    kept = remove_repeated_lines(docs).where("n_removed = 0")
+    assert (kept.count(), kept.where("doc_id % 3 = 0").first().doc_id) == (20_001, 0)
+    assert plans and not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", " ".join([*plans, plan_of(kept)]))
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeated_lines(documents(spark, [])).isEmpty()
