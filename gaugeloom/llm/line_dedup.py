@@ -21,6 +21,8 @@ from gaugeloom.session import prompt_shuffle_cleanup
 
 # Two independent hashes, 96 bits together, stand for a line's text.
 _LINE_DIGEST = ["hash", "checksum"]
+# Comparing two lines is counted as this much more work than passing on a row.
+_COMPARISON_COST = 12
 
 
 def remove_repeated_lines(
@@ -166,7 +168,8 @@ def _near_repeats(candidates: DataFrame, max_edits: int) -> DataFrame:
     settled = save(attach(probes, first_lines, ["probe"]).where(repeats_earlier).select("entry.place").distinct()).rows
     unsettled = candidates.join(settled, later["place"] == F.col("place"), "left_anti")
     remaining = save(unsettled).rows.select("entry", F.explode(F.array_distinct("probes.probe")).alias("probe"))
-    return settled.union(tiled_join(remaining, index, "probe", "left_semi", repeats_earlier).select("entry.place"))
+    matched = tiled_join(remaining, index, "probe", "left_semi", repeats_earlier, _COMPARISON_COST)
+    return settled.union(matched.select("entry.place"))
 
 
 def _without(text: Column, line_nos: Column) -> Column:
