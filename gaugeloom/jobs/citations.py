@@ -116,7 +116,7 @@ def measure_connectivity(spark: SparkSession, source: str, output_path: str, fir
     table = StoredTable(spark, output_path, "edge_no bigint, citing string, cited string")
     with short_lived():
         pairs = save(edge_lists.pairs(read_lines(spark, source)))
-        table.replace(numbered_in_file_order(pairs.rows, "edge_no"))
+        table.replace(numbered_in_file_order(pairs, "edge_no"))
     if pairs.count < first_cut:
         log.warning("%s holds only %d pairs, fewer than the first cut of %d", source, pairs.count, first_cut)
     cuts = sorted({min(first_cut << doublings, pairs.count) for doublings in range(64)} - {0})

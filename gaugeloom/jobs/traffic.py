@@ -53,7 +53,7 @@ def publish_exports(
     with short_lived():
         messages = encode(exports.readings(), n_partitions)
         if isinstance(target, FolderTopic):
-            messages = with_arrivals(save(messages).rows, *target.last_arrival(spark))
+            messages = with_arrivals(save(messages), *target.last_arrival(spark))
         target.publish(messages.observe(observation, F.count("*").alias("published")))
     published = observation.get["published"]
     log.info("published %d events to %s", published, topic)

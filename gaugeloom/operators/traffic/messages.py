@@ -11,6 +11,7 @@ from gaugeloom.functions.text import to_count, to_number
 from gaugeloom.functions.times import iso_text, micros
 from gaugeloom.operators.rows import computed_once
 from gaugeloom.operators.traffic.readings import EXTRAS, UNKNOWN_SENSOR
+from gaugeloom.scratch import Saved
 from gaugeloom.sources.lines import numbered_in_file_order
 
 TOPIC_PARTITIONS = 3
@@ -40,7 +41,7 @@ def encode(readings: DataFrame, n_partitions: int = TOPIC_PARTITIONS) -> DataFra
     )
 
 
-def with_arrivals(messages: DataFrame, last_seq: int = 0, last_us: int = 0, pace: timedelta = PACE) -> DataFrame:
+def with_arrivals(messages: Saved, last_seq: int = 0, last_us: int = 0, pace: timedelta = PACE) -> DataFrame:
     """Add ``arrival_seq`` and ``arrived_at``, as if sent in file order, ``pace`` apart, after an earlier message."""
     turn = F.col("arrival_seq")
     arrival = {"arrival_seq": turn + last_seq, "arrived_at": F.timestamp_micros(turn * micros(pace) + last_us)}

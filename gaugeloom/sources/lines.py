@@ -17,7 +17,7 @@ from gaugeloom.functions.text import without_byte_order_mark
 from gaugeloom.operators.joins import attach
 from gaugeloom.operators.rows import top_ranked
 from gaugeloom.scratch import Saved, save
-from gaugeloom.session import hot_key_rows, prepare
+from gaugeloom.session import hot_key_rows, prepare, shuffle_partitions
 from gaugeloom.sources.filesystem import file_stream
 
 _GROUP_GROWTH = 8
@@ -67,18 +67,24 @@ def first_in_file_order(spark: SparkSession, path: str, n: int, parse: Callable[
     return found
 
 
-def numbered_in_file_order(rows: DataFrame, name: str) -> DataFrame:
+def numbered_in_file_order(lines: Saved, name: str) -> DataFrame:
     """Number some of the lines of files (``file_name``, ``line_no``) from 1. They come out in that order.
 
-    The rows are read more than once. Stretches of each file are counted, and only the counts meet in one task.
+    Stretches of each file are counted, and only the counts meet in one task.
     """
-    stretch = ["file_name", "_stretch"]
-    rows = rows.withColumn("_stretch", F.floor(F.col("line_no") / hot_key_rows(rows.sparkSession)))
+    spark, stretch = lines.rows.sparkSession, ["file_name", "_stretch"]
+    rows = lines.rows.withColumn("_stretch", F.floor(F.col("line_no") / hot_key_rows(spark)))
     before = F.sum("count").over(Window.orderBy(*stretch)) - F.col("count")
-    offsets = rows.groupBy(*stretch).count().select(*stretch, before.alias("_before"))
-    number = F.col("_before") + F.row_number().over(Window.partitionBy(*stretch).orderBy("line_no"))
-    ordered = attach(rows, offsets, stretch).repartitionByRange(*stretch)
-    return ordered.withColumn(name, number).drop("_stretch", "_before")
+    offsets = lines.reduced(rows.groupBy(*stretch).count().select(*stretch, before.alias("_before")))
+    n_tasks = shuffle_partitions(spark)
+    so_far = Window.partitionBy("_task").orderBy("_before", "line_no").rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        attach(rows, offsets, stretch)
+        .withColumn("_task", (F.col("_before") / max(lines.count, 1) * n_tasks).cast("int"))
+        .repartitionById(n_tasks, "_task")
+        .withColumn(name, F.min("_before").over(so_far) + F.row_number().over(so_far))
+        .drop("_stretch", "_before", "_task")
+    )
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
