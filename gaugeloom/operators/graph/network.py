@@ -68,15 +68,9 @@ class Network:
         address = "node AS src", "coalesce(dst, node) AS node", "dst IS NULL AS is_own"
         return sent.selectExpr(f"* EXCEPT ({spent})", *address)
 
-    def arcs_from(self, senders: DataFrame, *, broadcast: bool) -> DataFrame:
-        """Each row of ``senders`` with the columns of every arc of its ``node``.
-
-        ``broadcast`` is for senders that are known to be few: they then probe the lists where these lie.
-        """
-        if broadcast:
-            opened = self._lists.join(F.broadcast(senders), "node")
-        else:
-            opened = self._salting.replicate(senders).join(self._lists.hint("merge"), self._salting.join_keys)
+    def arcs_from(self, senders: DataFrame) -> DataFrame:
+        """Each row of ``senders`` with the columns of every arc of its ``node``."""
+        opened = self._salting.replicate(senders).join(self._lists.hint("merge"), self._salting.join_keys)
         return opened.select(*senders.columns, F.inline("_arcs")).where(F.col("dst").isNotNull())
 
     def step(self, state: DataFrame, sends: Column | None = None, **aggregates: Column) -> DataFrame:

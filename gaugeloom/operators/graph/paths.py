@@ -14,9 +14,11 @@ frontier can lead back to no others. Chains are rebuilt from the parents, for th
 from __future__ import annotations
 
 import math
-from functools import reduce
+from collections.abc import Callable
+from contextlib import ExitStack
+from functools import cache, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeloom.functions.numbers import unit_hash
@@ -88,27 +90,33 @@ def _search(arcs: DataFrame, degrees: Saved, ends: DataFrame, max_hops: int) ->
     has_turn, carried = F.col("side") == F.col("turn"), ("pair", "seed", "side", "paths")
     staying = *carried, "node", "degree", (F.col("age") + has_turn.cast("int")).alias("age"), no_parent
     arriving = *carried, "dst", "onward", F.lit(_FRONTIER), "node"
-    sends, turn, merged = has_turn & (F.col("age") == _FRONTIER), _turn(), _merged_visit()
-    with Network(attach(without_loops(arcs), degrees.select(dst="node", onward="n_neighbours"), ["dst"])) as network:
-        while steps[-1].count and len(steps) <= max_hops:
-            visits = steps[-1].gathered
-            turns = visits.groupBy("pair").agg(turn).where(F.col("turn").isNotNull())
-            if steps[-1].fits_broadcast:
-                going_on = visits.join(turns.hint("shuffle_hash"), "pair")
+    sends, merged = has_turn & (F.col("age") == _FRONTIER), _merged_visit()
+    own_turn = _turn(lambda aggregate: aggregate.over(Window.partitionBy("pair")))
+
+    arcs = save(attach(without_loops(arcs), degrees.select(dst="node", onward="n_neighbours"), ["dst"])).rows
+    with ExitStack() as cleanup:
+        network = cache(lambda: cleanup.enter_context(Network(arcs)))
+        while (visits := steps[-1]).count and len(steps) <= max_hops:
+            if visits.fits_broadcast:
+                # Few visits probe the arcs where these lie.
+                going_on = visits.rows.coalesce(1).withColumn("turn", own_turn)
+                messages = arcs.join(F.broadcast(going_on.where(sends)), F.col("src") == F.col("node"))
             else:
-                # Every open pair has two starts, so the pairs never take more room than those.
-                going_on = attach(visits, steps[0].reduced(turns), ["pair"])
-            messages = network.arcs_from(going_on.where(sends), broadcast=steps[-1].fits_broadcast)
-            both = going_on.select(*staying).union(messages.select(*arriving))
+                # Every pair has two starts, so the pairs never take more room than those.
+                turns = steps[0].reduced(visits.rows.groupBy("pair").agg(_turn(lambda aggregate: aggregate)))
+                going_on = attach(visits.rows, turns, ["pair"])
+                messages = network().arcs_from(going_on.where(sends))
+            both = going_on.where(F.col("turn").isNotNull()).select(*staying).union(messages.select(*arriving))
             reached = both.groupBy("pair", "seed", "node", "degree").agg(*merged)
             steps.append(save(reached.where(F.col("age") <= _BEHIND), n_met=F.count_if("is_met")))
     return _chains(steps)
 
 
-def _turn() -> Column:
-    """An aggregate over a pair's visits: the side with fewer edges at its frontier, null if the search is over."""
-    costs = [F.sum(F.when((F.col("side") == side) & (F.col("age") == _FRONTIER), F.col("degree"))) for side in _SIDES]
-    may_meet = ~F.max("is_met") & (costs[0] > 0) & (costs[1] > 0)
+def _turn(per_pair: Callable[[Column], Column]) -> Column:
+    """The side with fewer edges at its frontier, null if the pair's search is over."""
+    at_frontier = ((F.col("side") == side) & (F.col("age") == _FRONTIER) for side in _SIDES)
+    costs = [per_pair(F.sum(F.when(test, F.col("degree")))) for test in at_frontier]
+    may_meet = ~per_pair(F.max("is_met")) & (costs[0] > 0) & (costs[1] > 0)
     return F.when(may_meet, (costs[1] < costs[0]).cast("int")).alias("turn")
 
 
@@ -138,11 +146,14 @@ def _chains(steps: list[Saved]) -> DataFrame:
     halves = F.stack(F.lit(2), "side", "node", 1 - F.col("side"), "parent").alias("side", "node")
     tips = save(meetings.groupBy("pair").agg(*drawn).select("pair", halves))
 
-    trails, parent = tips.gathered.withColumn("trail", F.array("node")), F.col("parent")
-    back = F.coalesce(parent, "node").alias("node"), F.array_compact(F.array_prepend("trail", parent)).alias("trail")
+    trails, parent = tips.rows.withColumn("trail", F.array("node")), F.max("parent")
+    side, trail = F.max("side").alias("side"), F.array_compact(F.array_prepend(F.max("trail"), parent)).alias("trail")
     for step in reversed(steps[1 : with_meetings[-1]]):
-        parents = step.gathered.where(parent.isNotNull() & ~F.col("is_met")).select("pair", "node", "parent")
-        trails = trails.join(parents.hint("merge"), ["pair", "node"], "left").select("pair", "side", *back)
+        parents = step.rows.where("parent IS NOT NULL AND NOT is_met").select("pair", "node", "parent")
+        both = trails.unionByName(parents, allowMissingColumns=True)
+        both = both.coalesce(1) if step.fits_broadcast and tips.fits_broadcast else both
+        extended = both.groupBy("pair", "node").agg(side, trail).where("side IS NOT NULL")
+        trails = extended.withColumn("node", F.col("trail")[0])
     first, second = (F.max(F.when(F.col("side") == side, F.col("trail"))) for side in _SIDES)
     return trails.groupBy("pair").agg(F.concat(first, F.reverse(second)).alias("chain"))
 

@@ -39,11 +39,6 @@ class Saved:
         """Whether the measured size is within the session's broadcast threshold."""
         return self.size <= broadcast_limit(self.rows.sparkSession)
 
-    @property
-    def gathered(self) -> DataFrame:
-        """The rows, in a single partition if they fit a broadcast. Grouping and joining them then takes no shuffle."""
-        return self.rows.coalesce(1) if self.fits_broadcast else self.rows
-
     def select(self, *names: str, **renamed: str) -> Saved:
         """Some of the columns, those given as ``new="old"`` under a new name. The size stays a bound."""
         aliased = (F.col(old).alias(new) for new, old in renamed.items())

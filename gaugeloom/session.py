@@ -15,6 +15,7 @@ INTAKE_BYTES_SETTING = "spark.gaugeloom.intakeBytes"
 _ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _STATE_STORES = "org.apache.spark.sql.execution.streaming.state"
+_PLAIN_CHECKPOINT_FILES = "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
 _SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -27,6 +28,8 @@ _SESSION_DEFAULTS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.artifact.isolation.enabled": "false",
+    # Spark describes a plan anew after each of its stages, which in full takes longer than a small stage.
+    "spark.sql.ui.explainMode": "simple",
     # Recording the Python call site of every column takes longer than building the column.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -56,6 +59,8 @@ def local_session(
         "spark.buffer.pageSize": "4m",
         "spark.sql.files.openCostInBytes": "256k",
         "spark.ui.showConsoleProgress": "false",
+        # Without Hadoop's native library, the default starts several processes for every checkpoint file.
+        "spark.sql.streaming.checkpointFileManagerClass": _PLAIN_CHECKPOINT_FILES,
     }
     return build_session(app_name, f"local[{cores}]", {**for_one_machine, **(settings or {})})
 
