@@ -15,11 +15,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeloom.operators.scans import with_quantile_block
-from gaugeloom.session import delivery_rows
+from gaugeloom.session import delivery_rows, shuffle_partitions
 from gaugeloom.sources.filesystem import file_stream
 from gaugeloom.sources.lines import stream_text, write_lines
 from gaugeloom.streaming.base import StreamJob
 
+_FEWEST_ROWS_PER_FILE = 10_000
+
 
 def replay(rows: DataFrame, order: Column, job: StreamJob, deliveries: int | None = None) -> DataFrame:
     """Stream ``rows`` through ``job`` by ascending ``order`` and return the job's result.
@@ -29,7 +31,11 @@ def replay(rows: DataFrame, order: Column, job: StreamJob, deliveries: int | Non
     """
 
     def write(folder: str) -> None:
-        _with_delivery(rows, order, deliveries).write.partitionBy("delivery").parquet(folder)
+        n_rows = rows.count()
+        # Several files a delivery let the job work in parallel even if the archive is a single file.
+        rows_per_file = max(_FEWEST_ROWS_PER_FILE, n_rows // (2 * shuffle_partitions(job.spark)))
+        writer = _with_delivery(rows, n_rows, order, deliveries).write.option("maxRecordsPerFile", rows_per_file)
+        writer.partitionBy("delivery").parquet(folder)
 
     return _deliver(write, lambda inbox: file_stream(job.spark, bounded=False).schema(rows.schema).parquet(inbox), job)
 
@@ -38,13 +44,13 @@ def replay_files(lines: DataFrame, job: StreamJob, deliveries: int | None = None
     """Stream the text files that numbered ``lines`` describe through ``job``, each file whole."""
 
     def write(folder: str) -> None:
-        write_lines(_with_delivery(lines, F.xxhash64("file_name"), deliveries), folder, subfolders=["delivery"])
+        dealt = _with_delivery(lines, lines.count(), F.xxhash64("file_name"), deliveries)
+        write_lines(dealt, folder, subfolders=["delivery"])
 
     return _deliver(write, lambda inbox: stream_text(job.spark, inbox, bounded=False), job)
 
 
-def _with_delivery(rows: DataFrame, order: Column, deliveries: int | None) -> DataFrame:
-    n_rows = rows.count()
+def _with_delivery(rows: DataFrame, n_rows: int, order: Column, deliveries: int | None) -> DataFrame:
     deliveries = deliveries or max(2, math.ceil(n_rows / delivery_rows(rows.sparkSession)))
     return with_quantile_block(rows, n_rows, order, deliveries, "delivery")
 
