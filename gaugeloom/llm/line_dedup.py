@@ -4,7 +4,7 @@ Exact repeats are found by digest. The distinct lines then go through a segment-
 et al., VLDB 2011): of ``k + 1`` segments of a line, ``k`` edits leave one intact and move it only a
 little, so a line need only probe a few of its substrings against an index of segments. Only hashes
 take part in that. The few lines that share one are fetched, and verified by banded edit distance inside
-semi joins, so that no list of pairs is ever made.
+semi joins, so that no list of pairs is ever made. Where many lines share a segment, finer ones take its place.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gaugeloom.llm.crowded_segments import narrow
 from gaugeloom.llm.documents import document_key, with_found
 from gaugeloom.llm.edit_distance import bigram_parity, may_be_within_edits, within_edits
 from gaugeloom.operators.joins import attach, tiled_join
@@ -168,7 +169,7 @@ def _near_repeats(candidates: DataFrame, max_edits: int) -> DataFrame:
     settled = save(attach(probes, first_lines, ["probe"]).where(repeats_earlier).select("entry.place").distinct()).rows
     unsettled = candidates.join(settled, later["place"] == F.col("place"), "left_anti")
     remaining = save(unsettled).rows.select("entry", F.explode(F.array_distinct("probes.probe")).alias("probe"))
-    matched = tiled_join(remaining, index, "probe", "left_semi", repeats_earlier, _COMPARISON_COST)
+    matched = tiled_join(*narrow(remaining, index, max_edits), "probe", "left_semi", repeats_earlier, _COMPARISON_COST)
     return settled.union(matched.select("entry.place"))
 
 

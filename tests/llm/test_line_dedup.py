@@ -6,8 +6,10 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from gaugeloom.llm.crowded_segments import narrow
 from gaugeloom.llm.edit_distance import bigram_parity, may_be_within_edits, within_edits
 from gaugeloom.llm.line_dedup import remove_repeated_lines
+from gaugeloom.session import HOT_KEY_ROWS_SETTING, prepare
 from tests.llm.corpus import documents, frame, odd_rows, plan_of, prose, unordered
 
 
@@ -81,9 +83,9 @@ def test_odd_rows_have_their_stated_results(spark):
 def test_a_third_of_near_copies_is_settled_without_pairs_and_without_python(spark, monkeypatch):
     plans, write = [], DataFrameWriter.parquet
 
-    def recorded(writer, path):
+    def recorded(writer, path, **options):
         plans.append(plan_of(writer._df))
-        write(writer, path)
+        write(writer, path, **options)
 
     monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
     near_copy = "concat('this made-up line differs only here: ', lpad(conv(id, 10, 36), 3, '0'), ', and goes on')"
@@ -93,5 +95,27 @@ def test_a_third_of_near_copies_is_settled_without_pairs_and_without_python(spar
     assert plans and not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", " ".join([*plans, plan_of(kept)]))
 
 
+def test_lines_of_one_template_match_brute_force(spark):
+    session, draw = prepare(spark.newSession()), random.Random(5)
+    session.conf.set(HOT_KEY_ROWS_SETTING, "25")
+    fillings = ["".join(draw.choices("abcdefghijklmnoé😀", k=20)) for _ in range(150)]
+    fillings += [edited(filling, draw.randint(1, 5), draw) for filling in fillings]
+    lines = [edited(f"a made-up notice for the order {part}, sent today", draw.randint(0, 1), draw) for part in fillings]
+    rows = list(enumerate(draw.sample(lines, len(lines))))
+    found = remove_repeated_lines(documents(session, rows)).select("doc_id", "text", "n_lines", "n_removed").collect()
+    assert unordered(found) == unordered(plain_dedup(rows, 3, 32))
+    assert 50 < sum(row.n_removed for row in found) < 150
+
+
+def test_a_crowded_bucket_is_narrowed_to_few_comparisons(spark):
+    line = "concat(repeat('+', int(id % 2) * 3), 'a made-up notice for the order ', md5(string(id div 2)))"
+    entry = f"named_struct('place', id, 'length', length({line}), 'line', {line}) AS entry"
+    lines = spark.range(6_000).selectExpr("0L AS probe", entry)
+    seekers, index = narrow(lines, lines.withColumnRenamed("entry", "earlier"), 3)
+    met = seekers.join(index, "probe").selectExpr("entry.place AS own", "earlier.place AS other")
+    assert met.count() < 6_000**2 / 100
+    assert met.where("own div 2 = other div 2").distinct().count() == 2 * 6_000
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeated_lines(documents(spark, [])).isEmpty()
