@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeloom.functions.numbers import unit_hash
+from gaugeloom.operators.graph.arc_buckets import ArcBuckets
 from gaugeloom.operators.graph.distances import MAX_HOPS
 from gaugeloom.operators.graph.edges import both_ways, neighbour_counts, without_loops
 from gaugeloom.operators.graph.network import Network
@@ -41,13 +42,13 @@ def shortest_paths(edges: DataFrame, pairs: DataFrame, max_hops: int = MAX_HOPS)
     """
 
     def chains() -> DataFrame:
-        arcs = save(both_ways(edges)).rows
+        arcs = save(both_ways(edges))
         ends = pairs.where(F.col("from_id") != F.col("to_id")).select(
             "pair",
             F.xxhash64("from_id", "to_id").alias("seed"),
             F.posexplode(F.array("from_id", "to_id")).alias("side", "node"),
         )
-        return _search(arcs, save(neighbour_counts(arcs)), ends, max_hops)
+        return _search(arcs, save(neighbour_counts(arcs.rows)), ends, max_hops)
 
     return pairs.join(save_outcome(chains).rows.select("pair", (F.size("chain") - 1).alias("hops"), "chain"), "pair")
 
@@ -60,8 +61,8 @@ def betweenness(edges: DataFrame, max_hops: int = MAX_HOPS, error: float = 0.02,
     Kornaropoulos, 2016).
     """
     n_samples = math.ceil((math.floor(math.log2(max(max_hops - 1, 1))) + 1 + math.log(1 / risk)) / (2 * error**2))
-    arcs = save(both_ways(edges)).rows
-    degrees = save(neighbour_counts(arcs))
+    arcs = save(both_ways(edges))
+    degrees = save(neighbour_counts(arcs.rows))
     if degrees.count < 3:
         return degrees.rows.select("node", F.lit(0.0).alias("betweenness"))
 
@@ -81,7 +82,7 @@ def betweenness(edges: DataFrame, max_hops: int = MAX_HOPS, error: float = 0.02,
     return degrees.rows.select("node").join(passes, "node", "left").fillna(0.0, ["betweenness"])
 
 
-def _search(arcs: DataFrame, degrees: Saved, ends: DataFrame, max_hops: int) -> DataFrame:
+def _search(arcs: Saved, degrees: Saved, ends: DataFrame, max_hops: int) -> DataFrame:
     """``pair`` and ``chain`` for the pairs in ``ends`` (pair, seed, side, node) that are connected."""
     no_parent = F.lit(None).cast("long").alias("parent")
     at_start = {"age": F.lit(_FRONTIER), "paths": F.lit(1.0), "parent": no_parent, "is_met": F.lit(False)}
@@ -93,14 +94,15 @@ def _search(arcs: DataFrame, degrees: Saved, ends: DataFrame, max_hops: int) ->
     sends, merged = has_turn & (F.col("age") == _FRONTIER), _merged_visit()
     own_turn = _turn(lambda aggregate: aggregate.over(Window.partitionBy("pair")))
 
-    arcs = save(attach(without_loops(arcs), degrees.select(dst="node", onward="n_neighbours"), ["dst"])).rows
+    weighed = attach(without_loops(arcs.rows), degrees.select(dst="node", onward="n_neighbours"), ["dst"])
+    buckets = cache(lambda: ArcBuckets(weighed, arcs.count))
     with ExitStack() as cleanup:
-        network = cache(lambda: cleanup.enter_context(Network(arcs)))
+        network = cache(lambda: cleanup.enter_context(Network(save(weighed).rows)))
         while (visits := steps[-1]).count and len(steps) <= max_hops:
             if visits.fits_broadcast:
-                # Few visits probe the arcs where these lie.
+                # Few visits probe the arcs where these lie, and only in their own buckets.
                 going_on = visits.rows.coalesce(1).withColumn("turn", own_turn)
-                messages = arcs.join(F.broadcast(going_on.where(sends)), F.col("src") == F.col("node"))
+                messages = buckets().arcs_from(going_on.where(sends))
             else:
                 # Every pair has two starts, so the pairs never take more room than those.
                 turns = steps[0].reduced(visits.rows.groupBy("pair").agg(_turn(lambda aggregate: aggregate)))

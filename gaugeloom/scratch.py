@@ -56,15 +56,20 @@ class Saved:
         self.folder.remove()
 
 
-def save(rows: DataFrame, **facts: Column) -> Saved:
-    """Compute ``rows`` once and store them; ``facts`` are aggregates gathered in the same pass."""
+def save(rows: DataFrame, *, folder_by: str | None = None, **facts: Column) -> Saved:
+    """Compute ``rows`` once and store them; ``facts`` are aggregates gathered in the same pass.
+
+    Each value of the column ``folder_by`` gets a folder of its own, which readers of other values skip.
+    """
     spark, schema = rows.sparkSession, rows.schema
+    if folder_by:
+        rows = rows.hint("rebalance", folder_by)
     folder = scratch_folder(spark, "step")
     _short_lived_folders.get([]).append(folder)
     observation = Observation()
     measures = {"_count": F.count("*"), "_size": F.sum(_row_size(schema)), **facts}
     observed = rows.observe(observation, *(measure.alias(name) for name, measure in measures.items()))
-    observed.write.parquet(folder.path)
+    observed.write.parquet(folder.path, partitionBy=folder_by)
     measured = dict(observation.get)
     count, size = measured.pop("_count"), measured.pop("_size") or 0
     return Saved(spark.read.schema(schema).parquet(folder.path), count, size, measured, folder)

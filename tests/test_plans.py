@@ -6,8 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from gaugeloom.operators.climate.exports import ClimateExports
+from gaugeloom.operators.graph.arc_buckets import ArcBuckets
 from gaugeloom.operators.graph.network import Network, repeat
 from gaugeloom.plans import citations, climate, traffic, web
+from gaugeloom.session import HOT_KEY_ROWS_SETTING
 from gaugeloom.sources.tables import read_table
 
 
@@ -82,3 +84,13 @@ def test_a_graph_step_shuffles_its_messages_but_never_the_arcs(spark, capsys):
     with Network(spark.range(100).selectExpr("id AS src", "id DIV 2 AS dst")) as network:
         repeat(lambda rows: network.step(rows, score=F.sum("score")), state, times=3).explain()
     assert capsys.readouterr().out.count("ENSURE_REQUIREMENTS") == 1 + 3
+
+
+def test_a_small_frontier_reads_only_its_own_buckets_of_arcs(spark):
+    session = spark.newSession()
+    session.conf.set(HOT_KEY_ROWS_SETTING, "100")
+    buckets = ArcBuckets(session.range(2000).selectExpr("id DIV 2 AS src", "id AS dst"), 2000)
+    reached = buckets.arcs_from(session.range(1000).selectExpr("id AS node").where("node % 1000 = 7"))
+    assert sorted(reached.collect()) == [(14, 7), (15, 7)]
+    scan = reached._jdf.queryExecution().executedPlan().finalPhysicalPlan().collectLeaves().head()
+    assert scan.metrics().apply("numPartitions").value() == 1

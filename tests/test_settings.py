@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gaugeloom.operators.clustering import NotSettledError, k_means
 from gaugeloom.operators.graph.paths import shortest_paths
 from gaugeloom.plans import citations, climate, traffic
+from gaugeloom.session import HOT_KEY_ROWS_SETTING
 from tests.comparison import assert_same_rows, rows_of
 from tests.inputs import frame
 
@@ -44,6 +45,13 @@ def test_a_request_gets_the_same_chain_alone_and_among_many(spark):
     assert chains([(0, 31)])[0, 31] == chains(product(range(32), repeat=2))[0, 31]
 
 
+def test_arcs_in_many_buckets_give_the_same_chains(spark, awkward_dir):
+    session = spark.newSession()
+    session.conf.set(HOT_KEY_ROWS_SETTING, "100")
+    expected = rows_of(citations.shortest_paths(spark, awkward_dir))
+    assert_same_rows(citations.shortest_paths(session, awkward_dir), expected)
+
+
 def test_k_means_never_returns_an_unsettled_grouping(spark):
     points = spark.range(40).select("id", F.array(F.col("id").cast("double")).alias("place"))
     with pytest.raises(NotSettledError):
