@@ -19,6 +19,8 @@ from gaugeloom.scratch import Saved, save, save_outcome
 from gaugeloom.session import hot_key_rows
 
 _PIECES_PER_LINE = 24
+# Up to this many comparisons for each row that a key may hold, making them all is cheaper than narrowing.
+_PAIRS_PER_HOT_ROW = 200
 
 
 def narrow(seekers: DataFrame, index: DataFrame, max_edits: int) -> tuple[DataFrame, DataFrame]:
@@ -48,7 +50,8 @@ def _crowded(seekers: DataFrame, index: DataFrame) -> DataFrame:
         F.count_if(F.isnull("length")).alias("n_seekers"),
         F.ceil(F.min("length") / _PIECES_PER_LINE).cast("int").alias("width"),
     )
-    return sizes.where(F.least("n_listed", "n_seekers") > math.isqrt(hot_key_rows(index.sparkSession)))
+    most_lines = math.isqrt(_PAIRS_PER_HOT_ROW * hot_key_rows(index.sparkSession))
+    return sizes.where(F.least("n_listed", "n_seekers") > most_lines)
 
 
 def _moves(listed: DataFrame, max_edits: int) -> DataFrame:

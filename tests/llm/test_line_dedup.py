@@ -97,7 +97,7 @@ def test_a_third_of_near_copies_is_settled_without_pairs_and_without_python(spar
 
 def test_lines_of_one_template_match_brute_force(spark):
     session, draw = prepare(spark.newSession()), random.Random(5)
-    session.conf.set(HOT_KEY_ROWS_SETTING, "25")
+    session.conf.set(HOT_KEY_ROWS_SETTING, "1")
     fillings = ["".join(draw.choices("abcdefghijklmnoé😀", k=20)) for _ in range(150)]
     fillings += [edited(filling, draw.randint(1, 5), draw) for filling in fillings]
     lines = [edited(f"a made-up notice for the order {part}, sent today", draw.randint(0, 1), draw) for part in fillings]
@@ -110,11 +110,11 @@ def test_lines_of_one_template_match_brute_force(spark):
 def test_a_crowded_bucket_is_narrowed_to_few_comparisons(spark):
     line = "concat(repeat('+', int(id % 2) * 3), 'a made-up notice for the order ', md5(string(id div 2)))"
     entry = f"named_struct('place', id, 'length', length({line}), 'line', {line}) AS entry"
-    lines = spark.range(6_000).selectExpr("0L AS probe", entry)
+    lines = spark.range(12_000).selectExpr("0L AS probe", entry)
     seekers, index = narrow(lines, lines.withColumnRenamed("entry", "earlier"), 3)
     met = seekers.join(index, "probe").selectExpr("entry.place AS own", "earlier.place AS other")
-    assert met.count() < 6_000**2 / 100
-    assert met.where("own div 2 = other div 2").distinct().count() == 2 * 6_000
+    assert met.count() < 12_000**2 / 100
+    assert met.where("own div 2 = other div 2").distinct().count() == 2 * 12_000
 
 
 def test_an_empty_table_stays_empty(spark):
