@@ -16,6 +16,8 @@ from gaugeloom.llm.arrays import blocks, expand
 _N_BLOCKS = 4
 _BLOCK_VALUES = 1 << 16
 _CANDIDATES_AT_ONCE = 1 << 18
+# This many entries of each list are compared in sweeps over the queries, which need no list of pairs.
+_SWEPT_ENTRIES = 32
 
 
 class HammingBlocks:
@@ -32,14 +34,29 @@ class HammingBlocks:
     def search(self, queries: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """In portions, the numbers of query and code of every match, once for each block that finds it."""
         for block, (starts, counts, listed) in enumerate(self._tables):
-            values = _block_values(queries, block)
+            values = _block_values(queries, block).astype(np.intp)
             n_listed = counts.take(values)
-            seekers = np.flatnonzero(n_listed != 0)
-            for part in blocks(n_listed[seekers], _CANDIDATES_AT_ONCE):
-                which, entries = expand(starts.take(values[seekers[part]]), n_listed[seekers[part]])
+            depths = np.minimum(n_listed, _SWEPT_ENTRIES).astype(np.uint8)
+            # In order of depth, the queries that still have an entry to compare are always the last ones.
+            seekers = np.argsort(depths, kind="stable")[len(depths) - np.count_nonzero(depths) :]
+            asked, firsts = queries.take(seekers), starts.take(values.take(seekers)).astype(np.intp)
+            sweeps = np.arange(depths.max(initial=0), dtype=np.uint8)
+            for entry, n_done in enumerate(np.searchsorted(depths.take(seekers), sweeps, "right")):
+                found = listed[entry:].take(firsts[n_done:])
+                if len(near := self._near(asked[n_done:], found)):
+                    yield seekers[n_done + near], found[near]
+
+            seekers = np.flatnonzero(n_listed > _SWEPT_ENTRIES)
+            firsts, n_left = starts[values[seekers]] + _SWEPT_ENTRIES, n_listed[seekers] - _SWEPT_ENTRIES
+            for part in blocks(n_left, _CANDIDATES_AT_ONCE):
+                which, entries = expand(firsts[part], n_left[part])
                 asking, found = seekers[part][which], listed[entries]
-                is_near = np.bitwise_count(queries[asking] ^ self._codes.take(found)) <= self._radius
-                yield asking[is_near], found[is_near]
+                near = self._near(queries[asking], found)
+                yield asking[near], found[near]
+
+    def _near(self, queries: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+        """The places where a query is within the radius of the code with the number beside it."""
+        return np.flatnonzero(np.bitwise_count(queries ^ self._codes.take(numbers)) <= self._radius)
 
 
 def entries_per_code(radius: int) -> int:
