@@ -1,24 +1,38 @@
-"""The nearest of many points, by Euclidean distance, in DataFrame functions only.
+"""The nearest of many points, by Euclidean distance.
 
 A few points serve as pivots, and every point belongs to the cell of its nearest pivot. A query's own
 nearest pivot is its first answer. Another cell is searched only if the plane halfway between the two
 pivots is nearer than that, since all points of the cell lie beyond this plane.
+
+Neighbouring cells form a region. A query travels once to each region in which it has cells to search.
+Tasks compare queries and points by matrix products, so no pair ever becomes a row.
 """
 
 from __future__ import annotations
 
-import json
 import math
+import sys
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeloom.operators.joins import tiled_join
-from gaugeloom.operators.rows import computed_once
+from gaugeloom.functions.numbers import TOLERANCE
+from gaugeloom.operators.joins import in_tiles
 from gaugeloom.scratch import Saved, save
+from gaugeloom.session import shuffle_partitions
+
+# Executors need not have this library installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# The pivots are constants of the plan. With more points than the square of this, the cells grow instead.
+# The pivots go to every task. With more points than the square of this, the cells grow instead.
 _MOST_PIVOTS = 2_048
+_CELLS_PER_REGION = 128
+_TILE_SIDE = 100_000
+_PAIRS_AT_ONCE = 1 << 16
 
 
 def distance(left: Column, right: Column, n_features: int) -> Column:
@@ -33,27 +47,106 @@ def nearest_points(queries: DataFrame, points: Saved, n_features: int, slack: fl
     That point is never more than ``slack`` times as far as the nearest. The other columns of ``queries``
     must identify them. Without points there are no rows.
     """
+    keys = [name for name in queries.columns if name != "vector"]
+    no_name = F.lit(None).cast(points.rows.schema["name"].dataType)
+    no_answers = queries.select(*keys, no_name.alias("name"), F.lit(None).cast("double").alias("distance")).limit(0)
+    if not points.count:
+        return no_answers
     distinct = save(points.rows.groupBy("vector").agg(F.min("name").alias("name")))
     drawn = distinct.rows.orderBy(F.xxhash64("name"), "name").take(min(math.isqrt(distinct.count), _MOST_PIVOTS))
-    pivots = F.from_json(F.lit(json.dumps([row.vector for row in drawn])), "array<array<double>>")
+    pivots = np.array([row.vector for row in drawn], float)
 
-    def with_home(rows: DataFrame) -> DataFrame:
-        reaches = F.transform(pivots, lambda pivot: distance(F.col("vector"), pivot, n_features))
-        least = F.array_min("reaches")
-        home = (F.array_position("reaches", least) - 1).cast("int")
-        return computed_once(computed_once(rows, reaches=reaches), least=least, home=home)
+    def search(seekers: pa.Table, members: pa.Table) -> pa.Table:
+        members, cells = members.sort_by("name"), seekers["cells"].combine_chunks()
+        homes = members["cells"].combine_chunks().flatten().to_numpy()
+        wanted = cells.value_parent_indices().to_numpy(), cells.flatten().to_numpy()
+        chosen, gaps = _nearest_in_cells(_matrix(seekers, n_features), *wanted, _matrix(members, n_features), homes)
+        found = np.flatnonzero(chosen < len(members))
+        named = seekers.select(keys).take(found).append_column("name", members["name"].take(chosen[found]))
+        return named.append_column("distance", pa.array(gaps[found]))
 
-    def if_promising(reach: Column, cell: Column) -> Column:
-        least, apart = F.col("least"), distance(pivots[cell], pivots[F.col("home")], n_features)
-        return F.when(slack * (reach * reach - least * least) <= 2 * apart * least, cell)
+    seekers = save(_in_regions(queries.repartition(shuffle_partitions(queries.sparkSession), *keys), pivots, slack))
+    members = save(_in_regions(distinct.rows, pivots, None))
+    left, right, tile = in_tiles(seekers.rows, members.rows, "region", _TILE_SIDE)
+    answers = left.groupBy(*tile).cogroup(right.groupBy(*tile)).applyInArrow(search, no_answers.schema)
+    return answers.groupBy(*keys).agg(F.min(F.struct("distance", "name")).alias("best")).select(*keys, "best.*")
 
-    keys = [name for name in queries.columns if name != "vector"]
-    promising = F.array_compact(F.transform("reaches", if_promising))
-    seekers = save(with_home(queries).select(*keys, "vector", "least", promising.alias("cells"))).rows
-    members = save(with_home(distinct.rows).select("home", "name", "vector").toDF("cell", "name", "point")).rows
-    probes = seekers.withColumn("cell", F.explode("cells")).drop("cells")
-    gap = distance(F.col("vector"), F.col("point"), n_features)
-    # Only the query's nearest pivot, and the points that beat it, leave the join.
-    pairs = tiled_join(probes, members, "cell", condition=gap <= F.col("least"))
-    best = F.min(F.struct(gap.alias("distance"), "name")).alias("best")
-    return pairs.groupBy(*keys).agg(best).select(*keys, "best.*")
+
+def _in_regions(rows: DataFrame, pivots: np.ndarray, slack: float | None) -> DataFrame:
+    """Each row once per ``region``, with the ``cells`` to search there; without ``slack``, only its own cell."""
+    regions = _regions(pivots, np.arange(len(pivots), dtype=np.int16))
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        apart = _distances(pivots[:, None], pivots)
+        for batch in batches:
+            vectors = _matrix(pa.table(batch), pivots.shape[1])
+            is_wanted = np.zeros((len(vectors), len(pivots)), bool)
+            for some in _in_parts(np.arange(len(vectors)), len(pivots)):
+                reaches = _distances(vectors[some, None], pivots)
+                home, least = reaches.argmin(1), reaches.min(1, keepdims=True)
+                if slack is not None:
+                    is_wanted[some] = slack * (reaches * reaches - least * least) <= 2 * apart[home] * least
+                is_wanted[some, home] = True
+            for region, cells in enumerate(regions):
+                counts = is_wanted[:, cells].sum(1)
+                going = np.flatnonzero(counts)
+                offsets = np.append(0, counts[going].cumsum()).astype(np.int32)
+                lists = pa.ListArray.from_arrays(offsets, cells[is_wanted[:, cells].nonzero()[1]])
+                placed = batch.take(going).append_column("region", pa.array(np.full(len(going), region, np.int32)))
+                yield placed.append_column("cells", lists)
+
+    return rows.mapInArrow(place, f"{rows.schema.toDDL()}, region int, cells array<smallint>")
+
+
+def _regions(pivots: np.ndarray, cells: np.ndarray) -> list[np.ndarray]:
+    """The ``cells`` in small groups, made by halving them along their pivots' longest axis."""
+    if len(cells) <= _CELLS_PER_REGION:
+        return [cells]
+    centred = np.nan_to_num(pivots[cells] - pivots[cells].mean(0))
+    along = centred @ np.linalg.svd(centred, full_matrices=False)[2][0]
+    return [region for half in np.array_split(cells[along.argsort()], 2) for region in _regions(pivots, half)]
+
+
+def _nearest_in_cells(
+    vectors: np.ndarray, seekers: np.ndarray, cells: np.ndarray, points: np.ndarray, homes: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each vector's first nearest point and its distance, where vector ``seekers[i]`` searches ``cells[i]``.
+
+    A product only shortlists points, since it rounds differently from batch to batch. A vector without
+    any point in its cells gets the number ``len(points)``.
+    """
+    chosen, gaps = np.full(len(vectors), len(points)), np.full(len(vectors), np.inf)
+    vector_squares, point_squares = np.square(vectors).sum(1), np.square(points).sum(1)
+    left = np.column_stack([vectors, vector_squares, np.ones(len(vectors))])
+    right = np.column_stack([-2 * points, np.ones(len(points)), point_squares])
+    for cell in np.unique(homes):
+        inside = np.flatnonzero(homes == cell)
+        factors, largest = right[inside].T, point_squares[inside].max()
+        for some in _in_parts(seekers[cells == cell], len(inside)):
+            squares = left[some] @ factors
+            least = squares.min(1)
+            limit = np.minimum(least, np.square(gaps[some])) + TOLERANCE * (vector_squares[some] + largest)
+            hopeful = np.flatnonzero(least <= limit)
+            rows, columns = np.nonzero(squares[hopeful] <= limit[hopeful, None])
+            seeker, point = some[hopeful[rows]], inside[columns]
+            gap = _distances(vectors[seeker], points[point])
+            order = np.lexsort((point, gap, seeker))
+            firsts = order[np.unique(seeker[order], return_index=True)[1]]
+            seeker, point, gap = seeker[firsts], point[firsts], gap[firsts]
+            wins = (gap < gaps[seeker]) | ((gap == gaps[seeker]) & (point < chosen[seeker]))
+            chosen[seeker[wins]], gaps[seeker[wins]] = point[wins], gap[wins]
+    return chosen, gaps
+
+
+def _distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Distances along the last axis, summed in the order of ``distance`` so that both round alike."""
+    return np.sqrt(sum(np.square(left[..., index] - right[..., index]) for index in range(left.shape[-1])))
+
+
+def _in_parts(rows: np.ndarray, n_partners: int) -> Iterator[np.ndarray]:
+    size = max(_PAIRS_AT_ONCE // n_partners, 1)
+    return (rows[start : start + size] for start in range(0, len(rows), size))
+
+
+def _matrix(rows: pa.Table, n_features: int) -> np.ndarray:
+    return rows["vector"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(-1, n_features)
