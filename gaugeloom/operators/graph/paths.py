@@ -9,6 +9,10 @@ The search is a table of *visits*, one per pair and node. A visit has the ``side
 it, its ``age`` in levels and the number of shortest ``paths`` to the node. In the step that makes it,
 it also has a ``parent``. Only the last two levels of each end are carried on: in an undirected graph, a
 frontier can lead back to no others. Chains are rebuilt from the parents, for the pairs that met.
+
+The step in which two ends meet is by far the widest, and only its meetings are of use. So before a wide
+step, a pair looks for edges between its two frontiers, each from the end with fewer neighbours. If
+there are any, it follows only these, and the long lists of hubs stay closed.
 """
 
 from __future__ import annotations
@@ -29,6 +33,7 @@ from gaugeloom.operators.graph.network import Network
 from gaugeloom.operators.joins import attach
 from gaugeloom.operators.scans import count_before, scan
 from gaugeloom.scratch import Saved, save, save_outcome
+from gaugeloom.session import hot_key_rows
 
 _SIDES = (0, 1)
 _FRONTIER, _BEHIND = 0, 1
@@ -86,42 +91,82 @@ def _search(arcs: Saved, degrees: Saved, ends: DataFrame, max_hops: int) -> Data
     """``pair`` and ``chain`` for the pairs in ``ends`` (pair, seed, side, node) that are connected."""
     no_parent = F.lit(None).cast("long").alias("parent")
     at_start = {"age": F.lit(_FRONTIER), "paths": F.lit(1.0), "parent": no_parent, "is_met": F.lit(False)}
-    steps = [save(ends.join(degrees.select("node", degree="n_neighbours").rows, "node").withColumns(at_start))]
+    at_frontier = F.col("age") == _FRONTIER
+    facts = {"n_met": F.count_if("is_met"), "n_ahead": F.zeroifnull(F.sum(F.when(at_frontier, F.col("degree"))))}
+    starts = ends.join(degrees.select("node", degree="n_neighbours").rows, "node")
+    steps = [save(starts.withColumns(at_start), **facts)]
 
     has_turn, carried = F.col("side") == F.col("turn"), ("pair", "seed", "side", "paths")
     staying = *carried, "node", "degree", (F.col("age") + has_turn.cast("int")).alias("age"), no_parent
     arriving = *carried, "dst", "onward", F.lit(_FRONTIER), "node"
-    sends, merged = has_turn & (F.col("age") == _FRONTIER), _merged_visit()
+    sends, merged = has_turn & at_frontier, _merged_visit()
     own_turn = _turn(lambda aggregate: aggregate.over(Window.partitionBy("pair")))
+    turn, width = _turn(lambda aggregate: aggregate), F.least(*_costs())
+    # Looking ahead follows about half of an average node's edges from each node of both frontiers.
+    avoidable = (width - F.count_if(at_frontier) * (arcs.count / max(degrees.count, 1))).alias("avoidable")
+    is_wide, many = F.col("avoidable") > 0, hot_key_rows(ends.sparkSession)
 
     weighed = attach(without_loops(arcs.rows), degrees.select(dst="node", onward="n_neighbours"), ["dst"])
+    weighed = weighed if degrees.fits_broadcast else save(weighed).rows
     buckets = cache(lambda: ArcBuckets(weighed, arcs.count))
     with ExitStack() as cleanup:
-        network = cache(lambda: cleanup.enter_context(Network(save(weighed).rows)))
+        network = cache(lambda: cleanup.enter_context(Network(weighed)))
+        upward = cache(lambda: cleanup.enter_context(Network(save(_upward(weighed, degrees)).rows)))
         while (visits := steps[-1]).count and len(steps) <= max_hops:
-            if visits.fits_broadcast:
-                # Few visits probe the arcs where these lie, and only in their own buckets.
-                going_on = visits.rows.coalesce(1).withColumn("turn", own_turn)
-                messages = buckets().arcs_from(going_on.where(sends))
+            if visits.fits_broadcast and visits.facts["n_ahead"] <= many:
+                going_on, looks_ahead = visits.rows.coalesce(1).withColumn("turn", own_turn), False
             else:
-                # Every pair has two starts, so the pairs never take more room than those.
-                turns = steps[0].reduced(visits.rows.groupBy("pair").agg(_turn(lambda aggregate: aggregate)))
-                going_on = attach(visits.rows, turns, ["pair"])
-                messages = network().arcs_from(going_on.where(sends))
-            both = going_on.where(F.col("turn").isNotNull()).select(*staying).union(messages.select(*arriving))
-            reached = both.groupBy("pair", "seed", "node", "degree").agg(*merged)
-            steps.append(save(reached.where(F.col("age") <= _BEHIND), n_met=F.count_if("is_met")))
+                turns = visits.rows.groupBy("pair").agg(turn, avoidable).where(F.col("turn").isNotNull())
+                turns = save(turns, avoidable=F.zeroifnull(F.sum(F.when(is_wide, F.col("avoidable")))))
+                going_on, looks_ahead = attach(visits.rows, turns, ["pair"]), turns.facts["avoidable"] > many
+            senders, parts = going_on.where(sends), [going_on.where(F.col("turn").isNotNull()).select(*staying)]
+            if looks_ahead:
+                crossings = save(_crossings(upward(), going_on.where(is_wide & at_frontier)))
+                meeting = steps[0].reduced(crossings.rows.select("pair").distinct())
+                senders = attach(senders, meeting, ["pair"], "left_anti")
+                parts.append(crossings.rows.select(*arriving))
+            # Few visits probe the arcs where these lie, and only in their own buckets.
+            parts.append((buckets() if visits.fits_broadcast else network()).arcs_from(senders).select(*arriving))
+            reached = reduce(DataFrame.union, parts).groupBy("pair", "seed", "node", "degree").agg(*merged)
+            steps.append(save(reached.where(F.col("age") <= _BEHIND), **facts))
     return _chains(steps)
 
 
+def _costs() -> list[Column]:
+    """For each side, the aggregate for the number of edges at its frontier."""
+    at_frontier = ((F.col("side") == side) & (F.col("age") == _FRONTIER) for side in _SIDES)
+    return [F.sum(F.when(test, F.col("degree"))) for test in at_frontier]
+
+
 def _turn(per_pair: Callable[[Column], Column]) -> Column:
     """The side with fewer edges at its frontier, null if the pair's search is over."""
-    at_frontier = ((F.col("side") == side) & (F.col("age") == _FRONTIER) for side in _SIDES)
-    costs = [per_pair(F.sum(F.when(test, F.col("degree")))) for test in at_frontier]
+    costs = [per_pair(cost) for cost in _costs()]
     may_meet = ~per_pair(F.max("is_met")) & (costs[0] > 0) & (costs[1] > 0)
     return F.when(may_meet, (costs[1] < costs[0]).cast("int")).alias("turn")
 
 
+def _upward(weighed: DataFrame, degrees: Saved) -> DataFrame:
+    """Each edge once, as the arc to the end with more neighbours, or with as many and a greater id."""
+    both = attach(weighed, degrees.select(src="node", degree="n_neighbours"), ["src"])
+    return both.where(F.array("degree", "src") < F.array("onward", "dst")).select("src", "dst")
+
+
+def _crossings(upward: Network, frontiers: DataFrame) -> DataFrame:
+    """The messages that the side whose ``turn`` it is would send to the other side's frontier."""
+    of_end = "node", "paths", "degree"
+    far = frontiers.select("pair", (1 - F.col("side")).alias("side"), F.col("node").alias("dst"), *of_end)
+    far = far.withColumnsRenamed({name: f"far_{name}" for name in of_end})
+    joined = upward.arcs_from(frontiers).join(far.hint("merge"), ["pair", "side", "dst"])
+
+    def at(side: Column, name: str) -> Column:
+        return F.when(F.col("side") == side, F.col(name)).otherwise(F.col(f"far_{name}"))
+
+    turn = F.col("turn")
+    sender = turn.alias("side"), at(turn, "node").alias("node"), at(turn, "paths").alias("paths")
+    receiver = at(1 - turn, "node").alias("dst"), at(1 - turn, "degree").alias("onward")
+    return joined.select("pair", "seed", *sender, *receiver)
+
+
 def _merged_visit() -> list[Column]:
     """Aggregates over a pair's earlier visit to a node, which stands, and its new arrivals there.
 
