@@ -9,14 +9,15 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeloom.functions.numbers import TOLERANCE, unit_hash
 from gaugeloom.operators.graph.edges import both_ways, contracted, without_loops
-from gaugeloom.operators.graph.network import Network, is_own, own, replace_state
+from gaugeloom.operators.graph.network import Network, is_own, replace_state
 from gaugeloom.operators.joins import attach
 from gaugeloom.scratch import Saved, save, save_outcome
+from gaugeloom.session import hot_key_rows
 
 # If all nodes moved at once, neighbours would keep trading places.
 _MOVING_SHARE = 0.7
@@ -63,31 +64,53 @@ def _moved(arcs: Saved, seed: int, start: DataFrame | None = None) -> tuple[Save
     total = float(strengths.facts["total"] or 1)
     alone = strengths.rows.withColumn("community", F.col("node"))
     state, gains = save(alone if start is None else strengths.rows.join(start, "node")), []
-    receivers = strengths.select(dst="node", dst_strength="strength")
-    with Network(attach(without_loops(arcs.rows), receivers, ["dst"])) as network:
+    is_hub = F.col("dst_strength") > hot_key_rows(arcs.rows.sparkSession)
+    hubs = save(strengths.select(dst="node", dst_strength="strength").rows.where(is_hub))
+    with Network(attach(without_loops(arcs.rows), hubs, ["dst"], "left")) as network:
         while not gains or _REMAINING_GAIN * gains[0] < gains[-1] < min(gains[:-1], default=math.inf):
-            state = replace_state(state, _sweep(network, state, total, f"{seed}/{len(gains)}"), gain=F.sum("gain"))
+            swept = _sweep(network, state, total, f"{seed}/{len(gains)}", has_hubs=hubs.count > 0)
+            state = replace_state(state, swept, gain=F.sum("gain"))
             gains.append(float(state.facts["gain"] or 0))
     return state, gains[0] > 0
 
 
-def _sweep(network: Network, state: Saved, total: float, seed: str) -> DataFrame:
-    """Let most nodes join the community in which they add the most modularity; add what each could ``gain``."""
+def _sweep(network: Network, state: Saved, total: float, seed: str, has_hubs: bool) -> DataFrame:
+    """Let most nodes join the community in which they add the most modularity; add what each could ``gain``.
+
+    Messages are shuffled once, to their receiver, whose own message brings its strength. Those to a hub
+    all carry its strength, so that they can be split by community and weighed in several tasks.
+    """
     volumes = state.reduced(state.rows.groupBy("community").agg(F.sum("strength").alias("volume")))
     may_move, strength = unit_hash("node", F.lit(seed)) < _MOVING_SHARE, F.col("strength")
+    known_strength = F.when(is_own(), strength).otherwise(F.col("dst_strength")).alias("strength")
+    messages = network.messages(attach(state.rows, volumes, ["community"]))
+    messages, receiver = messages.select("node", "community", "volume", "weight", known_strength, "is_own"), ["node"]
+    if has_hubs:
+        n_parts = F.greatest(F.ceil(strength / hot_key_rows(messages.sparkSession)), F.lit(1))
+        messages, receiver = messages.withColumn("part", F.pmod(F.xxhash64("community"), n_parts)), ["node", "part"]
+
     expected = strength / total * F.when(is_own(), F.col("volume") - strength).otherwise(F.col("volume"))
     tie_break = TOLERANCE * F.when(is_own(), 1.0).otherwise(unit_hash("community"))
-    return (
-        network.messages(attach(state.rows, volumes, ["community"]))
-        .groupBy("node", F.coalesce("dst_strength", strength).alias("strength"), "community", "volume")
-        .agg(F.zeroifnull(F.sum("weight")).alias("links"), F.max(is_own()).alias("is_own"))
-        .withColumn("worth", F.col("links") - expected + tie_break)
-        .groupBy("node", "strength")
-        .agg(
-            F.when(may_move, F.max_by("community", "worth")).otherwise(own("community")).alias("community"),
-            # The sum of decimals does not depend on the order of the rows.
-            (F.max("worth") - own("worth")).cast("decimal(20, 6)").alias("gain"),
-        )
+    best = [
+        F.max_by("community", "worth").alias("community"),
+        *(F.max(name).alias(name) for name in ("strength", "worth", "own_community", "own_worth")),
+    ]
+    choices = (
+        messages.repartition(*receiver)
+        .groupBy(*receiver, "community", "volume")
+        .agg(F.sum("weight").alias("links"), F.max(is_own()).alias("is_own"), F.max(strength).alias("strength"))
+        .withColumn("strength", F.max(strength).over(Window.partitionBy(*receiver)))
+        .withColumn("worth", F.zeroifnull("links") - expected + tie_break)
+        .withColumns({f"own_{name}": F.when(is_own(), F.col(name)) for name in ("community", "worth")})
+        .groupBy(*receiver)
+        .agg(*best)
+    )
+    return (choices.groupBy("node").agg(*best) if has_hubs else choices).select(
+        "node",
+        "strength",
+        F.when(may_move, F.col("community")).otherwise(F.col("own_community")).alias("community"),
+        # The sum of decimals does not depend on the order of the rows.
+        (F.col("worth") - F.col("own_worth")).cast("decimal(20, 6)").alias("gain"),
     )
 
 
