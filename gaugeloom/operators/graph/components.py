@@ -74,11 +74,14 @@ def strong_components(edges: DataFrame) -> DataFrame:
     """Each ``node``'s strong ``component``, its size, and its place in the ``bow_tie``.
 
     The largest component is the ``core``; other nodes lead ``in`` to it, are reached ``out`` of it,
-    or are ``other``.
+    or are ``other``. Most of the pivot's component is merged into the pivot before any label is spread,
+    so the many steps at the rim of the graph work on the rest alone.
     """
     edges = save(edges.select("src", "dst").distinct()).rows
     members = _nodes_with_pivot(edges)
     pivot = members.facts["pivot"]
+    is_pivot = F.col("node") == F.lit(pivot)
+    merged, members, edges = _merged_into_pivot(edges, members.rows.select("node"), pivot)
     reach = _reach_labels(_labelled(edges, pivot))
     grouped = save(
         members.rows.withColumn("label", _label("node", pivot))
@@ -86,7 +89,7 @@ def strong_components(edges: DataFrame) -> DataFrame:
         .select("node", F.coalesce("group", "label").alias("group"))
     ).rows
     summaries = save(
-        _component_summaries(grouped),
+        _component_summaries(grouped.unionByName(merged.withColumn("group", F.lit(_LEAST_LABEL)))),
         core=F.min_by("component", F.struct(-F.col("component_size"), "component")),
         of_pivot=F.max(F.when(F.col("group") == _LEAST_LABEL, F.col("component"))),
     )
@@ -96,12 +99,14 @@ def strong_components(edges: DataFrame) -> DataFrame:
 
     from_core, to_core = F.col("upstream") == _LEAST_LABEL, F.col("downstream") == _LEAST_LABEL
     bow_tie = F.when(from_core & to_core, "core").when(to_core, "in").when(from_core, "out").otherwise("other")
-    return (
+    placed = (
         attach(grouped, summaries, ["group"])
         .withColumn("label", _label("node", pivot))
         .join(reach.rows, "label")
         .select("node", "component", "component_size", bow_tie.alias("bow_tie"))
     )
+    placed = save(placed, **{name: F.max(F.when(is_pivot, F.col(name))) for name in placed.columns[1:]})
+    return placed.rows.unionByName(merged.withColumns({name: F.lit(value) for name, value in placed.facts.items()}))
 
 
 def cycle_members(edges: DataFrame) -> DataFrame:
@@ -120,6 +125,23 @@ def cycle_members(edges: DataFrame) -> DataFrame:
     return attach(grouped.rows, summaries, ["group"]).select("node", "component", "component_size")
 
 
+def _merged_into_pivot(edges: DataFrame, members: DataFrame, pivot: int | None) -> tuple[DataFrame, Saved, DataFrame]:
+    """The nodes a few steps both from and to the pivot, the others, and the edges with the pivot in the former's place.
+
+    Nodes of one strong component reach, and are reached by, the same nodes. So merging them changes no path.
+    """
+    centre = F.lit(pivot).cast("long")
+    start = members.where(F.col("node") == centre).withColumns(dict.fromkeys(_reach_offers(), F.lit(True)))
+    with Network(edge_ends(edges).toDF("src", "dst", "is_forward")) as network:
+        near = spread_minimum(network, start, _reach_offers(), max_steps=2 * STEPS_PER_SAVE).rows
+        merged = near.where(F.col("upstream") & F.col("downstream") & (F.col("node") != centre)).select("node")
+        kept = save(members.join(merged, "node", "left_anti"))
+        arcs = attach(network.arcs_from(kept.rows), kept.select(dst="node", other="node"), ["dst"], "left")
+        ends = F.array("node", F.coalesce("other", centre))
+        ends = F.when(F.col("is_forward"), ends).otherwise(F.reverse(ends))
+        return merged, kept, save(arcs.select(ends[0].alias("src"), ends[1].alias("dst")).distinct()).rows
+
+
 def _component_summaries(grouped: DataFrame) -> DataFrame:
     return grouped.groupBy("group").agg(F.min("node").alias("component"), F.count("*").alias("component_size"))
 
@@ -180,11 +202,14 @@ def _trimmed(edges: DataFrame) -> Saved:
 
 def _reach_labels(edges: DataFrame) -> Saved:
     """For each ``label``, the least one that reaches it and the least one that it reaches."""
-    offers = {
+    return _spread_labels(edges, _reach_offers())
+
+
+def _reach_offers() -> dict[str, Column]:
+    return {
         "upstream": F.when(F.col("is_forward"), F.col("upstream")),
         "downstream": F.when(~F.col("is_forward"), F.col("downstream")),
     }
-    return _spread_labels(edges, offers)
 
 
 def _spread_labels(edges: DataFrame, offers: dict[str, Column], max_steps: int | None = None) -> Saved:
