@@ -3,18 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import ExitStack
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeloom.operators.graph.edges import both_ways, edge_ends, neighbour_counts, without_loops
+from gaugeloom.operators.graph.edges import among, both_ways, edge_ends, neighbour_counts, without_loops
 from gaugeloom.operators.graph.network import Network, is_own, own, repeat, replace_state
 from gaugeloom.operators.joins import attach
 from gaugeloom.scratch import Saved, save
+from gaugeloom.session import hot_key_rows
 
 # Core numbers are settled in bands of this many levels; a step keeps one counter per open level.
 _LEVELS_PER_BAND = 16
+# The graph is cut down to the unsettled nodes once they are at most this share of it.
+_WORTH_SHRINKING = 0.6
 
 
 def triangle_counts(edges: DataFrame) -> DataFrame:
@@ -78,43 +82,67 @@ def core_numbers(edges: DataFrame) -> DataFrame:
     cores of a whole band of levels are peeled in the same steps: a node counts its remaining neighbours
     for each level, and only a node that has just left some cores sends a message. Nodes that hold on
     to the band's ceiling go on to the next band.
+
+    The innermost core can take hundreds of steps to crumble, so settled nodes and their arcs are taken
+    out of the graph on the way.
     """
-    arcs = save(both_ways(edges)).rows
-    degrees = save(neighbour_counts(arcs)).rows
-    level, finished = F.col("level"), []
-    remaining, floor = degrees.withColumnRenamed("n_neighbours", "n_remaining"), 0
-    with Network(without_loops(arcs)) as network:
+    arcs = save(both_ways(edges))
+    degrees = save(neighbour_counts(arcs.rows))
+    level, previous, finished = F.col("level"), F.col("previous"), []
+    remaining, floor, n_nodes = degrees.rows.withColumnRenamed("n_neighbours", "n_remaining"), 0, degrees.count
+    with ExitStack() as cleanup:
+        network = cleanup.enter_context(Network(without_loops(arcs.rows)))
         while floor is not None:
             ceiling = floor + _LEVELS_PER_BAND
-            band = _peeled(network, remaining, floor, ceiling)
-            finished.append(band.rows.where(level < ceiling).select("node", level.alias("core_number")))
-            remaining = band.rows.where(level == ceiling).select("node", _support(ceiling).alias("n_remaining"))
-            floor = band.facts["next_floor"]
-    return degrees.join(reduce(DataFrame.union, finished), "node")
+            open_levels = list(range(floor + 1, ceiling + 1))
+            state, rows = None, _unpeeled(remaining, open_levels)
+            while open_levels:
+                n_unsettled = n_nodes if state is None else state.facts[f"n_in_{open_levels[0]}"]
+                if n_unsettled <= _WORTH_SHRINKING * n_nodes and arcs.count > hot_key_rows(edges.sparkSession):
+                    finished.append(rows.where(previous < open_levels[0]))
+                    state = save(rows.where(previous >= open_levels[0]))
+                    arcs = replace_state(arcs, among(arcs.rows, save(state.rows.select("node"))))
+                    cleanup.close()
+                    network = cleanup.enter_context(Network(without_loops(arcs.rows)))
+                    rows, n_nodes = state.rows, state.count
+                state, open_levels = _peeled(network, state, rows, open_levels, floor)
+                rows = state.rows
+            finished.append(rows.where(level < ceiling))
+            remaining = rows.where(level == ceiling).select("node", _support(ceiling).alias("n_remaining"))
+            floor = state.facts["next_floor"]
+    numbers = (part.select("node", level.alias("core_number")) for part in finished)
+    return degrees.rows.join(reduce(DataFrame.union, numbers), "node")
+
+
+def _unpeeled(nodes: DataFrame, levels: list[int]) -> DataFrame:
+    """The first state of a band of ``levels``, for ``nodes`` that are known to form the core below it."""
+    n_remaining, ceiling = F.col("n_remaining"), F.lit(levels[-1])
+    return nodes.select(
+        "node",
+        ceiling.alias("previous"),
+        F.least(n_remaining, ceiling).cast("int").alias("level"),
+        *(n_remaining.alias(f"support_{k}") for k in levels),
+    )
 
 
-def _peeled(network: Network, nodes: DataFrame, floor: int, ceiling: int) -> Saved:
-    """The ``level`` up to ``ceiling`` of ``nodes`` that are known to form a core of level ``floor``.
+def _peeled(
+    network: Network, state: Saved | None, rows: DataFrame, open_levels: list[int], floor: int
+) -> tuple[Saved, list[int]]:
+    """The state of the band above ``floor`` after a few more steps, and the levels that are still open.
 
     A core that no node has just left is final, so its counter is dropped at the next save.
     """
-    level, previous, n_remaining = F.col("level"), F.col("previous"), F.col("n_remaining")
-    open_levels = list(range(floor + 1, ceiling + 1))
-    rows = nodes.select(
-        "node",
-        F.lit(ceiling).alias("previous"),
-        F.least(n_remaining, F.lit(ceiling)).cast("int").alias("level"),
-        *(n_remaining.alias(f"support_{k}") for k in open_levels),
-    )
+    level, previous, ceiling = F.col("level"), F.col("previous"), floor + _LEVELS_PER_BAND
     # A bit for each level above the floor that the node has just left.
     just_left = (F.pow(2, previous - floor) - F.pow(2, level - floor)).cast("long")
-    next_floor = F.min(F.when(level == ceiling, _support(ceiling)))
-    state = None
-    while open_levels:
-        rows = repeat(_peeling_step(network, sorted({*open_levels, ceiling})), rows)
-        state = replace_state(state, rows, just_left=F.zeroifnull(F.bit_or(just_left)), next_floor=next_floor)
-        rows, open_levels = state.rows, [k for k in open_levels if state.facts["just_left"] >> (k - floor - 1) & 1]
-    return state
+    state = replace_state(
+        state,
+        repeat(_peeling_step(network, sorted({*open_levels, ceiling})), rows),
+        just_left=F.zeroifnull(F.bit_or(just_left)),
+        next_floor=F.min(F.when(level == ceiling, _support(ceiling))),
+        **{f"n_in_{k}": F.count_if(previous >= k) for k in open_levels},
+    )
+    return state, [k for k in open_levels if state.facts["just_left"] >> (k - floor - 1) & 1]
 
 
 def _peeling_step(network: Network, levels: list[int]) -> Callable[[DataFrame], DataFrame]:
